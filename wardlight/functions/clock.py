@@ -55,4 +55,4 @@ def iso_millis(time: Column | str) -> Column:
 def parse_instant(text: Column) -> Column:
     """The instant named by ISO-8601 text with a zone; null for anything else, such as 30 February."""
     with_seconds = F.regexp_replace(text, _MINUTES_BEFORE_ZONE, ":00")
-    return F.when(text.rlike(_ISO_INSTANT), with_seconds.try_cast("timestamp"))
+    return F.when(text.rlike(_ISO_INSTANT), F.coalesce(text.try_cast("timestamp"), with_seconds.try_cast("timestamp")))

@@ -19,33 +19,36 @@ def with_document(df: DataFrame, payload: str) -> DataFrame:
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark stops reading after the first JSON value. Parsing "[payload,hash]" and finding the hash in second
     # place proves that nothing followed that value.
-    seal = f"xxhash64({payload})"
-    sealed = f"try_parse_json(concat('[', {payload}, ',', {seal}, ']'))"
-    document = f"CASE WHEN try_variant_get(_sealed, '$[1]', 'bigint') = {seal} THEN variant_get(_sealed, '$[0]') END"
+    sealed = "try_parse_json(concat('[', _payload, ',', xxhash64(_payload), ']'))"
+    intact = "try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64(_payload)"
     # No filter is pushed through a generator, which keeps later filters from parsing the payload again.
     return (
-        df.selectExpr("*", f"{payload} AS _payload", f"{sealed} AS _sealed")
-        .withColumn("_parsed", F.expr(document))
-        .selectExpr(
-            "*", "inline(array(struct(_parsed AS _document, try_cast(_parsed AS map<string, string>) AS _fields)))"
-        )
-        .drop("_sealed", "_parsed")
+        df.selectExpr("*", f"{payload} AS _payload")
+        .selectExpr("*", f"{sealed} AS _sealed")
+        .selectExpr("* EXCEPT (_sealed)", f"explode(array(if({intact}, _sealed, NULL))) AS _document")
     )
 
 
-def _text(key: str) -> str:
-    return f"try_element_at(_fields, '{key}')"
+def _get(key: str, sql_type: str) -> str:
+    return f"try_variant_get(_document, '$[0].{key}', '{sql_type}')"
 
 
-def _type_of(value: str) -> str:
-    return (
-        f"decode(left(schema_of_variant({value}), 4), NULL, 'absent', 'STRI', 'string', 'BOOL', 'boolean',"
-        " 'VOID', 'null', 'ARRA', 'array', 'OBJE', 'object', 'number')"
-    )
+def _variant_type(key: str) -> str:
+    return f"schema_of_variant({_get(key, 'variant')})"
+
+
+def _json_type(variant_type: str) -> str:
+    names = "'STRI', 'string', 'BOOL', 'boolean', 'VOID', 'null', 'ARRA', 'array', 'OBJE', 'object', '', 'absent'"
+    return f"coalesce(try_element_at(map({names}), substr(coalesce({variant_type}, ''), 1, 4)), 'number')"
+
+
+def _as_sent(key: str) -> str:
+    """A variant sorts keys and writes 7.0 as 7, so the rare values that it may respell are read from the payload."""
+    return f"from_json(_payload, '`{key}` string').`{key}`"
 
 
-def _type(key: str) -> str:
-    return _type_of(f"variant_get(_document, '$.{key}')")
+def _is_plain(key: str) -> str:
+    return f"coalesce({_variant_type(key)}, 'VOID') IN ('STRING', 'BIGINT', 'BOOLEAN', 'VOID')"
 
 
 def is_valid() -> Column:
@@ -53,45 +56,41 @@ def is_valid() -> Column:
 
 
 def is_object() -> Column:
-    return F.expr("_fields IS NOT NULL")
+    return F.expr(r"_document IS NOT NULL AND (startswith(_payload, '{') OR _payload RLIKE r'\A\s*\{')")
 
 
 def has(*keys: str) -> Column:
     """Whether the payload is an object with all these keys, even if their values are null."""
-    present = " AND ".join(f"map_contains_key(_fields, '{key}')" for key in keys)
-    return F.expr(f"coalesce({present}, false)")
+    return F.expr(" AND ".join(f"{_get(key, 'variant')} IS NOT NULL" for key in keys))
 
 
 def field_type(key: str) -> Column:
     """'string', 'number', 'boolean', 'null', 'array', 'object' or 'absent'."""
-    return F.expr(_type(key))
+    return F.expr(_json_type(_variant_type(key)))
 
 
 def text(key: str) -> Column:
     """A string's content, or any other value in normalised form; null if absent or null."""
-    return F.expr(_text(key))
+    return F.expr(_get(key, "string"))
 
 
 def typed(key: str, json_type: str, sql_type: str) -> Column:
     """The value as `sql_type` if it has exactly this JSON type, else null."""
-    return F.expr(f"CASE WHEN {_type(key)} = '{json_type}' THEN try_cast({_text(key)} AS {sql_type}) END")
+    return F.expr(f"if({_json_type(_variant_type(key))} = '{json_type}', {_get(key, sql_type)}, NULL)")
 
 
 def shown(key: str) -> Column:
-    """A string's content, or the JSON text of any other value; null if absent or null.
-
-    A variant sorts keys and writes 7.0 as 7, so values that it may have respelled are read from the payload.
-    """
-    kind = f"schema_of_variant(variant_get(_document, '$.{key}'))"
-    return F.expr(
-        f"CASE WHEN {kind} NOT IN ('STRING', 'BIGINT', 'BOOLEAN', 'VOID')"
-        f" THEN from_json(_payload, '`{key}` string').`{key}` ELSE {_text(key)} END"
-    )
+    """A string's content, or the JSON text of any other value; null if absent or null."""
+    return F.expr(f"if({_is_plain(key)}, {_get(key, 'string')}, {_as_sent(key)})")
 
 
 def scalar_text(key: str) -> Column:
     """Like `shown`, but arrays and objects give empty text."""
-    return F.when(F.expr(f"{_type(key)} IN ('array', 'object')"), "").otherwise(shown(key))
+    return F.expr(
+        f"""CASE WHEN {_is_plain(key)} THEN {_get(key, "string")}
+            WHEN {_json_type(_variant_type(key))} IN ('array', 'object') THEN ''
+            ELSE {_as_sent(key)} END"""
+    )
 
 
 def integer(key: str, sql_type: str, *, otherwise: int | None = None, booleans: bool = False) -> Column:
@@ -99,16 +98,17 @@ def integer(key: str, sql_type: str, *, otherwise: int | None = None, booleans:
 
     With `booleans`, true and false are 1 and 0. Anything else, absence included, gives `otherwise`.
     """
-    value = _text(key)
-    boolean = f"WHEN {_type(key)} = 'boolean' THEN CAST({value} = 'true' AS {sql_type})" if booleans else ""
+    castable = "'BIGINT', 'DOUBLE', 'BOOLEAN'" if booleans else "'BIGINT', 'DOUBLE'"
+    digits = _get(key, "string")
     return F.expr(
-        f"CASE WHEN {value} RLIKE r'{_DECIMAL_TEXT}' THEN try_cast(substring_index({value}, '.', 1) AS {sql_type})"
-        f" WHEN {_type(key)} = 'number' THEN try_cast(try_cast({value} AS double) AS {sql_type})"
-        f" {boolean} ELSE {'NULL' if otherwise is None else otherwise} END"
+        f"""CASE WHEN {_variant_type(key)} IN ({castable}) THEN {_get(key, sql_type)}
+            WHEN {digits} RLIKE r'{_DECIMAL_TEXT}' THEN try_cast(substring_index({digits}, '.', 1) AS {sql_type})
+            ELSE {"NULL" if otherwise is None else otherwise} END"""
     )
 
 
 def explode_fields(df: DataFrame, *keep: Column | str) -> DataFrame:
     """One row per top-level key of each object: the `keep` columns, ``field_name`` and ``json_type``."""
-    fields = F.explode(F.expr("try_cast(_document AS map<string, variant>)")).alias("field_name", "_value")
-    return df.select(*keep, fields).withColumn("json_type", F.expr(_type_of("_value"))).drop("_value")
+    fields = F.expr("explode(try_variant_get(_document, '$[0]', 'map<string, variant>')) AS (field_name, _value)")
+    json_type = F.expr(_json_type("schema_of_variant(_value)"))
+    return df.select(*keep, fields).withColumn("json_type", json_type).drop("_value")

@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams cut lineage in every micro-batch; let Spark drop those files once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A stream plans the same queries again and again: keep their generated code, and build them without
+    # recording a call site for every column expression.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

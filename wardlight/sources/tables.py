@@ -4,9 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.schemas import TABLES, ddl
 
+_MESSAGE_TABLES = ("raw_telemetry", "station_messages", "archive_messages")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    table = spark.read.schema(ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    return spread(table) if name in _MESSAGE_TABLES else table
+
+
+def spread(messages: DataFrame) -> DataFrame:
+    """Deal messages out to all cores if their source has fewer partitions: parsing costs far more than moving them.
+
+    A large table has enough partitions and is left as it is.
+    """
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    return messages.repartition(cores, "seq") if messages.rdd.getNumPartitions() * 2 <= cores else messages
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -20,6 +20,7 @@ from wardlight.functions.rules import HEARTBEAT_SECONDS
 from wardlight.operators.timeline import BY_ARRIVAL
 from wardlight.scratch import checkpointed
 from wardlight.sources.stores import AppendLog, KeyedTable, Snapshot
+from wardlight.sources.tables import spread
 from wardlight.streaming.channels import Channels
 from wardlight.streaming.runner import Runner, together
 
@@ -102,7 +103,7 @@ class Detection:
     def _advance(self, batch: DataFrame, label: str, tracker: IncidentTracker) -> None:
         spark = batch.sparkSession
         needed_payload = F.expr("if(reason IS NULL, NULL, payload)")
-        validated = checkpointed(ingest.validate(batch).withColumn("payload", needed_payload))
+        validated = checkpointed(ingest.validate(spread(batch)).withColumn("payload", needed_payload))
         readings = ingest.readings(validated)
         quoted = quoted_columns(readings)
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructField, StructType
 
 from wardlight.scratch import checkpointed
 from wardlight.sources.folders import Folder
@@ -65,11 +66,13 @@ class Runner:
         spark = groups.sparkSession
         if not Folder(spark, f"{self.checkpoint}/commits").parts():
             return spark.createDataFrame([], groups.schema)
-        state = spark.read.format("statestore").load(self.checkpoint).select("key.*", "value.*")
-        positional = [f"_{position}" for position in range(len(state.columns))]
-        grouping = [positional[state.columns.index(key)] for key in keys]
-        aggregates = positional[len(keys) - len(groups.columns) :]
-        return state.toDF(*positional).select(*grouping, *aggregates).toDF(*groups.columns)
+        state = spark.read.format("statestore").load(self.checkpoint)
+        # A value ends with the aggregates, which are named after their function and so must be taken by position.
+        fields = state.schema["value"].dataType
+        numbered = StructType([StructField(f"_{n}", field.dataType) for n, field in enumerate(fields)])
+        values = [state["value"].cast(numbered)[name] for name in numbered.names]
+        grouping = [values[fields.names.index(key)] if key in fields.names else state["key"][key] for key in keys]
+        return state.select(*grouping, *values[len(keys) - len(groups.columns) :]).toDF(*groups.columns)
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         if self.every_seconds is None:
