@@ -36,3 +36,21 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def settings(spark):
+    """Change session settings for one test."""
+    changed = []
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            changed.append((name, spark.conf.get(name, None)))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in reversed(changed):
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

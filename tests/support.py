@@ -1,5 +1,6 @@
 """Comparing results, and building small tables. All patients, readings and payloads in the tests are made up."""
 
+import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
@@ -8,7 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from wardlight.schemas import TABLES, ddl
 
@@ -66,6 +67,38 @@ def reading(second: float, patient_id: int = 1, **values) -> dict:
     }
 
 
+def raw_message(second: float, patient_id: int = 1, **values) -> dict:
+    """The inbound message of a `reading`."""
+    fields = reading(second, patient_id, **values)
+    ingest_ts, event_time = fields.pop("ingest_ts"), fields.pop("event_time")
+    return {"ingest_ts": ingest_ts, "payload": json.dumps({**fields, "timestamp": event_time.isoformat()})}
+
+
+def alert(second: float, event: str | None = None, **values) -> dict:
+    """An urgent oxygen alert of patient 1, except for `values`. With `event`, it belongs to an incident."""
+    return {
+        **reading(second),
+        "alert_id": f"alert-{second:09.3f}-{event}",
+        "detected_at": at(second),
+        "priority": "URGENT",
+        "rule": "VITALS_OXYGEN_LOW",
+        "severity": "CRITICAL",
+        "message": "Low oxygen",
+        "telemetry_timestamp": "Unknown",
+        "incident_event_type": event and f"INCIDENT_{event}",
+        "incident_id": event and "incident",
+        **values,
+    }
+
+
+def deliver(data_dir: Path, name: str, rows: Iterable[Mapping]) -> None:
+    """Add a file to a table that is being streamed. It appears whole."""
+    folder = data_dir / f"{name}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(name, rows), folder / "_arriving")
+    (folder / "_arriving").rename(folder / f"{len(list(folder.iterdir())):05d}.parquet")
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
@@ -79,7 +112,7 @@ def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
+def rows_of(df: DataFrame, *columns: Column | str) -> list[tuple]:
     """The rows as tuples, in the frame's order. Timestamps keep their zone, unlike those of ``collect``."""
     return _tuples((df.select(*columns) if columns else df).toArrow())
 

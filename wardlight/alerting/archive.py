@@ -50,14 +50,15 @@ def normalize(messages: DataFrame) -> DataFrame:
     defaults |= {name: F.when(fields.has(name), "") for name in ("window_start", "window_end")}
     patient_id = fields.integer("patient_id", "bigint", booleans=True)
     delivery_id = F.concat(F.lit("delivery-"), stable_id("seq", F.unix_micros("ingest_ts"), "raw_payload"))
+    filled = messages.select(*QUEUE_MESSAGE).where(has_content(F.col("raw_payload")))
     return (
-        fields.with_document(messages.select(*QUEUE_MESSAGE).where(has_content(F.col("raw_payload"))), "raw_payload")
+        fields.with_document(filled, "raw_payload", [*defaults, "patient_id", "avg_heart_rate"])
         .withColumns({name: fields.scalar_text(name) for name in defaults})
         .withColumns(
             {
                 **{name: _or_default(F.col(name), default) for name, default in defaults.items()},
                 "patient_id": F.coalesce(patient_id, F.lit(UNKNOWN_PATIENT)),
-                "avg_heart_rate": fields.typed("avg_heart_rate", "number", "double"),
+                "avg_heart_rate": fields.number("avg_heart_rate"),
                 "source_queue": F.coalesce("source_queue", F.lit("unknown")),
                 "archived_at": F.col("ingest_ts"),
                 "parse_error": ~fields.is_valid(),
@@ -84,12 +85,10 @@ def detected_time() -> Column:
 
 def recover_payloads(history: DataFrame) -> DataFrame:
     """History rows with the vitals and incident fields that only their raw payload still holds."""
-    return fields.with_document(history, "raw_payload").select(
-        "alert_id",
-        "patient_id",
-        "rule",
-        detected_time().alias("detected_time"),
-        *(fields.integer(key, "int").alias(key) for key in ("heart_rate", "oxygen_level", "active_incident_count")),
-        fields.typed("dementia_flag", "boolean", "boolean").alias("dementia_flag"),
-        *(fields.typed(key, "string", "string").alias(key) for key in ("incident_id", "incident_event_type")),
-    )
+    recovered = {
+        **{key: fields.integer(key, "int") for key in ("heart_rate", "oxygen_level", "active_incident_count")},
+        "dementia_flag": fields.boolean("dementia_flag"),
+        **{key: fields.string(key) for key in ("incident_id", "incident_event_type")},
+    }
+    parsed = fields.with_document(history, "raw_payload", recovered)
+    return parsed.withColumns({**recovered, "detected_time": detected_time()}).selectExpr(*RECOVERED_ALERT)

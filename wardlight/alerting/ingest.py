@@ -7,14 +7,13 @@ from wardlight.functions import json_fields as fields
 from wardlight.functions.clock import iso_millis, parse_instant
 from wardlight.functions.rules import UNKNOWN
 from wardlight.functions.text import trimmed
-from wardlight.schemas import RAW_TELEMETRY, TELEMETRY
-from wardlight.sources.stores import Snapshot
+from wardlight.schemas import TELEMETRY
+from wardlight.sources.stores import AppendLog
 
 REQUIRED_KEYS = ("patient_id", "heart_rate", "oxygen_level")
 OPTIONAL_KEYS = ("location_zone", "movement_status", "dementia_flag", "timestamp")
 
 EMPTY, MALFORMED, MISSING_FIELD, OUT_OF_RANGE = REASONS = ("empty", "malformed", "missing_field", "out_of_range")
-NOT_A_NUMBER = "not_a_number"
 
 REJECT = {"seq": "bigint", "ingest_ts": "timestamp", "reason": "string", "payload": "string"}
 
@@ -23,40 +22,38 @@ READING_CONTENT = tuple(name for name in TELEMETRY if name not in ("seq", "inges
 
 
 def _dementia_flag() -> Column:
-    value = fields.shown("dementia_flag")
-    non_zero_integer = (fields.field_type("dementia_flag") == "number") & value.rlike(r"\A-?[1-9][0-9]*\z")
-    return fields.text("dementia_flag").eqNullSafe("true") | non_zero_integer
+    """True for true, "true" and integers other than 0."""
+    key = "dementia_flag"
+    non_zero_integer = fields.text(key).rlike(r"\A-?[1-9][0-9]*\z") & fields.is_a(key, "number")
+    return fields.text(key).eqNullSafe("true") | non_zero_integer
 
 
 def validate(messages: DataFrame, strict: bool = False) -> DataFrame:
     """Every message with its typed fields and ``reason``, which is null if the message is a usable reading.
 
     Parsing is lenient, because a missed emergency costs more than a false alarm: a required key only has to be
-    present, and junk in it counts as 0. With `strict`, such messages are rejected as `NOT_A_NUMBER` instead.
+    present, and junk in it counts as 0. With `strict`, junk is `OUT_OF_RANGE` like a number that does not fit.
     """
-    parsed = fields.with_document(messages, "payload")
-    if strict:
-        junk = [fields.integer(key, TELEMETRY[key]).isNull() for key in REQUIRED_KEYS]
-    else:
-        junk = [F.lit(False)]
-    typed = parsed.select(
-        *RAW_TELEMETRY,
-        *(fields.integer(key, TELEMETRY[key], otherwise=0, booleans=True).alias(key) for key in REQUIRED_KEYS),
-        F.coalesce(fields.scalar_text("location_zone"), F.lit(UNKNOWN)).alias("location_zone"),
-        F.coalesce(fields.scalar_text("movement_status"), F.lit(UNKNOWN)).alias("movement_status"),
-        _dementia_flag().alias("dementia_flag"),
-        parse_instant(fields.text("timestamp")).alias("device_time"),
-        F.coalesce(fields.scalar_text("timestamp"), iso_millis("ingest_ts")).alias("telemetry_timestamp"),
-        F.when(fields.has(*REQUIRED_KEYS), None)
+    leniency = {} if strict else {"otherwise": 0, "booleans": True}
+    typed = fields.with_document(messages, "payload", REQUIRED_KEYS + OPTIONAL_KEYS).withColumns(
+        {
+            **{key: fields.integer(key, TELEMETRY[key], **leniency) for key in REQUIRED_KEYS},
+            "location_zone": F.coalesce(fields.scalar_text("location_zone"), F.lit(UNKNOWN)),
+            "movement_status": F.coalesce(fields.scalar_text("movement_status"), F.lit(UNKNOWN)),
+            "dementia_flag": _dementia_flag(),
+            "device_time": parse_instant(fields.text("timestamp")),
+            "telemetry_timestamp": F.coalesce(fields.scalar_text("timestamp"), iso_millis("ingest_ts")),
+        }
+    )
+    unusable_number = F.expr(" OR ".join(f"{key} IS NULL" for key in REQUIRED_KEYS))
+    reason = (
+        F.when(fields.has(*REQUIRED_KEYS), F.when(unusable_number, OUT_OF_RANGE))
         .when(fields.is_valid(), MISSING_FIELD)
         .when(trimmed("payload") != "", MALFORMED)
         .otherwise(EMPTY)
-        .alias("reason"),
-        F.array_contains(F.array(*junk), True).alias("_junk"),
     )
-    overflow = F.expr(" OR ".join(f"{key} IS NULL" for key in REQUIRED_KEYS))
-    reason = F.coalesce("reason", F.when(overflow, OUT_OF_RANGE).when(F.col("_junk"), NOT_A_NUMBER))
-    return typed.withColumns({"reason": reason, "event_time": F.coalesce("device_time", "ingest_ts")}).drop("_junk")
+    judged = typed.withColumns({"reason": reason, "event_time": F.coalesce("device_time", "ingest_ts")})
+    return judged.selectExpr(*TELEMETRY, "telemetry_timestamp", "device_time", "reason", "payload")
 
 
 def readings(validated: DataFrame) -> DataFrame:
@@ -69,16 +66,19 @@ def rejects(validated: DataFrame) -> DataFrame:
 
 
 def load_readings(messages: DataFrame, path: str, strict: bool = False) -> DataFrame:
-    """Store the readings in `messages` as the table at `path` and return it. A rerun replaces the table."""
-    table = Snapshot(messages.sparkSession, path, TELEMETRY)
-    table.replace(readings(validate(messages, strict)))
-    return table.read()
+    """Add the readings in `messages` to the table at `path`, except those loaded before, and return the table."""
+    table = AppendLog(messages.sparkSession, path, TELEMETRY)
+    return _add_unseen(readings(validate(messages, strict)), table)
 
 
 def quarantine(messages: DataFrame, path: str, strict: bool = False) -> DataFrame:
     """Like `load_readings`, for the messages that it leaves out."""
-    table = Snapshot(messages.sparkSession, path, REJECT)
-    table.replace(rejects(validate(messages, strict)))
+    table = AppendLog(messages.sparkSession, path, REJECT)
+    return _add_unseen(rejects(validate(messages, strict)), table)
+
+
+def _add_unseen(rows: DataFrame, table: AppendLog) -> DataFrame:
+    table.append(rows.join(table.read().select("seq"), "seq", "anti"))
     return table.read()
 
 

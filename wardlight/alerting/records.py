@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.clock import JSON_TIME_OPTIONS, iso_millis
-from wardlight.functions.rules import PLAIN_ALERT, UNKNOWN, is_urgent
+from wardlight.functions.rules import HEARTBEAT, INCIDENT_RULES, PLAIN_ALERT, UNKNOWN, by_rule, is_urgent
 from wardlight.functions.text import stable_id
 from wardlight.schemas import ALERT, ddl
 
@@ -29,6 +29,11 @@ def event_type() -> Column:
     return F.coalesce("incident_event_type", F.lit(PLAIN_ALERT)).alias("event_type")
 
 
+def event_order() -> Column:
+    """The order of one reading's incident events: rule by rule, with an escalation before its heartbeat."""
+    return 2 * by_rule(INCIDENT_RULES.index) + F.col("incident_event_type").eqNullSafe(HEARTBEAT).cast("int")
+
+
 def as_alerts(findings: DataFrame) -> DataFrame:
     """Complete the rows of a detector into `DETECTED_ALERT` records. Fields that it does not set are null."""
     present = findings.columns
@@ -63,7 +68,7 @@ def decoded(payload: Column | str) -> Column:
 
 def export_documents(alerts: DataFrame, folder: str) -> None:
     """Write each alert's document once, one per line, to a new folder."""
-    alerts.select(document().alias("payload")).distinct().write.text(folder)
+    alerts.distinct().select(document()).write.text(folder)
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.alerting import status
+from wardlight.alerting.records import event_order
 from wardlight.functions import json_fields as fields
 from wardlight.functions import rules
 from wardlight.functions.clock import iso_millis
@@ -35,22 +36,21 @@ def station_mode(mode: str | None = None) -> Column:
 
 def _others_open() -> Column:
     """Whether the payload counts at least one open incident: as a number, an integer in a string, or true."""
-    count, kind = fields.text("active_incident_count"), fields.field_type("active_incident_count")
-    return (
-        F.when(kind == "number", count.try_cast("double") >= 1)
-        .when(kind == "string", count.rlike(r"\A\+?0*[1-9][0-9]*\z"))
-        .otherwise(count.eqNullSafe("true"))
-    )
+    key = "active_incident_count"
+    count = fields.text(key)
+    numeric = count.rlike(r"\A[+-]?[0-9]+\z") | fields.is_a(key, "number")
+    return F.when(count == "true", fields.is_a(key, "boolean")).when(numeric, count.try_cast("double") >= 1)
 
 
 def receive(messages: DataFrame, mode: str | None = None) -> DataFrame:
     """Every delivery with the fields that a station uses. ``readable`` tells whether it is a JSON object."""
-    return fields.with_document(messages, "raw_payload").select(
+    keys = [*_FEED_DEFAULTS, "detected_at", "active_incident_count"]
+    return fields.with_document(messages, "raw_payload", keys).select(
         *messages.columns,
         fields.is_object().alias("readable"),
         station_mode(mode).alias("station_mode"),
-        *(F.coalesce(fields.shown(name), F.lit(default)).alias(name) for name, default in _FEED_DEFAULTS.items()),
-        F.coalesce(fields.shown("detected_at"), iso_millis("ingest_ts")).alias("detected_at"),
+        *(F.coalesce(fields.text(name), F.lit(default)).alias(name) for name, default in _FEED_DEFAULTS.items()),
+        F.coalesce(fields.text("detected_at"), iso_millis("ingest_ts")).alias("detected_at"),
         _others_open().alias("others_open"),
     )
 
@@ -73,12 +73,16 @@ def changelog(received: DataFrame) -> DataFrame:
             F.when(upsert, "upsert").otherwise("delete").alias("change_type"),
             *(F.when(upsert, F.col(source)).alias(name) for name, source in written.items()),
             F.col("ingest_ts").alias("changed_at"),
+            event_order().alias("event_order"),
         )
     )
 
 
 def net_changes(changes: DataFrame) -> DataFrame:
-    """The last change of each key in a `changelog`, ready to be merged into the status store."""
-    return last_rows(changes, ["status_key"], ["seq"]).withColumns(
+    """The last change of each key in a `changelog`, ready to be merged into the status store.
+
+    On the channels that detection writes, the alerts of one reading share its ``seq``; they keep their own order.
+    """
+    return last_rows(changes, ["status_key"], ["seq", "changed_at", "event_order"]).withColumns(
         {"updated_at": iso_millis("changed_at"), DELETED: F.col("change_type") == "delete"}
     )

@@ -1,96 +1,114 @@
-"""Lenient access to the top-level fields of JSON payloads.
+"""Lenient access to the top-level fields of strictly parsed JSON payloads.
 
-Senders put numbers in strings, repeat keys and send null where a value is due. A typed ``from_json`` cannot
-tell these cases apart, so `with_document` parses each payload once into a variant and the other functions
-read from that.
+Senders put numbers in strings, repeat keys and send null where a value is due. `with_document` therefore reads the
+wanted keys as text, in one pass. That text settles nearly every case. Only where it is ambiguous, as between 1 and
+"1", is the payload parsed again into a variant, which knows types but costs several times as much to read.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error')"
 _DECIMAL_TEXT = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
-
-
-def with_document(df: DataFrame, payload: str) -> DataFrame:
-    """Add the parsed form of column `payload`, which the other functions of this module read.
-
-    Turns on ``spark.sql.variant.allowDuplicateKeys`` in the session, so that a repeated key's last value wins.
+_MAYBE_NOT_A_STRING = r'\A([\[{"]|(true|false|[-+.0-9Ee]+)\z)'
+
+# How the names of a variant's types begin, and the JSON type of each.
+_JSON_TYPES = {
+    "STRI": "string",
+    "BIGI": "number",
+    "DECI": "number",
+    "DOUB": "number",
+    "BOOL": "boolean",
+    "VOID": "null",
+    "ARRA": "array",
+    "OBJE": "object",
+}
+
+# Spark stops reading after the first JSON value. Parsing the payload in an array, followed by its own hash, and
+# finding that hash in second place proves that nothing else followed the value.
+_SEAL = "string(xxhash64(_payload))"
+_SEALED = f"""concat('[', _payload, ',{{"_seal":', {_SEAL}, '}}]')"""
+
+
+def with_document(df: DataFrame, payload: str, keys: Iterable[str] = ()) -> DataFrame:
+    """Add the parsed form of column `payload`, from which the other functions of this module read the `keys`.
+
+    A repeated key's last value wins; for that, ``spark.sql.variant.allowDuplicateKeys`` is turned on in the session.
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark stops reading after the first JSON value. Parsing "[payload,hash]" and finding the hash in second
-    # place proves that nothing followed that value.
-    sealed = "try_parse_json(concat('[', _payload, ',', xxhash64(_payload), ']'))"
-    intact = "try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64(_payload)"
+    texts = ", ".join(f"`{key}`: string" for key in (*keys, "_seal"))
+    parsed = f"""from_json(concat('{{"items":', {_SEALED}, '}}'), 'items array<struct<{texts}>>, error string', {_STRICT})"""
+    intact = f"_parsed.error IS NULL AND get(_parsed.items, 1)._seal = {_SEAL}"
     # No filter is pushed through a generator, which keeps later filters from parsing the payload again.
     return (
         df.selectExpr("*", f"{payload} AS _payload")
-        .selectExpr("*", f"{sealed} AS _sealed")
-        .selectExpr("* EXCEPT (_sealed)", f"explode(array(if({intact}, _sealed, NULL))) AS _document")
+        .selectExpr("*", f"{parsed} AS _parsed")
+        .selectExpr("* EXCEPT (_parsed)", f"stack(1, if({intact}, get(_parsed.items, 0), NULL)) AS _texts")
     )
 
 
-def _get(key: str, sql_type: str) -> str:
-    return f"try_variant_get(_document, '$[0].{key}', '{sql_type}')"
-
-
-def _variant_type(key: str) -> str:
-    return f"schema_of_variant({_get(key, 'variant')})"
-
-
-def _json_type(variant_type: str) -> str:
-    names = "'STRI', 'string', 'BOOL', 'boolean', 'VOID', 'null', 'ARRA', 'array', 'OBJE', 'object', '', 'absent'"
-    return f"coalesce(try_element_at(map({names}), substr(coalesce({variant_type}, ''), 1, 4)), 'number')"
+def _text(key: str) -> str:
+    return f"_texts.`{key}`"
 
 
-def _as_sent(key: str) -> str:
-    """A variant sorts keys and writes 7.0 as 7, so the rare values that it may respell are read from the payload."""
-    return f"from_json(_payload, '`{key}` string').`{key}`"
+def _value(key: str) -> str:
+    return f"variant_get(try_parse_json(_payload), '$.{key}')"
 
 
-def _is_plain(key: str) -> str:
-    return f"coalesce({_variant_type(key)}, 'VOID') IN ('STRING', 'BIGINT', 'BOOLEAN', 'VOID')"
+def _is(key: str, *json_types: str) -> str:
+    prefixes = "|".join(prefix for prefix, json_type in _JSON_TYPES.items() if json_type in json_types)
+    # Outside a branch, Spark would take the parse for a common subexpression and run it up front on every row.
+    return f"(if({_text(key)} IS NULL, '', schema_of_variant({_value(key)})) RLIKE '^({prefixes})')"
 
 
 def is_valid() -> Column:
-    return F.expr("_document IS NOT NULL")
+    sealed = f"try_variant_get(try_parse_json({_SEALED}), '$[1]._seal', 'string') <=> {_SEAL}"
+    return F.expr(f"CASE WHEN _texts IS NOT NULL THEN true ELSE {sealed} END")
 
 
 def is_object() -> Column:
-    return F.expr(r"_document IS NOT NULL AND (startswith(_payload, '{') OR _payload RLIKE r'\A\s*\{')")
+    return F.expr("_texts IS NOT NULL")
 
 
 def has(*keys: str) -> Column:
     """Whether the payload is an object with all these keys, even if their values are null."""
-    return F.expr(" AND ".join(f"{_get(key, 'variant')} IS NOT NULL" for key in keys))
+    present = f"forall(array({', '.join(map(repr, keys))}), key -> array_contains(json_object_keys(_payload), key))"
+    filled = " AND ".join(f"{_text(key)} IS NOT NULL" for key in keys)
+    return F.expr(f"CASE WHEN _texts IS NULL THEN false WHEN {filled} THEN true ELSE {present} END")
 
 
-def field_type(key: str) -> Column:
-    """'string', 'number', 'boolean', 'null', 'array', 'object' or 'absent'."""
-    return F.expr(_json_type(_variant_type(key)))
+def is_a(key: str, json_type: str) -> Column:
+    """Whether the value is a 'string', 'number', 'boolean', 'array' or 'object'. Ask only if the text cannot tell."""
+    return F.expr(_is(key, json_type))
 
 
 def text(key: str) -> Column:
-    """A string's content, or any other value in normalised form; null if absent or null."""
-    return F.expr(_get(key, "string"))
+    """A string's content, or the JSON text of any other value; null if absent or null."""
+    return F.expr(_text(key))
 
 
-def typed(key: str, json_type: str, sql_type: str) -> Column:
-    """The value as `sql_type` if it has exactly this JSON type, else null."""
-    return F.expr(f"if({_json_type(_variant_type(key))} = '{json_type}', {_get(key, sql_type)}, NULL)")
+def scalar_text(key: str) -> Column:
+    """Like `text`, but arrays and objects give empty text."""
+    value = _text(key)
+    nested = f"substr({value}, 1, 1) IN ('[', '{{') AND NOT {_is(key, 'string')}"
+    return F.expr(f"if({nested}, '', {value})")
 
 
-def shown(key: str) -> Column:
-    """A string's content, or the JSON text of any other value; null if absent or null."""
-    return F.expr(f"if({_is_plain(key)}, {_get(key, 'string')}, {_as_sent(key)})")
+def string(key: str) -> Column:
+    """The value if it is a JSON string, else null."""
+    return F.expr(f"if(NOT {_text(key)} RLIKE r'{_MAYBE_NOT_A_STRING}' OR {_is(key, 'string')}, {_text(key)}, NULL)")
 
 
-def scalar_text(key: str) -> Column:
-    """Like `shown`, but arrays and objects give empty text."""
-    return F.expr(
-        f"""CASE WHEN {_is_plain(key)} THEN {_get(key, "string")}
-            WHEN {_json_type(_variant_type(key))} IN ('array', 'object') THEN ''
-            ELSE {_as_sent(key)} END"""
-    )
+def number(key: str) -> Column:
+    """The value if it is a JSON number, else null."""
+    return F.expr(f"if({_is(key, 'number')}, try_cast({_text(key)} AS double), NULL)")
+
+
+def boolean(key: str) -> Column:
+    """The value if it is a JSON boolean, else null."""
+    return F.expr(f"if({_is(key, 'boolean')}, {_text(key)} = 'true', NULL)")
 
 
 def integer(key: str, sql_type: str, *, otherwise: int | None = None, booleans: bool = False) -> Column:
@@ -98,17 +116,18 @@ def integer(key: str, sql_type: str, *, otherwise: int | None = None, booleans:
 
     With `booleans`, true and false are 1 and 0. Anything else, absence included, gives `otherwise`.
     """
-    castable = "'BIGINT', 'DOUBLE', 'BOOLEAN'" if booleans else "'BIGINT', 'DOUBLE'"
-    digits = _get(key, "string")
+    digits = _text(key)
+    castable = _is(key, "number", "boolean") if booleans else _is(key, "number")
     return F.expr(
-        f"""CASE WHEN {_variant_type(key)} IN ({castable}) THEN {_get(key, sql_type)}
-            WHEN {digits} RLIKE r'{_DECIMAL_TEXT}' THEN try_cast(substring_index({digits}, '.', 1) AS {sql_type})
+        f"""CASE WHEN {digits} RLIKE r'{_DECIMAL_TEXT}' THEN try_cast(substring_index({digits}, '.', 1) AS {sql_type})
+            WHEN {castable} THEN try_cast({_value(key)} AS {sql_type})
             ELSE {"NULL" if otherwise is None else otherwise} END"""
     )
 
 
 def explode_fields(df: DataFrame, *keep: Column | str) -> DataFrame:
     """One row per top-level key of each object: the `keep` columns, ``field_name`` and ``json_type``."""
-    fields = F.expr("explode(try_variant_get(_document, '$[0]', 'map<string, variant>')) AS (field_name, _value)")
-    json_type = F.expr(_json_type("schema_of_variant(_value)"))
-    return df.select(*keep, fields).withColumn("json_type", json_type).drop("_value")
+    fields = F.expr("explode(try_cast(try_parse_json(_payload) AS map<string, variant>)) AS (field_name, _value)")
+    json_types = F.create_map(*(F.lit(name) for names in _JSON_TYPES.items() for name in names))
+    json_type = json_types[F.substring(F.schema_of_variant("_value"), 1, 4)]
+    return df.where(is_object()).select(*keep, fields).withColumn("json_type", json_type).drop("_value")

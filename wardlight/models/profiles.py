@@ -2,11 +2,12 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.rules import FAST_PULSE, IN_CONTACT, LOW_OXYGEN, SLOW_PULSE
 from wardlight.operators.neighbours import nearest_neighbours
+from wardlight.operators.timeline import BY_ARRIVAL, SLICE
 from wardlight.scratch import checkpointed, stored
 
 MIN_READINGS = 30
@@ -70,33 +71,50 @@ def vital_groups(readings: DataFrame, groups: int = 4, seed: int = 1) -> DataFra
 
 
 def anomalies(readings: DataFrame, min_score: float = ANOMALY_SCORE) -> DataFrame:
-    """The readings whose squared Mahalanobis distance from the patient's own vitals is above `min_score`."""
-    usable = readings.where(IN_CONTACT)
+    """The readings whose squared Mahalanobis distance from the patient's own vitals is above `min_score`.
+
+    Moments are taken per slice of a patient's timeline and then pooled. That leaves a copy of the model on each
+    slice, so the readings of a busy device meet their model in many tasks.
+    """
+    usable = BY_ARRIVAL.sliced(readings.where(IN_CONTACT))
+    moments = {
+        "var_pulse": ("heart_rate", "heart_rate"),
+        "var_oxygen": ("oxygen_level", "oxygen_level"),
+        "covar": ("heart_rate", "oxygen_level"),
+    }
+
+    def pooled(value: str) -> Column:
+        return F.expr(f"sum(readings * ({value})) OVER (PARTITION BY patient_id) / all_readings")
+
     models = (
-        usable.groupBy("patient_id")
+        usable.groupBy("patient_id", SLICE)
         .agg(
             F.count("*").alias("readings"),
-            F.avg("heart_rate").alias("mean_pulse"),
-            F.avg("oxygen_level").alias("mean_oxygen"),
-            F.var_pop("heart_rate").alias("var_pulse"),
-            F.var_pop("oxygen_level").alias("var_oxygen"),
-            F.covar_pop("heart_rate", "oxygen_level").alias("covar"),
+            *(F.avg(vital).alias(vital) for vital in moments["covar"]),
+            *(F.covar_pop(*vitals).alias(name) for name, vitals in moments.items()),
         )
+        .withColumn("all_readings", F.expr("sum(readings) OVER (PARTITION BY patient_id)"))
+        .withColumns({f"mean_{vital}": pooled(vital) for vital in moments["covar"]})
+        .withColumns({name: pooled(f"{name} + {_off(x)} * {_off(y)}") for name, (x, y) in moments.items()})
         .withColumn("determinant", F.expr("var_pulse * var_oxygen - covar * covar"))
-        .where((F.col("readings") >= MIN_READINGS) & (F.col("determinant") >= _MIN_DETERMINANT))
+        .where((F.col("all_readings") >= MIN_READINGS) & (F.col("determinant") >= _MIN_DETERMINANT))
+        .drop(*moments["covar"])
     )
-    pulse, oxygen = "(heart_rate - mean_pulse)", "(oxygen_level - mean_oxygen)"
+    pulse, oxygen = map(_off, moments["covar"])
     spread = f"var_oxygen * {pulse} * {pulse} - 2 * covar * {pulse} * {oxygen} + var_pulse * {oxygen} * {oxygen}"
-    # Stored, the models are broadcast if truly small, and otherwise joined in a way that Spark can split for a hot patient.
     return (
-        usable.join(stored(models), "patient_id")
+        usable.join(stored(models), ["patient_id", SLICE])
         .selectExpr(
             "seq",
             "patient_id",
             "heart_rate",
             "oxygen_level",
-            f"({spread}) / determinant AS score",
+            f"try_divide({spread}, determinant) AS score",
             f"heart_rate BETWEEN {SLOW_PULSE} AND {FAST_PULSE} AND oxygen_level >= {LOW_OXYGEN} AS within_limits",
         )
         .where(F.col("score") > min_score)
     )
+
+
+def _off(vital: str) -> str:
+    return f"({vital} - mean_{vital})"

@@ -49,7 +49,7 @@ PRIOR = Model(
 )
 
 
-def _smooth(model: Model, vitals: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+def smooth(model: Model, vitals: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
     """Forward-backward over sequences laid end to end, all of them one step at a time.
 
     Returns each slot's state probabilities, the expected moves between states, and the log-likelihood.
@@ -111,7 +111,7 @@ def _improve(model: Model, hours: DataFrame) -> tuple[Model, float]:
     def expectations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             _, _, vitals, begins = _unpack(batch)
-            states, moves, likelihood = _smooth(model, vitals, begins)
+            states, moves, likelihood = smooth(model, vitals, begins)
             per_state = np.column_stack([states[begins].sum(0), states.sum(0), states.T @ vitals, states.T @ vitals**2, moves])
             sums = np.append(per_state, likelihood)
             yield pa.record_batch({"cell": np.arange(len(sums)), "value": sums})
@@ -148,7 +148,7 @@ def segment(hours: DataFrame, model: Model) -> DataFrame:
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, _, vitals, begins = _unpack(batch)
-            states = _smooth(model, vitals, begins)[0]
+            states = smooth(model, vitals, begins)[0]
             columns = [batch["patient_id"].take(rows), batch["slots"].flatten(), states.argmax(1), states.max(1)]
             yield pa.record_batch(columns, ["patient_id", "slot", "state", "confidence"])
 

@@ -6,7 +6,7 @@ from wardlight.alerting import archive, board, pins, registry, station, status
 from wardlight.schemas import REGISTRY
 from wardlight.scratch import new_folder
 from wardlight.sources.stores import KeyedTable, Snapshot
-from wardlight.sources.tables import read_table
+from wardlight.sources.tables import read_table, spread
 
 
 def archive_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +17,7 @@ def archive_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_payload_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history as a typed table of its own, with the fields that only the raw payloads still hold."""
     table = Snapshot(spark, new_folder(spark, "recovered"), archive.RECOVERED_ALERT)
-    table.replace(archive.recover_payloads(read_table(spark, data_dir, "alert_history")))
+    table.replace(archive.recover_payloads(spread(read_table(spark, data_dir, "alert_history"), "alert_id")))
     return table.read()
 
 
@@ -28,7 +28,7 @@ def station_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upserts and deletes that deliveries make to the status store."""
-    return station.changelog(station.receive(read_table(spark, data_dir, "station_messages")))
+    return station.changelog(station.receive(read_table(spark, data_dir, "station_messages"))).drop("event_order")
 
 
 def status_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of `wardlight.plans.models` that are exact, in DuckDB SQL."""
 
-from wardlight.plans.shared_sql import IN_CONTACT
+from wardlight.plans.shared_sql import IN_CONTACT, period
 
 _STANDARDISED = ", ".join(
     f"coalesce(({trait} - avg({trait}) OVER ()) / nullif(stddev_pop({trait}) OVER (), 0), 0)"
@@ -34,3 +34,46 @@ FROM (
     FROM {IN_CONTACT} WINDOW p AS (PARTITION BY patient_id)
 ) WHERE n >= 30 AND vx * vy - c * c >= 0.000001 AND score > 13.82
 """
+
+# The examples of each supervised model. Column `naive` is the rule of thumb that the model has to match.
+
+_WINDOWS = f"""(
+    SELECT patient_id, {period("event_time", 10)} AS window_start,
+        window_start >= (SELECT {period("max(ingest_ts)", 86400)} FROM telemetry) AS is_test,
+        avg(heart_rate) AS pulse, avg(oxygen_level) AS oxygen, min(oxygen_level) AS lowest
+    FROM {IN_CONTACT} GROUP BY ALL
+)"""
+
+LOW_OXYGEN_EXAMPLES = f"""
+SELECT w.patient_id, w.window_start, bool_or(later.lowest < 90) AS label, w.is_test, -w.oxygen AS naive
+FROM {_WINDOWS} w CROSS JOIN range(1, 7) steps(step) JOIN {_WINDOWS} later
+    ON later.patient_id = w.patient_id AND later.window_start = w.window_start + to_seconds(10 * step)
+WHERE w.lowest >= 90 GROUP BY ALL
+"""
+
+HEART_RATE_EXAMPLES = f"""
+SELECT w.patient_id, w.window_start, w.is_test, later.pulse AS actual, w.pulse AS naive
+FROM {_WINDOWS} w JOIN {_WINDOWS} later
+    ON later.patient_id = w.patient_id AND later.window_start = w.window_start + INTERVAL 10 SECONDS
+"""
+
+_WEEK_AGO = "(SELECT max(detected_at) - INTERVAL 168 HOURS FROM alerts)"
+
+ESCALATION_EXAMPLES = f"""
+SELECT DISTINCT alert_id, patient_id, EXISTS (
+    SELECT * FROM alerts e WHERE e.incident_event_type = 'INCIDENT_ESCALATED'
+        AND e.patient_id = o.patient_id AND e.rule = o.rule AND e.incident_id = o.incident_id
+) AS label, detected_at > {_WEEK_AGO} AS is_test, -oxygen_level AS naive
+FROM alerts o
+WHERE rule = 'VITALS_OXYGEN_LOW' AND incident_event_type = 'INCIDENT_OPEN' AND severity = 'CRITICAL'
+    AND incident_id IS NOT NULL
+"""
+
+FALL_EXAMPLES = f"""
+SELECT patient_id, count(DISTINCT alert_id) FILTER (NOT recent AND NOT old) AS recent_falls,
+    coalesce(bool_or(recent), false) AS label, recent_falls AS naive
+FROM registry LEFT JOIN (
+    SELECT *, detected_at > {_WEEK_AGO} AS recent, detected_at <= {_WEEK_AGO} - INTERVAL 336 HOURS AS old
+    FROM alerts WHERE rule = 'FALL_DETECTED' AND incident_event_type = 'INCIDENT_OPEN'
+) USING (patient_id) GROUP BY patient_id
+"""

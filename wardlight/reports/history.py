@@ -21,8 +21,8 @@ def reconciliation(station_messages: DataFrame, archive_messages: DataFrame, his
         archive_messages.selectExpr("raw_payload", "true")
     )
     per_alert = (
-        fields.with_document(deliveries, "raw_payload")
-        .withColumn("alert_id", fields.typed("alert_id", "string", "string"))
+        fields.with_document(deliveries, "raw_payload", ["alert_id"])
+        .withColumn("alert_id", fields.string("alert_id"))
         .where(has_content(F.col("alert_id")))
         .groupBy("alert_id")
         .agg(
@@ -73,7 +73,7 @@ def delivery_latency(station_messages: DataFrame) -> DataFrame:
     """Per station and day, percentiles of the time from detection to delivery, to within 0.01% in rank."""
     latency = micros_between(parse_instant(fields.text("detected_at")), "ingest_ts")
     return (
-        fields.with_document(station_messages, "raw_payload")
+        fields.with_document(station_messages, "raw_payload", ["detected_at"])
         .withColumn("latency", latency)
         .groupBy(station_mode().alias("station_mode"), utc_date("ingest_ts").alias("delivery_date"))
         .agg(

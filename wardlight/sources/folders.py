@@ -5,6 +5,8 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+_PENDING = "_pending"
+
 
 class Folder:
     """A folder of parts that appear whole or not at all. Created if absent; one writer at a time.
@@ -25,18 +27,22 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._root))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def has(self, part: str) -> bool:
-        return self._files.exists(self._hadoop_path(self._root, part))
+    def publish(self, part: str, write: Callable[[str], None], unless: Callable[[str], bool] | None = None) -> None:
+        """Let `write` fill a path that Spark's readers skip, then reveal it as `part`. An existing part stays.
 
-    def publish(self, part: str, write: Callable[[str], None]) -> None:
-        """Let `write` fill a path that Spark's readers skip, then reveal it as `part`. An existing part stays."""
-        if self.has(part):
+        `unless` may look at the filled path and have it discarded.
+        """
+        target = self._hadoop_path(self._root, part)
+        if self._files.exists(target):
             return
-        hidden = f"_pending-{uuid.uuid4().hex}"
-        write(f"{self.path}/{hidden}")
-        if not self._files.rename(self._hadoop_path(self._root, hidden), self._hadoop_path(self._root, part)):
+        pending = f"{self.path}/{_PENDING}/{uuid.uuid4().hex}"
+        write(pending)
+        if unless is not None and unless(pending):
+            self._files.delete(self._hadoop_path(pending), True)
+        elif self._files.rename(self._hadoop_path(pending), target):
+            self._published.add(part)
+        else:
             raise OSError(f"could not publish {part} in {self.path}")
-        self._published.add(part)
 
     def retire(self, part: str) -> None:
         """Remove a part if this very object published it. Whatever it found in the folder is left alone."""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wardlight.functions.clock import JSON_TIME_OPTIONS
 from wardlight.schemas import ddl
 from wardlight.sources.folders import Folder
+from wardlight.sources.tables import read_parquet
 
 DELETED = "_deleted"
 _WHOLE, _CHANGES = "whole", "changes"
@@ -37,13 +38,19 @@ class AppendLog:
         self._folder = Folder(spark, path)
         self.columns = columns
 
-    def append(self, rows: DataFrame, label: str) -> None:
-        self._folder.publish(f"batch-{label}", rows.selectExpr(*_typed(self.columns)).write.parquet)
+    def append(self, rows: DataFrame, label: str | None = None) -> None:
+        """Add the rows as one part. Without rows there is no part, so a quiet stream does not litter the log."""
+        self._folder.publish(
+            f"batch-{label or uuid.uuid4().hex}",
+            rows.selectExpr(*_typed(self.columns)).write.parquet,
+            unless=lambda path: read_parquet(self._spark, path, self.columns).isEmpty(),
+        )
 
     def read(self) -> DataFrame:
-        return self._spark.read.schema(ddl(self.columns)).parquet(self._folder.path, recursiveFileLookup=True)
+        return read_parquet(self._spark, self._folder.path, self.columns)
 
     def stream(self) -> DataFrame:
+        """Every micro-batch takes whole parts, so it never splits what was appended together."""
         return self._spark.readStream.schema(ddl(self.columns)).parquet(self._folder.path, recursiveFileLookup=True)
 
 

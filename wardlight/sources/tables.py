@@ -1,34 +1,47 @@
-"""The input tables, each a Parquet file or folder called ``<name>.parquet``."""
+"""Parquet inputs with declared schemas. A data folder holds each table as a file or folder ``<name>.parquet``."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.schemas import TABLES, ddl
 
+FILES_PER_BATCH_SETTING = "spark.wardlight.stream.filesPerBatch"
+
 _MESSAGE_TABLES = ("raw_telemetry", "station_messages", "archive_messages")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    table = spark.read.schema(ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
-    return spread(table) if name in _MESSAGE_TABLES else table
+def read_parquet(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    return spark.read.schema(ddl(columns)).parquet(path, recursiveFileLookup=True)
 
 
-def spread(messages: DataFrame) -> DataFrame:
-    """Deal messages out to all cores if their source has fewer partitions: parsing costs far more than moving them.
+def stream_parquet(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """A file or a growing folder as a stream, read in place.
 
-    A large table has enough partitions and is left as it is.
+    A micro-batch takes every file not read yet, so the order of rows among those files is free. Setting
+    ``spark.wardlight.stream.filesPerBatch`` limits that; files are then taken oldest first.
     """
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    return messages.repartition(cores, "seq") if messages.rdd.getNumPartitions() * 2 <= cores else messages
+    reader = spark.readStream.schema(ddl(columns))
+    if (files_per_batch := spark.conf.get(FILES_PER_BATCH_SETTING, None)) is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # The file source refuses the path of a single file, but accepts a pattern that matches it.
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return reader.parquet(f"{parent}{slash}{{{name}}}", recursiveFileLookup=True)
+
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    table = read_parquet(spark, f"{data_dir}/{name}.parquet", TABLES[name])
+    return spread(table) if name in _MESSAGE_TABLES else table
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return stream_parquet(spark, f"{data_dir}/{name}.parquet", TABLES[name])
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The table as a stream, read in place.
 
-    By default a micro-batch takes every file not read yet, so the order of rows among those files is free. With
-    `files_per_batch`, files are taken oldest first and must have been written in the stream's order.
+def spread(source: DataFrame, key: str = "seq") -> DataFrame:
+    """Deal a source's rows out to all cores if it has far fewer partitions, as a topic or a compressed file may.
+
+    Worth it before parsing JSON, which costs far more than moving a row. Large tables stay as they are.
     """
-    reader = spark.readStream.schema(ddl(TABLES[name])).option("recursiveFileLookup", "true")
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source refuses the path of a single file, but accepts a pattern that matches it.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    cores = source.sparkSession.sparkContext.defaultParallelism
+    return source.repartition(cores, key) if source.rdd.getNumPartitions() * 2 <= cores else source

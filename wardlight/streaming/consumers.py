@@ -10,6 +10,7 @@ from wardlight.alerting.status import STORED_STATUS
 from wardlight.schemas import PIN_MEMBER, QUEUE_MESSAGE
 from wardlight.scratch import checkpointed
 from wardlight.sources.stores import AppendLog, KeyedTable
+from wardlight.sources.tables import spread
 from wardlight.streaming.runner import Runner, together
 
 
@@ -38,7 +39,7 @@ def archive_alerts(queue: DataFrame, history: AppendLog, runner: Runner) -> Stre
     """
 
     def insert_new(batch: DataFrame, label: str) -> None:
-        delivered = checkpointed(archive.first_deliveries(archive.normalize(batch)))
+        delivered = checkpointed(archive.first_deliveries(archive.normalize(spread(batch))))
         # With the history on the left, a small batch is sent to it and the history is scanned but not shuffled.
         known = history.read().select("alert_id").join(delivered.select("alert_id"), "alert_id", "semi")
         history.append(delivered.join(known, "alert_id", "anti"), label)
@@ -63,7 +64,7 @@ class NurseStations:
         return runner.each_batch(queues, self._deliver)
 
     def _deliver(self, batch: DataFrame, label: str) -> None:
-        received = checkpointed(station.receive(batch, self._mode))
+        received = checkpointed(station.receive(spread(batch), self._mode))
         feed = station.feed(received)
         together(
             batch.sparkSession,

@@ -8,6 +8,7 @@ from wardlight.alerting import board, pins, station, status
 from wardlight.schemas import PIN_COMMAND, QUEUE_MESSAGE
 from wardlight.scratch import checkpointed
 from wardlight.sources.stores import DELETED, KeyedTable
+from wardlight.sources.tables import spread
 from wardlight.streaming.runner import Runner, together
 
 
@@ -33,7 +34,7 @@ class LiveBoard:
 
     def _update(self, batch: DataFrame, label: str) -> None:
         def apply_deliveries() -> DataFrame:
-            deliveries = batch.where("delivery IS NOT NULL").select("delivery.*")
+            deliveries = spread(batch.where("delivery IS NOT NULL").select("delivery.*"))
             changes = checkpointed(station.net_changes(station.changelog(station.receive(deliveries))))
             self._statuses.merge(changes, label)
             return changes.select(status.keyed_patient("status_key").alias("patient_id"))

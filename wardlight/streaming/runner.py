@@ -16,12 +16,14 @@ from wardlight.sources.folders import Folder
 # Takes a micro-batch and its label. A retry repeats the label; no other batch, of any checkpoint, shares it.
 Handler = Callable[[DataFrame, str], None]
 
-# Unless the session says otherwise, state lives on disk and sessions are merged before the shuffle.
+# Unless the session says otherwise, state lives on disk, is written without a read for the row count, and sessions
+# are merged before the shuffle.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlight.alerting import board, status
-from wardlight.alerting.records import ARCHIVE_CHANNEL, URGENT_CHANNEL, WARNING_CHANNEL, delivered_alerts
+from wardlight.alerting.records import ARCHIVE_CHANNEL, URGENT_CHANNEL, WARNING_CHANNEL, delivered_alerts, event_order
 from wardlight.functions import rules
 from wardlight.functions.clock import iso_millis
 from wardlight.sources.stores import DELETED, KeyedTable, Snapshot
@@ -25,11 +25,10 @@ def track_statuses(nurse_channels: DataFrame, table: KeyedTable, runner: Runner)
         {
             "priority": F.when(F.col("channel") == URGENT_CHANNEL, rules.URGENT).otherwise(rules.WARNING),
             "is_incident": F.isnotnull("incident_event_type"),
-            "rule_order": rules.by_rule(rules.INCIDENT_RULES.index),
-            "is_heartbeat": F.col("incident_event_type") == rules.HEARTBEAT,
+            "event_order": event_order(),
         }
     )
-    last = status.last_effects(alerts, ("detected_at", "is_incident", "seq", "rule_order", "is_heartbeat"))
+    last = status.last_effects(alerts, ("detected_at", "is_incident", "seq", "event_order"))
     return runner.each_update(last.withColumn(DELETED, F.col("status") == status.CLEARED), table.merge)
 
 
