@@ -108,7 +108,9 @@ def _alerts(rng: random.Random, count: int) -> list[dict]:
             row |= {"avg_heart_rate": rng.uniform(30, 49), "window_start": at(second - 10), "window_end": at(second)}
         rows.append(row)
     spanning = [
-        {**rows[0], "alert_id": f"span-{hour}", "incident_id": "long", "detected_at": at(hour * 3600)} for hour in (2, 9)
+        {**rows[0], "alert_id": f"span-{hour}", "incident_id": name, "detected_at": at(hour * 3600)}
+        for name, hours in {"hours long": (2, 9), "days long": (-60, 50)}.items()
+        for hour in hours
     ]
     return rows + spanning + rng.sample(rows, count // 10)
 
@@ -129,7 +131,8 @@ def _raw_messages(rng: random.Random) -> list[dict]:
     messages = []
     for row in _readings(rng, 16):
         values = {name: value for name, value in row.items() if name not in ("ingest_ts", "event_time")}
-        messages.append({"ingest_ts": row["ingest_ts"], "payload": _payload(rng, {**values, "timestamp": row["event_time"]})})
+        payload = _payload(rng, {**values, "timestamp": row["event_time"]})
+        messages.append({"ingest_ts": row["ingest_ts"], "payload": payload})
     return _with_shuffled_seq(rng, messages)
 
 

@@ -34,7 +34,10 @@ def run(spark, tmp_path):
             "stations --queues ~/u ~/w --statuses ~/statuses --work ~/stations",
             "board --registry ~/registry.parquet --statuses ~/statuses --pins ~/pins --board ~/out/board",
         ],
-        ["system --source ~/raw_telemetry.parquet --registry ~/registry.parquet --pins ~/pins --work ~/out --input-ended"],
+        [
+            "system --source ~/raw_telemetry.parquet --registry ~/registry.parquet --pins ~/pins --work ~/out"
+            " --input-ended"
+        ],
     ],
     ids=["separate jobs", "one system"],
 )

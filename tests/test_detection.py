@@ -132,7 +132,8 @@ def test_backfill_replaces_only_its_days(spark, tmp_path):
     readings = numbered([*overnight, reading(70, oxygen_level=88), reading(DAY + 5), reading(DAY + 9, oxygen_level=80)])
     middle_day = date(2025, 3, 1)
     everything = backfill(readings)
-    assert {(seq, event) for seq, event, _, day in everything if day == middle_day} == {(2, None), (3, "INCIDENT_HEARTBEAT")}
+    carried_over_midnight = {(seq, event) for seq, event, _, day in everything if day == middle_day}
+    assert carried_over_midnight == {(2, None), (3, "INCIDENT_HEARTBEAT")}
 
     assert_same_rows(backfill(readings, middle_day, middle_day), everything)
     assert_same_rows(backfill([], middle_day, middle_day), [row for row in everything if row[3] != middle_day])

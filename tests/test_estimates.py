@@ -50,7 +50,8 @@ def test_delivery_latency(spark, data_dir):
 
 def test_alerted_patients(spark, data_dir):
     patients = defaultdict(set)
-    for rule, date, patient_id in duckdb_over(data_dir).sql(f"SELECT rule, {day('detected_at')}, patient_id FROM alerts").fetchall():
+    sql = f"SELECT rule, {day('detected_at')}, patient_id FROM alerts"
+    for rule, date, patient_id in duckdb_over(data_dir).sql(sql).fetchall():
         patients[rule, date].add(patient_id)
     estimates = rows_of(alert_reports.approx_alerted_patients(spark, data_dir))
     assert sorted(row[:2] for row in estimates) == sorted(patients)
@@ -77,7 +78,11 @@ def test_review_sample_fills_each_stratum_and_ignores_row_order(spark, data_dir)
 
 def test_review_sample_favours_no_part_of_a_stratum(spark):
     rows = spark.range(50_000).selectExpr(
-        "concat('alert-', id) AS alert_id", "id % 100 AS patient_id", "id div 100 AS rule", "'' AS severity", "false AS parse_error"
+        "concat('alert-', id) AS alert_id",
+        "id % 100 AS patient_id",
+        "id div 100 AS rule",
+        "'' AS severity",
+        "false AS parse_error",
     )
     tenths = history.review_sample(rows).groupBy(F.expr("patient_id div 10")).count()
     assert all(880 < count < 1120 for (count,) in rows_of(tenths, "count"))
@@ -99,7 +104,8 @@ def test_exposure_chains(spark, data_dir):
 
 def test_a_crowd_is_counted_in_full(spark):
     size = 600
-    crowd = frame(spark, "telemetry", numbered(reading(minute * 60, n * 3 - 900) for n in range(size) for minute in (0, 5)))
+    readings = numbered(reading(second, n * 3 - 900) for n in range(size) for second in (0, 300))
+    crowd = frame(spark, "telemetry", readings)
     pairs = contacts.contact_pairs(crowd).groupBy("shared_minutes").count()
     assert rows_of(pairs) == [(2, size * (size - 1) // 2)]
     clusters = contacts.clusters(crowd).groupBy("cluster_id", "cluster_size", "direct_contacts").count()

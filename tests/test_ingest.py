@@ -28,7 +28,8 @@ def with_field(key, value):
         (
             "location_zone",
             "location_zone",
-            {"null": "Unknown", '""': "", '" a "': " a ", "204": "204", "2.0": "2.0", "[1]": "", "{}": "", '"{}"': "{}"},
+            {"null": "Unknown", '""': "", '" a "': " a ", "204": "204", "2.0": "2.0", '"{}"': "{}"}
+            | dict.fromkeys(["[1]", "{}"], ""),
         ),
         (
             "dementia_flag",
@@ -57,7 +58,7 @@ def test_reasons(spark):
         with_field("error", '"low battery"'): None,
         None: "empty",
         " \t\r\n": "empty",
-        " ": "malformed",
+        "\N{NO-BREAK SPACE}": "malformed",
         sound[:-1]: "malformed",
         sound + sound: "malformed",
         sound + ',{"_seal":1}]}': "malformed",

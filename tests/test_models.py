@@ -60,14 +60,12 @@ def test_examples_from_awkward_rows(spark, awkward_dir, query, sql, output):
 def test_risk_ranks_better_than_oxygen_alone(spark, data_dir, query, sql):
     rows = with_rule_of_thumb(query(spark, data_dir), data_dir, sql, "score")
     test, training_rate = rows[rows.is_test], rows[~rows.is_test].label.mean()
-    print("AUC", area_under_roc(test.label, test.score), area_under_roc(test.label, test.naive))
     assert area_under_roc(test.label, test.score) > area_under_roc(test.label, test.naive)
     assert ((test.score - test.label) ** 2).mean() < ((training_rate - test.label) ** 2).mean()
 
 
 def test_fall_risk_is_calibrated_and_ranks_like_recent_falls_or_better(spark, data_dir):
     rows = with_rule_of_thumb(models.fall_risk_model(spark, data_dir), data_dir, models_sql.FALL_EXAMPLES, "score")
-    print("AUC", area_under_roc(rows.label, rows.score), area_under_roc(rows.label, rows.naive), rows.label.sum(), rows.score.sum())
     assert area_under_roc(rows.label, rows.score) > area_under_roc(rows.label, rows.naive) - 0.02
     assert 0.5 < rows.score.mean() / rows.label.mean() < 2
 
@@ -75,16 +73,15 @@ def test_fall_risk_is_calibrated_and_ranks_like_recent_falls_or_better(spark, da
 def test_forecast_beats_repeating_the_window(spark, data_dir):
     result = models.heart_rate_forecast(spark, data_dir)
     test = with_rule_of_thumb(result, data_dir, models_sql.HEART_RATE_EXAMPLES, "forecast").query("is_test")
-    print("MSE", ((test.forecast - test.actual) ** 2).mean(), ((test.naive - test.actual) ** 2).mean())
     assert ((test.forecast - test.actual) ** 2).mean() < ((test.naive - test.actual) ** 2).mean()
 
 
 @pytest.mark.parametrize("model", [forecasts.low_oxygen_warnings, forecasts.heart_rate_forecasts])
 def test_later_readings_do_not_change_a_prediction(spark, data_root, tmp_path, model):
     readings, noon = read_table(spark, str(data_root / "sf0.01"), "telemetry"), "TIMESTAMP '2025-02-26 12:00:00Z'"
-    altered = readings.withColumns(
-        {vital: F.expr(f"if(event_time >= {noon} AND {vital} > 0, 80, {vital})") for vital in ("heart_rate", "oxygen_level")}
-    )
+    altered = readings
+    for vital in ("heart_rate", "oxygen_level"):
+        altered = altered.withColumn(vital, F.expr(f"if(event_time >= {noon} AND {vital} > 0, 80, {vital})"))
     before, after = (
         model(source, f"{tmp_path}/{n}").where(f"window_start < {noon}").orderBy("patient_id", "window_start").toArrow()
         for n, source in enumerate([readings, altered])
@@ -94,7 +91,8 @@ def test_later_readings_do_not_change_a_prediction(spark, data_root, tmp_path, m
 
 def test_fall_risk_does_not_see_the_week_it_predicts(spark, data_root, tmp_path):
     alerts, registry = (read_table(spark, str(data_root / "sf0.01"), name) for name in ("alerts", "registry"))
-    altered = alerts.withColumn("rule", F.expr("if(detected_at >= TIMESTAMP '2025-01-27 00:00:00Z', 'FALL_DETECTED', rule)"))
+    last_week = "detected_at >= TIMESTAMP '2025-01-27 00:00:00Z'"
+    altered = alerts.withColumn("rule", F.expr(f"if({last_week}, 'FALL_DETECTED', rule)"))
     before, after = (
         rows_of(risks.fall_risks(source, registry, f"{tmp_path}/{n}"), "patient_id", F.round("score", 6))
         for n, source in enumerate([alerts, altered])
@@ -104,7 +102,8 @@ def test_fall_risk_does_not_see_the_week_it_predicts(spark, data_root, tmp_path)
 
 def test_groups_are_tight_and_repeatable(spark, data_dir):
     result, tables = models.patient_vital_groups(spark, data_dir), duckdb_over(data_dir)
-    assert_matches_sql(result.drop("group_id"), tables, f"SELECT * EXCLUDE (point) FROM ({models_sql.PATIENT_PROFILES})")
+    traits = f"SELECT * EXCLUDE (point) FROM ({models_sql.PATIENT_PROFILES})"
+    assert_matches_sql(result.drop("group_id"), tables, traits)
     assert_same_rows(rows_of(result), rows_of(models.patient_vital_groups(spark, data_dir)))
 
     rows = tables.sql(models_sql.PATIENT_PROFILES).df().merge(result.select("patient_id", "group_id").toPandas())
@@ -127,7 +126,9 @@ def test_smoothing_matches_the_sum_over_all_paths():
     states, moves, likelihood = np.zeros((7, 3)), np.zeros((3, 3)), 0.0
     for rows in ([0, 1, 2, 3], [4], [5, 6]):
         paths = [np.array(path) for path in product(range(3), repeat=len(rows))]
-        weights = [model.start[path[0]] * model.moves[path[:-1], path[1:]].prod() * fit[rows, path].prod() for path in paths]
+        weights = [
+            model.start[path[0]] * model.moves[path[:-1], path[1:]].prod() * fit[rows, path].prod() for path in paths
+        ]
         likelihood += np.log(sum(weights))
         for path, weight in zip(paths, weights):
             states[rows, path] += weight / sum(weights)

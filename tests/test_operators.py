@@ -20,7 +20,9 @@ from wardlight.operators.trailing import trailing
 pytestmark = pytest.mark.usefixtures("many_cuts")
 
 both_slicings = pytest.mark.parametrize(
-    "timeline", [Timeline(("key",), "time", ("id",), balanced) for balanced in (False, True)], ids=["periods", "balanced"]
+    "timeline",
+    [Timeline(("key",), "time", ("id",), balanced) for balanced in (False, True)],
+    ids=["periods", "balanced"],
 )
 
 
@@ -137,7 +139,7 @@ def test_pacing_matches_a_plain_fold(spark):
             if instant >= picked + interval:
                 picked = instant
                 expected.append((key, instant))
-    table = spark.createDataFrame(rows, "key int, micros long, gap int").withColumn("time", F.timestamp_micros("micros"))
+    table = spark.createDataFrame(rows, "key int, time long, gap int").withColumn("time", F.timestamp_micros("time"))
     picks = paced_instants(table, ["key"], "time", "timestamp_micros(0)", "gap")
     assert_same_rows(rows_of(picks, "key", F.unix_micros("time")), expected)
 
@@ -185,7 +187,7 @@ def test_distance_is_known_beyond_the_steps_of_the_walk(spark):
     assert_same_rows(rows_of(reach), [(str(n), 0.5**n if n <= 3 else 0.0, n) for n in range(7)])
 
 
-@pytest.mark.parametrize("shape", ["clusters, copies and outliers", "few", "identical"])
+@pytest.mark.parametrize("shape", ["uneven", "few", "identical"])
 def test_nearest_neighbours_are_exact(spark, shape):
     rng = random.Random(5)
 
@@ -193,11 +195,11 @@ def test_nearest_neighbours_are_exact(spark, shape):
         return [tuple(rng.gauss(centre, spread) for _ in range(3)) for _ in range(count)]
 
     points = {
-        "clusters, copies and outliers": cloud(150, 0, 1) + cloud(100, 2, 1e-5) + cloud(1, 1, 1) * 120 + cloud(4, 0, 500),
+        "uneven": cloud(150, 0, 1) + cloud(100, 2, 1e-5) + cloud(1, 1, 1) * 120 + cloud(4, 0, 500),
         "few": cloud(3, 0, 1),
         "identical": [(0.0, 0.0, 0.0)] * 9,
     }[shape]
-    table = spark.createDataFrame([(n, *point) for n, point in enumerate(points)], "id long, x double, y double, z double")
+    table = spark.createDataFrame([(n, *point) for n, point in enumerate(points)], ["id", "x", "y", "z"])
     expected = []
     for n, point in enumerate(points):
         nearest = sorted((math.dist(point, other), m) for m, other in enumerate(points) if m != n)[:5]

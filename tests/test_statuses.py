@@ -9,7 +9,6 @@ from wardlight.alerting import archive, board, station, status
 from wardlight.sources.stores import Snapshot
 
 TREND = {"rule": "HEART_RATE_TREND_10S", "priority": "WARNING"}
-FALL = {"rule": "FALL_DETECTED"}
 
 
 def deliveries(spark, *payloads, queue="ward-urgent"):
@@ -24,7 +23,7 @@ def deliveries(spark, *payloads, queue="ward-urgent"):
         ([alert(0, "OPEN"), alert(1, "RESOLVED")], []),
         ([alert(0, "OPEN"), alert(1, rule="PATIENT_RECOVERED")], []),
         ([alert(0, "OPEN"), alert(1, **TREND)], [("WARNING", TREND["rule"])]),
-        ([alert(0, "OPEN", **FALL), alert(1, "RESOLVED", active_incident_count=1, **FALL)], [("CRITICAL", FALL["rule"])]),
+        ([alert(0, "OPEN"), alert(1, "RESOLVED", active_incident_count=1)], [("CRITICAL", "VITALS_OXYGEN_LOW")]),
         ([alert(0, "OPEN", severity="ELEVATED_RISK")], [("CRITICAL", "VITALS_OXYGEN_LOW")]),
     ],
     ids=["resolved", "no count", "recovered", "warning replaces critical", "partly resolved", "channel decides"],
@@ -67,7 +66,8 @@ def test_archive_keeps_what_it_cannot_read_and_the_first_of_each_id(spark):
         '{"alert_id": "a", "rule": "changed"}',
     )
     rows = archive.first_deliveries(archive.normalize(messages)).orderBy("seq")
-    assert rows_of(rows, "seq", "parse_error", "patient_id", "rule", "avg_heart_rate", "window_start", "window_end") == [
+    columns = ("seq", "parse_error", "patient_id", "rule", "avg_heart_rate", "window_start", "window_end")
+    assert rows_of(rows, *columns) == [
         (1, True, -1, "UNKNOWN_RULE", None, None, None),
         (2, True, -1, "UNKNOWN_RULE", None, None, None),
         (3, False, -1, "UNKNOWN_RULE", None, None, None),

@@ -1,6 +1,5 @@
 """Batch boundaries, restarts and repeated batches change nothing."""
 
-import shutil
 import time
 from datetime import UTC, datetime
 from pathlib import Path
@@ -29,7 +28,7 @@ from wardlight.sources.folders import Folder
 from wardlight.sources.stores import AppendLog
 from wardlight.sources.tables import FILES_PER_BATCH_SETTING, stream_table
 from wardlight.streaming.channels import Channels
-from wardlight.streaming.consumers import NurseStations, pin_store, status_store
+from wardlight.streaming.consumers import NurseStations, archive_alerts, history_table, pin_store, status_store
 from wardlight.streaming.detection import Detection
 from wardlight.streaming.runner import Runner
 from wardlight.streaming.system import MonitoringSystem
@@ -188,10 +187,12 @@ def test_detection_completes_a_batch_that_reached_only_some_channels(spark, repl
     assert replay.assert_matches(detection.rejects.read(), detection_sql.TELEMETRY_REJECTS) > 0
 
 
-def test_reading_the_whole_archive_queue_again_adds_nothing(replay):
+def test_reading_the_whole_archive_queue_again_adds_nothing(spark, replay):
     replay.run("alert_archive_job", archive_messages=awkward.tables()["archive_messages"])
-    shutil.rmtree(replay.work / "checkpoint")
-    replay.assert_matches(replay.run("alert_archive_job"), STATEMENTS["alert_archive_job"])
+    history = history_table(spark, f"{replay.work}/history")
+    queue = stream_table(spark, str(replay.data), "archive_messages")
+    archive_alerts(queue, history, Runner(f"{replay.work}/another_checkpoint")).awaitTermination()
+    replay.assert_matches(history.read(), STATEMENTS["alert_archive_job"])
 
 
 def test_stations_account_for_every_delivery(spark, replay):
@@ -222,7 +223,8 @@ def test_live_detection_skips_the_backlog_and_closes_windows_by_the_wall_clock(s
     topic.append(frame(spark, "raw_telemetry", [old]))
     detection = Detection(spark, Channels.under(spark, str(tmp_path)), str(tmp_path))
     started = datetime.now(UTC)
-    query = detection.start_live(broker.spooled_topic(topic, f"{tmp_path}/position"), Runner(f"{tmp_path}/checkpoint", 1))
+    subscription = broker.spooled_topic(topic, f"{tmp_path}/position")
+    query = detection.start_live(subscription, Runner(f"{tmp_path}/checkpoint", 1))
     try:
         topic.append(frame(spark, "raw_telemetry", [new]))
         eventually(lambda: query.exception() or detection.channels.read("archive").count() == 2)
@@ -237,7 +239,7 @@ def test_live_detection_skips_the_backlog_and_closes_windows_by_the_wall_clock(s
 def test_kafka_records_become_messages(spark):
     # The second value is made-up bytes that are not UTF-8.
     records = spark.createDataFrame([(7, b"{}"), (8, b"\xff"), (9, None)], "offset long, value binary")
-    assert rows_of(broker.from_kafka_records(records)) == [(7, "{}"), (8, "�"), (9, None)]
+    assert rows_of(broker.from_kafka_records(records)) == [(7, "{}"), (8, "\N{REPLACEMENT CHARACTER}"), (9, None)]
 
 
 def test_running_system_brings_a_fall_to_the_board(spark, replay):

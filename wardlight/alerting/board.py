@@ -35,12 +35,10 @@ def is_critical() -> Column:
 def build(registry: DataFrame, statuses: DataFrame, pin_members: DataFrame) -> DataFrame:
     """One `BOARD_ROW` per patient, in no order. Further columns of `statuses` are kept, null without a status.
 
-    The three inputs are stacked and grouped, which takes one shuffle where two full joins would take four.
+    The three inputs are stacked and grouped, which takes one shuffle where two full joins would take several.
     """
     fields = [name for name in statuses.columns if name != "patient_id"]
-    shown = (
-        f"if(active_alert, current.{name}, {_MONITORED.get(name, 'NULL')}) AS {name}" for name in fields
-    )
+    shown = [f"if(active_alert, current.{name}, {_MONITORED.get(name, 'NULL')}) AS {name}" for name in fields]
     pinned = pins.with_patient(pin_members).where("patient_id IS NOT NULL").selectExpr("patient_id", "true AS pinned")
     return (
         profiles(registry, *PROFILE)
@@ -70,7 +68,8 @@ def publish(board: DataFrame, snapshot: Snapshot, label: str | None = None) -> N
 
 def cards(board: DataFrame) -> DataFrame:
     """The dashboard's labelled cards, numbered within two sections. Warnings are listed as normal."""
-    badge = F.when(is_critical(), "critical").when(F.upper("status").contains("WARNING"), "warning").otherwise("neutral")
+    is_warning = F.upper("status").contains(status.WARNING)
+    badge = F.when(is_critical(), "critical").when(is_warning, "warning").otherwise("neutral")
     labelled = board.withColumn("badge", badge).selectExpr(
         "patient_id",
         "if(badge = 'critical', 'critical', 'normal') AS section",

@@ -1,8 +1,8 @@
 """Complete alerts from stored readings."""
 
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.alerting import incidents, trends
@@ -10,8 +10,8 @@ from wardlight.alerting.incidents import IncidentTracker
 from wardlight.alerting.ingest import without_resends
 from wardlight.alerting.records import DETECTED_ALERT, as_alerts, quoted_columns
 from wardlight.functions import rules
-from wardlight.functions.clock import utc_date
-from wardlight.functions.rules import FALL, GEOFENCE, INCIDENT_RULES, OXYGEN
+from wardlight.functions.clock import plus_seconds, utc_date
+from wardlight.functions.rules import INCIDENT_RULES, STATELESS_RULES, by_rule
 from wardlight.operators.timeline import BY_DEVICE_TIME
 from wardlight.scratch import stored
 from wardlight.sources.stores import DailyTable
@@ -29,40 +29,36 @@ def all_alerts(readings: DataFrame, tracker: IncidentTracker = IncidentTracker()
 
 def stateless_alerts(readings: DataFrame) -> DataFrame:
     """An urgent alert for every reading and rule that match, with no memory and no shuffle. Works on streams."""
-    zone = F.coalesce("location_zone", F.lit(rules.UNKNOWN))
-    low_oxygen = F.format_string("Critical oxygen event for patient %d in %s: SpO2=%d%%", "patient_id", zone, "oxygen_level")
-    recovery = F.format_string("Patient %d recovered and returned to baseline telemetry", "patient_id")
-    matches = {**{rule.name: rule.matches for rule in INCIDENT_RULES}, rules.RECOVERY_RULE: rules.RECOVERED}
-    matching = ", ".join(f"if({predicate}, '{name}', NULL)" for name, predicate in matches.items())
-    rule = F.col("rule")
+    matching = ", ".join(f"if({rule.matches}, '{rule.name}', NULL)" for rule in STATELESS_RULES)
     findings = (
-        readings.where(" OR ".join(matches.values()))
+        readings.where(" OR ".join(rule.matches for rule in STATELESS_RULES))
         .selectExpr("*", f"explode(array({matching})) AS rule", "ingest_ts AS detected_at")
         .where("rule IS NOT NULL")
         .withColumns(
             {
                 "priority": F.lit(rules.URGENT),
-                "severity": F.when(rule == GEOFENCE.name, GEOFENCE.severity_when(F.expr(GEOFENCE.aggravated)))
-                .when(rule == rules.RECOVERY_RULE, "NORMAL")
-                .otherwise("CRITICAL"),
-                "message": F.when(rule == OXYGEN.name, low_oxygen)
-                .when(rule == GEOFENCE.name, F.expr(GEOFENCE.message))
-                .when(rule == FALL.name, F.expr(FALL.message))
-                .otherwise(recovery),
+                "severity": by_rule(lambda rule: rule.severity_when(F.expr(rule.aggravated)), STATELESS_RULES),
+                "message": by_rule(lambda rule: F.expr(rule.message), STATELESS_RULES),
             }
         )
     )
     return as_alerts(findings)
 
 
+def _midnight(day: date) -> Column:
+    return F.lit(datetime.combine(day, time(), UTC))
+
+
 def _readings_that_matter(readings: DataFrame, first_day: date | None, last_day: date | None) -> DataFrame:
     """Leave out readings after the days, and those before the patient's last calm reading ahead of the days."""
     if last_day is not None:
-        readings = readings.where(f"event_time < TIMESTAMP '{last_day + timedelta(days=1)} 00:00:00Z'")
+        readings = readings.where(F.col("event_time") < _midnight(last_day + timedelta(days=1)))
     if first_day is None:
         return readings
+    # The trend window that ends at midnight alerts on the first day.
+    first_window = plus_seconds(_midnight(first_day), -rules.TREND_WINDOW_SECONDS)
     last_calm = (
-        readings.where(f"event_time < TIMESTAMP '{first_day} 00:00:00Z' - INTERVAL {rules.TREND_WINDOW_SECONDS} SECONDS")
+        readings.where(F.col("event_time") < first_window)
         .where(" AND ".join(f"NOT {rule.holds}" for rule in INCIDENT_RULES))
         .groupBy("patient_id")
         .agg(F.max("event_time").alias("calm_at"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wardlight.functions import rules
 from wardlight.functions.clock import MICROS
-from wardlight.functions.rules import INCIDENT_RULES, IncidentRule, by_rule
+from wardlight.functions.rules import INCIDENT_RULES, Rule, by_rule
 from wardlight.functions.text import stable_id, zone_name
 from wardlight.operators.pacing import paced_instants
 from wardlight.operators.ranking import top_rows
@@ -45,7 +45,8 @@ _RULE_NAMES = "array(" + ", ".join(f"'{rule.name}'" for rule in INCIDENT_RULES)
 _BEFORE_ALL_READINGS = "TIMESTAMP '0001-01-01 00:00:00Z'"
 
 
-def _rule_bits(predicate: Callable[[IncidentRule], str]) -> str:
+def _rule_bits(predicate: Callable[[Rule], str]) -> str:
+    """SQL for an integer with one bit per incident rule, set where its `predicate` is true."""
     return " + ".join(f"if({predicate(rule)}, {1 << order}, 0)" for order, rule in enumerate(INCIDENT_RULES))
 
 
@@ -68,27 +69,35 @@ class IncidentTracker:
     def steps(self, readings: DataFrame, *quoted: str, still_open: DataFrame | None = None) -> DataFrame:
         """One row per reading and ``rule`` that ``holds`` for it or ``held`` for the reading before.
 
-        Rows keep the timeline's order and the `quoted` columns of the reading.
+        Rows keep the timeline's order and the `quoted` columns of the reading. ``aggravated`` and
+        ``follows_aggravated`` tell whether this reading and the one before are of the rule's higher severity.
         """
+        clock = self.timeline.time
+        kept = list(dict.fromkeys(("patient_id", *self.timeline.order, *quoted)))
         flagged = readings.selectExpr(
-            *dict.fromkeys(("patient_id", *self.timeline.order, *quoted)),
+            *kept,
             f"{_rule_bits(lambda rule: rule.holds)} AS holding",
             f"{_rule_bits(lambda rule: rule.aggravated)} AS aggravating",
         )
         if still_open is not None:
             flagged = flagged.unionByName(self._stand_ins(still_open), allowMissingColumns=True)
+            kept.append("resumed")
         involved = F.expr("holding > 0 OR previous.holding > 0")
+        was_holding = "coalesce(previous.holding, 0)"
         # When a rule acts, it and the rules before it have seen the reading, and the later ones have not.
-        acted = "(shiftleft(2, rule_order) - 1)"
+        acted = "((2 << rule_order) - 1)"
         return (
             self.timeline.with_previous(flagged, ["holding", "aggravating"], involved)
-            .selectExpr("*", "zeroifnull(previous.holding) AS was_holding", f"posexplode({_RULE_NAMES}) AS (rule_order, rule)")
+            .selectExpr("*", f"posexplode({_RULE_NAMES}) AS (rule_order, rule)")
             .selectExpr(
-                "*",
+                *kept,
+                "rule",
                 "getbit(holding, rule_order) = 1 AS holds",
-                "getbit(was_holding, rule_order) = 1 AS held",
+                f"getbit({was_holding}, rule_order) = 1 AS held",
                 "getbit(holding & aggravating, rule_order) = 1 AS aggravated",
-                f"bit_count((holding & {acted}) | (was_holding & ~{acted})) AS active_incident_count",
+                "getbit(previous.holding & previous.aggravating, rule_order) = 1 AS follows_aggravated",
+                f"previous.{clock} < {clock} AS clock_moved",
+                f"bit_count((holding & {acted}) | ({was_holding} & ~{acted})) AS active_incident_count",
             )
             .where("holds OR held")
         )
@@ -119,22 +128,15 @@ class IncidentTracker:
         if still_open is not None:
             incident = F.coalesce(F.expr("try_element_at(resumed, rule)"), incident)
         position = F.struct(*self.timeline.order)
-        follows_aggravated = F.expr("held AND getbit(previous.aggravating, rule_order) = 1")
+        opening = F.struct(position.alias("position"), incident.alias("incident"))
         latest = {
-            "opening": (F.max, F.when(~F.col("held"), F.struct(position.alias("position"), incident.alias("incident")))),
-            "aggravation": (F.max, F.when(follows_aggravated, position)),
+            "opening": (F.max, F.when(~F.col("held"), opening)),
+            "aggravation": (F.max, F.when(F.col("follows_aggravated"), position)),
         }
         return checkpointed(
-            self.per_rule.running(steps, latest).selectExpr(
-                *dict.fromkeys(("patient_id", "rule", *self.timeline.order, *quoted)),
-                "holds",
-                "held",
-                "active_incident_count",
-                "opening.incident.*",
-                f"previous.{clock} < {clock} AS clock_moved",
-                "aggravated",
-                "coalesce(aggravation > opening.position, false) AS was_aggravated",
-            )
+            self.per_rule.running(steps, latest)
+            .selectExpr("*", "opening.incident.*", "coalesce(aggravation > opening.position, false) AS was_aggravated")
+            .drop("opening", "aggravation", "follows_aggravated", "resumed")
         )
 
     def track(self, readings: DataFrame, *quoted: str, still_open: DataFrame | None = None) -> DataFrame:

@@ -42,14 +42,14 @@ def refreshed_baselines(registry: DataFrame, readings: DataFrame) -> DataFrame:
 
     Calm vitals take at most 71 values, so the exact median is a small histogram, built before the shuffle.
     """
+    medians = [
+        F.expr(f"int(percentile_disc(0.5) WITHIN GROUP (ORDER BY {vital})) AS {vital}") for vital in _BASELINES.values()
+    ]
     calm = (
         readings.where(f"heart_rate BETWEEN {rules.SLOW_PULSE} AND {rules.FAST_PULSE}")
-        .where(f"oxygen_level BETWEEN {rules.LOW_OXYGEN} AND 100")
+        .where(f"oxygen_level BETWEEN {rules.LOW_OXYGEN} AND {rules.MAX_OXYGEN}")
         .groupBy("patient_id")
-        .agg(
-            F.count("*").alias("calm_readings"),
-            *(F.expr(f"int(percentile_disc(0.5) WITHIN GROUP (ORDER BY {vital})) AS {vital}") for vital in _BASELINES.values()),
-        )
+        .agg(F.count("*").alias("calm_readings"), *medians)
     )
     enough = f"calm_readings >= {MIN_CALM_READINGS}"
     differs = " OR ".join(f"{vital} != {baseline}" for baseline, vital in _BASELINES.items())

@@ -56,20 +56,23 @@ def run_detect_live(spark: SparkSession, options: Namespace) -> None:
 def run_archive(spark: SparkSession, options: Namespace) -> None:
     """Consume the archive queue into the alert history."""
     queue = stream_parquet(spark, options.queue, schemas.QUEUE_MESSAGE)
-    consumers.archive_alerts(queue, consumers.history_table(spark, options.history), _runner(options)).awaitTermination()
+    history = consumers.history_table(spark, options.history)
+    consumers.archive_alerts(queue, history, _runner(options)).awaitTermination()
 
 
 def run_stations(spark: SparkSession, options: Namespace) -> None:
     """Consume the nurse queues into the station feeds and the status store."""
     queues = (stream_parquet(spark, path, schemas.QUEUE_MESSAGE) for path in options.queues)
-    stations = consumers.NurseStations(spark, consumers.status_store(spark, options.statuses), options.work, options.mode)
+    store = consumers.status_store(spark, options.statuses)
+    stations = consumers.NurseStations(spark, store, options.work, options.mode)
     stations.start(reduce(lambda stack, queue: stack.union(queue), queues), _runner(options)).awaitTermination()
 
 
 def run_pins(spark: SparkSession, options: Namespace) -> None:
     """Apply pin and unpin requests to the pin store."""
     commands = stream_parquet(spark, options.commands, schemas.PIN_COMMAND)
-    consumers.apply_pin_commands(commands, consumers.pin_store(spark, options.pins), _runner(options)).awaitTermination()
+    store = consumers.pin_store(spark, options.pins)
+    consumers.apply_pin_commands(commands, store, _runner(options)).awaitTermination()
 
 
 def run_board(spark: SparkSession, options: Namespace) -> None:
@@ -85,7 +88,8 @@ def run_board(spark: SparkSession, options: Namespace) -> None:
 def run_system(spark: SparkSession, options: Namespace) -> None:
     """Run all stages, from raw messages to the board."""
     registry = read_parquet(spark, options.registry, schemas.REGISTRY)
-    system = MonitoringSystem(registry, consumers.pin_store(spark, options.pins), options.work, options.heartbeat_seconds)
+    pins = consumers.pin_store(spark, options.pins)
+    system = MonitoringSystem(registry, pins, options.work, options.heartbeat_seconds)
     messages = stream_parquet(spark, options.source, schemas.RAW_TELEMETRY)
     if options.every is None:
         system.catch_up(messages, input_ended=options.input_ended)
@@ -112,7 +116,9 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="wardlight", description="Alerting and analytics for wearable telemetry.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable, *required: str, streams: bool = False, detects: bool = False) -> ArgumentParser:
+    def command(
+        name: str, run: Callable, *required: str, streams: bool = False, detects: bool = False
+    ) -> ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         for option in required:
@@ -132,7 +138,8 @@ def _parser() -> ArgumentParser:
         command("system", run_system, "source", "registry", "pins", streams=True, detects=True),
     ):
         replaying.add_argument("--input-ended", action="store_true", help="close the last trend windows at the end")
-    command("detect-live", run_detect_live, "servers", "topic", *channels, streams=True, detects=True).set_defaults(every=1)
+    live = command("detect-live", run_detect_live, "servers", "topic", *channels, streams=True, detects=True)
+    live.set_defaults(every=1)
     command("archive", run_archive, "queue", "history", streams=True)
     stations = command("stations", run_stations, "statuses", streams=True)
     stations.add_argument("--queues", nargs="+", required=True)

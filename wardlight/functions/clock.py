@@ -16,7 +16,7 @@ _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?
 _MINUTES_BEFORE_ZONE = r"(?<=T\d\d:\d\d)(?=[Z+-])"
 
 
-def period_number(time: Column | str, seconds: int) -> Column:
+def period_number(time: Column | str, seconds: Column | int) -> Column:
     """The number of the epoch-aligned period of this length that holds `time`."""
     return F.floor(F.unix_seconds(time) / seconds)
 

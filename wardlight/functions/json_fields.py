@@ -39,7 +39,8 @@ def with_document(df: DataFrame, payload: str, keys: Iterable[str] = ()) -> Data
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     texts = ", ".join(f"`{key}`: string" for key in (*keys, "_seal"))
-    parsed = f"""from_json(concat('{{"items":', {_SEALED}, '}}'), 'items array<struct<{texts}>>, error string', {_STRICT})"""
+    wrapped = f"""concat('{{"items":', {_SEALED}, '}}')"""
+    parsed = f"from_json({wrapped}, 'items array<struct<{texts}>>, error string', {_STRICT})"
     intact = f"_parsed.error IS NULL AND get(_parsed.items, 1)._seal = {_SEAL}"
     # No filter is pushed through a generator, which keeps later filters from parsing the payload again.
     return (

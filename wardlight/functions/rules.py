@@ -1,7 +1,7 @@
 """The clinical rules: their names, limits, severities and the wording that nurses read."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,9 @@ SEVERE_OXYGEN = 85
 SLOW_PULSE, FAST_PULSE = 50, 120
 VERY_SLOW_PULSE, VERY_FAST_PULSE = 45, 130
 
+# Higher values are a sensor's error codes, such as 255 and 127. The rules take them as they come; models do not.
+MAX_PULSE, MAX_OXYGEN = 220, 100
+
 TREND_WINDOW_SECONDS = 10
 HEARTBEAT_SECONDS = 60
 
@@ -43,8 +46,8 @@ IN_CONTACT = "(heart_rate > 0 AND oxygen_level > 0)"
 
 
 @dataclass(frozen=True)
-class IncidentRule:
-    """A condition that is tracked from reading to reading. `matches`, `aggravated` and `message` are SQL."""
+class Rule:
+    """A finding about a reading. `matches`, `aggravated` and `message` are SQL over the reading's columns."""
 
     name: str
     subject: str
@@ -65,7 +68,7 @@ class IncidentRule:
 
 _ZONE = f"coalesce(location_zone, '{UNKNOWN}')"
 
-OXYGEN = IncidentRule(
+OXYGEN = Rule(
     name="VITALS_OXYGEN_LOW",
     subject="Oxygen",
     matches=f"oxygen_level < {LOW_OXYGEN}",
@@ -74,7 +77,7 @@ OXYGEN = IncidentRule(
     aggravated=f"oxygen_level < {SEVERE_OXYGEN}",
     aggravated_severity="SEVERE_CRITICAL",
 )
-GEOFENCE = IncidentRule(
+GEOFENCE = Rule(
     name="GEOFENCE_EXIT_GATE",
     subject="Geofence",
     matches="lower(location_zone) <=> 'exit gate'",
@@ -83,7 +86,7 @@ GEOFENCE = IncidentRule(
     aggravated="dementia_flag <=> true",
     aggravated_severity="HIGH_RISK",
 )
-FALL = IncidentRule(
+FALL = Rule(
     name="FALL_DETECTED",
     subject="Fall",
     matches="lower(movement_status) <=> 'fall detected'",
@@ -94,11 +97,29 @@ FALL = IncidentRule(
 # A reading meets the rules in this order.
 INCIDENT_RULES = (OXYGEN, GEOFENCE, FALL)
 
+# Without incident tracking, low oxygen has one severity and a recovery is an alert of its own.
+STATELESS_RULES = (
+    replace(
+        OXYGEN,
+        message=f"printf('Critical oxygen event for patient %d in %s: SpO2=%d%%', patient_id, {_ZONE}, oxygen_level)",
+        aggravated="false",
+    ),
+    GEOFENCE,
+    FALL,
+    Rule(
+        name=RECOVERY_RULE,
+        subject="Recovery",
+        matches=RECOVERED,
+        severity="NORMAL",
+        message="printf('Patient %d recovered and returned to baseline telemetry', patient_id)",
+    ),
+)
+
 
-def by_rule(value: Callable[[IncidentRule], Column | str | int]) -> Column:
-    """`value` for the incident rule named in column ``rule``; null for any other rule."""
+def by_rule(value: Callable[[Rule], Column | str | int], among: Sequence[Rule] = INCIDENT_RULES) -> Column:
+    """`value` for the rule named in column ``rule``; null if that is not `among` these."""
     name = F.col("rule")
-    return F.coalesce(*(F.when(name == rule.name, value(rule)) for rule in INCIDENT_RULES))
+    return F.coalesce(*(F.when(name == rule.name, value(rule)) for rule in among))
 
 
 def severity_rank(severity: Column | str) -> Column:

@@ -6,15 +6,15 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from wardlight.functions.clock import DAY, MINUTE, period_start
-from wardlight.functions.rules import LOW_OXYGEN
+from wardlight.functions.rules import LOW_OXYGEN, MAX_OXYGEN, MAX_PULSE
 from wardlight.models.training import ChangeModel, RiskModel
 from wardlight.operators.grid import with_nearby
 from wardlight.reports.vitals import SLOT_SECONDS, slots
 from wardlight.scratch import checkpointed
 
-# Higher values are a sensor's error codes, such as 255 and 127. They count in outcomes but predict nothing.
-_TRUE_PULSE = "if(heart_rate <= 220, heart_rate, NULL)"
-_TRUE_OXYGEN = "if(oxygen_level <= 100, oxygen_level, NULL)"
+# A sensor's error codes count in outcomes, but predict nothing.
+_TRUE_PULSE = f"if(heart_rate <= {MAX_PULSE}, heart_rate, NULL)"
+_TRUE_OXYGEN = f"if(oxygen_level <= {MAX_OXYGEN}, oxygen_level, NULL)"
 
 _RECENT_SECONDS = 3 * SLOT_SECONDS
 _USUAL_SECONDS = 5 * MINUTE

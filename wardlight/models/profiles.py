@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.functions.moments import exact_square, population_variance
 from wardlight.functions.rules import FAST_PULSE, IN_CONTACT, LOW_OXYGEN, SLOW_PULSE
 from wardlight.operators.neighbours import nearest_neighbours
 from wardlight.operators.timeline import BY_ARRIVAL, SLICE
@@ -25,18 +26,21 @@ def profiles(readings: DataFrame) -> DataFrame:
 
     Traits come from exact sums, so equal readings give equal traits to the last bit, in any row order.
     """
-    squares = "sum(CAST(bigint(heart_rate) * heart_rate AS decimal(19, 0)) * count)"
-    total = "CAST(sum(heart_rate * count) AS decimal(19, 0))"
     traits = checkpointed(
         readings.where(IN_CONTACT)
-        .groupBy("patient_id", "heart_rate")
-        .agg(F.count("*").alias("count"), F.sum("oxygen_level").alias("oxygen_sum"))
         .groupBy("patient_id")
         .agg(
-            F.expr("sum(count) AS readings"),
-            F.expr("sum(heart_rate * count) / sum(count) AS avg_heart_rate"),
-            F.expr(f"sqrt(double(sum(count) * {squares} - {total} * {total}) / pow(sum(count), 2)) AS stddev_heart_rate"),
-            F.expr("sum(oxygen_sum) / sum(count) AS avg_oxygen"),
+            F.count("*").alias("readings"),
+            F.sum("heart_rate").alias("heart_rate_sum"),
+            F.sum(exact_square("heart_rate")).alias("heart_rate_squares"),
+            F.sum("oxygen_level").alias("oxygen_sum"),
+        )
+        .withColumns(
+            {
+                "avg_heart_rate": F.expr("heart_rate_sum / readings"),
+                "stddev_heart_rate": F.sqrt(population_variance("readings", "heart_rate_sum", "heart_rate_squares")),
+                "avg_oxygen": F.expr("oxygen_sum / readings"),
+            }
         )
         .where(F.col("readings") >= MIN_READINGS)
     )

@@ -4,7 +4,7 @@ A hidden Markov model with Gaussian outputs over ten-second slots, learned from
 are taken relative to each patient's own mean, so that states tell how someone is doing and not who they are.
 
 A sequence is a patient's slots within one hour and without a long silence, so at most 360 however busy the device.
-In each round the tasks run the forward-backward pass over their sequences, and Spark adds up a few dozen numbers.
+In each iteration the tasks run the forward-backward pass over their sequences; Spark adds up a few dozen numbers.
 """
 
 import sys
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.clock import HOUR, period_number, plus_seconds, seconds_between
+from wardlight.functions.rules import MAX_OXYGEN, MAX_PULSE
 from wardlight.operators.timeline import Timeline
 from wardlight.reports.vitals import SLOT_SECONDS, slots
 from wardlight.scratch import checkpointed
@@ -30,6 +31,16 @@ MAX_GAP_SECONDS = 60
 
 _MIN_VARIANCE = 0.25
 
+# What Baum-Welch needs to know about the data, for three states and two vitals.
+_STATISTIC_SHAPES = {
+    "starts": (3,),
+    "moves": (3, 3),
+    "visits": (3, 1),
+    "totals": (3, 2),
+    "squares": (3, 2),
+    "likelihood": (),
+}
+
 
 class Model(NamedTuple):
     """Probabilities to start in and move between states, and each state's (heart rate, oxygen) means and variances."""
@@ -54,7 +65,8 @@ def smooth(model: Model, vitals: np.ndarray, begins: np.ndarray) -> tuple[np.nda
 
     Returns each slot's state probabilities, the expected moves between states, and the log-likelihood.
     """
-    log_fit = -0.5 * ((vitals[:, None] - model.means) ** 2 / model.variances + np.log(2 * np.pi * model.variances)).sum(2)
+    deviations = (vitals[:, None] - model.means) ** 2 / model.variances
+    log_fit = -0.5 * (deviations + np.log(2 * np.pi * model.variances)).sum(2)
     best = log_fit.max(1, keepdims=True)
     fit = np.exp(log_fit - best)
 
@@ -76,65 +88,77 @@ def smooth(model: Model, vitals: np.ndarray, begins: np.ndarray) -> tuple[np.nda
     return forward * backward, moves, float((np.log(scale) + best).sum())
 
 
-def _unpack(hours: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For every slot of some patient-hours: its row, its epoch second, its vitals, and whether it begins a sequence."""
+def _unpack(hours: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every slot: its row in `hours`, its vitals relative to the patient's, and whether it begins a sequence."""
     rows, flat = hours["slots"].value_parent_indices().to_numpy(), hours["slots"].flatten()
     seconds = flat.field("second").to_numpy()
     vitals = np.column_stack(
         [flat.field(vital).to_numpy() - hours[vital].to_numpy()[rows] for vital in ("heart_rate", "oxygen_level")]
     )
     begins = np.append(True, (np.diff(rows) != 0) | (np.diff(seconds) > MAX_GAP_SECONDS))
-    return rows, seconds, vitals, begins
+    return rows, vitals, begins
 
 
 def patient_hours(readings: DataFrame) -> DataFrame:
     """Each patient's ``slots`` by the hour, with their overall mean vitals. Sensor error codes are left out."""
-    hours = (
-        slots(readings.where("heart_rate <= 220 AND oxygen_level <= 100"))
+    slot = F.struct(F.unix_seconds("slot_start").alias("second"), "heart_rate", "oxygen_level")
+    hours = checkpointed(
+        slots(readings.where(f"heart_rate <= {MAX_PULSE} AND oxygen_level <= {MAX_OXYGEN}"))
         .groupBy("patient_id", period_number("slot_start", HOUR).alias("hour"))
         .agg(
-            F.expr("sort_array(collect_list(struct(unix_seconds(slot_start) AS second, heart_rate, oxygen_level))) AS slots"),
+            F.sort_array(F.collect_list(slot)).alias("slots"),
             F.sum("heart_rate").alias("heart_rate"),
             F.sum("oxygen_level").alias("oxygen_level"),
         )
     )
-    hours = checkpointed(hours)
     usual = hours.groupBy("patient_id").agg(
         *(F.expr(f"sum({vital}) / sum(size(slots)) AS {vital}") for vital in ("heart_rate", "oxygen_level"))
     )
     return checkpointed(hours.select("patient_id", "slots").join(usual, "patient_id"))
 
 
-def _improve(model: Model, hours: DataFrame) -> tuple[Model, float]:
-    """One round of Baum-Welch: the next model, and the mean log-likelihood of a slot under this one."""
+def _expectations(model: Model, hours: DataFrame) -> dict[str, np.ndarray]:
+    """The statistics of `_STATISTIC_SHAPES` that `model` expects, added up over all sequences."""
 
-    def expectations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, _, vitals, begins = _unpack(batch)
+            _, vitals, begins = _unpack(batch)
             states, moves, likelihood = smooth(model, vitals, begins)
-            per_state = np.column_stack([states[begins].sum(0), states.sum(0), states.T @ vitals, states.T @ vitals**2, moves])
-            sums = np.append(per_state, likelihood)
-            yield pa.record_batch({"cell": np.arange(len(sums)), "value": sums})
-
-    sums = np.zeros(len(REGIMES) * (6 + len(REGIMES)) + 1)
-    for cell, value in hours.mapInArrow(expectations, "cell bigint, value double").groupBy("cell").sum("value").collect():
-        sums[cell] = value
-    starts, visits, totals, squares, moves = np.split(sums[:-1].reshape(len(REGIMES), -1), [1, 2, 4, 6], axis=1)
-
-    # The prior counts as one more observation of everything.
-    starts, moves = starts[:, 0] + PRIOR.start, moves + PRIOR.moves
-    means = (totals + PRIOR.means) / (visits + 1)
-    variances = (squares + PRIOR.variances + PRIOR.means**2) / (visits + 1) - means**2
-    improved = Model(starts / starts.sum(), moves / moves.sum(1, keepdims=True), means, variances.clip(_MIN_VARIANCE))
-    return improved, sums[-1] / max(visits.sum(), 1)
-
-
-def learn(hours: DataFrame, max_rounds: int = 20, tolerance: float = 2e-3) -> Model:
-    """Fit the model to `patient_hours`, with its states in the order of `REGIMES`."""
+            statistics = {
+                "starts": states[begins].sum(0),
+                "moves": moves,
+                "visits": states.sum(0),
+                "totals": states.T @ vitals,
+                "squares": states.T @ vitals**2,
+                "likelihood": likelihood,
+            }
+            yield pa.record_batch({"name": list(statistics), "cells": list(map(np.ravel, statistics.values()))})
+
+    cells = hours.mapInArrow(per_batch, "name string, cells array<double>").select("name", F.posexplode("cells"))
+    sums = {name: np.zeros(shape) for name, shape in _STATISTIC_SHAPES.items()}
+    for name, position, value in cells.groupBy("name", "pos").sum("col").collect():
+        sums[name].flat[position] = value
+    return sums
+
+
+def _best_fit(expected: dict[str, np.ndarray]) -> Model:
+    """The model that explains the expectations best. The prior counts as one more observation of everything."""
+    starts, moves, visits = expected["starts"] + PRIOR.start, expected["moves"] + PRIOR.moves, expected["visits"] + 1
+    means = (expected["totals"] + PRIOR.means) / visits
+    variances = (expected["squares"] + PRIOR.variances + PRIOR.means**2) / visits - means**2
+    return Model(starts / starts.sum(), moves / moves.sum(1, keepdims=True), means, variances.clip(_MIN_VARIANCE))
+
+
+def learn(hours: DataFrame, max_iterations: int = 20, tolerance: float = 2e-3) -> Model:
+    """Fit the model to `patient_hours`, with its states in the order of `REGIMES`.
+
+    Stops when an iteration gains less than `tolerance` in log-likelihood per slot.
+    """
     model, likelihood = PRIOR, -np.inf
-    for _ in range(max_rounds):
-        before = likelihood
-        model, likelihood = _improve(model, hours)
+    for _ in range(max_iterations):
+        expected = _expectations(model, hours)
+        model = _best_fit(expected)
+        before, likelihood = likelihood, expected["likelihood"] / max(expected["visits"].sum(), 1)
         if likelihood - before < tolerance:
             break
     least_oxygen = model.means[:, 1].argmin()
@@ -147,7 +171,7 @@ def segment(hours: DataFrame, model: Model) -> DataFrame:
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, _, vitals, begins = _unpack(batch)
+            rows, vitals, begins = _unpack(batch)
             states = smooth(model, vitals, begins)[0]
             columns = [batch["patient_id"].take(rows), batch["slots"].flatten(), states.argmax(1), states.max(1)]
             yield pa.record_batch(columns, ["patient_id", "slot", "state", "confidence"])

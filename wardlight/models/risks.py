@@ -1,11 +1,11 @@
 """Risks learned from published alerts. The last week of alerts is held out."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.alerting.records import distinct_alerts
 from wardlight.functions.clock import DAY, MICROS, micros_between
-from wardlight.functions.rules import ESCALATED, FALL, OPEN, OXYGEN, SEVERE_OXYGEN
+from wardlight.functions.rules import ESCALATED, FALL, OPEN, OXYGEN, SEVERE_OXYGEN, TREND_RULE
 from wardlight.models.training import RiskModel
 from wardlight.schemas import PUBLISHED_INCIDENT
 from wardlight.scratch import checkpointed
@@ -19,7 +19,15 @@ ESCALATION_RISK = RiskModel(
     ]
 )
 
-FALL_RISK = RiskModel(["ln(1 + recent_falls)", "ln(1 + other_incidents)", "int(dementia_flag)"])
+# Frail patients fall, and frailty also shows in other alerts and in a low usual oxygen level.
+FALL_RISK = RiskModel(
+    [
+        "ln(1 + recent_falls)",
+        "ln(1 + other_incidents)",
+        "ln(1 + trend_alerts)",
+        "least(greatest(baseline_oxygen_level, 85), 100) - 96",
+    ]
+)
 
 
 def _with_age(rows: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -50,22 +58,29 @@ def fall_risks(alerts: DataFrame, registry: DataFrame, model_path: str) -> DataF
     The model learns the same question one week earlier, so it never sees the week that it predicts. It is saved,
     and the saved copy scores.
     """
+    fall = f"rule = '{FALL.name}'"
 
-    def as_of(weeks_ago: int) -> str:
+    def as_of(weeks_ago: int) -> Column:
         cutoff = weeks_ago * _WEEK
-        before, after = f"age >= {cutoff} AND age < {cutoff + 2 * _WEEK}", f"age < {cutoff} AND age >= {cutoff - _WEEK}"
-        return f"""struct(
-            count_if(rule = '{FALL.name}' AND {before}) AS recent_falls,
-            count_if(rule != '{FALL.name}' AND {before}) AS other_incidents,
-            count_if(rule = '{FALL.name}' AND {after}) > 0 AS label
-        )"""
-
-    opens = distinct_alerts(alerts.where(F.col("incident_event_type") == OPEN), "patient_id", "rule", "detected_at")
-    records = _with_age(opens, alerts).groupBy("patient_id").agg(F.expr(f"{as_of(2)} AS past"), F.expr(f"{as_of(1)} AS now"))
-    patients = checkpointed(registry.select("patient_id", "dementia_flag").join(records, "patient_id", "left"))
+        before = f"age >= {cutoff} AND age < {cutoff + 2 * _WEEK}"
+        return F.struct(
+            F.expr(f"count_if({before} AND {fall}) AS recent_falls"),
+            F.expr(f"count_if({before} AND NOT {fall} AND rule != '{TREND_RULE}') AS other_incidents"),
+            F.expr(f"count_if({before} AND rule = '{TREND_RULE}') AS trend_alerts"),
+            F.expr(f"bool_or({fall} AND age < {cutoff} AND age >= {cutoff - _WEEK}) AS label"),
+        )
+
+    onsets = alerts.where(f"incident_event_type = '{OPEN}' OR rule = '{TREND_RULE}'")
+    records = (
+        _with_age(distinct_alerts(onsets, "patient_id", "rule", "detected_at"), alerts)
+        .groupBy("patient_id")
+        .agg(as_of(2).alias("past"), as_of(1).alias("now"))
+    )
+    profile = ["patient_id", "baseline_oxygen_level"]
+    patients = checkpointed(registry.select(*profile).join(records, "patient_id", "left"))
 
     def examples(record: str) -> DataFrame:
-        return patients.select("patient_id", "dementia_flag", f"{record}.*").fillna(0).fillna(False)
+        return patients.select(*profile, f"{record}.*").fillna(0).fillna(False)
 
     FALL_RISK.train(examples("past"), model_path)
     return FALL_RISK.score(examples("now"), model_path).select("patient_id", "recent_falls", "label", "score")

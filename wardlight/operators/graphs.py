@@ -1,4 +1,4 @@
-"""Graph algorithms as rounds of joins. Each round is stored, and each runs until nothing is left to do."""
+"""Graph algorithms as repeated joins. Iterations are stored, and go on until nothing is left to do."""
 
 from itertools import count
 
@@ -15,7 +15,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Randomised contraction (Boegeholz, Brand and Todor, 2020): every node joins the neighbour with the lowest
     hash, and edges are redrawn between the groups. The graph never grows, and its nodes shrink by a constant
-    share each round, so a long chain needs no more than a logarithmic number of rounds.
+    share each time, so even a long chain needs only a logarithmic number of iterations.
     """
     contractions = []
     edges = stored(edges.select("a", "b"))
@@ -47,7 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def tree_depths(links: DataFrame) -> DataFrame:
     """``node`` and ``depth`` for a forest of ``node`` to ``parent`` links, in which roots have no row.
 
-    Every round doubles how far each node looks up.
+    Every iteration doubles how far each node looks up.
     """
     reach = links.selectExpr("node", "parent AS ancestor", "1 AS depth", "true AS climbing")
     while not reach.where("climbing").isEmpty():

@@ -19,23 +19,27 @@ def _distance(axes: Sequence[str], one: str, other: str) -> str:
     return "sqrt(" + " + ".join(f"pow({one}.{axis} - {other}.{axis}, 2)" for axis in axes) + ")"
 
 
+def _along_z_curve(sites: DataFrame, axes: Sequence[str], extent: float) -> DataFrame:
+    """``site`` and ``_curve``: the bits of its coordinates, which lie within `extent` of 0, interleaved."""
+    bits = 62 // len(axes)
+    steps = [f"bigint((site.{axis} / {extent}D + 1) * {2 ** (bits - 1) - 1}) AS _{axis}" for axis in axes]
+    digit = " + ".join(f"(getbit(_{axis}, bit) << {n})" for n, axis in enumerate(axes))
+    curve = f"aggregate(sequence({bits - 1}, 0), 0L, (code, bit) -> (code << {len(axes)}) + {digit})"
+    return sites.selectExpr("site", *steps).selectExpr("site", f"{curve} AS _curve")
+
+
 def _search_radii(sites: DataFrame, axes: Sequence[str], count: int, extent: float) -> DataFrame:
     """``site``, a ``radius`` that holds `count` other sites or else all, and the ``level`` of the grid to search."""
-    bits = 62 // len(axes)
-    steps = [f"CAST((site.{axis} / {extent}D + 1) * {2 ** (bits - 1) - 1} AS bigint) AS _step{n}" for n, axis in enumerate(axes)]
-    digit = " + ".join(f"getbit(_step{n}, bit) * {2**n}" for n in range(len(axes)))
-    curve = f"aggregate(sequence({bits - 1}, 0), 0L, (code, bit) -> code * {2 ** len(axes)} + {digit}) AS _curve"
-    along_curve = Window.partitionBy("_range").orderBy("_curve", "site").rowsBetween(-2 * count, 2 * count)
+    adjacent = Window.partitionBy("_range").orderBy("_curve", "site").rowsBetween(-2 * count, 2 * count)
     distances = f"sort_array(transform(_near, other -> {_distance(axes, 'site', 'other')}))"
-    diameter = 2 * extent * len(axes)
+    diameter, rounding = 2 * extent * len(axes), extent * 1e-12
     return (
-        sites.selectExpr("site", *steps)
-        .selectExpr("site", curve)
+        _along_z_curve(sites, axes, extent)
         .repartitionByRange("_curve", "site")
         .withColumn("_range", F.spark_partition_id())
-        .withColumn("_near", F.collect_list("site").over(along_curve))
-        .selectExpr("site", f"coalesce(get({distances}, {count}), {diameter}D) + {extent * 1e-12}D AS radius")
-        .withColumn("level", F.expr("CAST(ceil(log2(2 * radius)) AS int)"))
+        .withColumn("_near", F.collect_list("site").over(adjacent))
+        .selectExpr("site", f"coalesce(get({distances}, {count}), {diameter}D) + {rounding}D AS radius")
+        .withColumn("level", F.expr("int(ceil(log2(2 * radius)))"))
     )
 
 

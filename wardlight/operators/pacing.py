@@ -1,11 +1,11 @@
 """Pick instants no closer than an interval: always the first one that is due after the last pick.
 
 Every pick depends on the one before, so fixed buckets give wrong answers, and folding a group from end to end
-would need all of it in one task. Instead a group's time is cut into stretches:
+would need all of it in one task. Instead a group's distinct instants are cut into stretches of 64 intervals:
 
-1. Each stretch works out, for every way it can be entered, its own last pick. Only instants within one
-   interval of its start can be a first pick, so this handover list is a small share of the stretch.
-2. The handover lists of a group are chained, which tells each stretch the last pick before it.
+1. Each stretch works out its own last pick for every way it can be entered. Only the instants of its first
+   interval can be a first pick, and neighbours mostly end on the same last pick, so this handover is short.
+2. The handovers of a group are chained, which tells each stretch the last pick before it.
 3. Each stretch makes its picks from there.
 """
 
@@ -20,22 +20,35 @@ INTERVALS_PER_STRETCH = 64
 def _count_below(ascending: str, bound: str) -> str:
     """SQL for how many elements of a sorted, non-empty array are below `bound`, by binary search."""
     return f"""aggregate(
-        sequence(CAST(log2(size({ascending})) AS int) + 1, 0), 0,
-        (found, bit) -> if(get({ascending}, found + shiftleft(1, bit) - 1) < {bound}, found + shiftleft(1, bit), found)
+        sequence(int(log2(size({ascending}))) + 1, 0), 0,
+        (found, bit) -> if(get({ascending}, found + (1 << bit) - 1) < {bound}, found + (1 << bit), found)
     )"""
 
 
-# `successors[i]` is the index picked after index i. The first stretch can only be entered at its first instant.
+# For each index of `instants`, the index that is picked next.
 _SUCCESSORS = f"transform(instants, instant -> {_count_below('instants', 'instant + _interval')})"
-_LAST_ENTRY = "if(stretch = 0, 0, least(successors[0], size(instants) - 1))"
-_LAST_PICKS = f"""transform(sequence(0, {_LAST_ENTRY}), entry -> instants[aggregate(
-    sequence(0, (element_at(instants, -1) - instants[0]) div _interval), entry,
-    (pick, hop) -> if(successors[pick] < size(instants), successors[pick], pick)
-)])"""
-_CHAINED = f"""aggregate(handovers, array(_origin), (picks, handover) -> array_append(picks, coalesce(
-    get(handover.last_picks, {_count_below('handover.entries', 'element_at(picks, -1) + _interval')}),
+
+# For each index at which the stretch can be entered, its last pick. The first stretch has only one such index.
+_LAST_PICKS = """transform(
+    sequence(0, if(stretch = 0, 0, least(successors[0], size(instants) - 1))),
+    entry -> instants[aggregate(
+        sequence(0, (element_at(instants, -1) - instants[0]) div _interval), entry,
+        (pick, hop) -> if(successors[pick] < size(instants), successors[pick], pick)
+    )]
+)"""
+
+# Each different last pick, with the latest first pick that leads to it.
+_HANDOVER = """filter(
+    transform(last_picks, (pick, entry) -> named_struct('entered_by', instants[entry], 'last_pick', pick)),
+    (way, entry) -> NOT way.last_pick <=> get(last_picks, entry + 1)
+)"""
+
+# The last pick before each stretch. A stretch that ends before anything is due passes on what it was given.
+_PICKED_BEFORE = f"""aggregate(stretches, array(_origin), (picks, next) -> array_append(picks, coalesce(
+    get(next.last_pick, {_count_below("next.entered_by", "element_at(picks, -1) + _interval")}),
     element_at(picks, -1)
 )))"""
+
 _PICKS = """aggregate(
     instants, array(picked_before),
     (picks, instant) -> if(instant >= element_at(picks, -1) + _interval, array_append(picks, instant), picks),
@@ -54,19 +67,19 @@ def paced_instants(df: DataFrame, keys: Sequence[str], time: str, origin: str, i
             *keys,
             f"unix_micros({time}) AS instant",
             f"unix_micros({origin}) AS _origin",
-            f"CAST({interval_micros} AS bigint) AS _interval",
+            f"bigint({interval_micros}) AS _interval",
         )
         .where("instant >= _origin + _interval")
         .groupBy(*group, F.expr(f"(instant - _origin) div (_interval * {INTERVALS_PER_STRETCH}) AS stretch"))
         .agg(F.expr("sort_array(collect_set(instant)) AS instants"))
     )
     entered = (
-        stretches.withColumn("successors", F.expr(_SUCCESSORS))
-        .withColumn("last_picks", F.expr(_LAST_PICKS))
-        .withColumn("entries", F.expr("slice(instants, 1, size(last_picks))"))
+        stretches.selectExpr("*", f"{_SUCCESSORS} AS successors")
+        .selectExpr("*", f"{_LAST_PICKS} AS last_picks")
+        .selectExpr("*", f"{_HANDOVER} AS handover")
         .groupBy(*group)
-        .agg(F.expr("sort_array(collect_list(struct(stretch, entries, last_picks))) AS handovers"))
-        .selectExpr(*group, f"inline(arrays_zip(handovers.stretch, {_CHAINED})) AS (stretch, picked_before)")
+        .agg(F.expr("sort_array(collect_list(struct(stretch, handover.entered_by, handover.last_pick))) AS stretches"))
+        .selectExpr(*group, f"inline(arrays_zip(stretches.stretch, {_PICKED_BEFORE})) AS (stretch, picked_before)")
     )
     return (
         stretches.join(entered, [*group, "stretch"])

@@ -22,9 +22,14 @@ DEFAULT_SLICE_SECONDS = 600
 Measure = tuple[Callable[[Column | str], Column], Column]
 
 
+def _slice_unless(at_edge: Column) -> Column:
+    """The slice for a second pass. Rows at an edge all get null, which makes them neighbours across the cuts."""
+    return F.when(~at_edge, F.col(SLICE))
+
+
 @dataclass(frozen=True)
 class Timeline:
-    """Each key's rows in order of `time`, then `ties`. Together these must tell a key's rows apart.
+    """Each key's rows in order of `time`, then `ties`. Rows that tie in all of these come in any order.
 
     Slices are periods of ``spark.wardlight.timeline.sliceSeconds``, which costs nothing and suits a clock that
     keeps moving. A clock that can stick would fill one period with any number of rows; for those, `balanced`
@@ -68,7 +73,7 @@ class Timeline:
             self.sliced(df)
             .withColumns({"previous": before, "_edge": at_edge})
             .where(edge | keep)
-            .withColumn(SLICE, F.when(~edge, F.col(SLICE)))
+            .withColumn(SLICE, _slice_unless(edge))
             .withColumn("previous", F.coalesce("previous", before))
             .where(keep)
             .drop(SLICE, "_edge")
@@ -150,7 +155,8 @@ class Timeline:
         pieces = (
             joined(single_rows, follows)
             .where(at_edge | keep)
-            .withColumns({SLICE: F.when(~at_edge, F.col(SLICE)), **{name: F.col(f"first.{name}") for name in self.order}})
+            .withColumn(SLICE, _slice_unless(at_edge))
+            .withColumns({name: F.col(f"first.{name}") for name in self.order})
         )
         return joined(pieces, F.col("_leads_slice") & follows).where(keep).drop(SLICE, "_run", "_leads_slice")
 

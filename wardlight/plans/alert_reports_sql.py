@@ -13,7 +13,8 @@ _ALERTS = f"""(
 )"""
 
 _SPANS = f"""(
-    SELECT patient_id, rule, incident_id, min(detected_at) AS started_at, max(detected_at) AS ended_at, count(*) AS alerts
+    SELECT patient_id, rule, incident_id, min(detected_at) AS started_at, max(detected_at) AS ended_at,
+        count(*) AS alerts
     FROM {_ALERTS} WHERE incident_id IS NOT NULL GROUP BY ALL
 )"""
 
@@ -27,7 +28,8 @@ _HOURS = f"""(
 INCIDENT_DURATION_STATS = f"""
 SELECT rule, peak_rank, count(*) AS incidents, count(*) - count(lasted) AS unresolved, avg(lasted) AS mean_seconds,
     list_sort(list(lasted), 'ASC', 'NULLS LAST')[(count(lasted) + 1) // 2] AS median_seconds,
-    list_sort(list(lasted), 'ASC', 'NULLS LAST')[(9 * count(lasted) + 9) // 10] AS p90_seconds, max(lasted) AS max_seconds
+    list_sort(list(lasted), 'ASC', 'NULLS LAST')[(9 * count(lasted) + 9) // 10] AS p90_seconds,
+    max(lasted) AS max_seconds
 FROM (
     SELECT rule, max(rank) AS peak_rank,
         min({seconds("opened_at", "detected_at")}) FILTER (resolves AND detected_at >= opened_at) AS lasted
@@ -46,7 +48,8 @@ FROM (
         OVER (PARTITION BY patient_id, rule ORDER BY started_at, incident_id) AS chain
     FROM (
         SELECT *, max(ended_at) OVER (
-            PARTITION BY patient_id, rule ORDER BY started_at, incident_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+            PARTITION BY patient_id, rule ORDER BY started_at, incident_id
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
         ) AS latest_end FROM {_SPANS}
     )
 ) GROUP BY patient_id, rule, chain HAVING count(*) >= 3
@@ -60,7 +63,8 @@ FROM {_SPANS} a JOIN {_SPANS} b USING (patient_id) WHERE a.rule < b.rule AND ove
 
 INCIDENT_PEAK_LOAD = f"""
 WITH clipped AS (
-    SELECT hour_start, greatest(started_at, hour_start) AS started_at, ended_at, count(*) OVER (PARTITION BY hour_start) AS incidents
+    SELECT hour_start, greatest(started_at, hour_start) AS started_at, ended_at,
+        count(*) OVER (PARTITION BY hour_start) AS incidents
     FROM {_HOURS} JOIN {_SPANS} ON started_at < hour_start + INTERVAL 1 HOUR AND ended_at > hour_start
     WHERE started_at < ended_at
 )
@@ -78,7 +82,8 @@ SELECT * FROM (
         if(bool_or(NOT resolves AND rank < highest), 'severity_drop', NULL)
     ]) AS problem, count(*) AS alerts, max(detected_at) AS last_at
     FROM (
-        SELECT *, bool_or(resolves) OVER earlier AS was_resolved, max(rank) FILTER (NOT resolves) OVER earlier AS highest
+        SELECT *, bool_or(resolves) OVER earlier AS was_resolved,
+            max(rank) FILTER (NOT resolves) OVER earlier AS highest
         FROM {_ALERTS} WHERE incident_id IS NOT NULL
         WINDOW earlier AS (
             PARTITION BY patient_id, rule, incident_id ORDER BY detected_at, alert_id
@@ -102,8 +107,10 @@ TOP_ALERTING_PATIENTS = f"""
 SELECT alert_date, row_number() OVER (PARTITION BY alert_date ORDER BY urgent_alerts DESC, patient_id)::INT AS place,
     patient_id, {_NAME}, if(registered, home_zone, 'Unknown') AS home_zone, urgent_alerts,
     urgent_alerts / sum(urgent_alerts) OVER (PARTITION BY alert_date) AS day_share
-FROM (SELECT {day("detected_at")} AS alert_date, patient_id, count(*) AS urgent_alerts FROM {_ALERTS} WHERE urgent GROUP BY ALL)
-LEFT JOIN {_REGISTRY} USING (patient_id) QUALIFY place <= 10
+FROM (
+    SELECT {day("detected_at")} AS alert_date, patient_id, count(*) AS urgent_alerts
+    FROM {_ALERTS} WHERE urgent GROUP BY ALL
+) LEFT JOIN {_REGISTRY} USING (patient_id) QUALIFY place <= 10
 """
 
 DEMENTIA_COHORT_RATES = f"""
@@ -120,7 +127,8 @@ SELECT first(alert_id ORDER BY detected_at, alert_id) AS first_alert_id, patient
 FROM (
     SELECT *, count(*) FILTER (recent < 10) OVER (PARTITION BY patient_id ORDER BY detected_at, alert_id) AS storm
     FROM (
-        SELECT *, count(*) OVER (PARTITION BY patient_id ORDER BY epoch_us(detected_at) RANGE 300000000 PRECEDING) AS recent
+        SELECT *, count(*) OVER (PARTITION BY patient_id ORDER BY epoch_us(detected_at) RANGE 300000000 PRECEDING)
+            AS recent
         FROM {_ALERTS}
     )
 ) WHERE recent >= 10 GROUP BY patient_id, storm
@@ -139,7 +147,9 @@ FROM (
 """
 
 STATUS_CENSUS_HOURLY = f"""
-WITH censuses AS (SELECT hour_start AS census_at FROM {_HOURS} WHERE hour_start >= (SELECT min(detected_at) FROM alerts))
+WITH censuses AS (
+    SELECT hour_start AS census_at FROM {_HOURS} WHERE hour_start >= (SELECT min(detected_at) FROM alerts)
+)
 SELECT census_at, count(*) FILTER (status = 'CRITICAL') AS critical, count(*) FILTER (status = 'WARNING') AS warning,
     count(*) FILTER (is_pinned) AS pinned, count(*) FILTER (is_pinned AND status = 'CRITICAL') AS pinned_critical
 FROM (
@@ -180,7 +190,8 @@ _DELIVERIES = "(SELECT *, false AS to_archive FROM station_messages UNION ALL SE
 
 ARCHIVE_RECONCILIATION = f"""
 SELECT alert_id,
-    CASE WHEN archive_deliveries = 0 AND NOT in_history THEN 'not_archived' WHEN station_deliveries = 0 THEN 'not_delivered'
+    CASE WHEN archive_deliveries = 0 AND NOT in_history THEN 'not_archived'
+        WHEN station_deliveries = 0 THEN 'not_delivered'
         WHEN payload_versions > 1 THEN 'conflict' END AS problem,
     station_deliveries, archive_deliveries, payload_versions, in_history
 FROM (

@@ -85,7 +85,10 @@ def scanned(store: str) -> str:
     SELECT patient_id, coalesce(status, 'UNKNOWN') AS status, coalesce(last_rule, 'UNKNOWN_RULE') AS last_rule,
         coalesce(last_message, 'No message') AS last_message, coalesce(location_zone, 'Unknown') AS location_zone,
         coalesce(updated_at, 'Unknown') AS updated_at
-    FROM (SELECT *, TRY_CAST(regexp_extract(status_key, '^patient_(\d+)_status$', 1) AS BIGINT) AS patient_id FROM ({store}))
+    FROM (
+        SELECT *, TRY_CAST(regexp_extract(status_key, '^patient_(\d+)_status$', 1) AS BIGINT) AS patient_id
+        FROM ({store})
+    )
     WHERE patient_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY length(status_key)) = 1
     """

@@ -74,11 +74,14 @@ def incident_events(readings: str = "telemetry", clock: str = "ingest_ts", inter
     SELECT *, clock AS detected_at, 'URGENT' AS priority, event_type AS incident_event_type,
         if(holds, {_severity("peak")}, 'NORMAL') AS severity,
         CASE rule_order WHEN 2 THEN {_BREACH} WHEN 3 THEN {_FALL}
-            ELSE format('Oxygen alert: patient {{}} in {{}} has SpO2={{}}%', patient_id, {_ZONE}, oxygen_level) END AS finding,
+            ELSE format('Oxygen alert: patient {{}} in {{}} has SpO2={{}}%', patient_id, {_ZONE}, oxygen_level)
+        END AS finding,
         CASE WHEN event_type = 'INCIDENT_OPEN' THEN finding
             WHEN event_type = 'INCIDENT_HEARTBEAT' THEN 'Incident still active. ' || finding
-            WHEN holds THEN format('Severity escalated from {{}} to {{}}. {{}}', {_severity("peak_before")}, severity, finding)
-            WHEN recovered THEN 'Patient recovered. ' || ['Oxygen', 'Geofence', 'Fall'][rule_order] || ' incident resolved.'
+            WHEN holds
+                THEN format('Severity escalated from {{}} to {{}}. {{}}', {_severity("peak_before")}, severity, finding)
+            WHEN recovered
+                THEN 'Patient recovered. ' || ['Oxygen', 'Geofence', 'Fall'][rule_order] || ' incident resolved.'
             ELSE 'Patient returned to normal for this rule' END AS message,
         concat_ws('|', patient_id, rule, replace({zone("open_zone")}, ' ', '_')) AS incident_key,
         md5(concat_ws('|', patient_id, rule, open_seq, epoch_us(incident_started_at))) AS incident_id,
@@ -141,7 +144,8 @@ FROM {trend_findings()}
 STATELESS_ALERTS = f"""
 SELECT seq, rule, patient_id, 'URGENT' AS priority, severity, message, ingest_ts AS detected_at FROM (
     SELECT *, 'VITALS_OXYGEN_LOW' AS rule, 'CRITICAL' AS severity,
-        format('Critical oxygen event for patient {{}} in {{}}: SpO2={{}}%', patient_id, {_ZONE}, oxygen_level) AS message
+        format('Critical oxygen event for patient {{}} in {{}}: SpO2={{}}%', patient_id, {_ZONE}, oxygen_level)
+            AS message
     FROM telemetry WHERE oxygen_level < 90
     UNION ALL SELECT *, 'GEOFENCE_EXIT_GATE', if(dementia_flag, 'HIGH_RISK', 'ELEVATED_RISK'), {_BREACH}
     FROM telemetry WHERE lower(location_zone) = 'exit gate'

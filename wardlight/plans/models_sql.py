@@ -26,11 +26,13 @@ FROM (
 """
 
 VITALS_ANOMALY_SCORES = f"""
-SELECT seq, patient_id, heart_rate, oxygen_level, (vy * x * x - 2 * c * x * y + vx * y * y) / (vx * vy - c * c) AS score,
+SELECT seq, patient_id, heart_rate, oxygen_level,
+    (vy * x * x - 2 * c * x * y + vx * y * y) / (vx * vy - c * c) AS score,
     heart_rate BETWEEN 50 AND 120 AND oxygen_level >= 90 AS within_limits
 FROM (
-    SELECT *, count(*) OVER p AS n, heart_rate - avg(heart_rate) OVER p AS x, oxygen_level - avg(oxygen_level) OVER p AS y,
-        var_pop(heart_rate) OVER p AS vx, var_pop(oxygen_level) OVER p AS vy, covar_pop(heart_rate, oxygen_level) OVER p AS c
+    SELECT *, count(*) OVER p AS n, heart_rate - avg(heart_rate) OVER p AS x,
+        oxygen_level - avg(oxygen_level) OVER p AS y, var_pop(heart_rate) OVER p AS vx,
+        var_pop(oxygen_level) OVER p AS vy, covar_pop(heart_rate, oxygen_level) OVER p AS c
     FROM {IN_CONTACT} WINDOW p AS (PARTITION BY patient_id)
 ) WHERE n >= 30 AND vx * vy - c * c >= 0.000001 AND score > 13.82
 """

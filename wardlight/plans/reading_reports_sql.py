@@ -86,7 +86,8 @@ FROM (
 PATIENT_DAILY_SUMMARY = f"""
 SELECT patient_id, report_date, readings, avg_heart_rate, min_oxygen, oxygen_incidents, geofence_incidents,
     fall_incidents, coalesce(trend_alerts, 0) AS trend_alerts,
-    coalesce(baseline_heart_rate, 70) AS baseline_heart_rate, coalesce(baseline_oxygen_level, 96) AS baseline_oxygen_level
+    coalesce(baseline_heart_rate, 70) AS baseline_heart_rate,
+    coalesce(baseline_oxygen_level, 96) AS baseline_oxygen_level
 FROM (
     SELECT patient_id, {day("ingest_ts")} AS report_date, count(DISTINCT seq) AS readings,
         avg(heart_rate) FILTER (heart_rate > 0 AND oxygen_level > 0) AS avg_heart_rate,
@@ -147,7 +148,8 @@ FROM (
 INGEST_QUALITY_REPORT = f"""
 SELECT {period("ingest_ts", 3600)} AS hour_start, count(*) AS messages, count(*) FILTER (reason IS NULL) AS accepted,
     count(*) FILTER (reason = 'empty') AS empty, count(*) FILTER (reason = 'malformed') AS malformed,
-    count(*) FILTER (reason = 'missing_field') AS missing_field, count(*) FILTER (reason = 'out_of_range') AS out_of_range,
+    count(*) FILTER (reason = 'missing_field') AS missing_field,
+    count(*) FILTER (reason = 'out_of_range') AS out_of_range,
     count(*) FILTER (reason IS NULL AND 0 IN (heart_rate, oxygen_level)) AS zero_vitals,
     count(*) FILTER (reason IS NULL AND device_time IS NULL) AS no_device_time
 FROM {detection_sql.VALIDATED} GROUP BY ALL
@@ -165,8 +167,10 @@ LATE_READING_REPORT = f"""
 SELECT patient_id, count(*) AS readings, count(*) FILTER (delay < 0) AS ahead, count(*) FILTER (delay > 10) AS delayed,
     count(*) FILTER (event_time < newest) AS out_of_order,
     list_sort(list(delay))[(count(*) + 1) // 2] AS median_delay_seconds, max(delay) AS max_delay_seconds
-FROM (SELECT *, {seconds("event_time", "ingest_ts")} AS delay, max(event_time) OVER {_BY_ARRIVAL} AS newest FROM telemetry)
-GROUP BY patient_id
+FROM (
+    SELECT *, {seconds("event_time", "ingest_ts")} AS delay, max(event_time) OVER {_BY_ARRIVAL} AS newest
+    FROM telemetry
+) GROUP BY patient_id
 """
 
 SENSOR_FLATLINES = f"""
@@ -191,8 +195,10 @@ UNION ALL SELECT patient_id, 'no_readings', 0, NULL, NULL FROM registry ANTI JOI
 
 APPROX_NOISY_PATIENTS = f"""
 SELECT hour_start, patient_id, hour_readings, count(*) AS estimated_readings
-FROM (SELECT *, {period("ingest_ts", 3600)} AS hour_start, count(*) OVER (PARTITION BY hour_start) AS hour_readings FROM telemetry)
-GROUP BY ALL HAVING 50 * count(*) >= hour_readings
+FROM (
+    SELECT *, {period("ingest_ts", 3600)} AS hour_start, count(*) OVER (PARTITION BY hour_start) AS hour_readings
+    FROM telemetry
+) GROUP BY ALL HAVING 50 * count(*) >= hour_readings
 """
 
 _LOCATED = f"(SELECT *, {zone('location_zone')} AS zone_name FROM telemetry WHERE zone_name NOT IN ('', 'UNKNOWN'))"
@@ -226,7 +232,8 @@ arrivals AS (
     SELECT 0 AS min_moves, ['EXIT GATE'] AS ring, ['EXIT GATE'] AS seen
     UNION ALL
     SELECT min_moves + 1, list(DISTINCT from_zone), seen || list(DISTINCT from_zone)
-    FROM rings JOIN routes ON list_contains(ring, to_zone) AND NOT list_contains(seen, from_zone) GROUP BY min_moves, seen
+    FROM rings JOIN routes ON list_contains(ring, to_zone) AND NOT list_contains(seen, from_zone)
+    GROUP BY min_moves, seen
 )
 SELECT zone_name, coalesce(chance, 0) AS exit_probability, min_moves
 FROM (SELECT DISTINCT unnest([from_zone, to_zone]) AS zone_name FROM routes)

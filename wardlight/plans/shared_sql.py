@@ -67,7 +67,8 @@ def whole(key: str, sql_type: str) -> str:
 def rule_steps(readings: str = "telemetry", clock: str = "ingest_ts") -> str:
     """Every reading under every rule: whether it ``holds``, whether it ``held`` before, and the incident's number."""
     return f"""(
-        SELECT *, count(*) FILTER (holds AND NOT held) OVER (PARTITION BY patient_id, rule ORDER BY clock, seq) AS incident
+        SELECT *, count(*) FILTER (holds AND NOT held)
+            OVER (PARTITION BY patient_id, rule ORDER BY clock, seq) AS incident
         FROM (
             SELECT *, lag(holds, 1, false) OVER (PARTITION BY patient_id, rule ORDER BY clock, seq) AS held
             FROM (
@@ -77,9 +78,11 @@ def rule_steps(readings: str = "telemetry", clock: str = "ingest_ts") -> str:
                         WHEN 1 THEN oxygen_level < 90
                         WHEN 2 THEN lower(location_zone) = 'exit gate'
                         ELSE lower(movement_status) = 'fall detected' END, false) AS holds,
-                    CASE rule_order WHEN 1 THEN if(oxygen_level < 85, 4, 3) WHEN 2 THEN if(dementia_flag, 3, 2) ELSE 3 END AS rank
+                    CASE rule_order WHEN 1 THEN if(oxygen_level < 85, 4, 3) WHEN 2 THEN if(dementia_flag, 3, 2)
+                        ELSE 3 END AS rank
                 FROM {readings},
-                    (VALUES (1, 'VITALS_OXYGEN_LOW'), (2, 'GEOFENCE_EXIT_GATE'), (3, 'FALL_DETECTED')) r(rule_order, rule)
+                    (VALUES (1, 'VITALS_OXYGEN_LOW'), (2, 'GEOFENCE_EXIT_GATE'), (3, 'FALL_DETECTED'))
+                        r(rule_order, rule)
             )
         )
     )"""

@@ -68,7 +68,8 @@ def alert_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, runner = _workspace(spark, "routing")
     channels = Channels.under(spark, folder)
     route_alerts(stream_table(spark, data_dir, "alerts"), channels, runner).awaitTermination()
-    return delivered_alerts(channels.read()).select("channel", "alert_id", "patient_id", "rule", "severity", "detected_at")
+    routed = delivered_alerts(channels.read())
+    return routed.select("channel", "alert_id", "patient_id", "rule", "severity", "detected_at")
 
 
 def alert_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:

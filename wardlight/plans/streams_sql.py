@@ -22,7 +22,8 @@ ALERT_ARCHIVE_JOB = f"""
 SELECT NULL::BIGINT AS seq, alert_id AS given_id, * FROM alert_history
 UNION ALL BY NAME
 SELECT * FROM (
-    SELECT *, coalesce(given_id, 'delivery-' || md5(concat_ws('|', seq, epoch_us(archived_at), raw_payload))) AS alert_id
+    SELECT *, coalesce(given_id, 'delivery-' || md5(concat_ws('|', seq, epoch_us(archived_at), raw_payload)))
+        AS alert_id
     FROM ({boards_sql.ARCHIVE_NORMALIZE})
 ) ANTI JOIN alert_history USING (alert_id)
 QUALIFY row_number() OVER (PARTITION BY alert_id ORDER BY seq) = 1
@@ -30,7 +31,8 @@ QUALIFY row_number() OVER (PARTITION BY alert_id ORDER BY seq) = 1
 
 NURSE_STATION_JOB = f"""
 WITH changes AS (
-    SELECT * FROM ({boards_sql.STATUS_CHANGELOG}) QUALIFY row_number() OVER (PARTITION BY status_key ORDER BY seq DESC) = 1
+    SELECT * FROM ({boards_sql.STATUS_CHANGELOG})
+    QUALIFY row_number() OVER (PARTITION BY status_key ORDER BY seq DESC) = 1
 )
 SELECT * FROM ({boards_sql.STATUS_STORE}) ANTI JOIN changes USING (status_key)
 UNION ALL
@@ -97,7 +99,8 @@ SELECT patient_id, min(ingest_ts) AS started_at, max(ingest_ts) AS ended_at, cou
 FROM (
     SELECT *, count(*) FILTER (pause > 30) OVER (PARTITION BY patient_id ORDER BY ingest_ts, seq) AS session
     FROM (
-        SELECT *, {seconds("lag(ingest_ts) OVER (PARTITION BY patient_id ORDER BY ingest_ts, seq)", "ingest_ts")} AS pause
+        SELECT *, {seconds("lag(ingest_ts) OVER (PARTITION BY patient_id ORDER BY ingest_ts, seq)", "ingest_ts")}
+            AS pause
         FROM telemetry
     )
 ) GROUP BY patient_id, session
@@ -165,7 +168,8 @@ WHERE f.rule = 'FALL_DETECTED' AND o.rule = 'VITALS_OXYGEN_LOW' AND gap_seconds
 
 OVERDUE_INCIDENT_STREAM = """
 SELECT * FROM (
-    SELECT patient_id, rule, incident_id, min(detected_at) AS opened_at, min(detected_at) + INTERVAL 300 SECONDS AS due_at
+    SELECT patient_id, rule, incident_id, min(detected_at) AS opened_at,
+        min(detected_at) + INTERVAL 300 SECONDS AS due_at
     FROM alerts WHERE incident_id IS NOT NULL AND incident_event_type = 'INCIDENT_OPEN' GROUP BY ALL
 ) o
 WHERE due_at < (SELECT max(detected_at) FROM alerts) AND NOT EXISTS (

@@ -10,39 +10,46 @@ from pyspark.sql import functions as F
 from wardlight.functions.clock import MINUTE, period_number
 from wardlight.operators.graphs import connected_components, tree_depths
 from wardlight.reports.zones import located
-from wardlight.scratch import stored
+from wardlight.scratch import checkpointed, stored
 
 _GATHERING = ["zone", "minute"]
-_MEMBERS_PER_TILE = 256
 _BEFORE_ANY_MINUTE = -(2**62)
 
+# The members of a crowd are dealt into tiles, so that work on it is spread over tasks.
+_MEMBERS_PER_TILE = 256
+_EVERY_TILE = "explode(sequence(0, tiles - 1))"
+
 
 def attendance(readings: DataFrame) -> DataFrame:
-    """Each member of each gathering of two or more, with its ``size`` and its lowest id as ``host``. Stored.
+    """Each member of each gathering of two or more, with its lowest id as ``host`` and a ``tile`` of its ``tiles``.
 
     Zones that begin with EXIT are left out: every site has one, so the name does not tell where a patient is.
     """
-    present = (
+    present = checkpointed(
         located(readings)
         .where(~F.col("zone").startswith("EXIT"))
         .select("patient_id", "zone", period_number("event_time", MINUTE).alias("minute"))
         .distinct()
     )
-    gatherings = present.groupBy(*_GATHERING).agg(F.count("*").alias("size"), F.min("patient_id").alias("host"))
-    return stored(present.join(gatherings.where("size > 1"), _GATHERING))
+    gatherings = (
+        present.groupBy(*_GATHERING)
+        .agg(F.count("*").alias("size"), F.min("patient_id").alias("host"))
+        .where("size > 1")
+        .selectExpr(*_GATHERING, "host", f"ceil(size / {_MEMBERS_PER_TILE}) AS tiles")
+    )
+    return stored(present.join(gatherings, _GATHERING).withColumn("tile", F.expr("pmod(xxhash64(patient_id), tiles)")))
 
 
 def contact_pairs(readings: DataFrame) -> DataFrame:
     """The pairs of patients who ever meet, with the number of minutes and the first and last of them.
 
-    A large gathering is cut into square tiles of pairs, so that no task has to form more than a tile's worth.
+    The join is tile against tile, so no key yields more than a tile squared, however large the crowd.
     """
-    members = attendance(readings).selectExpr(*_GATHERING, "patient_id", f"ceil(size / {_MEMBERS_PER_TILE}) AS tiles")
-    own_tile, every_tile = "pmod(xxhash64(patient_id), tiles)", "explode(sequence(0, tiles - 1))"
-    one = members.selectExpr(*_GATHERING, "patient_id AS patient_a", f"{own_tile} AS down", f"{every_tile} AS across")
-    other = members.selectExpr(*_GATHERING, "patient_id AS patient_b", f"{every_tile} AS down", f"{own_tile} AS across")
+    members = attendance(readings)
+    one = members.selectExpr(*_GATHERING, "patient_id AS patient_a", "tile AS tile_a", f"{_EVERY_TILE} AS tile_b")
+    other = members.selectExpr(*_GATHERING, "patient_id AS patient_b", f"{_EVERY_TILE} AS tile_a", "tile AS tile_b")
     return (
-        one.join(other.hint("merge"), [*_GATHERING, "down", "across"])
+        one.join(other.hint("merge"), [*_GATHERING, "tile_a", "tile_b"])
         .where("patient_a < patient_b")
         .groupBy("patient_a", "patient_b")
         .agg(
@@ -55,11 +62,13 @@ def contact_pairs(readings: DataFrame) -> DataFrame:
 
 def _direct_contacts(members: DataFrame) -> DataFrame:
     """How many different patients each member met: the size of the union of their gatherings, as bitmaps."""
-    rosters = members.groupBy(*_GATHERING, F.expr("shiftright(patient_id, 6) AS word")).agg(
-        F.expr("bit_or(shiftleft(1L, int(patient_id & 63))) AS bits")
+    rosters = (
+        members.groupBy(*_GATHERING, "tiles", F.expr("patient_id >> 6 AS word"))
+        .agg(F.expr("bit_or(1L << int(patient_id & 63)) AS bits"))
+        .selectExpr(*_GATHERING, "word", "bits", f"{_EVERY_TILE} AS tile")
     )
     return (
-        members.join(rosters, _GATHERING)
+        members.join(rosters.hint("merge"), [*_GATHERING, "tile"])
         .groupBy("patient_id", "word")
         .agg(F.bit_or("bits").alias("bits"))
         .groupBy("patient_id")
@@ -88,25 +97,24 @@ def clusters(readings: DataFrame) -> DataFrame:
 
 
 def _exposures(members: DataFrame, carriers: DataFrame) -> DataFrame:
-    """Everyone's first meeting with one of the `carriers` after that carrier's own minute ``since``, and with whom."""
+    """Who meets one of the `carriers` after that carrier's own minute ``since``, when, and ``via`` which one."""
     infectious = (
         members.join(carriers.select("patient_id", "since"), "patient_id")
         .where("minute > since")
         .groupBy(*_GATHERING)
         .agg(F.min("patient_id").alias("via"))
     )
-    first = members.join(infectious, _GATHERING).groupBy("patient_id").agg(F.min(F.struct("minute", "via")).alias("first"))
-    return first.selectExpr("patient_id", "first.minute AS since", "first.via")
+    return members.join(infectious, _GATHERING).selectExpr("patient_id", "minute AS since", "via")
 
 
 def exposure_chains(readings: DataFrame, sources: DataFrame) -> DataFrame:
     """Whom an infection could have reached from the `sources`, when, through whom, and in how many hops.
 
-    Each round follows only the patients whose exposure the round before moved earlier, until there are none.
+    Each iteration follows only the patients whose exposure the one before moved earlier, until there are none.
     """
     members = attendance(readings)
     known = stored(
-        sources.selectExpr("patient_id", f"{_BEFORE_ANY_MINUTE} AS since", "CAST(NULL AS bigint) AS via", "true AS moved")
+        sources.selectExpr("patient_id", f"{_BEFORE_ANY_MINUTE} AS since", "bigint(NULL) AS via", "true AS moved")
     )
     while not known.where("moved").isEmpty():
         known = stored(

@@ -29,9 +29,10 @@ def ingest_quality(messages: DataFrame) -> DataFrame:
 
 def field_profile(messages: DataFrame) -> DataFrame:
     """The keys and value types sent each day. Lenient parsing hides a change of format; this shows it."""
-    sent = fields.explode_fields(fields.with_document(messages, "payload"), "seq", utc_date("ingest_ts").alias("ingest_date"))
+    parsed = fields.with_document(messages, "payload")
     return (
-        sent.groupBy("ingest_date", "field_name", "json_type")
+        fields.explode_fields(parsed, "seq", utc_date("ingest_ts").alias("ingest_date"))
+        .groupBy("ingest_date", "field_name", "json_type")
         .agg(F.count("*").alias("messages"), F.min("seq").alias("first_seq"))
         .withColumn("expected", F.col("field_name").isin(*ingest.REQUIRED_KEYS, *ingest.OPTIONAL_KEYS))
     )
@@ -61,8 +62,11 @@ def lateness(readings: DataFrame, tolerated_seconds: int = 10) -> DataFrame:
     )
 
 
-def flatlines(readings: DataFrame, min_readings: int = 10, min_seconds: int = 30, max_gap_seconds: int = 30) -> DataFrame:
+def flatlines(
+    readings: DataFrame, min_readings: int = 10, min_seconds: int = 30, max_gap_seconds: int = 30
+) -> DataFrame:
     """The runs of readings in which neither vital moves at all: a stuck sensor could hide an emergency."""
+    lasted = seconds_between("first.event_time", "last.event_time")
     runs = BY_DEVICE_TIME.runs(
         readings.select("patient_id", "event_time", "seq", "heart_rate", "oxygen_level"),
         ["heart_rate", "oxygen_level"],
@@ -71,7 +75,7 @@ def flatlines(readings: DataFrame, min_readings: int = 10, min_seconds: int = 30
             & (reading.oxygen_level == before.oxygen_level)
             & (seconds_between(before.event_time, reading.event_time) <= max_gap_seconds)
         ),
-        keep=(F.col("length") >= min_readings) & (seconds_between("first.event_time", "last.event_time") >= min_seconds),
+        keep=(F.col("length") >= min_readings) & (lasted >= min_seconds),
     )
     return runs.selectExpr(
         "first.seq AS first_seq",

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.alerting import incidents, trends
@@ -11,7 +11,7 @@ from wardlight.alerting.detection import stateless_alerts
 from wardlight.alerting.incidents import INCIDENT, IncidentTracker
 from wardlight.alerting.registry import with_profile
 from wardlight.functions import rules
-from wardlight.functions.clock import MICROS, period_number, period_start, plus_seconds, seconds_between, utc_date
+from wardlight.functions.clock import MICROS, period_number, period_start, seconds_between, utc_date
 from wardlight.functions.rules import FALL, IN_CONTACT, INCIDENT_RULES, TREND_WINDOW_SECONDS
 from wardlight.functions.text import zone_name
 from wardlight.operators.pacing import paced_instants
@@ -20,11 +20,15 @@ from wardlight.operators.trailing import trailing
 from wardlight.scratch import stored
 
 
+def _each(values: Sequence) -> Column:
+    return F.explode(F.lit(list(values)))
+
+
 def _combinations(spark: SparkSession, **choices: Sequence) -> DataFrame:
     """Every combination of the settings of a sweep, so that those with nothing to count are reported too."""
     rows = spark.range(0, 1, numPartitions=1)
     for name, values in choices.items():
-        rows = rows.withColumn(name, F.explode(F.lit(list(values))))
+        rows = rows.withColumn(name, _each(values))
     return rows.drop("id")
 
 
@@ -58,9 +62,9 @@ def incident_episodes(readings: DataFrame) -> DataFrame:
 
 def heartbeat_interval_sweep(readings: DataFrame, intervals: Sequence[int] = (15, 30, 60, 120, 300)) -> DataFrame:
     """How many reminders each heartbeat interval, in seconds, would send per rule."""
-    steps = IncidentTracker().identified_steps(readings).withColumn("interval_seconds", F.explode(F.lit(list(intervals))))
+    steps = IncidentTracker().identified_steps(readings).where("holds").withColumn("interval_seconds", _each(intervals))
     setting = ["interval_seconds", *INCIDENT]
-    reminders = paced_instants(steps.where("holds"), setting, "ingest_ts", "started_at", f"interval_seconds * {MICROS}L")
+    reminders = paced_instants(steps, setting, "ingest_ts", "started_at", f"interval_seconds * {MICROS}L")
     reported = _combinations(readings.sparkSession, interval_seconds=intervals, rule=[r.name for r in INCIDENT_RULES])
     return (
         steps.where("NOT held")
@@ -86,16 +90,18 @@ def oxygen_threshold_sweep(
     )
     below = (
         BY_ARRIVAL.with_previous(levels, ["level"], F.col("level") < highest)
-        .withColumn("threshold", F.explode(F.lit(list(thresholds))))
+        .withColumn("threshold", _each(thresholds))
         .where("level < threshold")
         .withColumn("was_below", F.expr("previous.level < threshold"))
     )
-    runs = replace(BY_ARRIVAL, keys=("patient_id", "threshold")).runs(below, ["was_below"], lambda _, row: row.was_below)
+    per_threshold = replace(BY_ARRIVAL, keys=("patient_id", "threshold"))
+    reported = _combinations(readings.sparkSession, threshold=thresholds, delay_seconds=delays)
     return (
-        runs.withColumn("delay_seconds", F.explode(F.lit(list(delays))))
+        per_threshold.runs(below, ["was_below"], lambda _, reading: reading.was_below)
+        .withColumn("delay_seconds", _each(delays))
         .where(seconds_between("first.ingest_ts", "last.ingest_ts") >= F.col("delay_seconds"))
         .select("threshold", "delay_seconds", "patient_id")
-        .unionByName(_combinations(readings.sparkSession, threshold=thresholds, delay_seconds=delays), allowMissingColumns=True)
+        .unionByName(reported, allowMissingColumns=True)
         .groupBy("threshold", "delay_seconds")
         .agg(F.count("patient_id").alias("alarms"), F.count_distinct("patient_id").alias("patients"))
     )
@@ -103,7 +109,12 @@ def oxygen_threshold_sweep(
 
 def alert_suppression(readings: DataFrame) -> DataFrame:
     """Per day and rule, the alerts that alerting on every reading would send, next to the incident events."""
-    steps = {"opens": rules.OPEN, "escalations": rules.ESCALATED, "heartbeats": rules.HEARTBEAT, "resolutions": rules.RESOLVED}
+    steps = {
+        "opens": rules.OPEN,
+        "escalations": rules.ESCALATED,
+        "heartbeats": rules.HEARTBEAT,
+        "resolutions": rules.RESOLVED,
+    }
     columns = ["detected_at", "rule", "incident_event_type"]
     kind = F.col("incident_event_type")
     per_reading = stateless_alerts(readings).where(F.col("rule") != rules.RECOVERY_RULE).select(*columns)
@@ -154,7 +165,9 @@ def vitals_before_falls(readings: DataFrame, seconds: int = 120) -> DataFrame:
     )
     totals = {"readings": F.sum, "heart_rate_sum": F.sum, "min_oxygen": F.min, "last": F.max}
     measures = {name: (combine, F.col(name)) for name, combine in totals.items()}
-    lead_ups = trailing(instants, ["patient_id"], "event_time", seconds, measures, include_start=True, include_end=False)
+    lead_ups = trailing(
+        instants, ["patient_id"], "event_time", seconds, measures, include_start=True, include_end=False
+    )
     return falls.join(lead_ups, ["patient_id", "event_time"]).selectExpr(
         "seq",
         "patient_id",

@@ -52,7 +52,14 @@ def patient_timelines(history: DataFrame, registry: DataFrame, count: int = 10)
     previous_time = F.lead("detected_time").over(Window.partitionBy("patient_id").orderBy("recency"))
     shown = recent.withColumn("seconds_since_previous", seconds_between(previous_time, "detected_time"))
     return with_profile(shown.where(F.col("recency") <= count), registry, "patient_name").select(
-        "patient_id", "recency", "patient_name", "alert_id", "rule", "severity", "detected_time", "seconds_since_previous"
+        "patient_id",
+        "recency",
+        "patient_name",
+        "alert_id",
+        "rule",
+        "severity",
+        "detected_time",
+        "seconds_since_previous",
     )
 
 

@@ -6,7 +6,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlight.alerting.records import distinct_alerts
-from wardlight.functions.clock import HOUR, MICROS, MINUTE, micros_between, period_number, plus_seconds
+from wardlight.functions.clock import (
+    DAY,
+    HOUR,
+    MICROS,
+    MINUTE,
+    micros_between,
+    period_number,
+    period_start,
+    plus_seconds,
+    seconds_between,
+)
 from wardlight.functions.rules import OPEN, RESOLVED, SEVERITY_RANKS, severity_rank
 from wardlight.operators.ranking import exact_percentiles
 from wardlight.operators.timeline import SLICE, Timeline
@@ -14,7 +24,7 @@ from wardlight.schemas import PUBLISHED_INCIDENT
 from wardlight.scratch import checkpointed
 
 _INCIDENT = list(PUBLISHED_INCIDENT)
-_OVERLAP_PERIOD_SECONDS = 5 * MINUTE
+_PERIOD_SECONDS = [5 * MINUTE, 3 * HOUR, 4 * DAY]
 
 
 def _events(alerts: DataFrame, *columns: str) -> DataFrame:
@@ -84,19 +94,27 @@ def concurrent(alerts: DataFrame) -> DataFrame:
     """The pairs of a patient's incidents of different rules that overlap, and when they do.
 
     Of two such incidents one starts while the other is open, so each start is matched only with what is open in
-    its own few minutes. The starter's rule is part of the join key: incidents of one rule are never compared,
+    its own period of time. An incident is cut into the longest periods that fit it, so it makes few rows even if
+    it lasts for weeks. The starter's rule is part of the join key: incidents of one rule are never compared,
     however much that rule flaps.
     """
-    first_period, last_period = (period_number(end, _OVERLAP_PERIOD_SECONDS) for end in ("started_at", "ended_at"))
-    spans = checkpointed(lasting_spans(alerts)).withColumn("span", F.struct("rule", "incident_id", "started_at", "ended_at"))
-    starts = spans.select("patient_id", first_period.alias("period"), "rule", F.col("span").alias("later"))
-    ongoing = spans.select(
-        "patient_id", F.explode(F.sequence(first_period, last_period)).alias("period"), F.col("span").alias("earlier")
+    spans = checkpointed(lasting_spans(alerts))
+    span = F.struct("rule", "incident_id", "started_at", "ended_at")
+    lasted = seconds_between("started_at", "ended_at")
+    shortest, *longer = _PERIOD_SECONDS
+    fitting = F.greatest(F.lit(shortest), *(F.when(lasted >= seconds, seconds) for seconds in longer))
+    first_period, last_period = (period_number(end, F.col("seconds")) for end in ("started_at", "ended_at"))
+    starts = spans.withColumn("seconds", F.explode(F.lit(_PERIOD_SECONDS))).select(
+        "patient_id", "seconds", first_period.alias("period"), "rule", span.alias("later")
     )
+    ongoing = spans.withColumn("seconds", fitting).select(
+        "patient_id", "seconds", F.explode(F.sequence(first_period, last_period)).alias("period"), span.alias("earlier")
+    )
+    same_period = ["patient_id", "seconds", "period"]
     return (
-        ongoing.join(starts.drop("later").distinct(), ["patient_id", "period"])
+        ongoing.join(starts.drop("later").distinct(), same_period)
         .where("rule != earlier.rule")
-        .join(starts, ["patient_id", "period", "rule"])
+        .join(starts, [*same_period, "rule"])
         .where("(earlier.started_at, earlier.rule) < (later.started_at, later.rule)")
         .where("later.started_at < earlier.ended_at")
         .selectExpr("*", "least(earlier, later) AS a", "greatest(earlier, later) AS b")
@@ -115,34 +133,38 @@ def concurrent(alerts: DataFrame) -> DataFrame:
 def peak_load(alerts: DataFrame) -> DataFrame:
     """For each hour, the most incidents open at one instant and when that first happened.
 
-    Incidents are clipped to the hours they touch and swept as +1 and -1. Each slice of an hour finds its own
-    highest point, which the net change of the earlier slices then lifts to the true level.
+    Starts and ends are swept as +1 and -1, with a 0 on every full hour. Each slice of an hour finds its own highest
+    point. The net change of all earlier slices, a few rows for each hour of the calendar, lifts that to the true level.
     """
-    hours = F.sequence(period_number("started_at", HOUR), period_number("ended_at", HOUR))
+    hour_marks = (
+        alerts.agg(F.sequence(*(period_number(end("detected_at"), HOUR) for end in (F.min, F.max))).alias("hours"))
+        .selectExpr("explode(hours) AS hour")
+        .selectExpr(f"timestamp_seconds(hour * {HOUR}) AS at", "0 AS change")
+    )
     changes = (
         lasting_spans(alerts)
-        .withColumn("hour", F.explode(hours))
-        .withColumn("hour_start", F.timestamp_seconds(F.col("hour") * HOUR))
-        .where("hour_start < ended_at")
-        .selectExpr("hour_start", "stack(2, greatest(started_at, hour_start), 1, ended_at, -1) AS (at, change)")
-        .where(F.col("at") < plus_seconds("hour_start", HOUR))
+        .selectExpr("stack(2, started_at, 1, ended_at, -1) AS (at, change)")
+        .union(hour_marks)
+        .withColumn("hour_start", period_start("at", HOUR))
         .groupBy("hour_start", "at")
-        .agg(F.sum("change").alias("change"), F.expr("count_if(change > 0) AS begun"))
+        # An incident that ends on the full hour is carried in, but never open in that hour.
+        .agg(F.sum("change").alias("change"), F.expr("sum(if(change > 0 OR at = hour_start, change, 0)) AS joined"))
     )
     timeline = Timeline(("hour_start",), "at")
-    # The lowest `depth`, the negated level, comes with the earliest time at which it was reached.
+    highest_and_earliest = F.expr("min(struct(-level AS rank, at, level)) AS peak")
     slices = (
         timeline.sliced(changes)
-        .withColumn("depth", -F.sum("change").over(timeline.within_slice()))
+        .withColumn("level", F.sum("change").over(timeline.within_slice()))
         .groupBy("hour_start", SLICE)
-        .agg(F.expr("min(struct(depth, at)) AS peak"), F.sum("change").alias("change"), F.sum("begun").alias("begun"))
+        .agg(highest_and_earliest, F.sum("change").alias("change"), F.sum("joined").alias("joined"))
     )
-    open_before = F.sum("change").over(timeline.across_slices().rowsBetween(Window.unboundedPreceding, -1))
     return (
-        slices.withColumn("depth", F.col("peak.depth") - F.zeroifnull(open_before))
+        slices.withColumn("carried_in", F.sum("change").over(Window.orderBy("hour_start", SLICE)) - F.col("change"))
+        .selectExpr("*", "peak.at", "carried_in + peak.level AS level")
         .groupBy("hour_start")
-        .agg(F.sum("begun").alias("incidents"), F.expr("min(struct(depth, peak.at AS at)) AS peak"))
-        .selectExpr("hour_start", "incidents", "-peak.depth AS peak_open", "peak.at AS peak_at")
+        .agg(highest_and_earliest, (F.min_by("carried_in", SLICE) + F.sum("joined")).alias("incidents"))
+        .where("incidents > 0")
+        .selectExpr("hour_start", "incidents", "peak.level AS peak_open", "peak.at AS peak_at")
     )
 
 

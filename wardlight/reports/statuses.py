@@ -43,7 +43,9 @@ def hourly_census(alerts: DataFrame, commands: DataFrame) -> DataFrame:
         return period_number(F.timestamp_micros(F.unix_micros(time) - 1), HOUR) + 1
 
     effects = with_effect(alerts).select(
-        "patient_id", next_census("detected_at").alias("hour"), F.struct("detected_at", "alert_id", "status").alias("effect")
+        "patient_id",
+        next_census("detected_at").alias("hour"),
+        F.struct("detected_at", "alert_id", "status").alias("effect"),
     )
     requests = pins.requests(commands).select(
         "patient_id", next_census("ingest_ts").alias("hour"), F.struct("seq", "pins").alias("request")
@@ -63,8 +65,9 @@ def hourly_census(alerts: DataFrame, commands: DataFrame) -> DataFrame:
         .withColumns({name: F.expr(f"int({counts})") for name, counts in counters.items()})
         .select("hour", *((F.col(name) - F.lag(name, 1, 0).over(patient_hours)).alias(name) for name in counters))
     )
+    first, last = F.min(next_census("detected_at")), F.max(period_number("detected_at", HOUR))
     censuses = (
-        alerts.agg(F.min(next_census("detected_at")).alias("first"), F.max(period_number("detected_at", HOUR)).alias("last"))
+        alerts.agg(first.alias("first"), last.alias("last"))
         .where("first <= last")
         .selectExpr("explode(sequence(first, last)) AS hour", "true AS reported")
     )
@@ -86,9 +89,9 @@ def masked_incidents(alerts: DataFrame) -> DataFrame:
     """
     # At one instant an end sorts before the masks and a start after them, which makes the span exclusive.
     ends = lasting_spans(alerts).selectExpr(*PUBLISHED_INCIDENT, "stack(2, started_at, 1, ended_at, -1) AS (at, side)")
-    masks = (
-        distinct_alerts(with_effect(alerts).where(F.col("status") != CRITICAL), "patient_id", "detected_at", "status")
-        .selectExpr("patient_id", "detected_at AS at", "0 AS side", "status")
+    lowering = with_effect(alerts).where(F.col("status") != CRITICAL)
+    masks = distinct_alerts(lowering, "patient_id", "detected_at", "status").selectExpr(
+        "patient_id", "detected_at AS at", "0 AS side", "status"
     )
     counted = Timeline(("patient_id",), "at", ("side",)).running(
         checkpointed(ends.unionByName(masks, allowMissingColumns=True)),

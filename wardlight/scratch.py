@@ -36,7 +36,7 @@ def stored(df: DataFrame) -> DataFrame:
     """Compute `df` once into a Parquet table.
 
     Unlike a checkpoint, the table can be read column by column and has a true size. Loops need that: the
-    planner chooses joins by size, and estimates carried through round after round of joins are meaningless.
+    planner chooses joins by size, and estimates carried through iteration after iteration are meaningless.
     """
     spark = df.sparkSession
     path = new_folder(spark, "table")

@@ -67,7 +67,9 @@ class Detection:
     `folder` receives the rejected messages and the job's unfinished work.
     """
 
-    def __init__(self, spark: SparkSession, channels: Channels, folder: str, heartbeat_seconds: int = HEARTBEAT_SECONDS):
+    def __init__(
+        self, spark: SparkSession, channels: Channels, folder: str, heartbeat_seconds: int = HEARTBEAT_SECONDS
+    ):
         self.channels = channels
         self.rejects = AppendLog(spark, f"{folder}/rejects", ingest.REJECT)
         self.open_incidents = open_incident_table(spark, f"{folder}/open_incidents")

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardlight.alerting.registry import with_profile
 from wardlight.functions.clock import period_number, plus_seconds, seconds_between
-from wardlight.functions.rules import FALL, OPEN, OXYGEN, RESOLVED, IncidentRule
+from wardlight.functions.rules import FALL, OPEN, OXYGEN, RESOLVED, Rule
 from wardlight.schemas import PUBLISHED_INCIDENT
 from wardlight.scratch import checkpointed
 from wardlight.sources.stores import AppendLog, KeyedTable, Snapshot
@@ -45,7 +45,7 @@ class IncidentTable:
                 F.count("*").alias("alerts"),
                 F.max(F.struct("detected_at", "alert_id", "incident_event_type", "severity")).alias("last"),
             )
-            .selectExpr("* EXCEPT (last)", "last.incident_event_type AS last_event_type", "last.severity AS last_severity")
+            .selectExpr("*", "last.incident_event_type AS last_event_type", "last.severity AS last_severity")
         )
         return runner.each_update(incidents, self._upsert)
 
@@ -60,7 +60,7 @@ def falls_after_low_oxygen(alerts: DataFrame, within_seconds: int = 300) -> Data
     flapping oxygen is spread over the state store, and state is dropped as soon as no fall can match it.
     """
 
-    def opens(rule: IncidentRule) -> DataFrame:
+    def opens(rule: Rule) -> DataFrame:
         return (
             alerts.where(f"incident_event_type = '{OPEN}' AND rule = '{rule.name}'")
             .select("alert_id", "patient_id", "detected_at", "oxygen_level")
@@ -135,5 +135,7 @@ class OverdueIncidents:
         overdue = opens.alias("open").join(marks.alias("mark"), in_time, "anti")
         recent = marks.where(plus_seconds("last_at", self._seconds) >= clock)
         together(
-            changed.sparkSession, lambda: self.calls.append(overdue, label), lambda: self._waiting.replace(recent, label)
+            changed.sparkSession,
+            lambda: self.calls.append(overdue, label),
+            lambda: self._waiting.replace(recent, label),
         )

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardlight.alerting.ingest import READING_CONTENT
 from wardlight.functions.clock import HOUR, period_number, period_start, plus_seconds
+from wardlight.functions.moments import exact_square, population_variance
 from wardlight.functions.rules import IN_CONTACT
 from wardlight.schemas import TELEMETRY
 from wardlight.scratch import checkpointed
@@ -46,10 +47,14 @@ class ResendFilter:
         sightings = batch.select(*READING_CONTENT, F.col("ingest_ts").alias("last_at")).unionByName(recent)
         horizon = sightings.agg(plus_seconds(F.max("last_at"), -self._seconds)).scalar()
         still_recent = (
-            sightings.where(F.col("last_at") >= horizon).groupBy(*READING_CONTENT).agg(F.max("last_at").alias("last_at"))
+            sightings.where(F.col("last_at") >= horizon)
+            .groupBy(*READING_CONTENT)
+            .agg(F.max("last_at").alias("last_at"))
         )
         together(
-            batch.sparkSession, lambda: self.kept.append(kept, label), lambda: self._recent.replace(still_recent, label)
+            batch.sparkSession,
+            lambda: self.kept.append(kept, label),
+            lambda: self._recent.replace(still_recent, label),
         )
 
 
@@ -94,52 +99,62 @@ class HourlyVitals:
     result however the readings are batched.
     """
 
-    _KEY = {"patient_id": "bigint", "hour_start": "timestamp"}
-    # Column: its type, the aggregate that merges it, and what one reading adds.
-    _TOTALS = {
-        "readings": ("bigint", "sum", "1"),
-        "heart_rate_sum": ("bigint", "sum", "heart_rate"),
-        "heart_rate_squares": ("decimal(38, 0)", "sum", "CAST(bigint(heart_rate) * heart_rate AS decimal(19, 0))"),
-        "min_heart_rate": ("int", "min", "heart_rate"),
-        "max_heart_rate": ("int", "max", "heart_rate"),
-        "oxygen_sum": ("bigint", "sum", "oxygen_level"),
-        "min_oxygen": ("int", "min", "oxygen_level"),
+    KEY = ["patient_id", "hour_start"]
+    COLUMNS = {
+        "patient_id": "bigint",
+        "hour_start": "timestamp",
+        "readings": "bigint",
+        "heart_rate_sum": "bigint",
+        "heart_rate_squares": "decimal(38, 0)",
+        "oxygen_sum": "bigint",
+        "min_heart_rate": "int",
+        "min_oxygen": "int",
+        "max_heart_rate": "int",
     }
 
     def __init__(self, spark: SparkSession, path: str):
-        columns = {**self._KEY, **{name: kind for name, (kind, _, _) in self._TOTALS.items()}}
-        self.table = KeyedTable(spark, path, columns, list(self._KEY))
+        self.table = KeyedTable(spark, path, self.COLUMNS, self.KEY)
 
     def start(self, readings: DataFrame, runner: Runner) -> StreamingQuery:
-        contributions = readings.where(IN_CONTACT).select(
+        hours_of_one_reading = readings.where(IN_CONTACT).select(
             "patient_id",
             period_start("event_time", HOUR).alias("hour_start"),
-            *(F.expr(f"{value} AS {name}") for name, (_, _, value) in self._TOTALS.items()),
+            F.lit(1).alias("readings"),
+            F.col("heart_rate").alias("heart_rate_sum"),
+            exact_square("heart_rate").alias("heart_rate_squares"),
+            F.col("oxygen_level").alias("oxygen_sum"),
+            F.col("heart_rate").alias("min_heart_rate"),
+            F.col("oxygen_level").alias("min_oxygen"),
+            F.col("heart_rate").alias("max_heart_rate"),
         )
-        return runner.each_batch(contributions, self._add)
+        return runner.each_batch(hours_of_one_reading, self._add)
 
     def read(self) -> DataFrame:
-        spread = "readings * heart_rate_squares - CAST(heart_rate_sum AS decimal(19, 0)) * heart_rate_sum"
-        return self.table.read().selectExpr(
-            *self._KEY,
+        """The hours with their means and the sample standard deviation of the heart rate."""
+        variance = population_variance("readings", "heart_rate_sum", "heart_rate_squares")
+        return self.table.read().select(
+            *self.KEY,
             "readings",
-            "heart_rate_sum / readings AS avg_heart_rate",
-            f"sqrt(try_divide(double({spread}) / readings, readings - 1)) AS stddev_heart_rate",
+            F.expr("heart_rate_sum / readings AS avg_heart_rate"),
+            F.sqrt(variance * F.expr("try_divide(readings, readings - 1)")).alias("stddev_heart_rate"),
             "min_heart_rate",
             "max_heart_rate",
-            "oxygen_sum / readings AS avg_oxygen",
+            F.expr("oxygen_sum / readings AS avg_oxygen"),
             "min_oxygen",
         )
 
-    def _merged(self, totals: DataFrame) -> DataFrame:
-        merges = (F.expr(f"{merge}({name}) AS {name}") for name, (_, merge, _) in self._TOTALS.items())
-        return totals.groupBy(*self._KEY).agg(*merges)
+    def _merged(self, hours: DataFrame) -> DataFrame:
+        return hours.groupBy(*self.KEY).agg(
+            *(F.sum(name).alias(name) for name in ("readings", "heart_rate_sum", "heart_rate_squares", "oxygen_sum")),
+            *(F.min(name).alias(name) for name in ("min_heart_rate", "min_oxygen")),
+            F.max("max_heart_rate").alias("max_heart_rate"),
+        )
 
     def _add(self, batch: DataFrame, label: str) -> None:
         added = checkpointed(self._merged(batch))
         earliest = added.agg(F.unix_seconds(F.min("hour_start"))).first()[0]
         if earliest is None:
             return
-        # The bound reaches the scan, so hours that no reading touches are mostly not read.
+        # As a literal the bound reaches the scan, so older hours are mostly not read.
         since = self.table.read(before=label).where(F.col("hour_start") >= F.timestamp_seconds(F.lit(earliest)))
-        self.table.merge(self._merged(added.unionByName(since.join(added, list(self._KEY), "semi"))), label)
+        self.table.merge(self._merged(added.unionByName(since.join(added, self.KEY, "semi"))), label)

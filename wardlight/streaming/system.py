@@ -36,7 +36,11 @@ class MonitoringSystem:
     """All stages with their stores under one folder. Each has its own checkpoint and resumes by itself."""
 
     def __init__(
-        self, registry: DataFrame, pin_members: KeyedTable, folder: str, heartbeat_seconds: int = rules.HEARTBEAT_SECONDS
+        self,
+        registry: DataFrame,
+        pin_members: KeyedTable,
+        folder: str,
+        heartbeat_seconds: int = rules.HEARTBEAT_SECONDS,
     ):
         spark = registry.sparkSession
         self.channels = Channels.under(spark, f"{folder}/channels")
