@@ -1,28 +1,28 @@
 """Every query that SQL can state gives the statement's result, and the others cope with having no input."""
 
+import re
+from functools import partial
+
 import pytest
 
 from tests.statements import STATEMENTS
-from tests.support import assert_matches_sql, duckdb_over
+from tests.support import assert_matches_sql, duckdb_over, physical_plan
 from wardlight.plans.catalog import QUERIES
+from wardlight.streaming.runner import together
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_matches_sql_on_awkward_rows(spark, awkward_dir, name):
-    rows = assert_matches_sql(QUERIES[name](spark, awkward_dir), duckdb_over(awkward_dir), STATEMENTS[name])
-    assert rows > 0
+def test_matches_sql_on_awkward_sample_and_empty_tables(spark, awkward_dir, data_root, empty_dir, name):
+    def compare(data_dir: str) -> int:
+        result = QUERIES[name](spark, data_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+        return assert_matches_sql(result, duckdb_over(data_dir), STATEMENTS[name])
 
+    folders = (awkward_dir, str(data_root / "sf0.01"), empty_dir)
+    awkward_rows, sample_rows, _ = together(spark, *(partial(compare, folder) for folder in folders))
+    assert awkward_rows > 0 and sample_rows > 0
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_matches_sql_on_sample_tables(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    assert_matches_sql(QUERIES[name](spark, data_dir), duckdb_over(data_dir), STATEMENTS[name])
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in STATEMENTS:
-        assert_matches_sql(result, duckdb_over(empty_dir), STATEMENTS[name])
-    else:
-        assert result.count() == 0
+
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
+def test_empty_tables_give_no_rows(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).count() == 0

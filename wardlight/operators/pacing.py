@@ -16,17 +16,15 @@ from pyspark.sql import functions as F
 
 INTERVALS_PER_STRETCH = 64
 
-
-def _count_below(ascending: str, bound: str) -> str:
-    """SQL for how many elements of a sorted, non-empty array are below `bound`, by binary search."""
-    return f"""aggregate(
-        sequence(int(log2(size({ascending}))) + 1, 0), 0,
-        (found, bit) -> if(get({ascending}, found + (1 << bit) - 1) < {bound}, found + (1 << bit), found)
-    )"""
-
-
-# For each index of `instants`, the index that is picked next.
-_SUCCESSORS = f"transform(instants, instant -> {_count_below('instants', 'instant + _interval')})"
+# For each index of `instants`, the index that is picked next. Due times (even) are sorted in among the instants
+# (odd); a due time's place, less the due times before it, is the number of instants before it.
+_SUCCESSORS = """transform(
+    array_compact(transform(
+        sort_array(flatten(transform(instants, instant -> array(2 * (instant + _interval), 2 * instant + 1)))),
+        (value, place) -> if(value % 2 = 0, place, NULL)
+    )),
+    (place, index) -> place - index
+)"""
 
 # For each index at which the stretch can be entered, its last pick. The first stretch has only one such index.
 _LAST_PICKS = """transform(
@@ -44,8 +42,8 @@ _HANDOVER = """filter(
 )"""
 
 # The last pick before each stretch. A stretch that ends before anything is due passes on what it was given.
-_PICKED_BEFORE = f"""aggregate(stretches, array(_origin), (picks, next) -> array_append(picks, coalesce(
-    get(next.last_pick, {_count_below("next.entered_by", "element_at(picks, -1) + _interval")}),
+_PICKED_BEFORE = """aggregate(stretches, array(_origin), (picks, next) -> array_append(picks, coalesce(
+    get(filter(next.handover, way -> way.entered_by >= element_at(picks, -1) + _interval), 0).last_pick,
     element_at(picks, -1)
 )))"""
 
@@ -78,7 +76,7 @@ def paced_instants(df: DataFrame, keys: Sequence[str], time: str, origin: str, i
         .selectExpr("*", f"{_LAST_PICKS} AS last_picks")
         .selectExpr("*", f"{_HANDOVER} AS handover")
         .groupBy(*group)
-        .agg(F.expr("sort_array(collect_list(struct(stretch, handover.entered_by, handover.last_pick))) AS stretches"))
+        .agg(F.expr("sort_array(collect_list(struct(stretch, handover))) AS stretches"))
         .selectExpr(*group, f"inline(arrays_zip(stretches.stretch, {_PICKED_BEFORE})) AS (stretch, picked_before)")
     )
     return (

@@ -48,7 +48,10 @@ class Timeline:
     def sliced(self, df: DataFrame) -> DataFrame:
         """Add column `SLICE`, which never falls along a key's order."""
         if self.balanced:
-            return df.repartitionByRange(*self.keys, *self.order).withColumn(SLICE, F.spark_partition_id())
+            partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            ranges = df.repartitionByRange(partitions, *self.keys, *self.order)
+            # Each range keeps a task to itself; hashing would put several of a busy key's slices together.
+            return ranges.withColumn(SLICE, F.spark_partition_id()).repartitionById(partitions, SLICE)
         seconds = int(df.sparkSession.conf.get(SLICE_SECONDS_SETTING, str(DEFAULT_SLICE_SECONDS)))
         return df.withColumn(SLICE, period_number(self.time, seconds))
 

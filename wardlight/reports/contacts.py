@@ -4,7 +4,7 @@ Such a zone and minute is a gathering. Clusters and exposure run on who attends
 so a crowd costs as many rows as it has members. Only `contact_pairs`, whose result is the pairs, forms them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlight.functions.clock import MINUTE, period_number
@@ -43,19 +43,31 @@ def attendance(readings: DataFrame) -> DataFrame:
 def contact_pairs(readings: DataFrame) -> DataFrame:
     """The pairs of patients who ever meet, with the number of minutes and the first and last of them.
 
-    The join is tile against tile, so no key yields more than a tile squared, however large the crowd.
+    A pair is formed when one of the two arrives, not in every minute that they stay: each member carries their
+    minutes of the hour as bits. The join is tile against tile, so no key yields more than a tile squared.
     """
-    members = attendance(readings)
-    one = members.selectExpr(*_GATHERING, "patient_id AS patient_a", "tile AS tile_a", f"{_EVERY_TILE} AS tile_b")
-    other = members.selectExpr(*_GATHERING, "patient_id AS patient_b", f"{_EVERY_TILE} AS tile_a", "tile AS tile_b")
+    members = (
+        attendance(readings)
+        .selectExpr("*", "floor(minute / 60) AS hour", "1L << int(pmod(minute, 60)) AS bit")
+        .withColumn("stay", F.bit_or("bit").over(Window.partitionBy("patient_id", "zone", "hour")))
+        .selectExpr("*", "struct(patient_id AS id, stay, (stay & shiftright(bit, 1)) = 0 AS arrives) AS member")
+    )
+    arriving = members.where("member.arrives").selectExpr(
+        *_GATHERING, "hour", "member AS one", "tile AS one_tile", f"{_EVERY_TILE} AS other_tile"
+    )
+    present = members.selectExpr(*_GATHERING, "member AS other", f"{_EVERY_TILE} AS one_tile", "tile AS other_tile")
     return (
-        one.join(other.hint("merge"), [*_GATHERING, "tile_a", "tile_b"])
-        .where("patient_a < patient_b")
+        arriving.join(present.hint("merge"), [*_GATHERING, "one_tile", "other_tile"])
+        .where("NOT other.arrives OR one.id < other.id")
+        .selectExpr("*", "least(one.id, other.id) AS patient_a", "greatest(one.id, other.id) AS patient_b")
+        .groupBy("patient_a", "patient_b", "hour")
+        .agg(F.expr("bit_or(one.stay & other.stay) AS shared"), F.min("minute").alias("first"))
+        .withColumn("last", F.expr("hour * 60 + length(bin(shared)) - 1"))
         .groupBy("patient_a", "patient_b")
         .agg(
-            F.count_distinct("minute").alias("shared_minutes"),
-            F.timestamp_seconds(F.min("minute") * MINUTE).alias("first_minute"),
-            F.timestamp_seconds(F.max("minute") * MINUTE).alias("last_minute"),
+            F.sum(F.bit_count("shared")).alias("shared_minutes"),
+            F.timestamp_seconds(F.min("first") * MINUTE).alias("first_minute"),
+            F.timestamp_seconds(F.max("last") * MINUTE).alias("last_minute"),
         )
     )
 

@@ -1,5 +1,6 @@
 """How a streaming job is started, and what it can ask about its own checkpoint."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -25,6 +26,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+_ONE_START_AT_A_TIME = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -82,9 +84,10 @@ class Runner:
             writer = writer.trigger(processingTime=f"{self.every_seconds} seconds")
         # State partitions are fixed at the first start and never coalesced, so default to one for each core.
         defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-        with _settings(spark, unset):
-            return writer.option("checkpointLocation", self.checkpoint).start()
+        with _ONE_START_AT_A_TIME:
+            unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+            with _settings(spark, unset):
+                return writer.option("checkpointLocation", self.checkpoint).start()
 
 
 def _labelled(handle: Handler) -> Callable[[DataFrame, int], None]:
