@@ -122,10 +122,10 @@ def test_groups_are_tight_and_repeatable(spark, data_dir):
 def test_smoothing_matches_the_sum_over_all_paths():
     model, vitals = regimes.PRIOR, np.random.default_rng(0).normal(0, [10, 3], (7, 2))
     fit = np.exp(-((vitals[:, None] - model.means) ** 2) / (2 * model.variances)).prod(2)
-    fit /= np.sqrt(2 * np.pi * model.variances).prod(1)
-    states, moves, likelihood = np.zeros((7, 3)), np.zeros((3, 3)), 0.0
+    fit /= np.sqrt(2 * np.pi * model.variances).prod()
+    states, moves, likelihood = np.zeros_like(fit), np.zeros_like(model.moves), 0.0
     for rows in ([0, 1, 2, 3], [4], [5, 6]):
-        paths = [np.array(path) for path in product(range(3), repeat=len(rows))]
+        paths = [np.array(path) for path in product(range(len(regimes.REGIMES)), repeat=len(rows))]
         weights = [
             model.start[path[0]] * model.moves[path[:-1], path[1:]].prod() * fit[rows, path].prod() for path in paths
         ]
@@ -160,3 +160,18 @@ def test_planted_regimes_are_recovered(spark):
     ]
     assert sorted(key for key, _ in found) == sorted(planted)
     assert np.mean([planted[key] == regime for key, regime in found]) > 0.97
+
+
+def test_regimes_agree_with_what_the_model_never_saw(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    tables = duckdb_over(data_dir)
+    tables.register("segments", models.vitals_regimes(spark, data_dir).toArrow())
+    sql = """
+        SELECT regime, avg((movement_status = 'Walking')::INT) AS walking, median(heart_rate) AS pulse,
+            median(oxygen_level) AS oxygen
+        FROM segments JOIN telemetry USING (patient_id) WHERE event_time >= started_at AND event_time < ended_at
+        GROUP BY regime"""
+    seen = tables.sql(sql).df().set_index("regime")
+    assert seen.walking["activity"] > 2 * seen.walking["rest"]
+    assert seen.pulse["slow_pulse"] < 50 and seen.pulse["fast_pulse"] > 120
+    assert seen.oxygen["deterioration"] < 90 < seen.oxygen["rest"]

@@ -1,7 +1,8 @@
-"""Hidden states behind the vitals: rest, activity and deterioration.
+"""Hidden states behind the vitals: rest, activity, deterioration, and a pulse that is far too slow or fast.
 
 A hidden Markov model with Gaussian outputs over ten-second slots, learned from all patients by Baum-Welch. Vitals
-are taken relative to each patient's own mean, so that states tell how someone is doing and not who they are.
+are taken relative to each patient's own mean, so that states tell how someone is doing and not who they are. All
+states share their variances; with their own, they learn to tell steady sensors from noisy ones instead.
 
 A sequence is a patient's slots within one hour and without a long silence, so at most 360 however busy the device.
 In each iteration the tasks run the forward-backward pass over their sequences; Spark adds up a few dozen numbers.
@@ -26,24 +27,25 @@ from wardlight.scratch import checkpointed
 # The functions that run in tasks travel with the job, so executors do not need this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-REGIMES = ("rest", "activity", "deterioration")
+REGIMES = ("slow_pulse", "rest", "activity", "fast_pulse", "deterioration")
 MAX_GAP_SECONDS = 60
 
+_STATES = len(REGIMES)
 _MIN_VARIANCE = 0.25
 
-# What Baum-Welch needs to know about the data, for three states and two vitals.
+# What Baum-Welch needs to know about the data, for two vitals.
 _STATISTIC_SHAPES = {
-    "starts": (3,),
-    "moves": (3, 3),
-    "visits": (3, 1),
-    "totals": (3, 2),
-    "squares": (3, 2),
+    "starts": (_STATES,),
+    "moves": (_STATES, _STATES),
+    "visits": (_STATES, 1),
+    "totals": (_STATES, 2),
+    "squares": (_STATES, 2),
     "likelihood": (),
 }
 
 
 class Model(NamedTuple):
-    """Probabilities to start in and move between states, and each state's (heart rate, oxygen) means and variances."""
+    """Probabilities to start in and move between states, their means of (heart rate, oxygen), and the variances."""
 
     start: np.ndarray
     moves: np.ndarray
@@ -53,10 +55,10 @@ class Model(NamedTuple):
 
 # Where learning starts, and what a state falls back on if the data never visits it.
 PRIOR = Model(
-    start=np.array([0.6, 0.3, 0.1]),
-    moves=np.full((3, 3), 0.05) + 0.85 * np.eye(3),
-    means=np.array([[-5.0, 0.5], [15.0, 0.0], [10.0, -7.0]]),
-    variances=np.array([[50.0, 2.0], [200.0, 2.0], [200.0, 10.0]]),
+    start=np.array([0.02, 0.6, 0.3, 0.02, 0.06]),
+    moves=np.full((_STATES, _STATES), 0.02) + 0.9 * np.eye(_STATES),
+    means=np.array([[-35.0, 0.0], [-4.0, 0.5], [8.0, 0.5], [50.0, 0.0], [10.0, -7.0]]),
+    variances=np.array([50.0, 3.0]),
 )
 
 
@@ -145,12 +147,12 @@ def _best_fit(expected: dict[str, np.ndarray]) -> Model:
     """The model that explains the expectations best. The prior counts as one more observation of everything."""
     starts, moves, visits = expected["starts"] + PRIOR.start, expected["moves"] + PRIOR.moves, expected["visits"] + 1
     means = (expected["totals"] + PRIOR.means) / visits
-    variances = (expected["squares"] + PRIOR.variances + PRIOR.means**2) / visits - means**2
+    variances = (expected["squares"] + PRIOR.variances + PRIOR.means**2 - visits * means**2).sum(0) / visits.sum()
     return Model(starts / starts.sum(), moves / moves.sum(1, keepdims=True), means, variances.clip(_MIN_VARIANCE))
 
 
 def learn(hours: DataFrame, max_iterations: int = 20, tolerance: float = 2e-3) -> Model:
-    """Fit the model to `patient_hours`, with its states in the order of `REGIMES`.
+    """Fit the model to `patient_hours`, with its states in the order of `REGIMES`: by pulse, lowest oxygen last.
 
     Stops when an iteration gains less than `tolerance` in log-likelihood per slot.
     """
@@ -163,7 +165,7 @@ def learn(hours: DataFrame, max_iterations: int = 20, tolerance: float = 2e-3) -
             break
     least_oxygen = model.means[:, 1].argmin()
     order = [*(state for state in model.means[:, 0].argsort() if state != least_oxygen), least_oxygen]
-    return Model(model.start[order], model.moves[order][:, order], model.means[order], model.variances[order])
+    return Model(model.start[order], model.moves[order][:, order], model.means[order], model.variances)
 
 
 def segment(hours: DataFrame, model: Model) -> DataFrame:

@@ -45,6 +45,6 @@ def vitals_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vitals_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each patient's timeline cut into rest, activity and deterioration."""
+    """Each patient's timeline cut into rest, activity, deterioration, and slow or fast pulse."""
     hours = regimes.patient_hours(read_table(spark, data_dir, "telemetry"))
     return regimes.segment(hours, regimes.learn(hours))
