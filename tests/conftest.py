@@ -38,6 +38,11 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["awkward", "sf0.1"])
+def data_dir(request, awkward_dir, data_root) -> str:
+    return awkward_dir if request.param == "awkward" else str(data_root / request.param)
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

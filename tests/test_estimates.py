@@ -1,24 +1,18 @@
-"""Sketches and samples stay within their stated error, and exposure matches a minute-by-minute replay."""
+"""Sketches and samples stay within their stated error."""
 
 from collections import defaultdict
 from datetime import timedelta
 from itertools import groupby
 
-import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, duckdb_over, frame, numbered, reading, rows_of
-from wardlight.plans import alert_reports, boards_sql, reading_reports, reading_reports_sql
+from tests.support import assert_same_rows, duckdb_over, rows_of
+from wardlight.plans import alert_reports, boards_sql, reading_reports
 from wardlight.plans.shared_sql import IN_CONTACT, day, documents, instant
-from wardlight.reports import contacts, history
+from wardlight.reports import history
 from wardlight.sources.tables import read_table
 
 
-@pytest.fixture(params=["awkward", "sf0.1"])
-def data_dir(request, awkward_dir, data_root):
-    return awkward_dir if request.param == "awkward" else str(data_root / request.param)
-
-
 def assert_near_rank(estimate, ascending, share, error):
     positions = [n for n, value in enumerate(ascending, 1) if value == estimate]
     assert any(abs(n - share * len(ascending)) <= error * len(ascending) + 1 for n in positions)
@@ -86,27 +80,3 @@ def test_review_sample_favours_no_part_of_a_stratum(spark):
     )
     tenths = history.review_sample(rows).groupBy(F.expr("patient_id div 10")).count()
     assert all(880 < count < 1120 for (count,) in rows_of(tenths, "count"))
-
-
-def test_exposure_chains(spark, data_dir):
-    tables = duckdb_over(data_dir)
-    exposed = {patient_id: (None, None, 0) for (patient_id,) in tables.sql(boards_sql.PINNED_SCAN).fetchall()}
-    meetings = tables.sql(f"SELECT met_at, patient_a, patient_b FROM {reading_reports_sql.MEETINGS} ORDER BY ALL")
-    for minute, pairs in groupby(meetings.fetchall(), lambda meeting: meeting[0]):
-        carriers = dict(exposed)
-        for _, carrier, other in pairs:
-            if carrier in carriers:
-                exposed.setdefault(other, (minute, carrier, carriers[carrier][2] + 1))
-    assert any(hops > 1 for _, _, hops in exposed.values())
-    expected = [(patient_id, *exposure) for patient_id, exposure in exposed.items()]
-    assert_same_rows(rows_of(reading_reports.exposure_chains(spark, data_dir)), expected)
-
-
-def test_a_crowd_is_counted_in_full(spark):
-    size = 600
-    readings = numbered(reading(second, n * 3 - 900) for n in range(size) for second in (0, 300))
-    crowd = frame(spark, "telemetry", readings)
-    pairs = contacts.contact_pairs(crowd).groupBy("shared_minutes").count()
-    assert rows_of(pairs) == [(2, size * (size - 1) // 2)]
-    clusters = contacts.clusters(crowd).groupBy("cluster_id", "cluster_size", "direct_contacts").count()
-    assert rows_of(clusters) == [(-900, size, size - 1, size)]

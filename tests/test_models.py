@@ -16,6 +16,7 @@ from wardlight.sources.tables import read_table
 
 @pytest.fixture(scope="module")
 def data_dir(data_root):
+    """Only the largest tables have enough falls and escalations to judge a model by."""
     return str(data_root / "sf0.1")
 
 

@@ -21,6 +21,8 @@ from tests.support import (
     reading,
     rows_of,
 )
+from wardlight.alerting import ingest
+from wardlight.alerting.detection import stateless_alerts
 from wardlight.plans import boards_sql, detection_sql, streams
 from wardlight.schemas import TABLES
 from wardlight.sources import broker
@@ -236,6 +238,14 @@ def test_live_detection_skips_the_backlog_and_closes_windows_by_the_wall_clock(s
     assert detection.rejects.read().isEmpty()
 
 
+def test_validation_and_stateless_alerts_run_directly_on_a_stream(spark, replay):
+    deliver(replay.data, "raw_telemetry", numbered([raw_message(0), raw_message(1, oxygen_level="80.5")]))
+    readings = ingest.readings(ingest.validate(stream_table(spark, str(replay.data), "raw_telemetry")))
+    runner = Runner(f"{replay.work}/checkpoint")
+    runner.append_to(stateless_alerts(readings), f"{replay.work}/alerts").awaitTermination()
+    assert rows_of(spark.read.parquet(f"{replay.work}/alerts"), "seq", "oxygen_level") == [(1, 80)]
+
+
 def test_kafka_records_become_messages(spark):
     # The second value is made-up bytes that are not UTF-8.
     records = spark.createDataFrame([(7, b"{}"), (8, b"\xff"), (9, None)], "offset long, value binary")

@@ -29,6 +29,7 @@ _MONITORED = {
 
 
 def is_critical() -> Column:
+    """Statuses in the store are free text, so any that mentions either word counts."""
     return F.upper("status").rlike("CRITICAL|URGENT")
 
 

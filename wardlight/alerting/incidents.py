@@ -64,6 +64,7 @@ class IncidentTracker:
 
     @property
     def per_rule(self) -> Timeline:
+        """The timeline of `steps`."""
         return replace(self.timeline, keys=("patient_id", "rule"))
 
     def steps(self, readings: DataFrame, *quoted: str, still_open: DataFrame | None = None) -> DataFrame:

@@ -62,6 +62,7 @@ def readings(validated: DataFrame) -> DataFrame:
 
 
 def rejects(validated: DataFrame) -> DataFrame:
+    """The other messages, verbatim and with the reason."""
     return validated.where("reason IS NOT NULL").select(*REJECT)
 
 
@@ -74,7 +75,8 @@ def load_readings(messages: DataFrame, path: str, strict: bool = False) -> DataF
 def quarantine(messages: DataFrame, path: str, strict: bool = False) -> DataFrame:
     """Like `load_readings`, for the messages that it leaves out."""
     table = AppendLog(messages.sparkSession, path, REJECT)
-    return _add_unseen(rejects(validate(messages, strict)), table)
+    # Every task has a few rejects; gathering them avoids a tiny file for each.
+    return _add_unseen(rejects(validate(messages, strict)).hint("rebalance"), table)
 
 
 def _add_unseen(rows: DataFrame, table: AppendLog) -> DataFrame:

@@ -56,6 +56,7 @@ def receive(messages: DataFrame, mode: str | None = None) -> DataFrame:
 
 
 def feed(received: DataFrame) -> DataFrame:
+    """What the station displays: every readable delivery, redeliveries too."""
     return received.where("readable").select(*FEED_ROW)
 
 

@@ -22,6 +22,7 @@ def period_number(time: Column | str, seconds: Column | int) -> Column:
 
 
 def period_start(time: Column | str, seconds: int) -> Column:
+    """The start of the period that `period_number` numbers."""
     return F.timestamp_seconds(period_number(time, seconds) * seconds)
 
 
@@ -30,6 +31,7 @@ def utc_date(time: Column | str) -> Column:
 
 
 def utc_hour(time: Column | str) -> Column:
+    """The hour of the day, 0 to 23."""
     return F.pmod(period_number(time, HOUR), F.lit(24)).cast("int")
 
 

@@ -65,11 +65,13 @@ def _is(key: str, *json_types: str) -> str:
 
 
 def is_valid() -> Column:
+    """Whether the payload is exactly one JSON value, of any type."""
     sealed = f"try_variant_get(try_parse_json({_SEALED}), '$[1]._seal', 'string') <=> {_SEAL}"
     return F.expr(f"CASE WHEN _texts IS NOT NULL THEN true ELSE {sealed} END")
 
 
 def is_object() -> Column:
+    """Whether the payload is valid and an object. Nothing else has fields."""
     return F.expr("_texts IS NOT NULL")
 
 

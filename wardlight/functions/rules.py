@@ -132,6 +132,7 @@ def severity_rank(severity: Column | str) -> Column:
 
 
 def is_urgent(priority: Column | str = "priority") -> Column:
+    """Ignores case but not padding. Anything else is a warning, null included."""
     return F.upper(priority).eqNullSafe(URGENT)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardlight.functions.moments import exact_square, population_variance
 from wardlight.functions.rules import FAST_PULSE, IN_CONTACT, LOW_OXYGEN, SLOW_PULSE
 from wardlight.operators.neighbours import nearest_neighbours
-from wardlight.operators.timeline import BY_ARRIVAL, SLICE
+from wardlight.operators.salting import SALT, salted_by_arrival
 from wardlight.scratch import checkpointed, stored
 
 MIN_READINGS = 30
@@ -81,10 +81,10 @@ def vital_groups(readings: DataFrame, groups: int = 4, seed: int = 1) -> DataFra
 def anomalies(readings: DataFrame, min_score: float = ANOMALY_SCORE) -> DataFrame:
     """The readings whose squared Mahalanobis distance from the patient's own vitals is above `min_score`.
 
-    Moments are taken per slice of a patient's timeline and then pooled. That leaves a copy of the model on each
-    slice, so the readings of a busy device meet their model in many tasks.
+    Moments are taken per patient and salt and then pooled. That leaves a copy of the model on each value of the
+    salt, so the readings of a busy device meet their model in many tasks.
     """
-    usable = BY_ARRIVAL.sliced(readings.where(IN_CONTACT))
+    usable = salted_by_arrival(readings.where(IN_CONTACT))
     moments = {
         "var_pulse": ("heart_rate", "heart_rate"),
         "var_oxygen": ("oxygen_level", "oxygen_level"),
@@ -95,7 +95,7 @@ def anomalies(readings: DataFrame, min_score: float = ANOMALY_SCORE) -> DataFram
         return F.expr(f"sum(readings * ({value})) OVER (PARTITION BY patient_id) / all_readings")
 
     models = (
-        usable.groupBy("patient_id", SLICE)
+        usable.groupBy("patient_id", SALT)
         .agg(
             F.count("*").alias("readings"),
             *(F.avg(vital).alias(vital) for vital in moments["covar"]),
@@ -111,7 +111,7 @@ def anomalies(readings: DataFrame, min_score: float = ANOMALY_SCORE) -> DataFram
     pulse, oxygen = map(_off, moments["covar"])
     spread = f"var_oxygen * {pulse} * {pulse} - 2 * covar * {pulse} * {oxygen} + var_pulse * {oxygen} * {oxygen}"
     return (
-        usable.join(stored(models), ["patient_id", SLICE])
+        usable.join(stored(models), ["patient_id", SALT])
         .selectExpr(
             "seq",
             "patient_id",

@@ -34,6 +34,7 @@ class RiskModel:
     features: Sequence[str]
 
     def train(self, examples: DataFrame, path: str) -> None:
+        """Fit the model and save it to the new folder `path`."""
         rows = _training_rows(examples, self.features, "label", [0.0, 1.0])
         LogisticRegression(regParam=_REGULARISATION, tol=1e-4).fit(rows).save(path)
 
@@ -52,6 +53,7 @@ class ChangeModel:
     target: str
 
     def train(self, examples: DataFrame, path: str) -> None:
+        """Fit the model and save it to the new folder `path`."""
         rows = _training_rows(examples, self.features, f"{self.target} - {self.baseline}", [-1.0, 1.0])
         LinearRegression(regParam=_REGULARISATION, solver="normal").fit(rows).save(path)
 

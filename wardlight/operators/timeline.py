@@ -33,7 +33,7 @@ class Timeline:
 
     Slices are periods of ``spark.wardlight.timeline.sliceSeconds``, which costs nothing and suits a clock that
     keeps moving. A clock that can stick would fill one period with any number of rows; for those, `balanced`
-    cuts by row count instead, at the price of one more shuffle.
+    cuts by row count instead, at the price of one more shuffle. Setting the period to 0 does so everywhere.
     """
 
     keys: tuple[str, ...]
@@ -45,17 +45,24 @@ class Timeline:
     def order(self) -> tuple[str, ...]:
         return (self.time, *self.ties)
 
+    def _slice_seconds(self, df: DataFrame) -> int:
+        """The length of a slice, or 0 if slices are cut by row count."""
+        return 0 if self.balanced else int(df.sparkSession.conf.get(SLICE_SECONDS_SETTING, str(DEFAULT_SLICE_SECONDS)))
+
     def sliced(self, df: DataFrame) -> DataFrame:
-        """Add column `SLICE`, which never falls along a key's order."""
-        if self.balanced:
-            partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            ranges = df.repartitionByRange(partitions, *self.keys, *self.order)
-            # Each range keeps a task to itself; hashing would put several of a busy key's slices together.
-            return ranges.withColumn(SLICE, F.spark_partition_id()).repartitionById(partitions, SLICE)
-        seconds = int(df.sparkSession.conf.get(SLICE_SECONDS_SETTING, str(DEFAULT_SLICE_SECONDS)))
-        return df.withColumn(SLICE, period_number(self.time, seconds))
+        """Add column `SLICE`, which never falls along a key's order.
+
+        Cuts by row count come from a sample, so two branches of a plan agree on them only after a checkpoint.
+        """
+        if seconds := self._slice_seconds(df):
+            return df.withColumn(SLICE, period_number(self.time, seconds))
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ranges = df.repartitionByRange(partitions, *self.keys, *self.order).withColumn(SLICE, F.spark_partition_id())
+        # Each range keeps a task to itself; hashing would put several of a busy key's slices together.
+        return ranges.repartitionById(partitions, SLICE)
 
     def within_slice(self) -> WindowSpec:
+        """For the rows of `sliced`."""
         return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
 
     def across_slices(self) -> WindowSpec:
@@ -104,7 +111,7 @@ class Timeline:
             return columns
 
         rows = self.sliced(df).withColumns({name: value for name, (_, value) in measures.items()})
-        if self.balanced:
+        if not self._slice_seconds(df):
             rows = checkpointed(rows)
         from_other_slices = (
             rows.groupBy(*self.keys, SLICE)
@@ -147,19 +154,26 @@ class Timeline:
 
         def joined(pieces: DataFrame, joins: Column) -> DataFrame:
             run = F.count_if(~joins.eqNullSafe(True)).over(window.rowsBetween(Window.unboundedPreceding, 0))
-            numbered = pieces.withColumns(neighbours).withColumn("_run", run)
-            return numbered.groupBy(*self.keys, SLICE, "_run").agg(*merged)
+            return pieces.withColumn("_run", run).groupBy(*self.keys, SLICE, "_run").agg(*merged)
 
+        # First pass: every row is a piece. One that is a whole run by itself can be judged by `keep` at once.
         row = F.struct(*self.order, *columns)
-        single_rows = self.sliced(df).withColumns(
-            {"first": row, "last": row, "next": F.lit(None), **{name: value for name, (_, value) in measures.items()}}
+        may_grow = follows | continues(F.col("last"), F.col("next")) | F.expr("_before IS NULL OR next IS NULL")
+        rows = (
+            self.sliced(df)
+            .withColumns({"first": row, "last": row, "next": F.lit(None)})
+            .withColumns({**neighbours, **{name: value for name, (_, value) in measures.items()}})
+            .where(may_grow | keep)
         )
+
+        # Second pass: the run that leads a slice may continue the last run of the slice before.
         at_edge = F.expr("_leads_slice OR next IS NULL")
         pieces = (
-            joined(single_rows, follows)
+            joined(rows, follows)
             .where(at_edge | keep)
             .withColumn(SLICE, _slice_unless(at_edge))
             .withColumns({name: F.col(f"first.{name}") for name in self.order})
+            .withColumns(neighbours)
         )
         return joined(pieces, F.col("_leads_slice") & follows).where(keep).drop(SLICE, "_run", "_leads_slice")
 

@@ -1,7 +1,7 @@
 """Contact tracing. Patients meet if they have a reading in the same zone in the same minute.
 
-Such a zone and minute is a gathering. Clusters and exposure run on who attends which gathering, never on pairs,
-so a crowd costs as many rows as it has members. Only `contact_pairs`, whose result is the pairs, forms them.
+Such a zone and minute is a gathering. Clusters and exposure follow who attends which gathering, so a crowd links
+its members with a row each. Only `contact_pairs`, whose result is the pairs, forms them.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.clock import MINUTE, period_number
 from wardlight.operators.graphs import connected_components, tree_depths
+from wardlight.operators.ranking import last_rows
 from wardlight.reports.zones import located
 from wardlight.scratch import checkpointed, stored
 
@@ -21,7 +22,7 @@ _EVERY_TILE = "explode(sequence(0, tiles - 1))"
 
 
 def attendance(readings: DataFrame) -> DataFrame:
-    """Each member of each gathering of two or more, with its lowest id as ``host`` and a ``tile`` of its ``tiles``.
+    """Each member of each gathering of two or more, with its ``size``, its lowest id as ``host``, and a ``tile``.
 
     Zones that begin with EXIT are left out: every site has one, so the name does not tell where a patient is.
     """
@@ -35,7 +36,7 @@ def attendance(readings: DataFrame) -> DataFrame:
         present.groupBy(*_GATHERING)
         .agg(F.count("*").alias("size"), F.min("patient_id").alias("host"))
         .where("size > 1")
-        .selectExpr(*_GATHERING, "host", f"ceil(size / {_MEMBERS_PER_TILE}) AS tiles")
+        .selectExpr("*", f"ceil(size / {_MEMBERS_PER_TILE}) AS tiles")
     )
     return stored(present.join(gatherings, _GATHERING).withColumn("tile", F.expr("pmod(xxhash64(patient_id), tiles)")))
 
@@ -73,18 +74,27 @@ def contact_pairs(readings: DataFrame) -> DataFrame:
 
 
 def _direct_contacts(members: DataFrame) -> DataFrame:
-    """How many different patients each member met: the size of the union of their gatherings, as bitmaps."""
-    rosters = (
-        members.groupBy(*_GATHERING, "tiles", F.expr("patient_id >> 6 AS word"))
-        .agg(F.expr("bit_or(1L << int(patient_id & 63)) AS bits"))
-        .selectExpr(*_GATHERING, "word", "bits", f"{_EVERY_TILE} AS tile")
+    """How many different patients each member met.
+
+    A patient's largest gathering counts by its size alone. Their other gatherings are united as bitmaps of 64 ids
+    a word, and add whoever is not in the largest.
+    """
+    rosters = members.groupBy(*_GATHERING, "tiles", F.expr("patient_id >> 6 AS word")).agg(
+        F.expr("bit_or(1L << int(patient_id & 63)) AS bits")
     )
-    return (
-        members.join(rosters.hint("merge"), [*_GATHERING, "tile"])
+    largest = last_rows(members.select("patient_id", "size", *_GATHERING), ["patient_id"], ["size", *_GATHERING])
+    elsewhere = stored(members.join(largest, ["patient_id", *_GATHERING], "anti"))
+    needed = rosters.join(elsewhere.select(*_GATHERING).distinct(), _GATHERING, "semi")
+    met_elsewhere = (
+        elsewhere.join(needed.selectExpr("*", f"{_EVERY_TILE} AS tile").hint("merge"), [*_GATHERING, "tile"])
         .groupBy("patient_id", "word")
-        .agg(F.bit_or("bits").alias("bits"))
+        .agg(F.bit_or("bits").alias("met"))
+    )
+    return (
+        largest.join(met_elsewhere, "patient_id", "left")
+        .join(rosters, [*_GATHERING, "word"], "left")
         .groupBy("patient_id")
-        .agg(F.expr("sum(bit_count(bits)) - 1 AS direct_contacts"))
+        .agg(F.expr("max(size) - 1 + zeroifnull(sum(bit_count(met & ~zeroifnull(bits)))) AS direct_contacts"))
     )
 
 

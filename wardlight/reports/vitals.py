@@ -7,7 +7,8 @@ from wardlight.alerting.registry import with_profile
 from wardlight.functions.clock import MICROS, MINUTE, micros_between, period_start, utc_date
 from wardlight.functions.rules import IN_CONTACT, LOW_OXYGEN, SEVERE_OXYGEN
 from wardlight.operators.grid import with_nearby
-from wardlight.operators.timeline import BY_ARRIVAL, BY_DEVICE_TIME, SLICE
+from wardlight.operators.salting import SALT, salted_by_arrival
+from wardlight.operators.timeline import BY_DEVICE_TIME, SLICE
 from wardlight.operators.trailing import trailing
 
 SLOT_SECONDS = 10
@@ -44,11 +45,11 @@ def baseline_deviations(
 def rolling(readings: DataFrame, seconds: int = MINUTE) -> DataFrame:
     """Every reading with the patient's vitals over the `seconds` up to it, ties included.
 
-    Readings of one instant are combined and later handed their frame. They are grouped by arrival as well, so that
-    the many readings of a stuck clock do not all meet in one task.
+    Readings of one instant are combined and later handed their frame. They are salted, so that the many
+    readings of a stuck clock do not all meet in one task.
     """
-    usable = BY_ARRIVAL.sliced(readings.where(IN_CONTACT))
-    instant = ["patient_id", "event_time", SLICE]
+    usable = salted_by_arrival(readings.where(IN_CONTACT))
+    instant = ["patient_id", "event_time", SALT]
     instants = usable.groupBy(*instant).agg(
         F.count("*").alias("readings"),
         F.sum("heart_rate").alias("heart_rate_sum"),

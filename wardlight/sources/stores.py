@@ -103,6 +103,7 @@ class Snapshot:
             self.replace(rows)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
+        """Make `rows` the whole content, unless `label` has been written before."""
         versions = _versions(self._folder)
         writer = rows.selectExpr(*_typed(self.columns)).write.format(self._format).options(**self._options)
         self._folder.publish(_next_version(versions, _WHOLE, label).part, writer.save)
@@ -186,6 +187,7 @@ class DailyTable:
         self._folder.publish(version.part, divided.write.partitionBy(self.day_column).parquet)
 
     def read(self) -> DataFrame:
+        """Each day as the last write that covered it left it."""
         table = _no_rows(self._spark, self.columns)
         replaced: list[list[str]] = []
         for version in reversed(_versions(self._folder)):

@@ -30,6 +30,7 @@ def stream_parquet(spark: SparkSession, path: str, columns: Mapping[str, str]) -
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of `TABLES`. Those that hold JSON messages come `spread`."""
     table = read_parquet(spark, f"{data_dir}/{name}.parquet", TABLES[name])
     return spread(table) if name in _MESSAGE_TABLES else table
 

@@ -21,6 +21,7 @@ class Channels:
 
     @classmethod
     def under(cls, spark: SparkSession, folder: str) -> "Channels":
+        """The three channels as subfolders of one folder."""
         return cls(spark, *(f"{folder}/{channel}" for channel in CHANNELS))
 
     def publish(self, alerts: DataFrame, label: str) -> None:

@@ -20,10 +20,12 @@ def history_table(spark: SparkSession, path: str) -> AppendLog:
 
 
 def status_store(spark: SparkSession, path: str) -> KeyedTable:
+    """The status store at `path`, created if absent."""
     return KeyedTable(spark, path, STORED_STATUS, ["status_key"])
 
 
 def pin_store(spark: SparkSession, path: str) -> KeyedTable:
+    """The set of pinned ids at `path`, created if absent."""
     return KeyedTable(spark, path, PIN_MEMBER, ["member_text"])
 
 

@@ -37,6 +37,7 @@ _OPEN_WINDOW = {
 
 
 def open_incident_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table of open incidents at `path`, created if absent."""
     return KeyedTable(spark, path, OPEN_INCIDENT, OPEN_INCIDENT_KEY)
 
 

@@ -40,6 +40,7 @@ class WindowJob:
         return self.runner.append_to(self.findings(self.windows), self.path)
 
     def emitted(self) -> DataFrame:
+        """The findings of the windows that have closed."""
         return self.windows.sparkSession.read.schema(self.findings(self.windows).schema).parquet(self.path)
 
     def result(self) -> DataFrame:
