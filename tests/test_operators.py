@@ -171,6 +171,7 @@ def test_percentiles_are_exact(spark):
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     edges = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 1100)] + [(-1, -2), (-2, -1)]
+    random.Random(6).shuffle(edges)
     labels = connected_components(spark.createDataFrame(edges, "a long, b long"))
     components = labels.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*")).drop("component")
     assert_same_rows(rows_of(components), [(0, 300, 301), (1000, 1099, 100), (-2, -1, 2)])

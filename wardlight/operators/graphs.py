@@ -1,7 +1,10 @@
 """Graph algorithms as repeated joins. Iterations are stored, and go on until nothing is left to do."""
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,18 +13,41 @@ from wardlight.scratch import stored
 _STEPS_PER_PLAN = 5
 
 
+def _as_stars(edges: DataFrame, salt: int) -> DataFrame:
+    """Edges that connect the same nodes: within each task, every connected part becomes a star on its lowest hash."""
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        ends, hashes = np.array(pa.Table.from_batches(batches).columns).reshape(2, -1)
+        nodes, first, numbers = np.unique(ends, return_index=True, return_inverse=True)
+        by_hash = hashes[first].argsort()
+        a, b = by_hash.argsort()[numbers].reshape(2, -1)
+        root = np.arange(len(nodes))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root != root[root]).any():
+                root = root[root]
+        yield pa.record_batch({"a": nodes[by_hash][root], "b": nodes[by_hash]})
+
+    hashed = edges.selectExpr("a", "b", f"xxhash64(a, {salt})", f"xxhash64(b, {salt})")
+    return hashed.mapInArrow(per_task, "a bigint, b bigint")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component``, a label shared by exactly the connected nodes, for edges ``a`` to ``b``.
+    """``node`` and ``component``, a label shared by exactly the connected nodes, for bigint edges ``a`` to ``b``.
 
     Randomised contraction (Boegeholz, Brand and Todor, 2020): every node joins the neighbour with the lowest
     hash, and edges are redrawn between the groups. The graph never grows, and its nodes shrink by a constant
-    share each time, so even a long chain needs only a logarithmic number of iterations.
+    share each time, so even a long chain needs only a logarithmic number of iterations. Each task first merges
+    what its own split of the edges connects, which saves the many late iterations on almost nothing.
     """
     contractions = []
     edges = stored(edges.select("a", "b"))
     for salt in count():
         groups = stored(
-            edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
+            _as_stars(edges, salt)
+            .selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
             .groupBy("node")
             .agg(F.expr(f"min_by(neighbour, xxhash64(neighbour, {salt})) AS component"))
         )
