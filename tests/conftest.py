@@ -43,6 +43,12 @@ def data_dir(request, awkward_dir, data_root) -> str:
     return awkward_dir if request.param == "awkward" else str(data_root / request.param)
 
 
+@pytest.fixture(scope="session")
+def selected(request):
+    """The parameters with which this run will call a test, for fixtures that work ahead."""
+    return lambda test: [tuple(item.callspec.params.values()) for item in request.session.items if item.obj is test]
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

@@ -1,10 +1,8 @@
 """Comparing results, and building small tables. All patients, readings and payloads in the tests are made up."""
 
-import io
 import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -111,9 +109,8 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def physical_plan(df: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        df.explain("formatted")
-    return printed.getvalue()
+    """The text that ``explain`` prints; capturing its output would not be safe across threads."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
 def _tuples(table: pa.Table) -> list[tuple]:

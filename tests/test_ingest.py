@@ -86,5 +86,5 @@ def test_strict_validation_rejects_junk(spark):
 def test_loading_again_adds_only_new_messages(spark, tmp_path):
     messages = numbered(raw_message(second) for second in range(5))
     for loaded in (messages[:3], messages[:3], messages[2:]):
-        table = ingest.load_readings(frame(spark, "raw_telemetry", loaded), str(tmp_path))
+        table = ingest.load_readings(ingest.validate(frame(spark, "raw_telemetry", loaded)), str(tmp_path))
     assert sorted(rows_of(table, "seq")) == [(seq,) for seq in range(5)]

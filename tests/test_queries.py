@@ -1,26 +1,33 @@
 """Every query that SQL can state gives the statement's result, and the others cope with having no input."""
 
 import re
-from functools import partial
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.statements import STATEMENTS
 from tests.support import assert_matches_sql, duckdb_over, physical_plan
 from wardlight.plans.catalog import QUERIES
-from wardlight.streaming.runner import together
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_matches_sql_on_awkward_sample_and_empty_tables(spark, awkward_dir, data_root, empty_dir, name):
-    def compare(data_dir: str) -> int:
-        result = QUERIES[name](spark, data_dir)
+@pytest.fixture(scope="module")
+def outcomes(spark, awkward_dir, data_root, empty_dir, selected):
+    """The selected comparisons, running side by side: each mostly waits for small jobs."""
+    folders = {"awkward": awkward_dir, "sample": str(data_root / "sf0.01"), "empty": empty_dir}
+
+    def matching_rows(tables: str, name: str) -> int:
+        result = QUERIES[name](spark, folders[tables])
         assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
-        return assert_matches_sql(result, duckdb_over(data_dir), STATEMENTS[name])
+        return assert_matches_sql(result, duckdb_over(folders[tables]), STATEMENTS[name])
+
+    with ThreadPoolExecutor(6) as pool:
+        yield {case: pool.submit(matching_rows, *case) for case in selected(test_matches_sql)}
 
-    folders = (awkward_dir, str(data_root / "sf0.01"), empty_dir)
-    awkward_rows, sample_rows, _ = together(spark, *(partial(compare, folder) for folder in folders))
-    assert awkward_rows > 0 and sample_rows > 0
+
+@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("tables", ["awkward", "sample", "empty"])
+def test_matches_sql(outcomes, tables, name):
+    assert outcomes[tables, name].result() > 0 or tables == "empty"
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))

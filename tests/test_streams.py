@@ -1,95 +1,33 @@
-"""Batch boundaries, restarts and repeated batches change nothing."""
+"""What the streaming jobs do besides their result: side tables, outages, and running on the wall clock."""
 
 import time
 from datetime import UTC, datetime
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward
+from tests.replay import Replay
 from tests.statements import STATEMENTS
-from tests.support import (
-    alert,
-    assert_matches_sql,
-    at,
-    deliver,
-    duckdb_over,
-    frame,
-    numbered,
-    raw_message,
-    reading,
-    rows_of,
-)
+from tests.support import at, deliver, frame, numbered, raw_message, reading, rows_of
 from wardlight.alerting import ingest
 from wardlight.alerting.detection import stateless_alerts
 from wardlight.plans import boards_sql, detection_sql, streams
-from wardlight.schemas import TABLES
 from wardlight.sources import broker
 from wardlight.sources.folders import Folder
 from wardlight.sources.stores import AppendLog
-from wardlight.sources.tables import FILES_PER_BATCH_SETTING, stream_table
+from wardlight.sources.tables import stream_table
 from wardlight.streaming.channels import Channels
 from wardlight.streaming.consumers import NurseStations, archive_alerts, history_table, pin_store, status_store
 from wardlight.streaming.detection import Detection
 from wardlight.streaming.runner import Runner
 from wardlight.streaming.system import MonitoringSystem
 
-ARRIVAL, ANY_ORDER = ("ingest_ts", "seq"), ("seq",)
-
-# The tables that each job streams, and the order in which it needs them. In these tables seq is random.
-STREAMED = {
-    "alert_detection_job": {"raw_telemetry": ARRIVAL},
-    "telemetry_to_board_job": {"raw_telemetry": ARRIVAL},
-    "alert_routing": {"alerts": ()},
-    "alert_archive_job": {"archive_messages": ("seq",)},
-    "nurse_station_job": {"station_messages": ("seq",)},
-    "pin_update_job": {"pin_commands": ("seq",)},
-    "live_board_stream": {"station_messages": ("seq",), "pin_commands": ("seq",)},
-    "open_incidents_stream": {"telemetry": ARRIVAL},
-    "incident_lifecycle_stream": {"telemetry": ARRIVAL},
-    "trend_alerts_stream": {"telemetry": ARRIVAL},
-    "combined_vitals_stream": {"telemetry": ARRIVAL},
-    "monitoring_sessions_stream": {"telemetry": ARRIVAL},
-    "silent_incident_stream": {"telemetry": ARRIVAL},
-    "telemetry_dedup_stream": {"telemetry": ARRIVAL},
-    "latest_vitals_stream": {"telemetry": ANY_ORDER},
-    "vitals_hourly_stream": {"telemetry": ANY_ORDER},
-    "incident_table_stream": {"alerts": ("message",)},
-    "fall_after_low_oxygen_stream": {"alerts": ("detected_at",)},
-    "overdue_incident_stream": {"alerts": ("detected_at",)},
-}
-
-
-class Replay:
-    """Runs a job again and again in one working folder, while its input grows."""
-
-    def __init__(self, spark, folder: Path):
-        self.spark, self.data, self.work = spark, folder / "data", folder / "work"
-        for table in TABLES:
-            deliver(self.data, table, [])
-
-    def run(self, name, **arrivals):
-        for table, rows in arrivals.items():
-            deliver(self.data, table, rows)
-        return getattr(streams, name)(self.spark, str(self.data))
-
-    def forget_last_batch(self):
-        """Leave the checkpoints as a crash would, between a batch's last write and its commit."""
-        for commits in self.work.rglob("commits"):
-            last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
-            (commits / str(last)).unlink()
-            (commits / f".{last}.crc").unlink(missing_ok=True)
-
-    def assert_matches(self, result, sql):
-        return assert_matches_sql(result, duckdb_over(str(self.data)), sql)
-
 
 @pytest.fixture
 def replay(spark, tmp_path, monkeypatch):
-    replay = Replay(spark, tmp_path)
-    monkeypatch.setattr(streams, "new_folder", lambda *_: str(replay.work))
-    return replay
+    Replay.install(monkeypatch)
+    return Replay(spark, tmp_path)
 
 
 def eventually(condition, seconds=120):
@@ -99,78 +37,6 @@ def eventually(condition, seconds=120):
         time.sleep(0.5)
 
 
-@pytest.mark.parametrize("name", STREAMED)
-def test_three_runs_with_a_crash_give_the_result_of_one(replay, monkeypatch, name):
-    thirds = [{}, {}, {}]
-    for table, rows in awkward.tables().items():
-        if table not in STREAMED[name]:
-            deliver(replay.data, table, rows)
-            continue
-        ordered = sorted(rows, key=lambda row: [row[column] for column in STREAMED[name][table]])
-        for n, third in enumerate(thirds):
-            third[table] = ordered[n * len(rows) // 3 : (n + 1) * len(rows) // 3]
-
-    with monkeypatch.context() as more_to_come:
-        more_to_come.setattr(Detection, "finish", lambda _: None)
-        replay.run(name, **thirds[0])
-        replay.run(name, **thirds[1])
-    replay.forget_last_batch()
-    assert replay.assert_matches(replay.run(name, **thirds[2]), STATEMENTS[name]) > 0
-
-
-def one_row_per_batch(replay, settings, name, table, rows):
-    settings({FILES_PER_BATCH_SETTING: "1", "spark.sql.shuffle.partitions": "2"})
-    for row in rows:
-        deliver(replay.data, table, [row])
-        time.sleep(0.02)
-    assert replay.assert_matches(replay.run(name), STATEMENTS[name]) > 0
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "open_incidents_stream",
-        "trend_alerts_stream",
-        "combined_vitals_stream",
-        "monitoring_sessions_stream",
-        "silent_incident_stream",
-        "telemetry_dedup_stream",
-    ],
-)
-def test_readings_exactly_on_a_limit_in_batches_of_their_own(replay, settings, name):
-    unwell = {"oxygen_level": 88, "heart_rate": 40}
-    readings = [
-        reading(0, **unwell),
-        reading(1, 2, event_time=at(9000), heart_rate=140),
-        reading(20, 2),
-        reading(20, event_time=at(0), **unwell),
-        reading(50, 2),
-        reading(50, oxygen_level=80),
-        reading(110, 2),
-        reading(110, **unwell),
-        reading(620, event_time=at(0), **unwell),
-        reading(680.000001, 2, **unwell),
-    ]
-    one_row_per_batch(replay, settings, name, "telemetry", numbered(readings))
-
-
-@pytest.mark.parametrize("name", ["overdue_incident_stream", "fall_after_low_oxygen_stream"])
-def test_alerts_exactly_on_a_limit_in_batches_of_their_own(replay, settings, name):
-    fall = alert(300, "OPEN", rule="FALL_DETECTED")
-    alerts = [
-        alert(0, "RESOLVED", incident_id="instant"),
-        alert(0, "OPEN", incident_id="instant", alert_id="a"),
-        alert(0, "OPEN", incident_id="just in time", alert_id="b"),
-        alert(0, "OPEN", incident_id="late"),
-        fall,
-        fall,
-        alert(300, "RESOLVED", incident_id="just in time"),
-        alert(301, "OPEN", incident_id="late"),
-        alert(900),
-    ]
-    one_row_per_batch(replay, settings, name, "alerts", alerts)
-
-
 def test_detection_completes_a_batch_that_reached_only_some_channels(spark, replay, monkeypatch):
     publish = Folder.publish
 

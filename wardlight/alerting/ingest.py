@@ -29,7 +29,7 @@ def _dementia_flag() -> Column:
 
 
 def validate(messages: DataFrame, strict: bool = False) -> DataFrame:
-    """Every message with its typed fields and ``reason``, which is null if the message is a usable reading.
+    """Every message with its typed fields and, if it is not a usable reading, a ``reason`` and its ``payload``.
 
     Parsing is lenient, because a missed emergency costs more than a false alarm: a required key only has to be
     present, and junk in it counts as 0. With `strict`, junk is `OUT_OF_RANGE` like a number that does not fit.
@@ -53,7 +53,8 @@ def validate(messages: DataFrame, strict: bool = False) -> DataFrame:
         .otherwise(EMPTY)
     )
     judged = typed.withColumns({"reason": reason, "event_time": F.coalesce("device_time", "ingest_ts")})
-    return judged.selectExpr(*TELEMETRY, "telemetry_timestamp", "device_time", "reason", "payload")
+    rejected_payload = "if(reason IS NULL, NULL, payload) AS payload"
+    return judged.selectExpr(*TELEMETRY, "telemetry_timestamp", "device_time", "reason", rejected_payload)
 
 
 def readings(validated: DataFrame) -> DataFrame:
@@ -66,17 +67,14 @@ def rejects(validated: DataFrame) -> DataFrame:
     return validated.where("reason IS NOT NULL").select(*REJECT)
 
 
-def load_readings(messages: DataFrame, path: str, strict: bool = False) -> DataFrame:
-    """Add the readings in `messages` to the table at `path`, except those loaded before, and return the table."""
-    table = AppendLog(messages.sparkSession, path, TELEMETRY)
-    return _add_unseen(readings(validate(messages, strict)), table)
+def load_readings(validated: DataFrame, path: str) -> DataFrame:
+    """Add the `readings` to the table at `path`, except those loaded before, and return the table."""
+    return _add_unseen(readings(validated), AppendLog(validated.sparkSession, path, TELEMETRY))
 
 
-def quarantine(messages: DataFrame, path: str, strict: bool = False) -> DataFrame:
-    """Like `load_readings`, for the messages that it leaves out."""
-    table = AppendLog(messages.sparkSession, path, REJECT)
-    # Every task has a few rejects; gathering them avoids a tiny file for each.
-    return _add_unseen(rejects(validate(messages, strict)).hint("rebalance"), table)
+def quarantine(validated: DataFrame, path: str) -> DataFrame:
+    """Like `load_readings`, for the `rejects`. Every task has a few, so they are gathered to avoid tiny files."""
+    return _add_unseen(rejects(validated).hint("rebalance"), AppendLog(validated.sparkSession, path, REJECT))
 
 
 def _add_unseen(rows: DataFrame, table: AppendLog) -> DataFrame:

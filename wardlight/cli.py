@@ -12,6 +12,7 @@ from wardlight import schemas
 from wardlight.alerting import board, detection, ingest, station, status
 from wardlight.functions.rules import HEARTBEAT_SECONDS
 from wardlight.plans.catalog import QUERIES
+from wardlight.scratch import stored
 from wardlight.session import build_session
 from wardlight.sources.broker import kafka_topic
 from wardlight.sources.stores import Snapshot
@@ -35,8 +36,9 @@ def _detection(spark: SparkSession, options: Namespace) -> Detection:
 def run_ingest(spark: SparkSession, options: Namespace) -> None:
     """Load raw messages into the reading table, and quarantine the rest."""
     messages = spread(read_parquet(spark, options.source, schemas.RAW_TELEMETRY))
-    ingest.load_readings(messages, options.readings, options.strict)
-    ingest.quarantine(messages, options.quarantine, options.strict)
+    validated = stored(ingest.validate(messages, options.strict))
+    ingest.load_readings(validated, options.readings)
+    ingest.quarantine(validated, options.quarantine)
 
 
 def run_detect(spark: SparkSession, options: Namespace) -> None:

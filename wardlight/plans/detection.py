@@ -14,12 +14,14 @@ EVENT_COLUMNS = ("patient_id", "severity", "detected_at", "incident_started_at",
 
 def telemetry_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw messages that are usable, as the typed table that ingestion writes."""
-    return ingest.load_readings(read_table(spark, data_dir, "raw_telemetry"), new_folder(spark, "readings"))
+    validated = ingest.validate(read_table(spark, data_dir, "raw_telemetry"))
+    return ingest.load_readings(validated, new_folder(spark, "readings"))
 
 
 def telemetry_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw messages that are not usable, with the reason, as quarantined."""
-    return ingest.quarantine(read_table(spark, data_dir, "raw_telemetry"), new_folder(spark, "quarantine"))
+    validated = ingest.validate(read_table(spark, data_dir, "raw_telemetry"))
+    return ingest.quarantine(validated, new_folder(spark, "quarantine"))
 
 
 def incident_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,8 +105,7 @@ class Detection:
 
     def _advance(self, batch: DataFrame, label: str, tracker: IncidentTracker) -> None:
         spark = batch.sparkSession
-        needed_payload = F.expr("if(reason IS NULL, NULL, payload)")
-        validated = checkpointed(ingest.validate(spread(batch)).withColumn("payload", needed_payload))
+        validated = checkpointed(ingest.validate(spread(batch)))
         readings = ingest.readings(validated)
         quoted = quoted_columns(readings)
 
