@@ -63,7 +63,7 @@ def _readings_that_matter(readings: DataFrame, first_day: date | None, last_day:
         .groupBy("patient_id")
         .agg(F.max("event_time").alias("calm_at"))
     )
-    return readings.join(last_calm, "patient_id", "left").where("calm_at IS NULL OR event_time >= calm_at")
+    return readings.join(stored(last_calm), "patient_id", "left").where("calm_at IS NULL OR event_time >= calm_at")
 
 
 def backfill(

@@ -1,7 +1,5 @@
 """What is usual for each patient: who resembles whom, and which readings are out of character."""
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -18,7 +16,8 @@ MIN_READINGS = 30
 # The 99.9th percentile of the chi-squared distribution with two degrees of freedom.
 ANOMALY_SCORE = 13.82
 _MIN_DETERMINANT = 1e-6
-_PROFILES_PER_TASK = 250_000
+
+_MIN_TASKS, _PROFILES_PER_TASK = 4, 250_000
 
 _TRAITS = ("avg_heart_rate", "stddev_heart_rate", "avg_oxygen")
 _AXES = tuple(f"{trait}_z" for trait in _TRAITS)
@@ -70,7 +69,7 @@ def vital_groups(readings: DataFrame, groups: int = 4, seed: int = 1) -> DataFra
     if patients == 0:
         return points.select("patient_id", *_TRAITS, F.lit(0).alias("group_id"))
     # The seeded start depends on where each row lies, so the layout is fixed first.
-    partitions = math.ceil(patients / _PROFILES_PER_TASK)
+    partitions = _MIN_TASKS + patients // _PROFILES_PER_TASK
     laid_out = points.repartition(partitions, "patient_id").sortWithinPartitions("patient_id")
     model = KMeans(k=groups, seed=seed, maxIter=50, tol=1e-3).fit(laid_out)
     centres = [tuple(centre) for centre in model.clusterCenters()]

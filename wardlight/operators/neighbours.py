@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlight.operators.ranking import top_rows
-from wardlight.scratch import stored
+from wardlight.scratch import checkpointed, stored
 
 
 def _distance(axes: Sequence[str], one: str, other: str) -> str:
@@ -72,7 +72,6 @@ def nearest_neighbours(points: DataFrame, key: str, axes: Sequence[str], count:
         .select("site", "neighbour_id", "distance")
     )
     closeness = ["distance", "neighbour_id"]
-    others = located.join(top_rows(candidates, ["site"], closeness, count + 1, "_nth"), "site").where(
-        f"{key} != neighbour_id"
-    )
+    nearest_to_site = checkpointed(top_rows(candidates, ["site"], closeness, count + 1, "_nth"))
+    others = located.join(nearest_to_site, "site").where(f"{key} != neighbour_id")
     return top_rows(others, [key], closeness, count, "place").select(key, "place", "neighbour_id", "distance")

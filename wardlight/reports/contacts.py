@@ -32,7 +32,7 @@ def attendance(readings: DataFrame) -> DataFrame:
         .select("patient_id", "zone", period_number("event_time", MINUTE).alias("minute"))
         .distinct()
     )
-    gatherings = (
+    gatherings = checkpointed(
         present.groupBy(*_GATHERING)
         .agg(F.count("*").alias("size"), F.min("patient_id").alias("host"))
         .where("size > 1")
@@ -103,7 +103,9 @@ def clusters(readings: DataFrame) -> DataFrame:
     members = attendance(readings)
     links = members.where("patient_id != host").selectExpr("host AS a", "patient_id AS b").distinct()
     components = stored(connected_components(links))
-    named = components.groupBy("component").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))
+    named = checkpointed(
+        components.groupBy("component").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))
+    )
     return (
         readings.select("patient_id")
         .distinct()
@@ -123,10 +125,11 @@ def _exposures(members: DataFrame, carriers: DataFrame) -> DataFrame:
     infectious = (
         members.join(carriers.select("patient_id", "since"), "patient_id")
         .where("minute > since")
-        .groupBy(*_GATHERING)
+        .groupBy(*_GATHERING, "tiles")
         .agg(F.min("patient_id").alias("via"))
+        .selectExpr(*_GATHERING, "via", f"{_EVERY_TILE} AS tile")
     )
-    return members.join(infectious, _GATHERING).selectExpr("patient_id", "minute AS since", "via")
+    return members.join(infectious, [*_GATHERING, "tile"]).selectExpr("patient_id", "minute AS since", "via")
 
 
 def exposure_chains(readings: DataFrame, sources: DataFrame) -> DataFrame:

@@ -43,27 +43,36 @@ def lasting_spans(alerts: DataFrame) -> DataFrame:
 def duration_stats(alerts: DataFrame) -> DataFrame:
     """How long incidents take from their first open to the next resolution, by rule and worst severity."""
     events = alerts.where("incident_id IS NOT NULL")
-    opened = events.groupBy(*_INCIDENT).agg(
-        F.expr(f"min(detected_at) FILTER (WHERE incident_event_type = '{OPEN}') AS opened_at"),
-        F.max(severity_rank("severity")).alias("peak_rank"),
+    opened = checkpointed(
+        events.groupBy(*_INCIDENT)
+        .agg(
+            F.expr(f"min(detected_at) FILTER (WHERE incident_event_type = '{OPEN}') AS opened_at"),
+            F.max(severity_rank("severity")).alias("peak_rank"),
+        )
+        .where("opened_at IS NOT NULL")
     )
-    resolutions = events.where(F.col("incident_event_type") == RESOLVED).select(*_INCIDENT, "detected_at").distinct()
-    elapsed = micros_between("opened_at", "detected_at")
+    group = ["rule", "peak_rank"]
     durations = checkpointed(
-        opened.where("opened_at IS NOT NULL")
-        .join(resolutions, _INCIDENT, "left")
+        events.where(F.col("incident_event_type") == RESOLVED)
+        .select(*_INCIDENT, "detected_at")
+        .distinct()
+        .join(opened, _INCIDENT)
+        .where("detected_at >= opened_at")
         .groupBy(*_INCIDENT, "peak_rank")
-        .agg(F.min(F.when(elapsed >= 0, elapsed)).alias("micros"))
-        .select("rule", "peak_rank", "micros")
+        .agg(F.min(micros_between("opened_at", "detected_at")).alias("micros"))
+        .select(*group, "micros")
     )
-    group = ["rule", "peak_rank"]
-    totals = durations.groupBy(*group).agg(
-        F.count("*").alias("incidents"),
-        F.count_if(F.isnull("micros")).alias("unresolved"),
-        F.avg("micros").alias("mean"),
-        F.max("micros").alias("max"),
+    totals = (
+        opened.unionByName(durations, allowMissingColumns=True)
+        .groupBy(*group)
+        .agg(
+            F.count("opened_at").alias("incidents"),
+            (F.count("opened_at") - F.count("micros")).alias("unresolved"),
+            F.avg("micros").alias("mean"),
+            F.max("micros").alias("max"),
+        )
     )
-    middles = exact_percentiles(durations.dropna(), group, "micros", {"median": Fraction(1, 2), "p90": Fraction(9, 10)})
+    middles = exact_percentiles(durations, group, "micros", {"median": Fraction(1, 2), "p90": Fraction(9, 10)})
     in_seconds = (f"{name} / {MICROS} AS {name}_seconds" for name in ("mean", "median", "p90", "max"))
     return totals.join(middles, group, "left").selectExpr(*group, "incidents", "unresolved", *in_seconds)
 

@@ -37,6 +37,9 @@ def stored(df: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the table can be read column by column and has a true size. Loops need that: the
     planner chooses joins by size, and estimates carried through iteration after iteration are meaningless.
+
+    Storing or checkpointing an aggregate also lets Spark split a hot key in a join to it, which it does not do
+    while the aggregate shares the join's shuffle.
     """
     spark = df.sparkSession
     path = new_folder(spark, "table")

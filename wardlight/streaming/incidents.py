@@ -148,9 +148,13 @@ class OverdueIncidents:
             (due_at < clock) & ~(due_at < clock_before).eqNullSafe(True)
         )
         opens = fallen_due.select(*PUBLISHED_INCIDENT, F.col("first_at").alias("opened_at"), due_at.alias("due_at"))
-        same_incident = " AND ".join(f"open.{name} = mark.{name}" for name in PUBLISHED_INCIDENT)
-        in_time = F.expr(f"{same_incident} AND mark.resolved_at BETWEEN opened_at AND due_at")
-        overdue = opens.alias("open").join(marks.alias("mark"), in_time, "anti")
+        resolved_in_time = (
+            marks.join(opens, list(PUBLISHED_INCIDENT))
+            .where("resolved_at BETWEEN opened_at AND due_at")
+            .select(*PUBLISHED_INCIDENT)
+            .distinct()
+        )
+        overdue = opens.join(resolved_in_time, list(PUBLISHED_INCIDENT), "anti")
         recent = marks.where(plus_seconds("last_at", self._seconds) >= clock)
         together(
             changed.sparkSession,
