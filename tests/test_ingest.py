@@ -1,5 +1,11 @@
 """Validation of inbound messages. The corrupted payloads are made up for these tests."""
 
+import json
+import random
+import re
+import string
+from decimal import Decimal
+
 import pytest
 
 from tests.support import at, frame, numbered, raw_message, rows_of
@@ -78,6 +84,49 @@ def test_reasons(spark):
     assert dict(zip(cases, validated(spark, cases, "reason"))) == cases
 
 
+def judged_by_python(payload):
+    """The reason for rejecting a payload, or else its three required values."""
+
+    def refuse(constant):
+        raise ValueError(constant)
+
+    def whole(value):
+        if isinstance(value, str) and re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", value):
+            value = Decimal(value)
+        return int(min(max(value, -(2**70)), 2**70)) if isinstance(value, int | Decimal) else 0
+
+    if not payload.strip(string.whitespace):
+        return "empty"
+    try:
+        document = json.loads(payload, parse_float=Decimal, parse_constant=refuse)
+    except ValueError:
+        return "malformed"
+    if not isinstance(document, dict) or not set(ingest.REQUIRED_KEYS) <= document.keys():
+        return "missing_field"
+    values = [whole(document[key]) for key in ingest.REQUIRED_KEYS]
+    fits = all(-(2**bits) <= value < 2**bits for value, bits in zip(values, (63, 31, 31)))
+    return values if fits else "out_of_range"
+
+
+def test_randomly_damaged_payloads_are_judged_as_python_judges_them(spark):
+    rng = random.Random(0)
+    sound = '{"patient_id": 17, "log": [{"a": "\\u00e9\\n"}, -0.5, null], "heart_rate": "72.5", "oxygen_level": 88.9}'
+    noise = [*'{}[]",:\\/ \t\n\x00\x0c.-+eE019é', "", "", "true", "null", "NaN", "//", '"x":1,', "9" * 12]
+    deep = "[" * 900 + "]" * 900
+    payloads = [deep, with_field("deep", deep), with_field("long", f'"{"x" * 10**6}"')]
+    for _ in range(30_000):
+        payload = sound
+        for _ in range(rng.choice([1, 1, 2, 3])):
+            place = rng.randrange(len(payload) + 1)
+            payload = payload[:place] + rng.choice(noise) + payload[place + rng.choice([0, 0, 1, 1, 4, 200]) :]
+        payloads.append(payload)
+    messages = frame(spark, "raw_telemetry", numbered({"payload": text, "ingest_ts": at(0)} for text in payloads))
+    judged = rows_of(ingest.validate(messages), "seq", "reason", *ingest.REQUIRED_KEYS)
+    assert len(judged) == len(payloads)
+    for seq, reason, *values in judged:
+        assert (reason or values) == judged_by_python(payloads[seq]), payloads[seq]
+
+
 def test_strict_validation_rejects_junk(spark):
     payloads = [with_field("oxygen_level", value) for value in ("null", '"n/a"', '"88"')]
     assert validated(spark, payloads, "reason", strict=True) == ["out_of_range", "out_of_range", None]
