@@ -58,6 +58,11 @@ def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return statuses.status_periods(read_table(spark, data_dir, "alerts"))
 
 
+def stale_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statuses that have stayed on the board for over an hour without a new alert."""
+    return statuses.stale_statuses(read_table(spark, data_dir, "alerts"))
+
+
 def status_census_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board's counters at every full hour."""
     return statuses.hourly_census(read_table(spark, data_dir, "alerts"), read_table(spark, data_dir, "pin_commands"))

@@ -1,6 +1,6 @@
 """The results of `wardlight.plans.alert_reports`, in DuckDB SQL."""
 
-from wardlight.plans.boards_sql import HAS_CONTENT
+from wardlight.plans.boards_sql import HAS_CONTENT, LATEST_STATUS
 from wardlight.plans.shared_sql import STATUS_EFFECT, day, documents, instant, period, seconds
 
 _ALERTS = f"""(
@@ -146,6 +146,15 @@ FROM (
 ) GROUP BY patient_id, run, status QUALIFY status != 'CLEARED'
 """
 
+STALE_STATUSES = f"""
+SELECT * FROM (
+    SELECT patient_id, status, last_rule, updated_at,
+        {seconds("updated_at", "(SELECT max(detected_at) FROM alerts)")} AS age_seconds,
+        if(last_rule = 'HEART_RATE_TREND_10S', 'trend_ended', 'never_resolved') AS cause
+    FROM ({LATEST_STATUS})
+) WHERE age_seconds > 3600
+"""
+
 STATUS_CENSUS_HOURLY = f"""
 WITH censuses AS (
     SELECT hour_start AS census_at FROM {_HOURS} WHERE hour_start >= (SELECT min(detected_at) FROM alerts)

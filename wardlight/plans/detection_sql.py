@@ -166,10 +166,10 @@ SELECT seq, md5(concat_ws('|', patient_id, rule, event_type, epoch_us(detected_a
 FROM {alerts_from("SELECT * FROM telemetry")}
 """
 
-_WITHOUT_RESENDS = "SELECT * EXCLUDE (seq, ingest_ts), min(seq) AS seq FROM telemetry GROUP BY ALL"
+WITHOUT_RESENDS = "SELECT * EXCLUDE (seq, ingest_ts), min(seq) AS seq FROM telemetry GROUP BY ALL"
 
 ALERT_BACKFILL = f"""
 SELECT seq, rule, event_type, patient_id, priority, severity, detected_at, {day("detected_at")} AS alert_date,
     active_incident_count
-FROM {alerts_from(_WITHOUT_RESENDS, "event_time")}
+FROM {alerts_from(WITHOUT_RESENDS, "event_time")}
 """

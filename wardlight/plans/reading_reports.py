@@ -1,9 +1,9 @@
-"""Reports on the readings: episodes, vitals, devices, movement and contacts."""
+"""Reports on the readings: episodes, false_alarms, vitals, devices, movement and contacts."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.alerting.pins import pinned_patients
-from wardlight.reports import contacts, devices, episodes, vitals, zones
+from wardlight.reports import contacts, devices, episodes, false_alarms, vitals, zones
 from wardlight.sources.tables import read_table
 
 
@@ -92,6 +92,16 @@ def sensor_flatlines(spark: SparkSession, data_dir: str) -> DataFrame:
     return devices.flatlines(read_table(spark, data_dir, "telemetry"))
 
 
+def lost_contact_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The patients whose oxygen incidents come from a sensor losing contact."""
+    return false_alarms.lost_contact_incidents(read_table(spark, data_dir, "telemetry"))
+
+
+def arrival_distortion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many incidents a day open differently because readings came late or twice."""
+    return false_alarms.arrival_distortion(read_table(spark, data_dir, "telemetry"))
+
+
 def registry_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patients about whom devices and registry disagree."""
     return devices.registry_mismatches(

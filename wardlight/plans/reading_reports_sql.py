@@ -185,6 +185,24 @@ FROM (
 ) GROUP BY patient_id, run, heart_rate, oxygen_level HAVING readings >= 10 AND {seconds("started_at", "ended_at")} >= 30
 """
 
+LOST_CONTACT_INCIDENTS = f"""
+SELECT patient_id, count(*) AS oxygen_incidents, count(*) FILTER (list_max(levels) <= 0) AS false_incidents,
+    count(*) FILTER (list_min(levels) <= 0 AND list_min([level FOR level IN levels IF level > 0]) >= 85) AS false_severe
+FROM (
+    SELECT patient_id, list(oxygen_level) AS levels FROM {rule_steps()}
+    WHERE holds AND rule = 'VITALS_OXYGEN_LOW' GROUP BY patient_id, incident
+) GROUP BY patient_id HAVING false_incidents + false_severe > 0
+"""
+
+ARRIVAL_DISTORTION = f"""
+SELECT {day("event_time")} AS report_date, rule, count(*) FILTER (live.holds AND backfill.holds) AS agreed,
+    count(*) FILTER (backfill.holds IS NULL) AS live_only, count(*) FILTER (live.holds IS NULL) AS backfill_only
+FROM (SELECT * FROM {rule_steps()} WHERE holds AND NOT held) live
+FULL JOIN (
+    SELECT * FROM {rule_steps(f"({detection_sql.WITHOUT_RESENDS})", "event_time")} WHERE holds AND NOT held
+) backfill USING (seq, rule, event_time) GROUP BY ALL
+"""
+
 REGISTRY_MISMATCHES = """
 SELECT t.patient_id, if(r.patient_id IS NULL, 'unregistered', 'dementia_mismatch') AS problem,
     count(*) AS affected_readings, min(ingest_ts) AS first_at, max(ingest_ts) AS last_at

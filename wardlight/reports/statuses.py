@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from wardlight.alerting import pins
 from wardlight.alerting.records import distinct_alerts
-from wardlight.alerting.status import CLEARED, CRITICAL, WARNING, with_effect
+from wardlight.alerting.status import CLEARED, CRITICAL, WARNING, latest_statuses, with_effect
 from wardlight.functions.clock import HOUR, period_number, plus_seconds, seconds_between
-from wardlight.functions.rules import OPEN
+from wardlight.functions.rules import OPEN, TREND_RULE
 from wardlight.operators.timeline import BY_DETECTION, Timeline
 from wardlight.reports.incidents import lasting_spans
 from wardlight.schemas import PUBLISHED_INCIDENT
@@ -32,6 +32,21 @@ def status_periods(alerts: DataFrame) -> DataFrame:
     )
 
 
+def stale_statuses(alerts: DataFrame, after_seconds: int = HOUR) -> DataFrame:
+    """The current statuses that nothing has renewed for more than `after_seconds`, as of the newest alert.
+
+    A status stays until an incident resolves. So one that a trend set outlives the trend, and one whose incident
+    lost its resolution, or its device, stays critical for good.
+    """
+    age = seconds_between("updated_at", alerts.agg(F.max("detected_at")).scalar())
+    cause = F.when(F.col("last_rule") == TREND_RULE, "trend_ended").otherwise("never_resolved")
+    return (
+        latest_statuses(alerts)
+        .select("patient_id", "status", "last_rule", "updated_at", age.alias("age_seconds"), cause.alias("cause"))
+        .where(F.col("age_seconds") > after_seconds)
+    )
+
+
 def hourly_census(alerts: DataFrame, commands: DataFrame) -> DataFrame:
     """The board's counters at every full hour from the first alert to the last.
 
