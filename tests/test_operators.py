@@ -95,9 +95,11 @@ def test_runs_are_joined_across_cuts(timeline, table, rows, min_length):
     assert_same_rows(rows_of(result.selectExpr("first.id a", "last.id b", "next.id c", "length", "ids")), expected)
 
 
-def test_balanced_slices_split_a_stuck_clock(spark):
+@pytest.mark.parametrize(("balanced", "slice_seconds"), [(True, "600"), (False, "0")])
+def test_slices_by_row_count_split_a_stuck_clock(spark, settings, balanced, slice_seconds):
+    settings({SLICE_SECONDS_SETTING: slice_seconds})
     stuck = spark.range(8000).select(F.lit(1).alias("key"), F.lit(at(0)).alias("time"), "id")
-    sizes = Timeline(("key",), "time", ("id",), balanced=True).sliced(stuck).groupBy(SLICE).count()
+    sizes = Timeline(("key",), "time", ("id",), balanced).sliced(stuck).groupBy(SLICE).count()
     assert sizes.agg(F.max("count")).first()[0] < 2000
 
 

@@ -34,6 +34,12 @@ def test_incident_steps_scan_once_and_shuffle_flags_by_slice(spark, awkward_dir)
     assert all(SLICE in shuffle and "location_zone" not in shuffle for shuffle in shuffles)
 
 
+def test_heartbeats_gather_their_instants_once(spark, awkward_dir):
+    events = QUERIES["incident_lifecycle"](spark, awkward_dir)
+    events.collect()
+    assert "ReusedExchange" in physical_plan(events)
+
+
 @pytest.mark.parametrize("name", ["incident_episodes", "sensor_flatlines", "zone_visits", "status_history"])
 def test_no_window_spans_a_whole_patient(spark, awkward_dir, name):
     plan = physical_plan(QUERIES[name](spark, awkward_dir))

@@ -60,6 +60,8 @@ def paced_instants(df: DataFrame, keys: Sequence[str], time: str, origin: str, i
     `origin` (a timestamp) and `interval_micros` are SQL expressions that are constant within a group.
     """
     group = [*keys, "_origin", "_interval"]
+    # Declared never null, the join infers no filter for one side, and both uses of `stretches` share one shuffle.
+    stretch = f"coalesce((instant - _origin) div (_interval * {INTERVALS_PER_STRETCH}), 0) AS stretch"
     stretches = (
         df.selectExpr(
             *keys,
@@ -68,7 +70,7 @@ def paced_instants(df: DataFrame, keys: Sequence[str], time: str, origin: str, i
             f"bigint({interval_micros}) AS _interval",
         )
         .where("instant >= _origin + _interval")
-        .groupBy(*group, F.expr(f"(instant - _origin) div (_interval * {INTERVALS_PER_STRETCH}) AS stretch"))
+        .groupBy(*group, F.expr(stretch))
         .agg(F.expr("sort_array(collect_set(instant)) AS instants"))
     )
     entered = (
