@@ -1,6 +1,6 @@
 """Where patients stay, how they move between zones, and how near each zone is to the exit."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.clock import seconds_between
@@ -43,21 +43,26 @@ def visits(readings: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def transitions(readings: DataFrame) -> DataFrame:
-    """The moves from one zone to another, and their share of all moves out of the first."""
+def _routes(readings: DataFrame, *more: Column) -> DataFrame:
+    """The ``moves`` from one zone to another, `more` aggregates of them, and their share of all moves out."""
     moved = F.expr("zone != previous.zone") & (seconds_between("previous.event_time", "event_time") <= MAX_GAP_SECONDS)
     routes = checkpointed(
         BY_DEVICE_TIME.with_previous(located(readings), ["zone"], moved)
         .groupBy(F.col("previous.zone").alias("from_zone"), F.col("zone").alias("to_zone"))
-        .agg(F.count("*").alias("moves"), F.count_distinct("patient_id").alias("patients"))
+        .agg(F.count("*").alias("moves"), *more)
     )
     departures = routes.groupBy("from_zone").agg(F.sum("moves").alias("departures"))
     return routes.join(departures, "from_zone").selectExpr(*routes.columns, "moves / departures AS move_share")
 
 
+def transitions(readings: DataFrame) -> DataFrame:
+    """How often, and by how many patients, each route between two zones is walked."""
+    return _routes(readings, F.count_distinct("patient_id").alias("patients"))
+
+
 def exit_probabilities(readings: DataFrame, within_moves: int = 20) -> DataFrame:
     """For each zone, the chance that someone who moves as patients do reaches the exit gate, and the fewest moves."""
-    walk = stored(transitions(readings).selectExpr("from_zone AS node", "to_zone AS successor", "move_share AS share"))
+    walk = stored(_routes(readings).selectExpr("from_zone AS node", "to_zone AS successor", "move_share AS share"))
     zones = walk.selectExpr("explode(array(node, successor)) AS node").distinct()
     return zones.join(reach_of_target(walk, EXIT_GATE, within_moves), "node", "left").selectExpr(
         "node AS zone_name", "zeroifnull(chance) AS exit_probability", "moves AS min_moves"
