@@ -94,6 +94,8 @@ def test_live_detection_skips_the_backlog_and_closes_windows_by_the_wall_clock(s
     subscription = broker.spooled_topic(topic, f"{tmp_path}/position")
     query = detection.start_live(subscription, Runner(f"{tmp_path}/checkpoint", 1))
     try:
+        eventually(lambda: len(query.recentProgress) >= 2)
+        assert detection.open_incidents.last_label() is None, "ticks on a quiet topic should write nothing"
         topic.append(frame(spark, "raw_telemetry", [new]))
         eventually(lambda: query.exception() or detection.channels.read("archive").count() == 2)
     finally:

@@ -92,8 +92,13 @@ class Detection:
             ticks = topic.sparkSession.readStream.format("rate").option("numPartitions", 1).load().select()
             topic = topic.unionByName(ticks, allowMissingColumns=True)
         tracker = IncidentTracker(replace(BY_ARRIVAL, balanced=True), self._heartbeat_seconds)
-        messages = topic.withColumn("ingest_ts", F.current_timestamp())
-        return runner.each_batch(messages, lambda batch, label: self._advance(batch, label, tracker))
+
+        def advance_unless_idle(batch: DataFrame, label: str) -> None:
+            idle = batch.where("seq IS NOT NULL").isEmpty() and self._open_windows.read(before=label).isEmpty()
+            if not idle:
+                self._advance(batch, label, tracker)
+
+        return runner.each_batch(topic.withColumn("ingest_ts", F.current_timestamp()), advance_unless_idle)
 
     def finish(self) -> None:
         """Raise the alerts of the last windows, once the query has stopped and the input has ended for good."""
