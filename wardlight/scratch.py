@@ -2,12 +2,40 @@
 
 import tempfile
 import uuid
+from functools import cache
+from typing import Self
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def _located(context: SparkContext, path: str):
+    """The file system that holds `path`, and the path in its terms."""
+    hadoop_path = context._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _temporary(context: SparkContext, new_path: str) -> str:
+    """Make a folder that goes away when the application ends."""
+    files, folder = _located(context, new_path)
+    files.mkdirs(folder)
+    files.deleteOnExit(folder)
+    return new_path
+
+
+@cache
+def _application_folder(context: SparkContext, shared: str) -> str:
+    return _temporary(context, f"{shared}/wardlight-{uuid.uuid4().hex}")
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """`path` with the scheme and authority that Spark would assume for it."""
+    files, hadoop_path = _located(spark.sparkContext, path)
+    return files.makeQualified(hadoop_path).toUri().toASCIIString()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
@@ -15,15 +43,15 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="wardlight-")
+        folder = _temporary(context, tempfile.mkdtemp(prefix="wardlight-"))
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder. What is written there lasts until the application ends."""
+    return f"{_application_folder(spark.sparkContext, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -32,8 +60,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stored(df: DataFrame) -> DataFrame:
-    """Compute `df` once into a Parquet table.
+    """Compute `df` once into a Parquet table that lasts until the application ends.
 
     Unlike a checkpoint, the table can be read column by column and has a true size. Loops need that: the
     planner chooses joins by size, and estimates carried through iteration after iteration are meaningless.
@@ -41,7 +74,32 @@ def stored(df: DataFrame) -> DataFrame:
     Storing or checkpointing an aggregate also lets Spark split a hot key in a join to it, which it does not do
     while the aggregate shares the join's shuffle.
     """
-    spark = df.sparkSession
-    path = new_folder(spark, "table")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _written(df, new_folder(df.sparkSession, "table"))
+
+
+class Scratch:
+    """The tables that one computation stores on its way. Leaving the ``with`` block removes them."""
+
+    def __init__(self, spark: SparkSession):
+        self._context = spark.sparkContext
+        self._folder = new_folder(spark, "scratch")
+        self._tables: dict[str, DataFrame] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._remove(self._folder)
+
+    def stored(self, df: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Like `stored`. A loop names its previous table as `replacing`, which then goes if it was stored here."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        self._tables[path] = _written(df, path)
+        for outdated in [known for known, table in self._tables.items() if table is replacing]:
+            self._remove(outdated)
+            del self._tables[outdated]
+        return self._tables[path]
+
+    def _remove(self, path: str) -> None:
+        files, folder = _located(self._context, path)
+        files.delete(folder, True)
