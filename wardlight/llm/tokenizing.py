@@ -11,6 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from wardlight.llm.batches import distinct_words
+
 # Steps that treat the text on each side of ASCII white space separately, and drop the white space itself.
 _LOCAL_NORMALIZERS = [
     {"type": "NFC"},
@@ -75,8 +77,8 @@ class Encoder:
             encoded = self._encode_each(texts.to_pylist())
             return np.frombuffer(b"".join(encoded), np.uint32), np.array(list(map(len, encoded))) // _ID_BYTES
         words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
-        encoded = pa.array(self._recall(coded.dictionary.to_pylist()), pa.large_binary()).take(coded.indices)
+        spellings, places = distinct_words(words)
+        encoded = pa.array(self._recall(spellings), pa.large_binary()).take(places)
         _, offsets, content = encoded.buffers()
         bounds = np.frombuffer(offsets, np.int64)[words.offsets.to_numpy()] // _ID_BYTES
         return np.frombuffer(content, np.uint32, bounds[-1]), np.diff(bounds)
