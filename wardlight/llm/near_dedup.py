@@ -3,21 +3,22 @@
 A group needs only enough links to hold it together, so pairs are never listed in full. Exact copies are set aside
 first. The search then goes in passes, each of which looks only at buckets that still hold several groups:
 
-- The first pass cuts each bucket into blocks and lets every document propose one partner from its block. That is
-  linear, and already joins a crowd of near copies however large it is.
-- Later passes compare all members of a bucket that are still in different groups, block against block in separate
+- A linear pass cuts each bucket into blocks and lets every document propose one partner: the bucket's smallest set
+  or one from its own block. That joins a crowd of near copies however large it is.
+- Members of a bucket that is still crowded leave it if they provably share too little with other groups, which
+  disposes of crowds that have only a passage in common. Both steps repeat while they halve the work that is left.
+- The last passes compare all members of a bucket that are still in different groups, block against block in separate
   tasks. A document may propose more partners in every pass, and the search ends when none had to hold any back.
-- Before that, members of a crowded bucket leave it if they provably share too little with other groups. This
-  disposes of crowds that have only a passage in common.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
+from math import inf
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.llm.batches import Batches, map_batches, text_slices
@@ -82,16 +83,26 @@ class _Search:
         groups = copies.where("doc_id != group").select("doc_id", "group")
 
         members = self._in_open_buckets(distinct.selectExpr("doc_id", "n_shingles", "explode(buckets) AS bucket"))
-        groups = self._joined(groups, self._proposed(self._own_blocks(members), distinct, 1))
-        for partners in (_PARTNER_GROWTH**power for power in count(1)):
+        crowding = inf
+        for number in count():
+            groups = self._joined(groups, self._proposed(self._own_blocks(members, number), distinct, 1))
             members = self._thinned(self._in_open_buckets(members, groups), groups)
-            if members.isEmpty():
-                return groups
+            before, crowding = crowding, members.where(self._crowded()).agg(F.sum(F.expr("double(others)"))).first()[0]
+            if crowding is None or crowding > before / 2:
+                break
+
+        partners = _PARTNER_GROWTH
+        while not members.isEmpty():
             pairs = self._proposed(self._all_block_pairs(members), distinct, partners)
             most = pairs.agg(F.max("place")).first()[0] or 0
             groups = self._joined(groups, pairs) if most else groups
             if most < partners:
-                return groups
+                break
+            members, partners = self._in_open_buckets(members, groups), partners * _PARTNER_GROWTH
+        return groups
+
+    def _crowded(self) -> Column:
+        return F.col("others") > self.block_rows
 
     def _in_open_buckets(self, members: DataFrame, groups: DataFrame | None = None) -> DataFrame:
         """The members of buckets with several groups, each with its ``group`` and what its bucket holds.
@@ -106,20 +117,22 @@ class _Search:
         else:
             rows = rows.join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
             shares = rows.groupBy("bucket", "group").agg(
-                F.count("*").alias("size"), F.min("n_shingles").alias("n_shingles")
+                F.expr("count(*) AS size"),
+                F.expr("min(n_shingles) AS n_shingles"),
+                F.expr("min_by(doc_id, n_shingles) AS doc_id"),
             )
         buckets = shares.groupBy("bucket").agg(
             F.expr("sum(size) AS size"),
             F.expr("sum(size) - max(size) AS others"),
             F.expr("max_by(group, size) AS main"),
             F.expr("min(n_shingles) AS fewest_shingles"),
-            F.expr("min_by(group, n_shingles) AS smallest"),
+            F.expr("min_by(doc_id, n_shingles) AS smallest"),
         )
         return self.scratch.stored(rows.join(self.scratch.stored(buckets.where("others > 0")), "bucket"), members)
 
     def _thinned(self, members: DataFrame, groups: DataFrame) -> DataFrame:
         """Without the members of crowded buckets that could not link even with the bucket's smallest set."""
-        crowded = F.col("others") > self.block_rows
+        crowded = self._crowded()
         if members.where(crowded).isEmpty():
             return members
         with Scratch(self.texts.sparkSession) as scratch:
@@ -138,10 +151,11 @@ class _Search:
     def _blocks_for(self, rows: str) -> str:
         return f"(({rows} + {self.block_rows - 1}) div {self.block_rows})"
 
-    def _own_blocks(self, members: DataFrame) -> DataFrame:
+    def _own_blocks(self, members: DataFrame, salt: int) -> DataFrame:
         """A tile for each block. The smallest member, likeliest to link through a common passage, is in them all."""
         blocks = self._blocks_for("size")
-        own = f"if(group = smallest, sequence(0, {blocks} - 1), array(pmod(xxhash64(doc_id, bucket), {blocks})))"
+        drawn = f"pmod(xxhash64(doc_id, bucket, {salt}), {blocks})"
+        own = f"if(doc_id = smallest, sequence(0, {blocks} - 1), array({drawn}))"
         placed = members.withColumn("block", F.explode(F.expr(own)))
         return placed.withColumns({"low_block": placed.block, "high_block": placed.block})
 
@@ -165,10 +179,10 @@ class _Search:
             return (_proposals(rows, minhash, partners) for rows in _whole_tiles(batches))
 
         tiles = (
-            tiled.select(*_TILE, "block", "doc_id", "group")
+            tiled.selectExpr(*_TILE, "block", "doc_id", "`group`", "doc_id = smallest AS is_smallest")
             .join(sketches.select("doc_id", "n_shingles", "signature", "parities"), "doc_id")
             .repartition(*_TILE)
-            .sortWithinPartitions(*_TILE, "doc_id")
+            .sortWithinPartitions(*_TILE, F.desc("is_smallest"), "doc_id")
         )
         pairs = map_batches(tiles, propose, "doc_id bigint, partner bigint").distinct()
         return self.scratch.stored(top_rows(pairs, ["doc_id"], ["partner"], partners, "place"))
