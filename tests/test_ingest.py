@@ -55,6 +55,20 @@ def test_values_are_read_leniently(spark, key, column, cases):
     assert dict(zip(cases, validated(spark, [with_field(key, value) for value in cases], column))) == cases
 
 
+def test_numbers_are_read_exactly(spark):
+    oxygen = {"89.99999999999999999": 89, "8999999999999999999999e-20": 89, "0.0089E+4": 89, "-5e-1": 0, "0e999": 0}
+    ids = {"9007199254740993e0": 2**53 + 1, "-9.223372036854775808e18": -(2**63), "9.223372036854775808e18": None}
+    zones = {"3.10": "3.10", "1e2": "1e2", "-0": "-0", "1e999": "1e999", '"3.10"': "3.10", '"\\" 1.0"': '" 1.0'}
+    for key, cases in {"oxygen_level": oxygen, "patient_id": ids, "location_zone": zones}.items():
+        assert dict(zip(cases, validated(spark, [with_field(key, value) for value in cases], key))) == cases
+
+
+def test_a_reading_may_be_nested_as_deeply_as_spark_allows(spark):
+    payloads = [with_field("log", "[" * depth + "]" * depth).replace("97", "80.5") for depth in (998, 999)]
+    assert validated(spark, payloads, "reason") == [None, None]
+    assert validated(spark, payloads, "oxygen_level") == [80, 80]
+
+
 def test_reasons(spark):
     sound = with_field("extra", "1")
     cases = {
@@ -75,6 +89,11 @@ def test_reasons(spark):
         with_field("location_zone", '"bad \\q, "extra": 1'): "malformed",
         f"[{sound}]": "missing_field",
         "null": "missing_field",
+        "{ }": "missing_field",
+        '{"a": {}': "malformed",
+        sound[:-1] + ",}": "malformed",
+        sound + "}": "malformed",
+        with_field("patient_id", "9.223372036854775808e18"): "out_of_range",
         '""': "missing_field",
         sound.replace("heart_rate", "HEART_RATE"): "missing_field",
         with_field("heart_rate", "2147483648"): "out_of_range",

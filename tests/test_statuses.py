@@ -47,6 +47,14 @@ def test_feed_shows_values_as_sent_and_fills_in_the_rest(spark):
     ]
 
 
+def test_numbers_keep_their_spelling(spark):
+    payload = '{"patient_id": 10000001.0, "rule": 1.50, "message": {"b": [1e2, -0, "1.50"], "a": 0.10}}'
+    received = station.receive(deliveries(spark, payload))
+    assert rows_of(station.feed(received), "rule", "message") == [("1.50", '{"b":[1e2,-0,"1.50"],"a":0.10}')]
+    assert rows_of(station.changelog(received), "status_key") == [("patient_10000001.0_status",)]
+    assert rows_of(archive.normalize(deliveries(spark, payload)), "patient_id", "rule") == [(10000001, "1.50")]
+
+
 def test_a_set_mode_overrides_the_queue_name(spark):
     messages = deliveries(spark, "{}", queue="Night-WARNING-Desk")
     assert rows_of(station.changelog(station.receive(messages)), "status") == [("WARNING",)]

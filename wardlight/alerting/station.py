@@ -39,7 +39,8 @@ def _others_open() -> Column:
     key = "active_incident_count"
     count = fields.text(key)
     numeric = count.rlike(r"\A[+-]?[0-9]+\z") | fields.is_a(key, "number")
-    return F.when(count == "true", fields.is_a(key, "boolean")).when(numeric, count.try_cast("double") >= 1)
+    positive = F.coalesce(fields.integer(key, "bigint") > 0, ~count.startswith("-"))
+    return F.when(count == "true", fields.is_a(key, "boolean")).when(numeric, positive)
 
 
 def receive(messages: DataFrame, mode: str | None = None) -> DataFrame:

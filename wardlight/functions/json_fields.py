@@ -5,12 +5,12 @@ wanted keys as text, in one pass. That text settles nearly every case. Only wher
 "1", is the payload parsed again into a variant, which knows types but costs several times as much to read.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error')"
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_error')"
 _DECIMAL_TEXT = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 _MAYBE_NOT_A_STRING = r'\A([\[{"]|(true|false|[-+.0-9Ee]+)\z)'
 
@@ -26,27 +26,53 @@ _JSON_TYPES = {
     "OBJE": "object",
 }
 
-# Spark stops reading after the first JSON value. Parsing the payload in an array, followed by its own hash, and
-# finding that hash in second place proves that nothing else followed the value.
+# Spark stops reading after the first JSON value. Adding the payload's own hash as a last member, and finding it
+# there, proves that nothing followed the value.
 _SEAL = "string(xxhash64(_payload))"
-_SEALED = f"""concat('[', _payload, ',{{"_seal":', {_SEAL}, '}}]')"""
 
+# Spark reads a fraction, an exponent or -0 as a number and spells it anew, also inside arrays and objects. Where a
+# text may have come about that way, the payload is read once more with its numbers in marked strings. The mark
+# consists of code points that Unicode reserves for such internal use.
+_MAYBE_RESPELLED = r'\A([\[{]|"?-?Infinity|(0|-?[0-9]+\.[0-9E-]+)\z)'
+_UP_TO_A_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([-+.0-9Ee]++)'
+_MARK = "﷐﷯﷐"
 
-def with_document(df: DataFrame, payload: str, keys: Iterable[str] = ()) -> DataFrame:
+
+def _without_trailing_space(text: str) -> str:
+    return rf"trim(TRAILING ' \t\n\r' FROM {text})"
+
+
+def with_document(df: DataFrame, payload: str, keys: Collection[str] = ()) -> DataFrame:
     """Add the parsed form of column `payload`, from which the other functions of this module read the `keys`.
 
-    A repeated key's last value wins; for that, ``spark.sql.variant.allowDuplicateKeys`` is turned on in the session.
+    Numbers keep the sender's spelling. Spark's parser takes up to 1,000 levels of nesting and numbers of up to 1,000
+    digits; beyond that, a payload is invalid.
+
+    A repeated key's last value wins. Spark decides that when it runs a plan, not when it is built, so
+    ``spark.sql.variant.allowDuplicateKeys`` is turned on in the session and must stay on.
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    texts = ", ".join(f"`{key}`: string" for key in (*keys, "_seal"))
-    wrapped = f"""concat('{{"items":', {_SEALED}, '}}')"""
-    parsed = f"from_json({wrapped}, 'items array<struct<{texts}>>, error string', {_STRICT})"
-    intact = f"_parsed.error IS NULL AND get(_parsed.items, 1)._seal = {_SEAL}"
+    schema = "".join(f"`{key}` string, " for key in (*keys, "_seal")) + "_error string"
+    unclosed = _without_trailing_space("if(endswith(_body, '}'), left(_body, length(_body) - 1), NULL)")
+    sealed = f"""concat(_body, if(endswith(_body, '{{'), '', ','), '"_seal":', {_SEAL}, '}}')"""
+    intact = f"_parsed._error IS NULL AND _parsed._seal = {_SEAL}"
+    in_doubt = " OR ".join(f"_parsed.`{key}` RLIKE r'{_MAYBE_RESPELLED}'" for key in keys) or "false"
+    marked = f"""regexp_replace(_sealed, r'{_UP_TO_A_NUMBER}', '$1"{_MARK}$2{_MARK}"')"""
+    texts = "".join(
+        f"""coalesce(regexp_replace(_marked.`{key}`, '"?{_MARK}"?', ''), _parsed.`{key}`) AS `{key}`, """
+        for key in keys
+    )
     # No filter is pushed through a generator, which keeps later filters from parsing the payload again.
     return (
-        df.selectExpr("*", f"{payload} AS _payload")
-        .selectExpr("*", f"{parsed} AS _parsed")
-        .selectExpr("* EXCEPT (_parsed)", f"stack(1, if({intact}, get(_parsed.items, 0), NULL)) AS _texts")
+        df.selectExpr("*", f"{payload} AS _payload", f"{_without_trailing_space(payload)} AS _body")
+        .selectExpr("* EXCEPT (_body)", f"{unclosed} AS _body")
+        .selectExpr("* EXCEPT (_body)", f"{sealed} AS _sealed")
+        .selectExpr("*", f"from_json(_sealed, '{schema}', {_STRICT}) AS _parsed")
+        .selectExpr("*", f"if({intact} AND ({in_doubt}), from_json({marked}, '{schema}', {_STRICT}), NULL) AS _marked")
+        .selectExpr(
+            "* EXCEPT (_sealed, _parsed, _marked)",
+            f"stack(1, if({intact}, struct({texts}true AS _intact), NULL)) AS _texts",
+        )
     )
 
 
@@ -66,7 +92,8 @@ def _is(key: str, *json_types: str) -> str:
 
 def is_valid() -> Column:
     """Whether the payload is exactly one JSON value, of any type."""
-    sealed = f"try_variant_get(try_parse_json({_SEALED}), '$[1]._seal', 'string') <=> {_SEAL}"
+    in_array = f"try_parse_json(concat('[', _payload, ',', {_SEAL}, ']'))"
+    sealed = f"try_variant_get({in_array}, '$[1]', 'string') <=> {_SEAL}"
     return F.expr(f"CASE WHEN _texts IS NOT NULL THEN true ELSE {sealed} END")
 
 
@@ -114,16 +141,26 @@ def boolean(key: str) -> Column:
     return F.expr(f"if({_is(key, 'boolean')}, {_text(key)} = 'true', NULL)")
 
 
+def _whole_part(number: str) -> str:
+    """The digits before the point of a JSON number with an exponent; twenty digits if it has more than that."""
+    significant = rf"trim(LEADING '0' FROM replace(regexp_extract({number}, r'[0-9.]+', 0), '.'))"
+    decimals = rf"length(regexp_extract({number}, r'\.([0-9]+)'))"
+    exponent = f"try_cast(regexp_extract({number}, '[Ee](.+)') AS double)"
+    count = f"int(least(greatest(length({significant}) - {decimals} + {exponent}, 0), 20))"
+    return f"concat(if(startswith({number}, '-'), '-0', '0'), rpad({significant}, {count}, '0'))"
+
+
 def integer(key: str, sql_type: str, *, otherwise: int | None = None, booleans: bool = False) -> Column:
-    """A number or decimal string cut toward zero, or null if that does not fit `sql_type`.
+    """A number or decimal string cut toward zero, exactly, or null if that does not fit `sql_type`.
 
     With `booleans`, true and false are 1 and 0. Anything else, absence included, gives `otherwise`.
     """
     digits = _text(key)
-    castable = _is(key, "number", "boolean") if booleans else _is(key, "number")
+    is_boolean = f"{digits} IN ('true', 'false') AND {_is(key, 'boolean')}" if booleans else "false"
     return F.expr(
         f"""CASE WHEN {digits} RLIKE r'{_DECIMAL_TEXT}' THEN try_cast(substring_index({digits}, '.', 1) AS {sql_type})
-            WHEN {castable} THEN try_cast({_value(key)} AS {sql_type})
+            WHEN {digits} RLIKE '[0-9][Ee]' AND {_is(key, "number")} THEN try_cast({_whole_part(digits)} AS {sql_type})
+            WHEN {is_boolean} THEN int({digits} = 'true')
             ELSE {"NULL" if otherwise is None else otherwise} END"""
     )
 

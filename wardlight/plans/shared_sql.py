@@ -33,15 +33,18 @@ def zone(text: str) -> str:
 def documents(table: str, payload: str) -> str:
     """The table with ``valid``, ``is_object`` and ``f``, a map from each top-level key to its kind and text."""
     bare = rf"""regexp_replace({payload}, '"(\\.|[^"\\])*"', '0', 'g')"""
+    # DuckDB would spell numbers anew, so it gets them as marked strings.
+    tokens = rf"""regexp_extract_all({payload}, '"(\\.|[^"\\])*"|[-\d][-+.\deE]*|[^-"\d]+')"""
+    marked = rf"""[if(regexp_matches(token, '^[-\d]'), '"~number~' || token || '"', token) FOR token IN {tokens}]"""
     return rf"""(
         SELECT *, (
             SELECT map(list(key), list(field)) FROM (
                 SELECT key, arg_max({{
-                    'kind': CASE type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'number'
-                        WHEN 'UBIGINT' THEN 'number' WHEN 'DOUBLE' THEN 'number' ELSE lower(type) END,
-                    'text': value ->> '$'
+                    'kind': CASE WHEN starts_with(value ->> '$', '~number~') THEN 'number'
+                        WHEN type = 'VARCHAR' THEN 'string' ELSE lower(type) END,
+                    'text': regexp_replace(value ->> '$', '"?~number~([^"]*)"?', '\1', 'g')
                 }}, id) AS field
-                FROM json_each(CASE WHEN is_object THEN {payload} ELSE '{{}}' END) GROUP BY key
+                FROM json_each(CASE WHEN is_object THEN array_to_string({marked}, '') ELSE '{{}}' END) GROUP BY key
             )
         ) AS f
         FROM (
