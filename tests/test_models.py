@@ -139,6 +139,28 @@ def test_smoothing_matches_the_sum_over_all_paths():
         np.testing.assert_allclose(found, expected)
 
 
+def test_regimes_over_several_hours_equal_an_uncut_pass(spark):
+    # Noisy vitals between two states make each slot depend on its neighbours. The gaps lie inside an hour, across a
+    # full hour, and just short of breaking the sequence at another.
+    gaps = [(4000, 4100), (7150, 7230), (10770, 10830)]
+    seconds = np.array([second for second in range(0, 5 * 3600, 10) if not any(a < second < b for a, b in gaps)])
+    vitals = np.random.default_rng(0).normal([75, 95], [7, 2], (len(seconds), 2)).round().clip(max=[220, 100])
+    readings = numbered(
+        reading(int(second), heart_rate=int(pulse), oxygen_level=int(oxygen))
+        for second, (pulse, oxygen) in zip(seconds, vitals)
+    )
+    begins = np.diff(seconds, prepend=-100) > regimes.MAX_GAP_SECONDS
+    states, moves, likelihood = regimes.smooth(regimes.PRIOR, vitals - vitals.mean(0), begins)
+
+    hours = regimes.patient_hours(frame(spark, "telemetry", readings))
+    expected = regimes.expectations(regimes.PRIOR, hours)
+    np.testing.assert_allclose(expected["moves"], moves, atol=1e-9)
+    np.testing.assert_allclose(expected["starts"], states[begins].sum(0), atol=1e-9)
+    np.testing.assert_allclose(expected["likelihood"], likelihood)
+    stretches = rows_of(regimes.segment(hours, regimes.PRIOR).orderBy("started_at"), "regime", "windows")
+    assert [name for name, slots in stretches for _ in range(slots)] == [regimes.REGIMES[n] for n in states.argmax(1)]
+
+
 def test_planted_regimes_are_recovered(spark):
     rng = random.Random(0)
     shifts = {"rest": (0, 0), "activity": (25, 0), "deterioration": (12, -9)}

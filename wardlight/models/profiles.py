@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.moments import exact_square, population_variance
 from wardlight.functions.rules import FAST_PULSE, IN_CONTACT, LOW_OXYGEN, SLOW_PULSE
+from wardlight.models.training import UNTIL_CONVERGED
 from wardlight.operators.neighbours import nearest_neighbours
 from wardlight.operators.salting import SALT, salted_by_arrival
 from wardlight.scratch import checkpointed, stored
@@ -17,8 +18,6 @@ MIN_READINGS = 30
 ANOMALY_SCORE = 13.82
 _MIN_DETERMINANT = 1e-6
 
-_MIN_TASKS, _PROFILES_PER_TASK = 4, 250_000
-
 _TRAITS = ("avg_heart_rate", "stddev_heart_rate", "avg_oxygen")
 _AXES = tuple(f"{trait}_z" for trait in _TRAITS)
 
@@ -62,16 +61,17 @@ def similar_patients(readings: DataFrame, count: int = 5) -> DataFrame:
     return nearest_neighbours(profiles(readings), "patient_id", _AXES, count)
 
 
-def vital_groups(readings: DataFrame, groups: int = 4, seed: int = 1) -> DataFrame:
-    """k-means groups of the standardised profiles, numbered by rising mean heart rate."""
+def vital_groups(readings: DataFrame, groups: int = 4, seed: int = 1, partitions: int = 16) -> DataFrame:
+    """k-means groups of the standardised profiles, numbered by rising mean heart rate.
+
+    The seeded start depends on where each row lies, so the profiles are first laid out in a fixed number of
+    `partitions`. Like the seed, that number selects the start; neither the data's size nor the cluster does.
+    """
     points = profiles(readings).withColumn("features", array_to_vector(F.array(*_AXES)))
-    patients = points.count()
-    if patients == 0:
+    if points.isEmpty():
         return points.select("patient_id", *_TRAITS, F.lit(0).alias("group_id"))
-    # The seeded start depends on where each row lies, so the layout is fixed first.
-    partitions = _MIN_TASKS + patients // _PROFILES_PER_TASK
     laid_out = points.repartition(partitions, "patient_id").sortWithinPartitions("patient_id")
-    model = KMeans(k=groups, seed=seed, maxIter=50, tol=1e-3).fit(laid_out)
+    model = KMeans(k=groups, seed=seed, maxIter=UNTIL_CONVERGED, tol=1e-3).fit(laid_out)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     return model.transform(points).select("patient_id", *_TRAITS, numbers[F.col("prediction")].alias("group_id"))

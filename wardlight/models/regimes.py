@@ -4,8 +4,9 @@ A hidden Markov model with Gaussian outputs over ten-second slots, learned from
 are taken relative to each patient's own mean, so that states tell how someone is doing and not who they are. All
 states share their variances; with their own, they learn to tell steady sensors from noisy ones instead.
 
-A sequence is a patient's slots within one hour and without a long silence, so at most 360 however busy the device.
-In each iteration the tasks run the forward-backward pass over their sequences; Spark adds up a few dozen numbers.
+A sequence is a patient's slots up to the next long silence, and can go on for weeks. The unit of work is an hour of
+it, so at most 360 slots however busy the device. Each hour is first reduced to a transfer matrix. Chaining those
+tells every hour what precedes and follows it, so its own forward-backward pass gives the result of an uncut one.
 """
 
 import sys
@@ -62,36 +63,69 @@ PRIOR = Model(
 )
 
 
-def smooth(model: Model, vitals: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-    """Forward-backward over sequences laid end to end, all of them one step at a time.
-
-    Returns each slot's state probabilities, the expected moves between states, and the log-likelihood.
-    """
+def _fits(model: Model, vitals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How well each state explains each slot, relative to the best state; and the logarithm of that best fit."""
     deviations = (vitals[:, None] - model.means) ** 2 / model.variances
     log_fit = -0.5 * (deviations + np.log(2 * np.pi * model.variances)).sum(2)
     best = log_fit.max(1, keepdims=True)
-    fit = np.exp(log_fit - best)
+    return np.exp(log_fit - best), best
 
+
+def _steps(begins: np.ndarray) -> list[np.ndarray]:
+    """For sequences laid end to end: the first rows of all of them, then the second rows, and so on."""
     continues = np.append(~begins, False)
     steps = [np.flatnonzero(begins)]
     while len(following := steps[-1][continues[steps[-1] + 1]] + 1):
         steps.append(following)
+    return steps
+
+
+def _normalised(weights: np.ndarray) -> np.ndarray:
+    return weights / weights.sum(tuple(range(1, weights.ndim)), keepdims=True)
+
+
+def _entering(model: Model, before: np.ndarray) -> np.ndarray:
+    """The chances of a slot's states, given those of the slot `before` it, which are all zero if there is none."""
+    return np.where(before.any(1, keepdims=True), before @ model.moves, model.start)
+
+
+def smooth(
+    model: Model,
+    vitals: np.ndarray,
+    begins: np.ndarray,
+    before: np.ndarray | None = None,
+    after: np.ndarray | None = None,
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """Forward-backward over sequences laid end to end, all of them one step at a time.
+
+    If they are parts of longer ones, `before` has for each the state probabilities of the slot that precedes it,
+    and `after` how well each of its last states explains what follows.
+
+    Returns each slot's state probabilities, the expected moves into these slots, and their log-likelihood.
+    """
+    fit, best = _fits(model, vitals)
+    steps = _steps(begins)
+    before = np.zeros((len(steps[0]), _STATES)) if before is None else before
 
     forward, backward, scale = np.empty_like(fit), np.ones_like(fit), np.empty_like(best)
     for step, rows in enumerate(steps):
-        joint = (forward[rows - 1] @ model.moves if step else model.start) * fit[rows]
+        joint = (forward[rows - 1] @ model.moves if step else _entering(model, before)) * fit[rows]
         scale[rows] = joint.sum(1, keepdims=True)
         forward[rows] = joint / scale[rows]
+    if after is not None:
+        ends = np.append(begins[1:], True)
+        backward[ends] = after / (forward[ends] * after).sum(1, keepdims=True)
     moves = np.zeros_like(model.moves)
-    for rows in reversed(steps[1:]):
+    for step, rows in reversed(list(enumerate(steps))):
         ahead = fit[rows] * backward[rows] / scale[rows]
-        backward[rows - 1] = ahead @ model.moves.T
-        moves += model.moves * (forward[rows - 1].T @ ahead)
+        moves += model.moves * ((forward[rows - 1] if step else before).T @ ahead)
+        if step:
+            backward[rows - 1] = ahead @ model.moves.T
     return forward * backward, moves, float((np.log(scale) + best).sum())
 
 
 def _unpack(hours: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every slot: its row in `hours`, its vitals relative to the patient's, and whether it begins a sequence."""
+    """Per slot: its row in `hours`, its vitals less the patient's, and whether it opens its hour or follows a gap."""
     rows, flat = hours["slots"].value_parent_indices().to_numpy(), hours["slots"].flatten()
     seconds = flat.field("second").to_numpy()
     vitals = np.column_stack(
@@ -101,6 +135,85 @@ def _unpack(hours: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return rows, vitals, begins
 
 
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix[0].size, matrix.ravel())
+
+
+def _transfers(model: Model, hours: pa.RecordBatch) -> np.ndarray:
+    """For each hour and state of its first slot: the relative chance of its vitals together with each last state."""
+    rows, vitals, begins = _unpack(hours)
+    fit = _fits(model, vitals)[0]
+    first_slots, *later = _steps(np.diff(rows, prepend=-1) != 0)
+    transfers = np.eye(_STATES) * fit[first_slots, None]
+    for slots_at_step in later:
+        moves = np.where(begins[slots_at_step, None, None], model.start, model.moves)
+        transfers[rows[slots_at_step]] = _normalised(transfers[rows[slots_at_step]] @ moves * fit[slots_at_step, None])
+    return transfers
+
+
+def _messages(model: Model, transfers: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`before` and `after`, as `smooth` takes them, for chains of hours laid end to end."""
+    before, after = np.zeros(transfers.shape[:2]), np.ones(transfers.shape[:2])
+    steps = _steps(begins)[1:]
+    for rows in steps:
+        before[rows] = _normalised(np.einsum("hi,hij->hj", _entering(model, before[rows - 1]), transfers[rows - 1]))
+    for rows in reversed(steps):
+        after[rows - 1] = _normalised(np.einsum("hij,hj->hi", transfers[rows], after[rows]) @ model.moves.T)
+    return before, after
+
+
+def _with_messages(model: Model, hours: DataFrame) -> DataFrame:
+    """Add ``before`` and ``after`` to each hour. Only its matrix, not its slots, meets the patient's other hours."""
+
+    def reduce_hours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = batch.select(["patient_id", "first", "last"])
+            yield ends.append_column("transfer", _as_lists(_transfers(model, batch)))
+
+    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch["hours"].value_parent_indices().to_numpy()
+            first, last, transfers = batch["hours"].flatten().flatten()
+            silent = first.to_numpy()[1:] - last.to_numpy()[:-1] > MAX_GAP_SECONDS
+            matrices = transfers.flatten().to_numpy().reshape(-1, _STATES, _STATES)
+            messages = _messages(model, matrices, np.append(True, (np.diff(rows) != 0) | silent))
+            columns = [batch["patient_id"].take(rows), first, *map(_as_lists, messages)]
+            yield pa.record_batch(columns, ["patient_id", "first", "before", "after"])
+
+    hours = hours.selectExpr("*", "slots[0].second AS first", "element_at(slots, -1).second AS last")
+    messages = (
+        hours.where(f"pmod(first, {HOUR}) < {MAX_GAP_SECONDS} OR pmod(last, {HOUR}) >= {HOUR - MAX_GAP_SECONDS}")
+        .mapInArrow(reduce_hours, "patient_id bigint, first bigint, last bigint, transfer array<double>")
+        .groupBy("patient_id")
+        .agg(F.expr("sort_array(collect_list(struct(first, last, transfer))) AS hours"))
+        .mapInArrow(chain, "patient_id bigint, first bigint, before array<double>, after array<double>")
+    )
+    return hours.join(messages, ["patient_id", "first"], "left").withColumns(
+        {"before": F.coalesce("before", F.lit([0.0] * _STATES)), "after": F.coalesce("after", F.lit([1.0] * _STATES))}
+    )
+
+
+class _Smoothed(NamedTuple):
+    """Per slot of some hours: its hour's row, vitals, whether it starts a sequence, and states. Then two totals."""
+
+    rows: np.ndarray
+    vitals: np.ndarray
+    starts: np.ndarray
+    states: np.ndarray
+    moves: np.ndarray
+    likelihood: float
+
+
+def _smooth_hours(model: Model, hours: pa.RecordBatch) -> _Smoothed:
+    rows, vitals, begins = _unpack(hours)
+    before, after = np.zeros((begins.sum(), _STATES)), np.ones((begins.sum(), _STATES))
+    before[np.diff(rows[begins], prepend=-1) != 0] = hours["before"].flatten().to_numpy().reshape(-1, _STATES)
+    after[np.diff(rows[begins], append=-1) != 0] = hours["after"].flatten().to_numpy().reshape(-1, _STATES)
+    starts = begins.copy()
+    starts[begins] = ~before.any(1)
+    return _Smoothed(rows, vitals, starts, *smooth(model, vitals, begins, before, after))
+
+
 def patient_hours(readings: DataFrame) -> DataFrame:
     """Each patient's ``slots`` by the hour, with their overall mean vitals. Sensor error codes are left out."""
     slot = F.struct(F.unix_seconds("slot_start").alias("second"), "heart_rate", "oxygen_level")
@@ -119,15 +232,14 @@ def patient_hours(readings: DataFrame) -> DataFrame:
     return checkpointed(hours.select("patient_id", "slots").join(usual, "patient_id"))
 
 
-def _expectations(model: Model, hours: DataFrame) -> dict[str, np.ndarray]:
+def expectations(model: Model, hours: DataFrame) -> dict[str, np.ndarray]:
     """The statistics of `_STATISTIC_SHAPES` that `model` expects, added up over all sequences."""
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, vitals, begins = _unpack(batch)
-            states, moves, likelihood = smooth(model, vitals, begins)
+            _, vitals, starts, states, moves, likelihood = _smooth_hours(model, batch)
             statistics = {
-                "starts": states[begins].sum(0),
+                "starts": states[starts].sum(0),
                 "moves": moves,
                 "visits": states.sum(0),
                 "totals": states.T @ vitals,
@@ -136,7 +248,8 @@ def _expectations(model: Model, hours: DataFrame) -> dict[str, np.ndarray]:
             }
             yield pa.record_batch({"name": list(statistics), "cells": list(map(np.ravel, statistics.values()))})
 
-    cells = hours.mapInArrow(per_batch, "name string, cells array<double>").select("name", F.posexplode("cells"))
+    partial_sums = _with_messages(model, hours).mapInArrow(per_batch, "name string, cells array<double>")
+    cells = partial_sums.select("name", F.posexplode("cells"))
     sums = {name: np.zeros(shape) for name, shape in _STATISTIC_SHAPES.items()}
     for name, position, value in cells.groupBy("name", "pos").sum("col").collect():
         sums[name].flat[position] = value
@@ -151,18 +264,17 @@ def _best_fit(expected: dict[str, np.ndarray]) -> Model:
     return Model(starts / starts.sum(), moves / moves.sum(1, keepdims=True), means, variances.clip(_MIN_VARIANCE))
 
 
-def learn(hours: DataFrame, max_iterations: int = 20, tolerance: float = 2e-3) -> Model:
+def learn(hours: DataFrame, tolerance: float = 2e-3) -> Model:
     """Fit the model to `patient_hours`, with its states in the order of `REGIMES`: by pulse, lowest oxygen last.
 
-    Stops when an iteration gains less than `tolerance` in log-likelihood per slot.
+    Goes on until an iteration gains no more than `tolerance` in log-likelihood per slot, however long that takes.
     """
-    model, likelihood = PRIOR, -np.inf
-    for _ in range(max_iterations):
-        expected = _expectations(model, hours)
+    model, likelihood, gain = PRIOR, -np.inf, np.inf
+    while gain > tolerance:
+        expected = expectations(model, hours)
         model = _best_fit(expected)
         before, likelihood = likelihood, expected["likelihood"] / max(expected["visits"].sum(), 1)
-        if likelihood - before < tolerance:
-            break
+        gain = likelihood - before
     least_oxygen = model.means[:, 1].argmin()
     order = [*(state for state in model.means[:, 0].argsort() if state != least_oxygen), least_oxygen]
     return Model(model.start[order], model.moves[order][:, order], model.means[order], model.variances)
@@ -173,13 +285,13 @@ def segment(hours: DataFrame, model: Model) -> DataFrame:
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, vitals, begins = _unpack(batch)
-            states = smooth(model, vitals, begins)[0]
+            rows, _, _, states, _, _ = _smooth_hours(model, batch)
             columns = [batch["patient_id"].take(rows), batch["slots"].flatten(), states.argmax(1), states.max(1)]
             yield pa.record_batch(columns, ["patient_id", "slot", "state", "confidence"])
 
     slot = "struct<second: bigint, heart_rate: double, oxygen_level: double>"
-    labelled = hours.mapInArrow(label, f"patient_id bigint, slot {slot}, state bigint, confidence double")
+    schema = f"patient_id bigint, slot {slot}, state bigint, confidence double"
+    labelled = _with_messages(model, hours).mapInArrow(label, schema)
     stretches = Timeline(("patient_id",), "at").runs(
         labelled.selectExpr("patient_id", "timestamp_seconds(slot.second) AS at", "slot.*", "state", "confidence"),
         ["state"],

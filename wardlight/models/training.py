@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 _REGULARISATION = 1e-4
 
+# Spark's fits stop silently at their iteration limit. With this one, only their tolerance ends them.
+UNTIL_CONVERGED = 2**31 - 1
+
 
 def _with_features(examples: DataFrame, features: Sequence[str]) -> DataFrame:
     values = ", ".join(f"zeroifnull(double({feature}))" for feature in features)
@@ -36,7 +39,7 @@ class RiskModel:
     def train(self, examples: DataFrame, path: str) -> None:
         """Fit the model and save it to the new folder `path`."""
         rows = _training_rows(examples, self.features, "label", [0.0, 1.0])
-        LogisticRegression(regParam=_REGULARISATION, tol=1e-4).fit(rows).save(path)
+        LogisticRegression(regParam=_REGULARISATION, maxIter=UNTIL_CONVERGED, tol=1e-4).fit(rows).save(path)
 
     def score(self, examples: DataFrame, path: str) -> DataFrame:
         """Add ``score``, the probability of the label under the model saved at `path`."""
