@@ -1,7 +1,10 @@
 """Contact tracing against a minute-by-minute replay, and in crowds."""
 
+import random
 from itertools import groupby
 
+import pytest
+
 from tests.support import assert_same_rows, duckdb_over, frame, numbered, reading, rows_of
 from wardlight.plans import boards_sql, reading_reports, reading_reports_sql
 from wardlight.reports import contacts
@@ -21,15 +24,32 @@ def test_exposure_chains(spark, data_dir):
     assert_same_rows(rows_of(reading_reports.exposure_chains(spark, data_dir)), expected)
 
 
-def test_one_huge_gathering_is_clustered_without_its_pairs(spark):
+@pytest.mark.parametrize("minutes", [1, 5])
+def test_a_huge_gathering_is_clustered_without_its_pairs(spark, minutes):
     size = 200_000
-    crowd = spark.range(size).selectExpr(
-        "id AS seq", "id * 1000 AS patient_id", "timestamp_seconds(0) AS event_time", "'Hall' AS location_zone"
+    crowd = spark.range(size * minutes).selectExpr(
+        "id AS seq",
+        f"id % {size} * 1000 AS patient_id",
+        f"timestamp_seconds(id div {size} * 60) AS event_time",
+        "'Hall' AS location_zone",
     )
     clusters = contacts.clusters(crowd).groupBy("cluster_id", "cluster_size", "direct_contacts").count()
     assert rows_of(clusters) == [(0, size, size - 1, size)]
 
 
+def test_contacts_in_overlapping_crowds_and_small_rooms_count_once(spark):
+    rng = random.Random(0)
+    patients = [rng.randrange(-(2**62), 2**62) for _ in range(900)]
+    gatherings = [set(rng.sample(patients, size)) for size in [300, 400, 257, 256, *[3] * 200]]
+    readings = numbered(reading(60 * minute, patient) for minute, met in enumerate(gatherings) for patient in met)
+    expected = [
+        (patient, len(set().union(*(met for met in gatherings if patient in met))) - 1)
+        for patient in set().union(*gatherings)
+    ]
+    clusters = contacts.clusters(frame(spark, "telemetry", readings))
+    assert_same_rows(rows_of(clusters, "patient_id", "direct_contacts"), expected)
+
+
 def test_a_crowd_is_counted_in_full(spark):
     size = 600
     readings = numbered(reading(second, n * 3 - 900) for n in range(size) for second in (0, 300))

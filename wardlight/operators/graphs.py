@@ -1,37 +1,38 @@
 """Graph algorithms as repeated joins. Iterations are stored, and go on until nothing is left to do."""
 
 from collections.abc import Iterator
-from itertools import count
+from itertools import batched, count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.scratch import stored
+from wardlight.scratch import Scratch, stored
 
 _STEPS_PER_PLAN = 5
+# So many Arrow batches of edges, a million edges by default, are merged in memory at once.
+_BATCHES_AT_ONCE = 100
 
 
 def _as_stars(edges: DataFrame, salt: int) -> DataFrame:
-    """Edges that connect the same nodes: within each task, every connected part becomes a star on its lowest hash."""
-
-    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
-        ends, hashes = np.array(pa.Table.from_batches(batches).columns).reshape(2, -1)
-        nodes, first, numbers = np.unique(ends, return_index=True, return_inverse=True)
-        by_hash = hashes[first].argsort()
-        a, b = by_hash.argsort()[numbers].reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"a": nodes[by_hash][root], "b": nodes[by_hash]})
+    """Edges that connect the same nodes: within each chunk, every connected part becomes a star on its lowest hash."""
+
+    def per_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in batched(batches, _BATCHES_AT_ONCE):
+            ends, hashes = np.array(pa.Table.from_batches(chunk).columns).reshape(2, -1)
+            nodes, first, numbers = np.unique(ends, return_index=True, return_inverse=True)
+            by_hash = hashes[first].argsort()
+            a, b = by_hash.argsort()[numbers].reshape(2, -1)
+            root = np.arange(len(nodes))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root != root[root]).any():
+                    root = root[root]
+            yield pa.record_batch({"a": nodes[by_hash][root], "b": nodes[by_hash]})
 
     hashed = edges.selectExpr("a", "b", f"xxhash64(a, {salt})", f"xxhash64(b, {salt})")
-    return hashed.mapInArrow(per_task, "a bigint, b bigint")
+    return hashed.mapInArrow(per_chunk, "a bigint, b bigint")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -40,34 +41,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Randomised contraction (Boegeholz, Brand and Todor, 2020): every node joins the neighbour with the lowest
     hash, and edges are redrawn between the groups. The graph never grows, and its nodes shrink by a constant
     share each time, so even a long chain needs only a logarithmic number of iterations. Each task first merges
-    what its own split of the edges connects, which saves the many late iterations on almost nothing.
+    what its edges connect, chunk by chunk, which saves the many late iterations on almost nothing.
     """
-    contractions = []
-    edges = stored(edges.select("a", "b"))
-    for salt in count():
-        groups = stored(
-            _as_stars(edges, salt)
-            .selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-            .groupBy("node")
-            .agg(F.expr(f"min_by(neighbour, xxhash64(neighbour, {salt})) AS component"))
-        )
-        contractions.append(groups)
-        edges = stored(
-            edges.join(groups.toDF("a", "group_a"), "a")
-            .join(groups.toDF("b", "group_b"), "b")
-            .where("group_a != group_b")
-            .selectExpr("least(group_a, group_b) AS a", "greatest(group_a, group_b) AS b")
-            .distinct()
-        )
-        if edges.isEmpty():
-            break
-
-    labels = contractions.pop()
-    for groups in reversed(contractions):
-        labels = groups.join(labels.toDF("component", "merged"), "component", "left").selectExpr(
-            "node", "coalesce(merged, component) AS component"
-        )
-    return labels
+    with Scratch(edges.sparkSession) as scratch:
+        contractions = []
+        edges = scratch.stored(edges.select("a", "b"))
+        for salt in count():
+            groups = scratch.stored(
+                _as_stars(edges, salt)
+                .selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
+                .groupBy("node")
+                .agg(F.expr(f"min_by(neighbour, xxhash64(neighbour, {salt})) AS component"))
+            )
+            contractions.append(groups)
+            redrawn = (
+                edges.join(groups.toDF("a", "group_a"), "a")
+                .join(groups.toDF("b", "group_b"), "b")
+                .where("group_a != group_b")
+                .selectExpr("least(group_a, group_b) AS a", "greatest(group_a, group_b) AS b")
+            )
+            edges = scratch.stored(redrawn.distinct(), replacing=edges)
+            if edges.isEmpty():
+                break
+
+        labels = contractions.pop()
+        for groups in reversed(contractions):
+            labels = groups.join(labels.toDF("component", "merged"), "component", "left").selectExpr(
+                "node", "coalesce(merged, component) AS component"
+            )
+        return stored(labels)
 
 
 def tree_depths(links: DataFrame) -> DataFrame:
@@ -76,17 +78,17 @@ def tree_depths(links: DataFrame) -> DataFrame:
     Every iteration doubles how far each node looks up.
     """
     reach = links.selectExpr("node", "parent AS ancestor", "1 AS depth", "true AS climbing")
-    while not reach.where("climbing").isEmpty():
-        above = reach.toDF("ancestor", "further", "height", "still_climbing")
-        reach = stored(
-            reach.join(above, "ancestor", "left").selectExpr(
+    with Scratch(links.sparkSession) as scratch:
+        while not reach.where("climbing").isEmpty():
+            above = reach.toDF("ancestor", "further", "height", "still_climbing")
+            doubled = reach.join(above, "ancestor", "left").selectExpr(
                 "node",
                 "coalesce(further, ancestor) AS ancestor",
                 "depth + coalesce(height, 0) AS depth",
                 "coalesce(still_climbing, false) AS climbing",
             )
-        )
-    return reach.select("node", "depth")
+            reach = scratch.stored(doubled, replacing=reach)
+        return stored(reach.select("node", "depth"))
 
 
 def reach_of_target(transitions: DataFrame, target: str, steps: int) -> DataFrame:
@@ -101,21 +103,21 @@ def reach_of_target(transitions: DataFrame, target: str, steps: int) -> DataFram
         stay.selectExpr("node", "node", "1.0D", "0")
     )
 
-    reached = stay.selectExpr("node", "1.0D AS chance", "0 AS moves")
-    for step in range(1, steps + 1):
-        reached = (
-            walk.join(reached.withColumnRenamed("node", "successor"), "successor")
-            .groupBy("node")
-            .agg(F.expr("sum(share * chance) AS chance"), F.expr("min(moves + cost) AS moves"))
-        )
-        if step % _STEPS_PER_PLAN == 0 or step == steps:
-            reached = stored(reached)
-
-    # Nodes that are further away have no chance, but still a distance.
-    for moves in count(steps):
-        frontier = reached.where(F.col("moves") == moves).selectExpr("node AS successor")
-        if frontier.isEmpty():
-            break
-        further = onward.join(frontier, "successor", "semi").select("node").distinct().join(reached, "node", "anti")
-        reached = stored(reached.union(further.selectExpr("node", "0.0D", str(moves + 1))))
-    return reached
+    with Scratch(transitions.sparkSession) as scratch:
+        reached = walked = stay.selectExpr("node", "1.0D AS chance", "0 AS moves")
+        for step in range(1, steps + 1):
+            walked = (
+                walk.join(walked.withColumnRenamed("node", "successor"), "successor")
+                .groupBy("node")
+                .agg(F.expr("sum(share * chance) AS chance"), F.expr("min(moves + cost) AS moves"))
+            )
+            if step % _STEPS_PER_PLAN == 0 or step == steps:
+                reached = walked = scratch.stored(walked, replacing=reached)
+
+        # Nodes that are further away have no chance, but still a distance.
+        for moves in count(steps):
+            frontier = reached.where(F.col("moves") == moves).selectExpr("node AS successor")
+            if frontier.isEmpty():
+                return stored(reached)
+            further = onward.join(frontier, "successor", "semi").select("node").distinct().join(reached, "node", "anti")
+            reached = scratch.stored(reached.union(further.selectExpr("node", "0.0D", str(moves + 1))), reached)

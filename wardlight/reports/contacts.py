@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.clock import MINUTE, period_number
 from wardlight.operators.graphs import connected_components, tree_depths
-from wardlight.operators.ranking import last_rows
+from wardlight.operators.ranking import with_position
 from wardlight.reports.zones import located
-from wardlight.scratch import checkpointed, stored
+from wardlight.scratch import Scratch, checkpointed, stored
 
 _GATHERING = ["zone", "minute"]
 _BEFORE_ANY_MINUTE = -(2**62)
@@ -73,28 +73,42 @@ def contact_pairs(readings: DataFrame) -> DataFrame:
     )
 
 
+def _rosters_met(attendees: DataFrame, rosters: DataFrame, *by: str) -> DataFrame:
+    """For each group `by` of the attendees, the union of the rosters of their gatherings, word by word."""
+    tiled = stored(rosters.join(attendees.select(*_GATHERING, "tile").distinct(), _GATHERING))
+    met = attendees.select(*by, *_GATHERING, "tile").join(tiled, [*_GATHERING, "tile"])
+    return met.groupBy(*by, "word").agg(F.bit_or("bits").alias("bits"))
+
+
 def _direct_contacts(members: DataFrame) -> DataFrame:
-    """How many different patients each member met.
+    """How many different patients each member met. Rosters are bitmaps, with 64 densely numbered patients a word.
 
-    A patient's largest gathering counts by its size alone. Their other gatherings are united as bitmaps of 64 ids
-    a word, and add whoever is not in the largest.
+    Patients who attend the same crowds meet the same people there, so that union is formed once for each such
+    ``pattern``. A patient's small gatherings then add whoever is not in it, at most a tile of people each.
     """
-    rosters = members.groupBy(*_GATHERING, "tiles", F.expr("patient_id >> 6 AS word")).agg(
-        F.expr("bit_or(1L << int(patient_id & 63)) AS bits")
+    # A set of crowds is identified by 128 bits. Numbering by it puts a crowd's members into few words.
+    hashes = ", ".join(f"bit_xor(if(tiles > 1, xxhash64({salt}, zone, minute), 0))" for salt in range(2))
+    patients = members.groupBy("patient_id").agg(F.expr(f"struct({hashes}) AS pattern"), F.min("host").alias("near"))
+    numbered = with_position(patients, "number", ["pattern", "near", "patient_id"])
+    seated = stored(members.join(numbered, "patient_id"))
+    rosters = stored(
+        seated.groupBy(*_GATHERING, F.expr("number >> 6 AS word")).agg(F.expr("bit_or(1L << int(number & 63)) AS bits"))
     )
-    largest = last_rows(members.select("patient_id", "size", *_GATHERING), ["patient_id"], ["size", *_GATHERING])
-    elsewhere = stored(members.join(largest, ["patient_id", *_GATHERING], "anti"))
-    needed = rosters.join(elsewhere.select(*_GATHERING).distinct(), _GATHERING, "semi")
-    met_elsewhere = (
-        elsewhere.join(needed.selectExpr("*", f"{_EVERY_TILE} AS tile").hint("merge"), [*_GATHERING, "tile"])
-        .groupBy("patient_id", "word")
-        .agg(F.bit_or("bits").alias("met"))
+
+    one_per_pattern = numbered.groupBy("pattern").agg(F.min("patient_id").alias("patient_id"))
+    in_crowds = seated.where("tiles > 1").join(one_per_pattern.select("patient_id"), "patient_id", "semi")
+    met_in_crowds = stored(_rosters_met(in_crowds, rosters, "pattern").withColumnRenamed("bits", "known"))
+    crowd_sizes = stored(met_in_crowds.groupBy("pattern").agg(F.expr("sum(bit_count(known)) AS in_crowds")))
+    elsewhere = (
+        _rosters_met(seated.where("tiles = 1"), rosters, "patient_id", "pattern")
+        .join(met_in_crowds, ["pattern", "word"], "left")
+        .groupBy("patient_id")
+        .agg(F.expr("sum(bit_count(bits & ~zeroifnull(known))) AS elsewhere"))
     )
     return (
-        largest.join(met_elsewhere, "patient_id", "left")
-        .join(rosters, [*_GATHERING, "word"], "left")
-        .groupBy("patient_id")
-        .agg(F.expr("max(size) - 1 + zeroifnull(sum(bit_count(met & ~zeroifnull(bits)))) AS direct_contacts"))
+        numbered.join(crowd_sizes, "pattern", "left")
+        .join(elsewhere, "patient_id", "left")
+        .selectExpr("patient_id", "zeroifnull(in_crowds) + zeroifnull(elsewhere) - 1 AS direct_contacts")
     )
 
 
@@ -102,7 +116,7 @@ def clusters(readings: DataFrame) -> DataFrame:
     """Every patient with the cluster of all whom any chain of contacts links them to, named by its lowest id."""
     members = attendance(readings)
     links = members.where("patient_id != host").selectExpr("host AS a", "patient_id AS b").distinct()
-    components = stored(connected_components(links))
+    components = connected_components(links)
     named = checkpointed(
         components.groupBy("component").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))
     )
@@ -120,35 +134,53 @@ def clusters(readings: DataFrame) -> DataFrame:
     )
 
 
-def _exposures(members: DataFrame, carriers: DataFrame) -> DataFrame:
-    """Who meets one of the `carriers` after that carrier's own minute ``since``, when, and ``via`` which one."""
-    infectious = (
+def _infectious(members: DataFrame, carriers: DataFrame) -> DataFrame:
+    """The tiles of gatherings that `carriers` attend after their minute ``since``, with the lowest as ``via``."""
+    return (
         members.join(carriers.select("patient_id", "since"), "patient_id")
         .where("minute > since")
         .groupBy(*_GATHERING, "tiles")
         .agg(F.min("patient_id").alias("via"))
         .selectExpr(*_GATHERING, "via", f"{_EVERY_TILE} AS tile")
     )
-    return members.join(infectious, [*_GATHERING, "tile"]).selectExpr("patient_id", "minute AS since", "via")
 
 
-def exposure_chains(readings: DataFrame, sources: DataFrame) -> DataFrame:
-    """Whom an infection could have reached from the `sources`, when, through whom, and in how many hops.
+def _first_exposures(members: DataFrame, sources: DataFrame, scratch: Scratch) -> DataFrame:
+    """The minute ``since`` which each patient who can be reached is exposed.
 
-    Each iteration follows only the patients whose exposure the one before moved earlier, until there are none.
+    Each iteration follows only the patients whose exposure the one before moved earlier, until there are none. It
+    also shrinks the attendance: a gathering that has been infectious has exposed all that it ever will, and one
+    that is no later than every exposure just found never will be.
     """
+    known = scratch.stored(sources.selectExpr("patient_id", f"{_BEFORE_ANY_MINUTE} AS since", "true AS moved"))
+    pending, marked = members, None
+    while (earliest := known.where("moved").agg(F.min("since")).first()[0]) is not None:
+        pending = pending.where(F.col("minute") > earliest)
+        infectious = _infectious(pending, known.where("moved"))
+        marked = scratch.stored(pending.join(infectious, [*_GATHERING, "tile"], "left"), replacing=marked)
+        pending = marked.where("via IS NULL").drop("via")
+        updated = (
+            known.selectExpr("patient_id", "since", "since AS was_since")
+            .union(marked.where("via IS NOT NULL").selectExpr("patient_id", "minute", "NULL"))
+            .groupBy("patient_id")
+            .agg(F.min("since").alias("since"), F.expr("NOT min(since) <=> min(was_since) AS moved"))
+        )
+        known = scratch.stored(updated, replacing=known)
+    return known.drop("moved")
+
+
+def exposure_chains(readings: DataFrame, sources: DataFrame) -> DataFrame:
+    """Whom an infection could have reached from the `sources`, when, through whom, and in how many hops."""
     members = attendance(readings)
-    known = stored(
-        sources.selectExpr("patient_id", f"{_BEFORE_ANY_MINUTE} AS since", "bigint(NULL) AS via", "true AS moved")
-    )
-    while not known.where("moved").isEmpty():
-        known = stored(
-            known.withColumn("was_since", F.col("since"))
-            .unionByName(_exposures(members, known.where("moved")), allowMissingColumns=True)
+    with Scratch(readings.sparkSession) as scratch:
+        exposed = _first_exposures(members, sources, scratch)
+        carriers = (
+            members.join(exposed.withColumnRenamed("since", "minute"), ["patient_id", "minute"])
+            .join(_infectious(members, exposed), [*_GATHERING, "tile"])
             .groupBy("patient_id")
-            .agg(F.min(F.struct("since", "via")).alias("first"), F.min("was_since").alias("was_since"))
-            .selectExpr("patient_id", "first.*", "NOT first.since <=> was_since AS moved")
+            .agg(F.min("via").alias("via"))
         )
+        known = stored(exposed.join(carriers, "patient_id", "left"))
     depths = tree_depths(known.where("via IS NOT NULL").selectExpr("patient_id AS node", "via AS parent"))
     return known.join(depths.withColumnRenamed("node", "patient_id"), "patient_id", "left").selectExpr(
         "patient_id",
