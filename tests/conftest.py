@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests import awkward
+from tests.replay import Replay
 from tests.support import write_tables
 from wardlight.session import build_session
 
@@ -25,6 +26,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -39,8 +42,8 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture(params=["awkward", "sf0.1"])
-def data_dir(request, awkward_dir, data_root) -> str:
-    return awkward_dir if request.param == "awkward" else str(data_root / request.param)
+def data_dir(request, awkward_dir) -> str:
+    return awkward_dir if request.param == "awkward" else str(request.getfixturevalue("data_root") / request.param)
 
 
 @pytest.fixture(scope="session")
@@ -49,6 +52,12 @@ def selected(request):
     return lambda test: [tuple(item.callspec.params.values()) for item in request.session.items if item.obj is test]
 
 
+@pytest.fixture
+def replay(spark, tmp_path, monkeypatch):
+    Replay.install(monkeypatch)
+    return Replay(spark, tmp_path)
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

@@ -10,6 +10,7 @@ from tests.support import assert_matches_sql, deliver, duckdb_over
 from wardlight.plans import streams
 from wardlight.schemas import TABLES
 from wardlight.streaming.detection import Detection
+from wardlight.streaming.windows import WindowJob
 
 _running: ContextVar["Replay"] = ContextVar("replay")
 
@@ -24,9 +25,13 @@ class Replay:
     @staticmethod
     def install(patch: pytest.MonkeyPatch) -> None:
         """Make the queries use the folder of the replay that runs them, and end the input only when it says so."""
-        finish = Detection.finish
+
+        def unless_more_comes(finish):
+            return lambda job: None if _running.get().more_to_come else finish(job)
+
         patch.setattr(streams, "new_folder", lambda *_: str(_running.get().work))
-        patch.setattr(Detection, "finish", lambda job: None if _running.get().more_to_come else finish(job))
+        for job in (Detection, WindowJob):
+            patch.setattr(job, "finish", unless_more_comes(job.finish))
 
     def run(self, name: str, *, more_to_come: bool = False, **arrivals: list[dict]) -> DataFrame:
         for table, rows in arrivals.items():

@@ -10,24 +10,31 @@ from tests.support import assert_matches_sql, duckdb_over, physical_plan
 from wardlight.plans.catalog import QUERIES
 
 
-@pytest.fixture(scope="module")
-def outcomes(spark, awkward_dir, data_root, empty_dir, selected):
-    """The selected comparisons, running side by side: each mostly waits for small jobs."""
-    folders = {"awkward": awkward_dir, "sample": str(data_root / "sf0.01"), "empty": empty_dir}
+@pytest.fixture(scope="module", params=["awkward", "sample", "empty"])
+def tables(request):
+    return request.param
+
 
-    def matching_rows(tables: str, name: str) -> int:
-        result = QUERIES[name](spark, folders[tables])
+@pytest.fixture(scope="module")
+def outcomes(spark, tables, selected, request):
+    """The selected comparisons on one set of tables, running side by side: each mostly waits for small jobs."""
+    if tables == "sample":
+        folder = str(request.getfixturevalue("data_root") / "sf0.01")
+    else:
+        folder = request.getfixturevalue(f"{tables}_dir")
+
+    def matching_rows(name: str) -> int:
+        result = QUERIES[name](spark, folder)
         assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
-        return assert_matches_sql(result, duckdb_over(folders[tables]), STATEMENTS[name])
+        return assert_matches_sql(result, duckdb_over(folder), STATEMENTS[name])
 
     with ThreadPoolExecutor(6) as pool:
-        yield {case: pool.submit(matching_rows, *case) for case in selected(test_matches_sql)}
+        yield {name: pool.submit(matching_rows, name) for on, name in selected(test_matches_sql) if on == tables}
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("tables", ["awkward", "sample", "empty"])
 def test_matches_sql(outcomes, tables, name):
-    assert outcomes[tables, name].result() > 0 or tables == "empty"
+    assert outcomes[name].result() > 0 or tables == "empty"
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))

@@ -1,6 +1,8 @@
 """The guarantees that jobs rely on: labelled writes happen once, whole or not at all."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from wardlight import scratch
-from wardlight.sources.stores import DELETED, AppendLog, KeyedTable, Snapshot
+from wardlight.sources.stores import DELETED, AppendLog, DailyTable, KeyedTable, Snapshot
 
 COLUMNS = {"key": "bigint", "value": "string"}
 
@@ -72,6 +74,67 @@ def test_merges_survive_compaction_and_only_own_versions_are_removed(spark, tmp_
     assert len(parts(tmp_path)) < 10
 
 
+def test_lookups_read_no_more_as_the_table_grows(spark, tmp_path, monkeypatch, settings):
+    monkeypatch.setattr(KeyedTable, "COMPACT_AFTER", 8)
+    monkeypatch.setattr(KeyedTable, "BUCKET_BYTES", 8_000)
+    settings({"spark.sql.shuffle.partitions": "1"})
+    rows_per_batch, files, sizes = 200, [], []
+    for step in range(100):
+        if step % 50 == 0:
+            table = KeyedTable(spark, str(tmp_path), COLUMNS, ["key"], owner=F.col("key"))
+        added = spark.range(step * rows_per_batch, (step + 1) * rows_per_batch, numPartitions=1)
+        # In place of one new key, each batch deletes one of the first batch's.
+        changes = added.selectExpr(
+            f"if(id % {rows_per_batch} = 0, {step}, id) AS key",
+            "md5(string(id)) AS value",
+            f"id % {rows_per_batch} = 0 AS {DELETED}",
+        )
+        table.merge(changes, f"batch-{step}")
+        if step % 3 == 0:
+            paths = [Path(urlparse(uri).path) for uri in table.read(of=spark.range(150, 151, 1, 1)).inputFiles()]
+            files.append(len(paths))
+            sizes.append(sum(path.stat().st_size for path in paths))
+    assert max(files) <= KeyedTable.COMPACT_AFTER
+    assert max(sizes[-12:]) < 1.5 * max(sizes[:12])
+    assert set(content(table, of=spark.range(90, 110))) == set(range(100, 110))
+    assert table.read().count() == 100 * (rows_per_batch - 1) - 99
+
+
+def test_expired_rows_fall_away_at_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "COMPACT_AFTER", 1)
+    table = KeyedTable(spark, str(tmp_path), COLUMNS, ["key"])
+    table.merge(table_of(spark, k1="old", k2="old"))
+    table.merge(table_of(spark, k2="new"), expired=F.col("value") == "old")
+    assert content(table) == {2: "new"}
+
+
+def test_outdated_parts_of_earlier_runs_are_listed_but_not_removed(spark, tmp_path):
+    for step in range(8):
+        snapshot = Snapshot(spark, str(tmp_path), COLUMNS)
+        snapshot.replace(table_of(spark, k1=str(step)))
+    assert snapshot.outdated() == sorted(parts(tmp_path))[:2]
+
+
+def test_replaced_days_go_with_the_next_write(spark, tmp_path):
+    table = DailyTable(spark, str(tmp_path), {"key": "bigint", "day": "date"}, "day")
+    for key in range(3):
+        table.replace_days(spark.sql(f"SELECT {key} AS key, DATE '2025-03-01' AS day"))
+    assert rows_of(table.read(), "key") == [(2,)]
+    assert len(list(tmp_path.glob("*/day=*"))) == 2 and len(table.outdated()) == 1
+
+
+def test_scratch_removes_only_its_own_tables(spark):
+    def exists(table):
+        return Path(urlparse(table.inputFiles()[0]).path).exists()
+
+    lasting = scratch.stored(spark.range(1))
+    with scratch.Scratch(spark) as working:
+        first = working.stored(lasting, replacing=lasting)
+        second = working.stored(first, replacing=first)
+        assert (exists(lasting), exists(first), exists(second)) == (True, False, True)
+    assert (exists(lasting), exists(second)) == (True, False)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=scratch.CHECKPOINT_SETTING):

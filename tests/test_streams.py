@@ -1,42 +1,28 @@
 """What the streaming jobs do besides their result: side tables, outages, and running on the wall clock."""
 
-import time
 from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward
-from tests.replay import Replay
 from tests.statements import STATEMENTS
-from tests.support import at, deliver, frame, numbered, raw_message, reading, rows_of
+from tests.support import alert, at, deliver, eventually, frame, numbered, raw_message, reading, rows_of
 from wardlight.alerting import ingest
 from wardlight.alerting.detection import stateless_alerts
 from wardlight.plans import boards_sql, detection_sql, streams
 from wardlight.sources import broker
 from wardlight.sources.folders import Folder
 from wardlight.sources.stores import AppendLog
-from wardlight.sources.tables import stream_table
+from wardlight.sources.tables import LOG_MARK, stream_table
 from wardlight.streaming.channels import Channels
 from wardlight.streaming.consumers import NurseStations, archive_alerts, history_table, pin_store, status_store
 from wardlight.streaming.detection import Detection
+from wardlight.streaming.incidents import falls_after_low_oxygen
 from wardlight.streaming.runner import Runner
 from wardlight.streaming.system import MonitoringSystem
 
 
-@pytest.fixture
-def replay(spark, tmp_path, monkeypatch):
-    Replay.install(monkeypatch)
-    return Replay(spark, tmp_path)
-
-
-def eventually(condition, seconds=120):
-    deadline = time.monotonic() + seconds
-    while not condition():
-        assert time.monotonic() < deadline, "timed out"
-        time.sleep(0.5)
-
-
 def test_detection_completes_a_batch_that_reached_only_some_channels(spark, replay, monkeypatch):
     publish = Folder.publish
 
@@ -80,9 +66,30 @@ def test_late_readings_go_to_the_side_table(spark, replay):
     assert rows_of(spark.read.parquet(f"{replay.work}/late"), "seq") == [(1,)]
 
 
-def test_silence_is_reported_while_the_device_is_still_silent(spark, replay):
-    replay.run("silent_incident_stream", telemetry=numbered([reading(0, oxygen_level=80), reading(61, 2)]))
-    assert rows_of(spark.read.parquet(f"{replay.work}/alerts"), "patient_id", "alert_at") == [(1, at(60))]
+def test_silence_is_reported_while_the_device_is_still_silent(replay):
+    readings = numbered([reading(0, oxygen_level=80), reading(61, 2)])
+    emitted = replay.run("silent_incident_stream", more_to_come=True, telemetry=readings)
+    assert rows_of(emitted, "patient_id", "alert_at") == [(1, at(60))]
+
+
+@pytest.mark.parametrize(
+    ("name", "count"), [("trend_alerts_stream", 1), ("combined_vitals_stream", 3), ("monitoring_sessions_stream", 1)]
+)
+def test_the_last_windows_reach_the_sink_once(spark, replay, name, count):
+    readings = numbered(reading(second, heart_rate=35, oxygen_level=80) for second in range(3))
+    assert replay.run(name, more_to_come=True, telemetry=readings).isEmpty()
+    for _ in range(2):
+        replay.run(name)
+        (sink,) = (mark.parent for mark in replay.work.glob(f"*/{LOG_MARK}"))
+        assert spark.read.parquet(str(sink), recursiveFileLookup=True).count() == count
+
+
+def test_any_alert_lets_the_fainting_join_forget_old_oxygen_alerts(spark, replay):
+    deliver(replay.data, "alerts", [alert(0, "OPEN"), alert(4000, rule="HEART_RATE_TREND_10S")])
+    pairs = falls_after_low_oxygen(stream_table(spark, str(replay.data), "alerts"))
+    query = Runner(f"{replay.work}/checkpoint").append_to(pairs, f"{replay.work}/pairs")
+    query.awaitTermination()
+    assert datetime.fromisoformat(query.lastProgress.eventTime["watermark"]) == at(3999)
 
 
 def test_live_detection_skips_the_backlog_and_closes_windows_by_the_wall_clock(spark, tmp_path):
@@ -116,8 +123,9 @@ def test_validation_and_stateless_alerts_run_directly_on_a_stream(spark, replay)
 
 def test_kafka_records_become_messages(spark):
     # The second value is made-up bytes that are not UTF-8.
-    records = spark.createDataFrame([(7, b"{}"), (8, b"\xff"), (9, None)], "offset long, value binary")
-    assert rows_of(broker.from_kafka_records(records)) == [(7, "{}"), (8, "\N{REPLACEMENT CHARACTER}"), (9, None)]
+    records = [(0, 7, b"{}"), (2, 7, b"\xff"), (0, 8, None)]
+    messages = broker.from_kafka_records(spark.createDataFrame(records, "partition int, offset long, value binary"))
+    assert rows_of(messages) == [(700_000, "{}"), (700_002, "\N{REPLACEMENT CHARACTER}"), (800_000, None)]
 
 
 def test_running_system_brings_a_fall_to_the_board(spark, replay):

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from wardlight.functions import rules
 from wardlight.functions.clock import MICROS
-from wardlight.functions.rules import INCIDENT_RULES, Rule, by_rule
+from wardlight.functions.rules import INCIDENT_RULES, Rule, by_rule, severity_rank
 from wardlight.functions.text import stable_id, zone_name
 from wardlight.operators.pacing import paced_instants
 from wardlight.operators.ranking import top_rows
-from wardlight.operators.timeline import BY_ARRIVAL, Timeline
+from wardlight.operators.timeline import BY_ARRIVAL, SLICE, Timeline
 from wardlight.scratch import checkpointed
 from wardlight.sources.stores import DELETED
 
@@ -33,6 +33,8 @@ OPEN_INCIDENT = {
     "heartbeats": "bigint",
     "last_heartbeat_at": "timestamp",
     "last_seen_at": "timestamp",
+    # Set only on incidents taken over from another detector.
+    "inherited_id": "string",
 }
 OPEN_INCIDENT_KEY = ("patient_id", "rule")
 
@@ -42,6 +44,7 @@ INCIDENT = ("patient_id", "rule", "open_seq")
 DESCRIBED_FROM = ("oxygen_level", "location_zone", "movement_status", "dementia_flag")
 
 _RULE_NAMES = "array(" + ", ".join(f"'{rule.name}'" for rule in INCIDENT_RULES) + ")"
+_MAY_ESCALATE = "holds AND held AND (resumes OR aggravated AND NOT was_aggravated)"
 _BEFORE_ALL_READINGS = "TIMESTAMP '0001-01-01 00:00:00Z'"
 
 
@@ -67,11 +70,14 @@ class IncidentTracker:
         """The timeline of `steps`."""
         return replace(self.timeline, keys=("patient_id", "rule"))
 
-    def steps(self, readings: DataFrame, *quoted: str, still_open: DataFrame | None = None) -> DataFrame:
+    def steps(
+        self, readings: DataFrame, *quoted: str, still_open: DataFrame | None = None, sliced: bool = False
+    ) -> DataFrame:
         """One row per reading and ``rule`` that ``holds`` for it or ``held`` for the reading before.
 
-        Rows keep the timeline's order and the `quoted` columns of the reading. ``aggravated`` and
-        ``follows_aggravated`` tell whether this reading and the one before are of the rule's higher severity.
+        Rows keep the timeline's order, the `quoted` columns of the reading and, if `sliced`, its slice.
+        ``aggravated`` and ``follows_aggravated`` tell whether this reading and the one before are of the rule's
+        higher severity. A reading ``resumes`` an incident if it is the first since that was `still_open`.
         """
         clock = self.timeline.time
         kept = list(dict.fromkeys(("patient_id", *self.timeline.order, *quoted)))
@@ -88,16 +94,18 @@ class IncidentTracker:
         # When a rule acts, it and the rules before it have seen the reading, and the later ones have not.
         acted = "((2 << rule_order) - 1)"
         return (
-            self.timeline.with_previous(flagged, ["holding", "aggravating"], involved)
+            self.timeline.with_previous(flagged, ["holding", "aggravating"], involved, sliced)
             .selectExpr("*", f"posexplode({_RULE_NAMES}) AS (rule_order, rule)")
             .selectExpr(
                 *kept,
+                *([SLICE] if sliced else []),
                 "rule",
                 "getbit(holding, rule_order) = 1 AS holds",
                 f"getbit({was_holding}, rule_order) = 1 AS held",
                 "getbit(holding & aggravating, rule_order) = 1 AS aggravated",
                 "getbit(previous.holding & previous.aggravating, rule_order) = 1 AS follows_aggravated",
-                f"previous.{clock} < {clock} AS clock_moved",
+                f"coalesce(previous.{clock} < {clock}, false) AS clock_moved",
+                "previous IS NOT NULL AND previous.seq IS NULL AS resumes",
                 f"bit_count((holding & {acted}) | ({was_holding} & ~{acted})) AS active_incident_count",
             )
             .where("holds OR held")
@@ -106,25 +114,34 @@ class IncidentTracker:
     def _stand_ins(self, still_open: DataFrame) -> DataFrame:
         """Per patient, a reading before all others that reopens their incidents. Having no seq, it is no event."""
         holding = _rule_bits(lambda rule: f"rule = '{rule.name}'")
-        aggravating = _rule_bits(lambda rule: f"rule = '{rule.name}' AND severity != '{rule.severity}'")
-        incident = "struct(open_seq, incident_key, started_at, heartbeats, last_heartbeat_at)"
+        incident = (
+            "struct(open_seq, incident_key, started_at, heartbeats, last_heartbeat_at, inherited_id,"
+            " severity AS resumed_severity)"
+        )
         return still_open.groupBy("patient_id").agg(
             F.expr(f"{_BEFORE_ALL_READINGS} AS {self.timeline.time}"),
             F.expr(f"bit_or({holding}) AS holding"),
-            F.expr(f"bit_or({aggravating}) AS aggravating"),
+            F.expr("0 AS aggravating"),
             F.expr(f"map_from_entries(collect_list(struct(rule, {incident}))) AS resumed"),
         )
 
-    def identified_steps(self, readings: DataFrame, *quoted: str, still_open: DataFrame | None = None) -> DataFrame:
-        """`steps` with their incident as it was opened or resumed, and whether it ``was_aggravated`` before them."""
+    def identified_steps(
+        self, readings: DataFrame, *quoted: str, still_open: DataFrame | None = None, keep: str = "true"
+    ) -> DataFrame:
+        """`steps` with their incident as it was opened or resumed, and whether it ``was_aggravated`` since then.
+
+        Only those that satisfy `keep` are checkpointed and returned.
+        """
         clock = self.timeline.time
-        steps = checkpointed(self.steps(readings, "location_zone", *quoted, still_open=still_open))
+        steps = checkpointed(self.steps(readings, "location_zone", *quoted, still_open=still_open, sliced=True))
         incident = F.struct(
             F.expr("seq AS open_seq"),
             _incident_key().alias("incident_key"),
             F.expr(f"{clock} AS started_at"),
             F.expr("0L AS heartbeats"),
             F.expr(f"{clock} AS last_heartbeat_at"),
+            F.expr("string(NULL) AS inherited_id"),
+            F.expr("string(NULL) AS resumed_severity"),
         )
         if still_open is not None:
             incident = F.coalesce(F.expr("try_element_at(resumed, rule)"), incident)
@@ -138,18 +155,39 @@ class IncidentTracker:
             self.per_rule.running(steps, latest)
             .selectExpr("*", "opening.incident.*", "coalesce(aggravation > opening.position, false) AS was_aggravated")
             .drop("opening", "aggravation", "follows_aggravated", "resumed")
+            .where(keep)
         )
 
     def track(self, readings: DataFrame, *quoted: str, still_open: DataFrame | None = None) -> DataFrame:
-        """`identified_steps` with ``reminds``, true on heartbeats. The input of `events` and `net_changes`."""
+        """`identified_steps` with ``reminds``, true on heartbeats. The input of `events` and `net_changes`.
+
+        Without `still_open`, nothing goes on afterwards, and steps that cannot be events are left out.
+        """
         clock = self.timeline.time
-        steps = self.identified_steps(readings, *quoted, still_open=still_open)
-        may_remind = F.expr("holds AND held AND clock_moved")
         interval = str(max(self.heartbeat_seconds, 1) * MICROS)
-        due = paced_instants(steps.where(may_remind), INCIDENT, clock, "last_heartbeat_at", interval)
-        return steps.join(due.withColumn("reminds", F.lit(True)), [*INCIDENT, clock], "left").withColumns(
-            {"reminds": (may_remind & F.col("reminds")).eqNullSafe(True), "detected_at": F.col(clock)}
+        may_remind = (
+            f"holds AND held AND clock_moved AND unix_micros({clock}) - unix_micros(last_heartbeat_at) >= {interval}"
         )
+        keep = f"holds != held OR {_MAY_ESCALATE} OR {may_remind}" if still_open is None else "true"
+        steps = self.identified_steps(readings, *quoted, still_open=still_open, keep=keep)
+        candidates = steps.where(may_remind)
+        due = paced_instants(candidates, INCIDENT, clock, "last_heartbeat_at", interval)
+        # An incident has one candidate per instant, so this join has no hot key even if the clock stands still.
+        judged = candidates.join(due.withColumn("reminds", F.lit(True)).hint("merge"), [*INCIDENT, clock], "left")
+        return judged.unionByName(steps.where(f"NOT ({may_remind})"), allowMissingColumns=True).withColumns(
+            {"reminds": F.isnotnull("reminds"), "detected_at": F.col(clock)}
+        )
+
+
+def _at_least_as_resumed(severity: Column) -> Column:
+    """`severity`, unless the incident had reached as high a rank when it was resumed."""
+    raised = F.isnull("resumed_severity") | (severity_rank(severity) > severity_rank("resumed_severity"))
+    return F.when(raised, severity).otherwise(F.col("resumed_severity"))
+
+
+def _with_severity(steps: DataFrame, aggravated: str) -> DataFrame:
+    by_readings = steps.withColumn("severity", by_rule(lambda rule: rule.severity_when(F.expr(aggravated))))
+    return by_readings.withColumn("severity", _at_least_as_resumed(F.col("severity")))
 
 
 def events(tracked: DataFrame) -> DataFrame:
@@ -159,17 +197,16 @@ def events(tracked: DataFrame) -> DataFrame:
     """
     occasions = {
         rules.OPEN: "NOT held",
-        rules.ESCALATED: "held AND aggravated AND NOT was_aggravated",
+        rules.ESCALATED: f"{_MAY_ESCALATE} AND NOT severity <=> resumed_severity",
         rules.HEARTBEAT: "reminds",
         rules.RESOLVED: "NOT holds",
     }
     kinds = ", ".join(f"if({occasion}, '{kind}', NULL)" for kind, occasion in occasions.items())
-    peak = by_rule(lambda rule: rule.severity_when(F.expr("aggravated OR was_aggravated")))
     return (
-        tracked.where("seq IS NOT NULL")
+        _with_severity(tracked.where("seq IS NOT NULL"), "aggravated OR was_aggravated")
         .selectExpr("*", "started_at AS incident_started_at", f"explode(array({kinds})) AS incident_event_type")
         .where("incident_event_type IS NOT NULL")
-        .withColumns({"severity": F.when(F.col("holds"), peak).otherwise("NORMAL"), "priority": F.lit(rules.URGENT)})
+        .withColumns({"severity": F.expr("if(holds, severity, 'NORMAL')"), "priority": F.lit(rules.URGENT)})
     )
 
 
@@ -177,7 +214,9 @@ def described(incident_events: DataFrame) -> DataFrame:
     """Add ``message``, ``incident_id`` and ``dedup_key``. The events must quote `DESCRIBED_FROM`."""
     kind = F.col("incident_event_type")
     finding = by_rule(lambda rule: F.expr(rule.message))
-    escalation = by_rule(lambda rule: f"Severity escalated from {rule.severity} to {rule.aggravated_severity}. ")
+    milder = _at_least_as_resumed(by_rule(lambda rule: rule.severity))
+    before = F.when(F.col("resumes"), F.col("resumed_severity")).otherwise(milder)
+    escalation = F.format_string("Severity escalated from %s to %s. ", before, "severity")
     message = (
         F.when(kind == rules.OPEN, finding)
         .when(kind == rules.ESCALATED, F.concat(escalation, finding))
@@ -185,7 +224,7 @@ def described(incident_events: DataFrame) -> DataFrame:
         .when(F.expr(rules.RECOVERED), by_rule(lambda rule: f"Patient recovered. {rule.subject} incident resolved."))
         .otherwise("Patient returned to normal for this rule")
     )
-    incident_id = stable_id(*INCIDENT, F.unix_micros("started_at"))
+    incident_id = F.coalesce("inherited_id", stable_id(*INCIDENT, F.unix_micros("started_at")))
     return incident_events.withColumns(
         {
             "message": message,
@@ -201,7 +240,7 @@ def net_changes(tracked: DataFrame) -> DataFrame:
     A patient without readings has no change, so silence closes nothing.
     """
     touched = (
-        tracked.groupBy(*INCIDENT, "incident_key", "started_at")
+        tracked.groupBy(*INCIDENT, "incident_key", "started_at", "inherited_id", "resumed_severity")
         .agg(
             F.expr("count(seq) AS readings"),
             F.expr(f"bool_or(NOT holds) AS {DELETED}"),
@@ -211,6 +250,6 @@ def net_changes(tracked: DataFrame) -> DataFrame:
             F.expr("max(detected_at) AS last_seen_at"),
         )
         .where("readings > 0")
-        .withColumn("severity", by_rule(lambda rule: rule.severity_when(F.col("aggravated"))))
     )
-    return top_rows(touched, OPEN_INCIDENT_KEY, [DELETED, "open_seq"], 1, "_nth").selectExpr(*OPEN_INCIDENT, DELETED)
+    last = top_rows(touched, OPEN_INCIDENT_KEY, [DELETED, "open_seq"], 1, "_nth")
+    return _with_severity(last, "aggravated").selectExpr(*OPEN_INCIDENT, DELETED)

@@ -61,17 +61,16 @@ def with_effect(alerts: DataFrame) -> DataFrame:
     return acting.where("status IS NOT NULL")
 
 
-def last_effects(alerts: DataFrame, order: tuple[str, ...] = ("detected_at", "alert_id")) -> DataFrame:
-    """Each patient's last effect in `order` as a `PATIENT_STATUS` row, `CLEARED` included. Works on streams."""
-    needed = dict.fromkeys(("patient_id", *order, "status", "alert_id", "rule", "message", "location_zone"))
+def as_statuses(alerts: DataFrame) -> DataFrame:
+    """`with_effect`, under the column names of `PATIENT_STATUS`."""
     renamed = {"rule": "last_rule", "message": "last_message", "detected_at": "updated_at"}
-    last = last_rows(with_effect(alerts).select(*needed), ["patient_id"], order)
-    return last.withColumnsRenamed(renamed).select(*PATIENT_STATUS)
+    return with_effect(alerts).withColumnsRenamed(renamed)
 
 
-def latest_statuses(alerts: DataFrame) -> DataFrame:
-    """The status of every patient who has one after all `alerts`."""
-    return last_effects(alerts).where(F.col("status") != CLEARED)
+def latest_statuses(alerts: DataFrame, *quoted: str) -> DataFrame:
+    """The status of every patient who has one after all `alerts`, with the `quoted` columns of its alert."""
+    last = last_rows(as_statuses(alerts).select(*PATIENT_STATUS, *quoted), ["patient_id"], ["updated_at", "alert_id"])
+    return last.where(F.col("status") != CLEARED).select(*PATIENT_STATUS, *quoted)
 
 
 def flatten_records(records: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wardlight import schemas
 from wardlight.alerting import board, detection, ingest, station, status
@@ -15,7 +15,8 @@ from wardlight.plans.catalog import QUERIES
 from wardlight.scratch import stored
 from wardlight.session import build_session
 from wardlight.sources.broker import kafka_topic
-from wardlight.sources.stores import Snapshot
+from wardlight.sources.folders import located
+from wardlight.sources.stores import AppendLog, Snapshot
 from wardlight.sources.tables import read_parquet, spread, stream_parquet
 from wardlight.streaming import consumers
 from wardlight.streaming.channels import Channels
@@ -30,7 +31,29 @@ def _runner(options: Namespace) -> Runner:
 
 def _detection(spark: SparkSession, options: Namespace) -> Detection:
     channels = Channels(spark, options.urgent, options.warning, options.archive)
-    return Detection(spark, channels, options.work, options.heartbeat_seconds)
+    return _taking_over(Detection(spark, channels, options.work, options.heartbeat_seconds), spark, options)
+
+
+def _system(spark: SparkSession, options: Namespace) -> MonitoringSystem:
+    registry = read_parquet(spark, options.registry, schemas.REGISTRY)
+    pins = consumers.pin_store(spark, options.pins)
+    system = MonitoringSystem(registry, pins, options.work, options.heartbeat_seconds)
+    _taking_over(system.detection, spark, options)
+    return system
+
+
+def _taking_over(job: Detection, spark: SparkSession, options: Namespace) -> Detection:
+    if options.take_over is not None:
+        job.take_over(read_parquet(spark, options.take_over, schemas.ALERT))
+    return job
+
+
+def _queue(spark: SparkSession, path: str) -> DataFrame:
+    """A queue as a stream. One that does not exist yet is made as a channel, for detection to fill."""
+    files, hadoop_path = located(spark.sparkContext, path)
+    if not files.exists(hadoop_path):
+        AppendLog(spark, path, schemas.QUEUE_MESSAGE)
+    return stream_parquet(spark, path, schemas.QUEUE_MESSAGE)
 
 
 def run_ingest(spark: SparkSession, options: Namespace) -> None:
@@ -57,14 +80,14 @@ def run_detect_live(spark: SparkSession, options: Namespace) -> None:
 
 def run_archive(spark: SparkSession, options: Namespace) -> None:
     """Consume the archive queue into the alert history."""
-    queue = stream_parquet(spark, options.queue, schemas.QUEUE_MESSAGE)
+    queue = _queue(spark, options.queue)
     history = consumers.history_table(spark, options.history)
     consumers.archive_alerts(queue, history, _runner(options)).awaitTermination()
 
 
 def run_stations(spark: SparkSession, options: Namespace) -> None:
     """Consume the nurse queues into the station feeds and the status store."""
-    queues = (stream_parquet(spark, path, schemas.QUEUE_MESSAGE) for path in options.queues)
+    queues = (_queue(spark, path) for path in options.queues)
     store = consumers.status_store(spark, options.statuses)
     stations = consumers.NurseStations(spark, store, options.work, options.mode)
     stations.start(reduce(lambda stack, queue: stack.union(queue), queues), _runner(options)).awaitTermination()
@@ -89,9 +112,7 @@ def run_board(spark: SparkSession, options: Namespace) -> None:
 
 def run_system(spark: SparkSession, options: Namespace) -> None:
     """Run all stages, from raw messages to the board."""
-    registry = read_parquet(spark, options.registry, schemas.REGISTRY)
-    pins = consumers.pin_store(spark, options.pins)
-    system = MonitoringSystem(registry, pins, options.work, options.heartbeat_seconds)
+    system = _system(spark, options)
     messages = stream_parquet(spark, options.source, schemas.RAW_TELEMETRY)
     if options.every is None:
         system.catch_up(messages, input_ended=options.input_ended)
@@ -99,6 +120,11 @@ def run_system(spark: SparkSession, options: Namespace) -> None:
         await_all(system.start(messages, options.every))
 
 
+def run_system_live(spark: SparkSession, options: Namespace) -> None:
+    """Run all stages on a Kafka topic by the wall clock."""
+    await_all(_system(spark, options).start_live(kafka_topic(spark, options.servers, options.topic), options.every))
+
+
 def run_backfill(spark: SparkSession, options: Namespace) -> None:
     """Recompute the alerts of a range of days on device time."""
     readings = read_parquet(spark, options.readings, schemas.TELEMETRY)
@@ -130,6 +156,7 @@ def _parser() -> ArgumentParser:
             added.add_argument("--every", type=int, help="keep running with a batch every so many seconds")
         if detects:
             added.add_argument("--heartbeat-seconds", type=int, default=HEARTBEAT_SECONDS)
+            added.add_argument("--take-over", metavar="ALERTS", help="go on with the incidents these alerts left open")
         return added
 
     channels = ("urgent", "warning", "archive")
@@ -140,8 +167,11 @@ def _parser() -> ArgumentParser:
         command("system", run_system, "source", "registry", "pins", streams=True, detects=True),
     ):
         replaying.add_argument("--input-ended", action="store_true", help="close the last trend windows at the end")
-    live = command("detect-live", run_detect_live, "servers", "topic", *channels, streams=True, detects=True)
-    live.set_defaults(every=1)
+    for live in (
+        command("detect-live", run_detect_live, "servers", "topic", *channels, streams=True, detects=True),
+        command("system-live", run_system_live, "servers", "topic", "registry", "pins", streams=True, detects=True),
+    ):
+        live.set_defaults(every=1)
     command("archive", run_archive, "queue", "history", streams=True)
     stations = command("stations", run_stations, "statuses", streams=True)
     stations.add_argument("--queues", nargs="+", required=True)

@@ -82,7 +82,7 @@ def paced_instants(df: DataFrame, keys: Sequence[str], time: str, origin: str, i
         .selectExpr(*group, f"inline(arrays_zip(stretches.stretch, {_PICKED_BEFORE})) AS (stretch, picked_before)")
     )
     return (
-        stretches.join(entered, [*group, "stretch"])
+        stretches.join(entered.hint("merge"), [*group, "stretch"])
         .selectExpr(*keys, f"explode({_PICKS}) AS pick")
         .selectExpr(*keys, f"timestamp_micros(pick) AS {time}")
     )

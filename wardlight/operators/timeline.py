@@ -69,25 +69,26 @@ class Timeline:
         """For a table with one row per key and slice."""
         return Window.partitionBy(*self.keys).orderBy(SLICE)
 
-    def with_previous(self, df: DataFrame, columns: Sequence[str], keep: Column) -> DataFrame:
+    def with_previous(self, df: DataFrame, columns: Sequence[str], keep: Column, sliced: bool = False) -> DataFrame:
         """The rows that satisfy `keep`, with the order and `columns` of the row before in struct ``previous``.
 
         ``previous`` is null on a key's first row, and `keep` may refer to it. Apart from the two ends of each
-        slice, rows that fail `keep` are dropped before the second shuffle.
+        slice, rows that fail `keep` are dropped before the second shuffle. With `sliced`, rows retain their `SLICE`.
         """
         window = self.within_slice()
         before = F.lag(F.struct(*self.order, *columns)).over(window)
         at_edge = before.isNull() | F.lead(F.lit(True)).over(window).isNull()
         edge = F.col("_edge")
-        return (
+        rows = (
             self.sliced(df)
-            .withColumns({"previous": before, "_edge": at_edge})
+            .withColumns({"previous": before, "_edge": at_edge, "_own_slice": F.col(SLICE)})
             .where(edge | keep)
             .withColumn(SLICE, _slice_unless(edge))
             .withColumn("previous", F.coalesce("previous", before))
             .where(keep)
             .drop(SLICE, "_edge")
         )
+        return rows.withColumnRenamed("_own_slice", SLICE) if sliced else rows.drop("_own_slice")
 
     def running(
         self,
@@ -98,7 +99,7 @@ class Timeline:
         """Add measures over the key's rows up to the current one (`so_far`) and from it on (`to_come`).
 
         Both include the current row. Reads `df` twice: the totals of the other slices enter each slice as one
-        extra row, which has no time and is sorted to the front.
+        extra row, which has no time and is sorted to the front. Rows that have a `SLICE` are not cut again.
         """
         so_far, to_come = so_far or {}, to_come or {}
         measures = {**so_far, **to_come}
@@ -110,9 +111,9 @@ class Timeline:
                 columns |= {name: combine(name).over(frame) for name, (combine, _) in chosen.items()}
             return columns
 
-        rows = self.sliced(df).withColumns({name: value for name, (_, value) in measures.items()})
-        if not self._slice_seconds(df):
-            rows = checkpointed(rows)
+        if SLICE not in df.columns:
+            df = self.sliced(df) if self._slice_seconds(df) else checkpointed(self.sliced(df))
+        rows = df.withColumns({name: value for name, (_, value) in measures.items()})
         from_other_slices = (
             rows.groupBy(*self.keys, SLICE)
             .agg(*(combine(name).alias(name) for name, (combine, _) in measures.items()))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.alerting import pins, status
-from wardlight.alerting.records import DETECTED_ALERT, delivered_alerts, event_type
+from wardlight.alerting import pins, status, takeover
+from wardlight.alerting.records import ARCHIVE_CHANNEL, DETECTED_ALERT, delivered_alerts, event_type
 from wardlight.plans.detection import EVENT_COLUMNS
 from wardlight.scratch import new_folder
 from wardlight.sources.stores import AppendLog, KeyedTable
@@ -15,7 +15,8 @@ from wardlight.streaming.detection import Detection, open_incident_table, track_
 from wardlight.streaming.incidents import IncidentTable, OverdueIncidents, falls_after_low_oxygen
 from wardlight.streaming.live_board import LiveBoard
 from wardlight.streaming.readings import HourlyVitals, LatestVitals, ResendFilter
-from wardlight.streaming.runner import Runner, await_all
+from wardlight.streaming.rehearsal import Rehearsal
+from wardlight.streaming.runner import Runner, await_all, running
 from wardlight.streaming.system import MonitoringSystem
 
 
@@ -45,6 +46,29 @@ def alert_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return published_alerts(detection.channels)
 
 
+def incident_takeover_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of an earlier detector's incidents after this one took over and read all raw messages."""
+    folder, runner = _workspace(spark, "takeover")
+    earlier_alerts = read_table(spark, data_dir, "alerts")
+    detection = Detection(spark, Channels.under(spark, folder), folder)
+    detection.take_over(earlier_alerts)
+    detection.start(stream_table(spark, data_dir, "raw_telemetry"), runner).awaitTermination()
+    detection.finish()
+    new_alerts = delivered_alerts(detection.channels.read(ARCHIVE_CHANNEL))
+    return takeover.outcomes(takeover.earlier_incidents(earlier_alerts), new_alerts)
+
+
+def live_broker_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that the three channels hold after all raw messages were played to detection on the wall clock."""
+    folder = new_folder(spark, "live-detection")
+    rehearsal = Rehearsal(spark, folder)
+    detection = Detection(spark, Channels.under(spark, folder), folder)
+    runner = Runner(f"{folder}/checkpoint", every_seconds=1)
+    with running([detection.start_live(rehearsal.subscription, runner)]) as queries:
+        rehearsal.play(read_table(spark, data_dir, "raw_telemetry"), detection, queries)
+    return published_alerts(detection.channels)
+
+
 def published_alerts(channels: Channels) -> DataFrame:
     """One row per alert and channel, decoded from the documents that detection published."""
     return delivered_alerts(channels.read()).select(
@@ -132,12 +156,31 @@ def telemetry_to_board_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def live_monitoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the whole system, on the wall clock, took in each reading, and what it showed and stored per patient."""
+    folder = new_folder(spark, "live-system")
+    rehearsal = Rehearsal(spark, folder)
+    system = MonitoringSystem(read_table(spark, data_dir, "registry"), _copy_of_pins(spark, data_dir, folder), folder)
+    with running(system.start_live(rehearsal.subscription)) as queries:
+        rehearsal.play(read_table(spark, data_dir, "raw_telemetry"), system.detection, queries)
+        system.await_delivery(queries)
+
+    receipts = system.detection.receipts.read()
+    board = system.board.read().select("patient_id", "status", "last_rule", "last_message", "pinned")
+    patients = board.join(receipts.select("patient_id").distinct(), "patient_id", "full")
+    logs = {f"{mode}_shown": feed for mode, feed in system.stations.feeds.items()} | {"archived_alerts": system.history}
+    for name, log in logs.items():
+        counts = log.read().groupBy(F.expr("bigint(patient_id) AS patient_id")).agg(F.count("*").alias(name))
+        patients = patients.join(counts, "patient_id", "left")
+    return receipts.unionByName(patients.fillna({"pinned": False, **dict.fromkeys(logs, 0)}), allowMissingColumns=True)
+
+
 def open_incidents_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incidents that are still open after all readings."""
     folder, runner = _workspace(spark, "open-incidents")
     table = open_incident_table(spark, f"{folder}/open_incidents")
     track_incidents(stream_table(spark, data_dir, "telemetry"), table, runner).awaitTermination()
-    return table.read().drop("open_seq")
+    return table.read().drop("open_seq", "inherited_id")
 
 
 def incident_lifecycle_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,12 +198,14 @@ def trend_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = stream_table(spark, data_dir, "telemetry")
     trends = windows.device_time_trends(readings, f"{folder}/alerts", runner.stage("alerts"))
     await_all([trends.start(), runner.stage("late").append_to(windows.late_readings(readings), f"{folder}/late")])
-    return trends.result()
+    trends.finish()
+    return trends.emitted.read()
 
 
 def _caught_up(job: windows.WindowJob) -> DataFrame:
     job.start().awaitTermination()
-    return job.result()
+    job.finish()
+    return job.emitted.read()
 
 
 def combined_vitals_stream(spark: SparkSession, data_dir: str) -> DataFrame:

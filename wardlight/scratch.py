@@ -8,18 +8,14 @@ from typing import Self
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
+from wardlight.sources.folders import located
 
-def _located(context: SparkContext, path: str):
-    """The file system that holds `path`, and the path in its terms."""
-    hadoop_path = context._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()), hadoop_path
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def _temporary(context: SparkContext, new_path: str) -> str:
     """Make a folder that goes away when the application ends."""
-    files, folder = _located(context, new_path)
+    files, folder = located(context, new_path)
     files.mkdirs(folder)
     files.deleteOnExit(folder)
     return new_path
@@ -32,7 +28,7 @@ def _application_folder(context: SparkContext, shared: str) -> str:
 
 def full_uri(spark: SparkSession, path: str) -> str:
     """`path` with the scheme and authority that Spark would assume for it."""
-    files, hadoop_path = _located(spark.sparkContext, path)
+    files, hadoop_path = located(spark.sparkContext, path)
     return files.makeQualified(hadoop_path).toUri().toASCIIString()
 
 
@@ -101,5 +97,5 @@ class Scratch:
         return self._tables[path]
 
     def _remove(self, path: str) -> None:
-        files, folder = _located(self._context, path)
+        files, folder = located(self._context, path)
         files.delete(folder, True)

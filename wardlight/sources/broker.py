@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardlight.sources.stores import AppendLog, Snapshot
 
 TOPIC_MESSAGE = {"seq": "bigint", "payload": "string"}
+_MOST_PARTITIONS = 100_000
 
 
 def kafka_topic(spark: SparkSession, servers: str, topic: str, options: Mapping[str, str] | None = None) -> DataFrame:
@@ -17,8 +18,12 @@ def kafka_topic(spark: SparkSession, servers: str, topic: str, options: Mapping[
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Devices key their messages by patient, so the offset orders each patient's readings."""
-    return records.selectExpr("offset AS seq", "make_valid_utf8(CAST(value AS string)) AS payload")
+    """``seq`` is the offset above the partition's number, so it is unique in the topic.
+
+    Devices key their messages by patient, so it also orders each patient's readings.
+    """
+    seq = f"`offset` * {_MOST_PARTITIONS} + `partition` AS seq"
+    return records.selectExpr(seq, "make_valid_utf8(CAST(value AS string)) AS payload")
 
 
 def spooled_topic(topic: AppendLog, subscription_path: str) -> DataFrame:

@@ -2,12 +2,20 @@
 
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 _PENDING = "_pending"
 
 
+def located(context: SparkContext, path: str) -> tuple:
+    """The Hadoop file system that holds `path`, and the path in its terms."""
+    hadoop_path = context._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()), hadoop_path
+
+
 class Folder:
     """A folder of parts that appear whole or not at all. Created if absent; one writer at a time.
 
@@ -16,9 +24,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._root = self._hadoop_path(self.path)
-        self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm = spark._jvm
+        self._files, self._root = located(spark.sparkContext, self.path)
         self._files.mkdirs(self._root)
         self._published: set[str] = set()
 
@@ -27,25 +34,41 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._root))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def publish(self, part: str, write: Callable[[str], None], unless: Callable[[str], bool] | None = None) -> None:
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
+
+    def size(self, part: str) -> int:
+        """The bytes in a part."""
+        return self._files.getContentSummary(self._child(part)).getLength()
+
+    def publish(self, part: str, write: Callable[[str], None], only_with_rows: bool = False) -> None:
         """Let `write` fill a path that Spark's readers skip, then reveal it as `part`. An existing part stays.
 
-        `unless` may look at the filled path and have it discarded.
+        With `only_with_rows`, Parquet files that hold no row are discarded instead.
         """
-        target = self._hadoop_path(self._root, part)
-        if self._files.exists(target):
+        if self.has(part):
             return
-        pending = f"{self.path}/{_PENDING}/{uuid.uuid4().hex}"
-        write(pending)
-        if unless is not None and unless(pending):
-            self._files.delete(self._hadoop_path(pending), True)
-        elif self._files.rename(self._hadoop_path(pending), target):
+        pending = f"{_PENDING}/{uuid.uuid4().hex}"
+        write(f"{self.path}/{pending}")
+        if only_with_rows and not any(map(self._row_count, self._files.globStatus(self._child(f"{pending}/part-*")))):
+            self._files.delete(self._child(pending), True)
+        elif self._files.rename(self._child(pending), self._child(part)):
             self._published.add(part)
         else:
             raise OSError(f"could not publish {part} in {self.path}")
 
-    def retire(self, part: str) -> None:
-        """Remove a part if this very object published it. Whatever it found in the folder is left alone."""
-        if part in self._published:
-            self._files.delete(self._hadoop_path(self._root, part), True)
-            self._published.remove(part)
+    def retire(self, name: str) -> None:
+        """Remove a part, or something in one, if this very object published it. What it found is left alone."""
+        if name.partition("/")[0] in self._published:
+            self._files.delete(self._child(name), True)
+            self._published.discard(name)
+
+    def _child(self, name: str):
+        return self._root.suffix(f"/{name}")
+
+    def _row_count(self, file_status) -> int:
+        """Read from the footer, which spares a Spark job."""
+        parquet = self._jvm.org.apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromStatus(file_status, self._files.getConf())
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
+            return reader.getRecordCount()

@@ -5,20 +5,22 @@ at-least-once ``foreachBatch`` into exactly-once. Nothing is overwritten, so rea
 """
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
+from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlight.functions.clock import JSON_TIME_OPTIONS
 from wardlight.schemas import ddl
 from wardlight.sources.folders import Folder
-from wardlight.sources.tables import read_parquet
+from wardlight.sources.tables import LOG_MARK, read_parquet, stream_parquet
 
 DELETED = "_deleted"
-_WHOLE, _CHANGES = "whole", "changes"
+_WHOLE, _CHANGES, _SINCE = "whole", "changes", "since"
+_BUCKET = "_bucket"
 _JSON_OPTIONS = {**JSON_TIME_OPTIONS, "ignoreNullFields": "false"}
 
 
@@ -37,24 +39,27 @@ class AppendLog:
         self._spark = spark
         self._folder = Folder(spark, path)
         self.columns = columns
+        Folder(spark, f"{path}/{LOG_MARK}")
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add the rows as one part. Without rows there is no part, so a quiet stream does not litter the log."""
-        self._folder.publish(
-            f"batch-{label or uuid.uuid4().hex}",
-            rows.selectExpr(*_typed(self.columns)).write.parquet,
-            unless=lambda path: read_parquet(self._spark, path, self.columns).isEmpty(),
-        )
+        writer = rows.selectExpr(*_typed(self.columns)).write
+        self._folder.publish(f"batch-{label or uuid.uuid4().hex}", writer.parquet, only_with_rows=True)
+
+    def is_empty(self) -> bool:
+        return not self._folder.parts()
 
     def read(self) -> DataFrame:
         return read_parquet(self._spark, self._folder.path, self.columns)
 
     def stream(self) -> DataFrame:
         """Every micro-batch takes whole parts, so it never splits what was appended together."""
-        return self._spark.readStream.schema(ddl(self.columns)).parquet(self._folder.path, recursiveFileLookup=True)
+        return stream_parquet(self._spark, self._folder.path, self.columns)
 
 
 class _Version(NamedTuple):
+    """A write. Its scope says what it stands for and, after a plus sign, into how many buckets it is divided."""
+
     number: int
     scope: str
     label: str
@@ -63,6 +68,16 @@ class _Version(NamedTuple):
     def part(self) -> str:
         return f"{self.number:010d}.{self.scope}.{self.label}"
 
+    @property
+    def first(self) -> int:
+        """The number of the oldest version that readers of this one can do without."""
+        kind = self.scope.partition("+")[0]
+        return 0 if kind == _WHOLE else self.number if kind == _CHANGES else int(kind.removeprefix(_SINCE))
+
+    @property
+    def buckets(self) -> int:
+        return int(self.scope.partition("+")[2] or 1)
+
 
 def _versions(folder: Folder) -> list[_Version]:
     named = (part.split(".", 2) for part in folder.parts())
@@ -77,19 +92,26 @@ def _next_version(versions: Sequence[_Version], scope: str, label: str | None) -
     return _Version(versions[-1].number + 1 if versions else 0, scope, label or uuid.uuid4().hex)
 
 
+def _needed(versions: Sequence[_Version], before: str | None = None) -> list[_Version]:
+    """The versions that make up the table after all these writes, or just before the one labelled `before`."""
+    needed: list[_Version] = []
+    for version in takewhile(lambda version: version.label != before, versions):
+        needed = [*(older for older in needed if older.number < version.first), version]
+    return needed
+
+
 class Snapshot:
     """A table that each write replaces as a whole.
 
     The last few versions stay for readers that are still at work; older ones written by this object are removed.
     """
 
-    KEPT_VERSIONS = 5
-
     def __init__(self, spark: SparkSession, path: str, columns: Mapping[str, str], file_format: str = "parquet"):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._format = file_format
         self._options = _JSON_OPTIONS if file_format == "json" else {}
+        self._kept_versions = 6
         self.columns = columns
 
     def last_label(self) -> str | None:
@@ -104,72 +126,132 @@ class Snapshot:
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make `rows` the whole content, unless `label` has been written before."""
-        versions = _versions(self._folder)
         writer = rows.selectExpr(*_typed(self.columns)).write.format(self._format).options(**self._options)
-        self._folder.publish(_next_version(versions, _WHOLE, label).part, writer.save)
-        kept = [version for version in versions if version.scope == _WHOLE][-self.KEPT_VERSIONS :]
-        for version in versions:
-            if len(kept) == self.KEPT_VERSIONS and version < kept[0]:
-                self._folder.retire(version.part)
+        self._folder.publish(_next_version(_versions(self._folder), _WHOLE, label).part, writer.save)
+        self._retire_outdated()
 
     def read(self, before: str | None = None) -> DataFrame:
         """The newest content or, for a retry, the content before the write labelled `before`."""
-        return self._load(self._needed(before), self.columns)
-
-    def _needed(self, before: str | None = None) -> list[_Version]:
-        """The last whole version and all versions after it."""
-        needed: list[_Version] = []
-        for version in _versions(self._folder):
-            if version.label == before:
-                break
-            needed = [version] if version.scope == _WHOLE else [*needed, version]
-        return needed
-
-    def _load(self, versions: Sequence[_Version], columns: Mapping[str, str]) -> DataFrame:
-        if not versions:
+        return self._load([version.part for version in _needed(_versions(self._folder), before)], self.columns)
+
+    def outdated(self) -> list[str]:
+        """The parts that no reader or retry needs. Those of earlier runs are left for a retention job to remove."""
+        versions = _versions(self._folder)
+        older = versions[: max(len(versions) - self._kept_versions + 1, 0)]
+        still_read = _needed(older)
+        return [version.part for version in older if version not in still_read]
+
+    def _retire_outdated(self) -> None:
+        for part in self.outdated():
+            self._folder.retire(part)
+
+    def _load(self, parts: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
+        if not parts:
             return _no_rows(self._spark, columns)
-        paths = [f"{self._folder.path}/{version.part}" for version in versions]
-        return self._spark.read.load(paths, self._format, ddl(columns), **self._options)
+        paths = [f"{self._folder.path}/{part}" for part in parts]
+        return self._spark.read.load(paths, self._format, ddl(columns), recursiveFileLookup=True, **self._options)
 
 
 class KeyedTable(Snapshot):
     """A table with one row per key, kept current by upserts and deletes.
 
-    A merge writes only its changes, so its cost does not grow with the table. Readers take each key's newest
-    row, and after `COMPACT_AFTER` merges that view is written out as a new whole version.
+    A merge writes only its changes, and readers take each key's newest row. Beyond `COMPACT_AFTER` versions, the
+    newest are folded into one, together with the older ones that are not much larger. So a row is rewritten only
+    a logarithmic number of times.
+
+    `owner` is an expression of the key by which rows are looked up, such as their patient. Large versions are
+    divided by it into buckets of about `BUCKET_BYTES`, so what a lookup reads does not grow with the table.
     """
 
     COMPACT_AFTER = 16
-    KEPT_VERSIONS = 2
-
-    def __init__(self, spark: SparkSession, path: str, columns: Mapping[str, str], keys: Sequence[str]):
+    BUCKET_BYTES = 8 << 20
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: Mapping[str, str],
+        keys: Sequence[str],
+        owner: Column | None = None,
+    ):
         super().__init__(spark, path, columns)
         self.keys = list(keys)
+        self._owner = owner
+        self._kept_versions = self.COMPACT_AFTER + 2
 
-    def merge(self, changes: DataFrame, label: str | None = None) -> None:
-        """Apply at most one change per key. A row that is true in the optional column `DELETED` removes its key."""
+    def replace(self, rows: DataFrame, label: str | None = None) -> None:
+        super().replace(rows, label)
+        self._compact()
+
+    def merge(self, changes: DataFrame, label: str | None = None, expired: Column | None = None) -> None:
+        """Apply at most one change per key. A row that is true in the optional column `DELETED` removes its key.
+
+        Rows for which `expired` holds may vanish from now on, together with their key's older rows or before them.
+        """
         version = _next_version(_versions(self._folder), _CHANGES, label)
         deleted = DELETED if DELETED in changes.columns else f"false AS {DELETED}"
         rows = changes.selectExpr(*_typed(self.columns), deleted, f"{version.number}L AS _version")
         self._folder.publish(version.part, rows.write.parquet)
-        if len(self._needed()) > self.COMPACT_AFTER:
-            self.replace(self.read())
-
-    def read(self, before: str | None = None) -> DataFrame:
-        versions = self._needed(before)
-        if all(version.scope == _WHOLE for version in versions):
-            return self._load(versions, self.columns)
-        rows = self._load(versions, {**self.columns, DELETED: "boolean", "_version": "bigint"})
+        self._compact(expired)
+        self._retire_outdated()
+
+    def read(self, before: str | None = None, of: DataFrame | None = None) -> DataFrame:
+        """Like `Snapshot.read`. With `of`, a single column of the owner's type, only those owners' rows are read."""
+        versions = _needed(_versions(self._folder), before)
+        return self._newest(versions, of).where(f"{DELETED} IS NOT TRUE").selectExpr(*self.columns)
+
+    def _newest(self, versions: Sequence[_Version], of: DataFrame | None = None) -> DataFrame:
+        rows = self._load(list(self._parts(versions, of)), {**self.columns, DELETED: "boolean", "_version": "bigint"})
+        if of is not None:
+            rows = rows.join(of.toDF("_owner"), self._owner == F.col("_owner"), "semi")
         if len(versions) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc_nulls_last("_version"))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.where(f"{DELETED} IS NOT TRUE").selectExpr(*self.columns)
+            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+        return rows
+
+    def _parts(self, versions: Sequence[_Version], of: DataFrame | None) -> Iterator[str]:
+        """Bucket counts are powers of two, so an owner's bucket in the finest division tells it in all others."""
+        finest = max((version.buckets for version in versions), default=1)
+        wanted = range(finest)
+        if of is not None and finest > 1:
+            wanted = [bucket for (bucket,) in of.select(F.pmod(F.hash(of[0]), F.lit(finest))).distinct().collect()]
+        for version in versions:
+            buckets = {bucket % version.buckets for bucket in wanted}
+            if len(buckets) == version.buckets:
+                yield version.part
+            else:
+                yield from filter(self._folder.has, (f"{version.part}/{_BUCKET}={bucket}" for bucket in buckets))
+
+    def _buckets_for(self, size: int) -> int:
+        return 1 if self._owner is None else 1 << (size // (2 * self.BUCKET_BYTES)).bit_length()
+
+    def _compact(self, expired: Column | None = None) -> None:
+        *older, newest = _needed(versions := _versions(self._folder))
+        folded, size = [newest], self._folder.size(newest.part)
+        if len(older) < self.COMPACT_AFTER and (newest.buckets > 1 or self._buckets_for(size) == 1):
+            return
+        while older and (more := self._folder.size(older[-1].part)) <= max(2 * size, self.BUCKET_BYTES):
+            folded, size = [older.pop(), *folded], size + more
+
+        buckets = self._buckets_for(size)
+        version = _next_version(versions, f"{f'{_SINCE}{folded[0].first}' if older else _WHOLE}+{buckets}", None)
+        rows = self._newest(folded).withColumn("_version", F.expr(f"{version.number}L"))
+        if not older:
+            rows = rows.where(f"{DELETED} IS NOT TRUE")
+        if expired is not None:
+            rows = rows.where(~expired.eqNullSafe(True))
+        if buckets > 1:
+            divided = rows.withColumn(_BUCKET, F.pmod(F.hash(self._owner), F.lit(buckets)))
+            self._folder.publish(version.part, divided.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet)
+        else:
+            self._folder.publish(version.part, rows.write.parquet)
 
 
 class DailyTable:
     """A table divided by a date column, in which a write replaces a range of days and leaves the others.
 
-    The range is recorded with the write, so a day that ends up without rows is emptied too.
+    The range is recorded with the write, so a day that ends up without rows is emptied too. Replaced days stay for
+    their readers until the next write, which removes them if this object wrote them.
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: Mapping[str, str], day_column: str):
@@ -181,6 +263,8 @@ class DailyTable:
     def replace_days(self, rows: DataFrame, first: date | None = None, last: date | None = None) -> None:
         """Store the `rows` from day `first` to day `last`, both included; an omitted end is open."""
         first, last = first or date.min, last or date.max
+        for day in self.outdated():
+            self._folder.retire(day)
         version = _next_version(_versions(self._folder), f"{first}_{last}", None)
         in_range = rows.where(f"{self.day_column} BETWEEN DATE '{first}' AND DATE '{last}'")
         divided = in_range.selectExpr(*_typed(self.columns)).hint("rebalance", self.day_column)
@@ -189,16 +273,21 @@ class DailyTable:
     def read(self) -> DataFrame:
         """Each day as the last write that covered it left it."""
         table = _no_rows(self._spark, self.columns)
-        replaced: list[list[str]] = []
-        for version in reversed(_versions(self._folder)):
-            folder = Folder(self._spark, f"{self._folder.path}/{version.part}")
-            current = [
-                f"{folder.path}/{part}"
-                for part in folder.parts()
-                if not any(first <= part.partition("=")[2] <= last for first, last in replaced)
-            ]
+        for part, current, _ in self._days():
             if current:
-                reader = self._spark.read.schema(ddl(self.columns)).option("basePath", folder.path)
-                table = table.unionByName(reader.parquet(*current))
-            replaced.append(version.scope.split("_"))
+                reader = self._spark.read.schema(ddl(self.columns)).option("basePath", f"{self._folder.path}/{part}")
+                table = table.unionByName(reader.parquet(*(f"{self._folder.path}/{part}/{day}" for day in current)))
         return table
+
+    def outdated(self) -> list[str]:
+        """The folders of days that a later write replaced. Those of earlier runs are left for a retention job."""
+        return [f"{part}/{day}" for part, _, replaced in self._days() for day in replaced]
+
+    def _days(self) -> Iterator[tuple[str, list[str], list[str]]]:
+        """Each write, newest first, with its days that are current and those that are replaced."""
+        later: list[list[str]] = []
+        for version in reversed(_versions(self._folder)):
+            days = Folder(self._spark, f"{self._folder.path}/{version.part}").parts()
+            replaced = [day for day in days if any(first <= day.partition("=")[2] <= last for first, last in later)]
+            yield version.part, sorted(set(days) - set(replaced)), replaced
+            later.append(version.scope.split("_"))

@@ -5,28 +5,47 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.schemas import TABLES, ddl
+from wardlight.sources.folders import located
 
 FILES_PER_BATCH_SETTING = "spark.wardlight.stream.filesPerBatch"
 
+# A job's own log has an entry of this name. Its subfolders are appended parts, not values of a column.
+LOG_MARK = "_log"
+
 _MESSAGE_TABLES = ("raw_telemetry", "station_messages", "archive_messages")
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    files, hadoop_path = located(spark.sparkContext, path)
+    return files.isDirectory(hadoop_path)
+
+
+def _is_log(spark: SparkSession, path: str) -> bool:
+    return _is_folder(spark, path) and _is_folder(spark, f"{path}/{LOG_MARK}")
+
+
 def read_parquet(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
-    return spark.read.schema(ddl(columns)).parquet(path, recursiveFileLookup=True)
+    """The `columns` of a file, a log, or a folder that may be partitioned by any of them or by others."""
+    reader = spark.read.schema(ddl(columns))
+    return reader.parquet(path, recursiveFileLookup=_is_log(spark, path)).selectExpr(*columns)
 
 
 def stream_parquet(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
-    """A file or a growing folder as a stream, read in place.
+    """Like `read_parquet`, as a stream that is read in place. A partitioned folder must have a file at the start.
 
     A micro-batch takes every file not read yet, so the order of rows among those files is free. Setting
-    ``spark.wardlight.stream.filesPerBatch`` limits that; files are then taken oldest first.
+    ``spark.wardlight.stream.filesPerBatch`` limits that, except for logs; files are then taken oldest first.
     """
     reader = spark.readStream.schema(ddl(columns))
-    if (files_per_batch := spark.conf.get(FILES_PER_BATCH_SETTING, None)) is not None:
+    if _is_log(spark, path):
+        reader = reader.option("recursiveFileLookup", True)
+    elif (files_per_batch := spark.conf.get(FILES_PER_BATCH_SETTING, None)) is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source refuses the path of a single file, but accepts a pattern that matches it.
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}", recursiveFileLookup=True)
+    if not _is_folder(spark, path):
+        # The file source refuses the path of a single file, but accepts a pattern that matches it.
+        parent, slash, name = path.rstrip("/").rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
+    return reader.parquet(path).selectExpr(*columns)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -3,10 +3,12 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlight.alerting import archive, pins, station
-from wardlight.alerting.status import STORED_STATUS
+from wardlight.alerting.status import STORED_STATUS, keyed_patient
+from wardlight.functions.text import strict_integer
 from wardlight.schemas import PIN_MEMBER, QUEUE_MESSAGE
 from wardlight.scratch import checkpointed
 from wardlight.sources.stores import AppendLog, KeyedTable
@@ -14,37 +16,55 @@ from wardlight.sources.tables import spread
 from wardlight.streaming.runner import Runner, together
 
 
-def history_table(spark: SparkSession, path: str) -> AppendLog:
+class History(AppendLog):
+    """The log of archived alerts, with a table of their ids, so that telling old from new never reads the log."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, archive.HISTORY_ROW)
+        self.ids = KeyedTable(spark, f"{path}/_ids", {"alert_id": "string"}, ["alert_id"], owner=F.col("alert_id"))
+
+    def append(self, rows: DataFrame, label: str | None = None) -> None:
+        """Add those of the rows whose ``alert_id`` is not stored yet. Reads them repeatedly; their ids must differ."""
+        if self.ids.last_label() is None and not self.is_empty():
+            self.ids.seed(self.read())
+        known = self.ids.read(before=label, of=rows.select("alert_id"))
+        super().append(rows.join(known, "alert_id", "anti"), label)
+        self.ids.merge(rows.select("alert_id"), label)
+
+
+def history_table(spark: SparkSession, path: str) -> History:
     """The alert history at `path`, created if absent."""
-    return AppendLog(spark, path, archive.HISTORY_ROW)
+    return History(spark, path)
 
 
 def status_store(spark: SparkSession, path: str) -> KeyedTable:
-    """The status store at `path`, created if absent."""
-    return KeyedTable(spark, path, STORED_STATUS, ["status_key"])
+    """The status store at `path`, created if absent. Records can be looked up by patient."""
+    return KeyedTable(spark, path, STORED_STATUS, ["status_key"], owner=keyed_patient("status_key"))
 
 
 def pin_store(spark: SparkSession, path: str) -> KeyedTable:
-    """The set of pinned ids at `path`, created if absent."""
-    return KeyedTable(spark, path, PIN_MEMBER, ["member_text"])
+    """The set of pinned ids at `path`, created if absent. Members can be looked up by patient."""
+    return KeyedTable(spark, path, PIN_MEMBER, ["member_text"], owner=strict_integer(F.col("member_text")))
+
+
+def station_feeds(spark: SparkSession, folder: str) -> dict[str, AppendLog]:
+    """The feed of each of the `station.MODES` under `folder`, created if absent."""
+    return {mode: AppendLog(spark, f"{folder}/{mode}_feed", station.FEED_ROW) for mode in station.MODES}
 
 
-def import_history(history: AppendLog, archived: DataFrame) -> None:
+def import_history(history: History, archived: DataFrame) -> None:
     """Start `history` from alerts that were archived elsewhere. A second call changes nothing."""
     history.append(archived.selectExpr("NULL AS seq", "alert_id AS given_id", "*"), "imported")
 
 
-def archive_alerts(queue: DataFrame, history: AppendLog, runner: Runner) -> StreamingQuery:
-    """Add each alert id to the history once, as first delivered. Stored rows never change.
+def archive_alerts(queue: DataFrame, history: History, runner: Runner) -> StreamingQuery:
+    """Add each alert id to the history once, as first delivered, however late it comes again. Rows never change.
 
     If a write fails, the query stops before Spark commits the batch, and a restart reads those messages again.
     """
 
     def insert_new(batch: DataFrame, label: str) -> None:
-        delivered = checkpointed(archive.first_deliveries(archive.normalize(spread(batch))))
-        # With the history on the left, a small batch is sent to it and the history is scanned but not shuffled.
-        known = history.read().select("alert_id").join(delivered.select("alert_id"), "alert_id", "semi")
-        history.append(delivered.join(known, "alert_id", "anti"), label)
+        history.append(checkpointed(archive.first_deliveries(archive.normalize(spread(batch)))), label)
 
     return runner.each_batch(queue, insert_new)
 
@@ -57,7 +77,7 @@ class NurseStations:
 
     def __init__(self, spark: SparkSession, store: KeyedTable, folder: str, mode: str | None = None):
         self.store = store
-        self.feeds = {name: AppendLog(spark, f"{folder}/{name}_feed", station.FEED_ROW) for name in station.MODES}
+        self.feeds = station_feeds(spark, folder)
         self.malformed = AppendLog(spark, f"{folder}/malformed", QUEUE_MESSAGE)
         self._mode = mode
 

@@ -2,18 +2,20 @@
 
 A keyed state function would hand all of a patient's readings in a micro-batch to one Python call. Here a
 micro-batch runs the same sliced plans as a table does, and what is unfinished at its end, the open incidents and
-the newest trend windows, is kept in two small tables. A retried batch reads them as they were before it.
+the newest trend windows, is kept in two tables. A batch takes up only the incidents of its own patients, and a
+retried batch reads them as they were before it.
 
 Readings must arrive in order of ``ingest_ts`` and ``seq`` from batch to batch; within a batch any order will do.
 """
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlight.alerting import incidents, ingest, trends
+from wardlight.alerting import incidents, ingest, takeover, trends
 from wardlight.alerting.incidents import OPEN_INCIDENT, OPEN_INCIDENT_KEY, IncidentTracker
 from wardlight.alerting.records import as_alerts, quoted_columns
 from wardlight.functions.rules import HEARTBEAT_SECONDS
@@ -22,7 +24,7 @@ from wardlight.scratch import checkpointed
 from wardlight.sources.stores import AppendLog, KeyedTable, Snapshot
 from wardlight.sources.tables import spread
 from wardlight.streaming.channels import Channels
-from wardlight.streaming.runner import Runner, together
+from wardlight.streaming.runner import Runner, ticks, together
 
 _OPEN_WINDOW = {
     "patient_id": "bigint",
@@ -34,11 +36,28 @@ _OPEN_WINDOW = {
         " movement_status: string, dementia_flag: boolean, telemetry_timestamp: string>"
     ),
 }
+_RECEIPT = {"patient_id": "bigint", "seq": "bigint", "processed_at": "timestamp"}
+
+# A micro-batch spans seconds, so only cuts by row count spread a busy device over tasks. They leave no skew to
+# adapt to, and without adapting, a plan runs as one job instead of one for each shuffle.
+_BY_ROW_COUNT = replace(BY_ARRIVAL, balanced=True)
+_FIXED_PLANS = {"spark.sql.adaptive.enabled": "false"}
+# Up to so many readings, a batch's patients are broadcast to the open incidents, which then need no shuffle.
+_SMALL_BATCH = 1_000_000
 
 
 def open_incident_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table of open incidents at `path`, created if absent."""
-    return KeyedTable(spark, path, OPEN_INCIDENT, OPEN_INCIDENT_KEY)
+    return KeyedTable(spark, path, OPEN_INCIDENT, OPEN_INCIDENT_KEY, owner=F.col("patient_id"))
+
+
+def _tracked(
+    readings: DataFrame, count: int, table: KeyedTable, label: str, heartbeat_seconds: int, *quoted: str
+) -> DataFrame:
+    """`IncidentTracker.track` for a batch of `count` readings, going on from its patients' open incidents."""
+    patients = readings.select("patient_id").distinct()
+    still_open = table.read(before=label, of=F.broadcast(patients) if count <= _SMALL_BATCH else patients)
+    return IncidentTracker(_BY_ROW_COUNT, heartbeat_seconds).track(readings, *quoted, still_open=still_open)
 
 
 def track_incidents(
@@ -49,23 +68,23 @@ def track_incidents(
     heartbeat_seconds: int = HEARTBEAT_SECONDS,
 ) -> StreamingQuery:
     """Keep `table` holding the incidents that are open now, and optionally log their `events` as alert records."""
-    tracker = IncidentTracker(heartbeat_seconds=heartbeat_seconds)
 
     def advance(batch: DataFrame, label: str) -> None:
         quoted = [] if events is None else quoted_columns(batch)
-        tracked = tracker.track(batch, *quoted, still_open=table.read(before=label))
+        tracked = _tracked(batch, batch.count(), table, label, heartbeat_seconds, *quoted)
         if events is not None:
             tracked = checkpointed(tracked)
             events.append(as_alerts(incidents.described(incidents.events(tracked))), label)
         table.merge(incidents.net_changes(tracked), label)
 
-    return runner.each_batch(readings, advance)
+    return runner.each_batch(readings, advance, _FIXED_PLANS)
 
 
 class Detection:
     """Validates raw messages, tracks incidents and heart-rate trends, and publishes the alerts to `channels`.
 
-    `folder` receives the rejected messages and the job's unfinished work.
+    `folder` receives the rejected messages and the job's unfinished work. `position` is the highest ``seq`` of the
+    last batch that had one. `idle` tells whether the last live batch found neither a message nor an open window.
     """
 
     def __init__(
@@ -73,68 +92,87 @@ class Detection:
     ):
         self.channels = channels
         self.rejects = AppendLog(spark, f"{folder}/rejects", ingest.REJECT)
+        self.receipts = AppendLog(spark, f"{folder}/receipts", _RECEIPT)
         self.open_incidents = open_incident_table(spark, f"{folder}/open_incidents")
+        self.position: int | None = None
+        self.idle = False
         self._open_windows = Snapshot(spark, f"{folder}/open_windows", _OPEN_WINDOW)
         self._heartbeat_seconds = heartbeat_seconds
 
+    def take_over(self, earlier_alerts: DataFrame) -> None:
+        """Adopt the incidents that another detector left open. Once this job has any state, it changes nothing."""
+        self.open_incidents.seed(takeover.left_open(takeover.earlier_incidents(earlier_alerts)))
+
     def start(self, messages: DataFrame, runner: Runner) -> StreamingQuery:
         """Detect with the messages' own ``ingest_ts`` as the clock, so that a replay gives the same alerts."""
-        tracker = IncidentTracker(BY_ARRIVAL, self._heartbeat_seconds)
-        return runner.each_batch(messages, lambda batch, label: self._advance(batch, label, tracker))
+        return runner.each_batch(messages, self._advance, _FIXED_PLANS)
 
     def start_live(self, topic: DataFrame, runner: Runner) -> StreamingQuery:
         """Detect on a broker's topic with the wall clock driving windows, reminders and alert times.
 
-        Messages are stamped with the time of their micro-batch, which Spark restores on a retry. While the job
-        keeps running, ticks without ``seq`` move the clock, so that windows close when the topic is quiet.
+        Messages are stamped with the time of their micro-batch, which Spark restores on a retry, and `receipts`
+        records it for every reading. While the job keeps running, ticks without ``seq`` move the clock, so that
+        windows close when the topic is quiet.
         """
         if runner.every_seconds is not None:
-            ticks = topic.sparkSession.readStream.format("rate").option("numPartitions", 1).load().select()
-            topic = topic.unionByName(ticks, allowMissingColumns=True)
-        tracker = IncidentTracker(replace(BY_ARRIVAL, balanced=True), self._heartbeat_seconds)
+            topic = topic.unionByName(ticks(topic.sparkSession), allowMissingColumns=True)
 
         def advance_unless_idle(batch: DataFrame, label: str) -> None:
-            idle = batch.where("seq IS NOT NULL").isEmpty() and self._open_windows.read(before=label).isEmpty()
-            if not idle:
-                self._advance(batch, label, tracker)
+            self.idle = batch.where("seq IS NOT NULL").isEmpty() and self._open_windows.read(before=label).isEmpty()
+            if not self.idle:
+                self._advance(batch, label, with_receipts=True)
 
-        return runner.each_batch(topic.withColumn("ingest_ts", F.current_timestamp()), advance_unless_idle)
+        stamped = topic.withColumn("ingest_ts", F.current_timestamp())
+        return runner.each_batch(stamped, advance_unless_idle, _FIXED_PLANS)
 
     def finish(self) -> None:
         """Raise the alerts of the last windows, once the query has stopped and the input has ended for good."""
-        windows = self._open_windows.read()
-        if not windows.isEmpty():
-            label = f"{self._open_windows.last_label()}-end"
-            self.channels.publish(as_alerts(trends.trend_alerts(windows)), label)
-            self._open_windows.replace(windows.limit(0), label)
+        last = self._open_windows.last_label()
+        if last is not None and not last.endswith("-end"):
+            windows = self._open_windows.read()
+            self.channels.publish(as_alerts(trends.trend_alerts(windows)), f"{last}-end")
+            self._open_windows.replace(windows.limit(0), f"{last}-end")
 
-    def _advance(self, batch: DataFrame, label: str, tracker: IncidentTracker) -> None:
+    def _advance(self, batch: DataFrame, label: str, with_receipts: bool = False) -> None:
         spark = batch.sparkSession
         validated = checkpointed(ingest.validate(spread(batch)))
+        messages, accepted, position, clock = validated.selectExpr(
+            "count(seq)", "count_if(reason IS NULL)", "max(seq)", "unix_micros(max(ingest_ts))"
+        ).first()
         readings = ingest.readings(validated)
         quoted = quoted_columns(readings)
 
-        def track() -> DataFrame:
-            return checkpointed(tracker.track(readings, *quoted, still_open=self.open_incidents.read(before=label)))
+        def track() -> DataFrame | None:
+            if not accepted:
+                return None
+            return checkpointed(
+                _tracked(readings, accepted, self.open_incidents, label, self._heartbeat_seconds, *quoted)
+            )
 
         def fill_windows() -> DataFrame:
             parts = trends.heart_rate_windows(readings, *quoted).unionByName(self._open_windows.read(before=label))
-            clock = validated.agg(F.max("ingest_ts")).scalar()
-            return checkpointed(trends.merge_windows(parts).withColumn("closed", trends.window_end() <= clock))
+            closed = F.unix_micros(trends.window_end()) <= F.lit(clock)
+            return checkpointed(trends.merge_windows(parts).withColumn("closed", closed))
 
-        def quarantine() -> None:
-            self.rejects.append(ingest.rejects(validated).where("seq IS NOT NULL"), label)
+        def record() -> None:
+            if messages > accepted:
+                self.rejects.append(ingest.rejects(validated).where("seq IS NOT NULL"), label)
+            if accepted and with_receipts:
+                self.receipts.append(readings.withColumnRenamed("ingest_ts", "processed_at"), label)
 
-        tracked, windows, _ = together(spark, track, fill_windows, quarantine)
+        tracked, windows, _ = together(spark, track, fill_windows, record)
 
         def publish() -> None:
-            events = as_alerts(incidents.described(incidents.events(tracked)))
-            trend_alerts = as_alerts(trends.trend_alerts(windows.where("closed")))
-            self.channels.publish(checkpointed(events.union(trend_alerts)), label)
-
-        together(
-            spark,
-            publish,
-            lambda: self.open_incidents.merge(incidents.net_changes(tracked), label),
-            lambda: self._open_windows.replace(windows.where("closed IS NOT TRUE"), label),
-        )
+            alerts = as_alerts(trends.trend_alerts(windows.where("closed")))
+            if tracked is not None:
+                alerts = alerts.union(as_alerts(incidents.described(incidents.events(tracked))))
+            self.channels.publish(checkpointed(alerts), label)
+
+        def carry_incidents() -> None:
+            if tracked is not None:
+                self.open_incidents.merge(incidents.net_changes(tracked), label)
+
+        carry_windows = partial(self._open_windows.replace, windows.where("closed IS NOT TRUE"), label)
+        together(spark, publish, carry_incidents, carry_windows)
+        if messages:
+            self.position = position

@@ -1,9 +1,5 @@
 """Jobs on the stream of published alerts: the incident table, fainting suspects and overdue incidents."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,20 +13,6 @@ from wardlight.sources.stores import AppendLog, KeyedTable, Snapshot
 from wardlight.streaming.runner import Runner, together
 
 
-def _thinned(alerts: DataFrame, *columns: str) -> DataFrame:
-    """``alert_id`` and `columns`, with each id only once in every Arrow batch.
-
-    On a stream, ``dropDuplicates`` does nothing before its shuffle, so a flood of copies would all go to one task.
-    """
-
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(batch["alert_id"].unique(), batch["alert_id"]))
-
-    needed = alerts.select("alert_id", *columns)
-    return needed.mapInArrow(first_of_each, needed.schema)
-
-
 class IncidentTable:
     """Keeps one current row per incident in `table`, from events in any order and with any repeats.
 
@@ -52,9 +34,9 @@ class IncidentTable:
         self._registry = registry
 
     def start(self, alerts: DataFrame, runner: Runner) -> StreamingQuery:
-        events = alerts.where("incident_id IS NOT NULL")
         incidents = (
-            _thinned(events, *PUBLISHED_INCIDENT, "detected_at", "incident_event_type", "severity")
+            alerts.where("incident_id IS NOT NULL")
+            .select("alert_id", *PUBLISHED_INCIDENT, "detected_at", "incident_event_type", "severity")
             .dropDuplicates(["alert_id"])
             .groupBy(*PUBLISHED_INCIDENT)
             .agg(
@@ -79,12 +61,13 @@ def falls_after_low_oxygen(alerts: DataFrame, within_seconds: int = 300) -> Data
     """
 
     def opens(rule: Rule) -> DataFrame:
-        opening = alerts.where(f"incident_event_type = '{OPEN}' AND rule = '{rule.name}'")
+        # Every alert must move the watermark. A plain filter would be pushed below it, but a generator is not.
+        opening = F.expr(f"incident_event_type = '{OPEN}' AND rule = '{rule.name}'")
+        period = F.explode(F.when(opening, F.array(period_number("detected_at", within_seconds))))
         return (
-            _thinned(opening, "patient_id", "detected_at", "oxygen_level")
-            .withWatermark("detected_at", "1 second")
+            alerts.withWatermark("detected_at", "1 second")
+            .select("alert_id", "patient_id", "detected_at", "oxygen_level", period.alias("period"))
             .dropDuplicates(["alert_id", "detected_at"])
-            .withColumn("period", period_number("detected_at", within_seconds))
         )
 
     falls = opens(FALL).selectExpr("patient_id", "period", "alert_id AS fall_alert_id", "detected_at AS fell_at")

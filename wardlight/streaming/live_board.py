@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlight.alerting import board, pins, station, status
-from wardlight.schemas import PIN_COMMAND, QUEUE_MESSAGE
+from wardlight.schemas import PIN_COMMAND, QUEUE_MESSAGE, REGISTRY
 from wardlight.scratch import checkpointed
 from wardlight.sources.stores import DELETED, KeyedTable
 from wardlight.sources.tables import spread
@@ -13,19 +13,23 @@ from wardlight.streaming.runner import Runner, together
 
 
 class LiveBoard:
-    """Applies both streams to their stores and rewrites the rows of the patients they touch, and no others.
+    """Applies both streams to their stores, and reads and rewrites only the rows of the patients they touch.
 
-    A micro-batch reaches `table` as one merge, so readers always see a complete board.
+    A micro-batch reaches `table` as one merge, so readers always see a complete board. The registry is copied at
+    each start into a table in which patients can be looked up.
     """
 
     def __init__(self, registry: DataFrame, statuses: KeyedTable, pin_members: KeyedTable, path: str):
-        self.table = KeyedTable(registry.sparkSession, path, board.BOARD_ROW, ["patient_id"])
+        spark = registry.sparkSession
+        self.table = KeyedTable(spark, path, board.BOARD_ROW, ["patient_id"])
         self._registry = registry
+        self._profiles = KeyedTable(spark, f"{path}/_registry", REGISTRY, ["patient_id"], owner=F.col("patient_id"))
         self._statuses = statuses
         self._pins = pin_members
 
     def start(self, queues: DataFrame, commands: DataFrame, runner: Runner) -> StreamingQuery:
         """One query reads both streams, so one checkpoint resumes both."""
+        self._profiles.replace(self._registry)
         self.table.seed(board.build(self._registry, status.scan(self._statuses.read()), self._pins.read()))
         both = queues.select(F.struct(*QUEUE_MESSAGE).alias("delivery")).unionByName(
             commands.select(F.struct(*PIN_COMMAND).alias("command")), allowMissingColumns=True
@@ -45,14 +49,8 @@ class LiveBoard:
             return changes.select("patient_id")
 
         alerted, repinned = together(batch.sparkSession, apply_deliveries, apply_commands)
-        touched = alerted.union(repinned).dropna().distinct()
-
-        def of_touched(patients: DataFrame) -> DataFrame:
-            return patients.join(touched, "patient_id", "semi")
-
+        touched = checkpointed(alerted.union(repinned).dropna().distinct())
         rows = board.build(
-            of_touched(self._registry),
-            of_touched(status.scan(self._statuses.read())),
-            of_touched(pins.with_patient(self._pins.read())),
+            self._profiles.read(of=touched), status.scan(self._statuses.read(of=touched)), self._pins.read(of=touched)
         )
         self.table.merge(touched.join(rows, "patient_id", "left").withColumn(DELETED, F.isnull("pinned")), label)

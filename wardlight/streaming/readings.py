@@ -5,56 +5,58 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlight.alerting.ingest import READING_CONTENT
-from wardlight.functions.clock import HOUR, period_number, period_start, plus_seconds
+from wardlight.functions.clock import HOUR, MICROS, period_number, period_start, plus_seconds
 from wardlight.functions.moments import exact_square, population_variance
 from wardlight.functions.rules import IN_CONTACT
 from wardlight.schemas import TELEMETRY
 from wardlight.scratch import checkpointed
-from wardlight.sources.stores import AppendLog, KeyedTable, Snapshot
+from wardlight.sources.stores import AppendLog, KeyedTable
 from wardlight.streaming.runner import Runner, together
 
 
 class ResendFilter:
     """Appends to `kept` each reading that no equal one, kept or not, preceded within `within_seconds`.
 
-    Spark's streaming de-duplication keeps an arbitrary copy and does not let a dropped copy extend the period,
-    so the readings seen lately are carried from batch to batch instead. Readings must come in order of arrival.
+    Spark's streaming de-duplication keeps an arbitrary copy and does not let a dropped copy extend the period, so
+    a table remembers when each reading was last seen. A batch looks up and writes only its own readings, and old
+    sightings fall away when the table is compacted. Readings must come in order of arrival.
     """
 
     def __init__(self, spark: SparkSession, folder: str, within_seconds: int = 600):
         sighting = {**{name: TELEMETRY[name] for name in READING_CONTENT}, "last_at": "timestamp"}
         self.kept = AppendLog(spark, f"{folder}/readings", TELEMETRY)
-        self._recent = Snapshot(spark, f"{folder}/recent", sighting)
+        self._digest = F.xxhash64(*READING_CONTENT)
+        self._recent = KeyedTable(spark, f"{folder}/recent", sighting, READING_CONTENT, owner=self._digest)
         self._seconds = within_seconds
 
     def start(self, readings: DataFrame, runner: Runner) -> StreamingQuery:
         return runner.each_batch(readings, self._filter)
 
     def _filter(self, batch: DataFrame, label: str) -> None:
-        recent = self._recent.read(before=label)
         # Of the copies in one period only the first can be kept, so any number of them shrinks to one row.
-        periods = batch.groupBy(*READING_CONTENT, period_number("ingest_ts", self._seconds).alias("period")).agg(
-            F.min(F.struct("ingest_ts", "seq")).alias("first"), F.max("ingest_ts").alias("last_at")
+        periods = checkpointed(
+            batch.groupBy(*READING_CONTENT, period_number("ingest_ts", self._seconds).alias("period")).agg(
+                F.min(F.struct("ingest_ts", "seq")).alias("first"), F.max("ingest_ts").alias("last_at")
+            )
         )
+        clock = periods.agg(F.unix_micros(F.max("last_at"))).first()[0]
+        if clock is None:
+            return
+        expired = F.unix_micros("last_at") < clock - self._seconds * MICROS
+
+        seen_before = self._recent.read(before=label, of=periods.select(self._digest))
         seen_at = F.lag("last_at").over(Window.partitionBy(*READING_CONTENT).orderBy(F.asc_nulls_first("period")))
         kept = (
-            periods.unionByName(recent, allowMissingColumns=True)
+            periods.unionByName(seen_before, allowMissingColumns=True)
             .withColumn("resent", F.col("first.ingest_ts") <= plus_seconds(seen_at, self._seconds))
             .where("first IS NOT NULL AND resent IS NOT TRUE")
             .select(*READING_CONTENT, "first.*")
         )
-
-        sightings = batch.select(*READING_CONTENT, F.col("ingest_ts").alias("last_at")).unionByName(recent)
-        horizon = sightings.agg(plus_seconds(F.max("last_at"), -self._seconds)).scalar()
-        still_recent = (
-            sightings.where(F.col("last_at") >= horizon)
-            .groupBy(*READING_CONTENT)
-            .agg(F.max("last_at").alias("last_at"))
-        )
+        sightings = periods.where(~expired).groupBy(*READING_CONTENT).agg(F.max("last_at").alias("last_at"))
         together(
             batch.sparkSession,
             lambda: self.kept.append(kept, label),
-            lambda: self._recent.replace(still_recent, label),
+            lambda: self._recent.merge(sightings, label, expired),
         )
 
 

@@ -1,6 +1,7 @@
 """How a streaming job is started, and what it can ask about its own checkpoint."""
 
 import threading
+import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -26,6 +27,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _ONE_START_AT_A_TIME = threading.Lock()
 
 
@@ -40,22 +42,29 @@ class Runner:
         """The runner of one query in a job that has several."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
-    def each_batch(self, stream: DataFrame, handle: Handler) -> StreamingQuery:
-        """Call `handle` with every micro-batch of a stream that has no state."""
-        return self._start(stream.sparkSession, stream.writeStream.foreachBatch(_labelled(handle)))
+    def each_batch(
+        self, stream: DataFrame, handle: Handler, settings: Mapping[str, str] | None = None
+    ) -> StreamingQuery:
+        """Call `handle`, under the given `settings`, with every micro-batch of a stream that has no state.
+
+        Its shuffles get at least as many partitions as the batch has, so a backlog does not crowd into a few tasks.
+        """
+
+        def on_batch(batch: DataFrame, label: str) -> None:
+            spark = batch.sparkSession
+            partitions = max(int(spark.conf.get(_SHUFFLE_PARTITIONS)), batch.rdd.getNumPartitions())
+            with _settings(spark, {_SHUFFLE_PARTITIONS: str(partitions), **(settings or {})}):
+                handle(batch, label)
+
+        return self._start(stream.sparkSession, stream.writeStream.foreachBatch(_labelled(on_batch)))
 
     def each_update(self, aggregate: DataFrame, handle: Handler) -> StreamingQuery:
         """Call `handle` with the rows of a streaming aggregate that each micro-batch changed."""
+        return self._each_output(aggregate, "update", handle)
 
-        def on_changes(changed: DataFrame, label: str) -> None:
-            # The state advances when the batch is computed, so do that exactly once, whatever `handle` skips or
-            # repeats. What follows is a plain batch plan again and may adapt to skew.
-            changed = checkpointed(changed)
-            with _settings(changed.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                handle(changed, label)
-
-        writer = aggregate.writeStream.outputMode("update").foreachBatch(_labelled(on_changes))
-        return self._start(aggregate.sparkSession, writer)
+    def each_closing(self, aggregate: DataFrame, handle: Handler) -> StreamingQuery:
+        """Call `handle` with the rows of a streaming aggregate whose windows each micro-batch closed."""
+        return self._each_output(aggregate, "append", handle)
 
     def append_to(self, stream: DataFrame, path: str) -> StreamingQuery:
         """Write each row exactly once to a Parquet table."""
@@ -75,7 +84,21 @@ class Runner:
         numbered = StructType([StructField(f"_{n}", field.dataType) for n, field in enumerate(fields)])
         values = [state["value"].cast(numbered)[name] for name in numbered.names]
         grouping = [values[fields.names.index(key)] if key in fields.names else state["key"][key] for key in keys]
-        return state.select(*grouping, *values[len(keys) - len(groups.columns) :]).toDF(*groups.columns)
+        held = state.select(*grouping, *values[len(keys) - len(groups.columns) :]).toDF(*groups.columns)
+        if held.dtypes != groups.dtypes:
+            raise ValueError(f"the state in {self.checkpoint} holds {held.dtypes}, not {groups.dtypes}")
+        return held
+
+    def _each_output(self, aggregate: DataFrame, mode: str, handle: Handler) -> StreamingQuery:
+        def on_output(rows: DataFrame, label: str) -> None:
+            # The state advances when the batch is computed, so do that exactly once, whatever `handle` skips or
+            # repeats. What follows is a plain batch plan again and may adapt to skew.
+            rows = checkpointed(rows)
+            with _settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                handle(rows, label)
+
+        writer = aggregate.writeStream.outputMode(mode).foreachBatch(_labelled(on_output))
+        return self._start(aggregate.sparkSession, writer)
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         if self.every_seconds is None:
@@ -83,7 +106,7 @@ class Runner:
         else:
             writer = writer.trigger(processingTime=f"{self.every_seconds} seconds")
         # State partitions are fixed at the first start and never coalesced, so default to one for each core.
-        defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        defaults = {**_STATE_DEFAULTS, _SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
         with _ONE_START_AT_A_TIME:
             unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
             with _settings(spark, unset):
@@ -114,19 +137,39 @@ def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream of one row a second, without columns, which gives a query batches when nothing else arrives."""
+    return spark.readStream.format("rate").option("numPartitions", 1).load().select()
+
+
+@contextmanager
+def running(queries: Sequence[StreamingQuery]) -> Iterator[Sequence[StreamingQuery]]:
+    """Stop the queries when the block ends."""
+    try:
+        yield queries
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
-    try:
-        waiting = list(queries)
+    with running(queries) as waiting:
         while waiting:
             waiting = [query for query in waiting if not query.awaitTermination(1)]
-    finally:
+
+
+def wait_until(condition: Callable[[], bool], queries: Sequence[StreamingQuery]) -> None:
+    """Wait for something that the running `queries` will bring about. If one of them ends first, raise its error."""
+    while not condition():
         for query in queries:
-            query.stop()
+            if not query.isActive:
+                raise query.exception() or RuntimeError(f"query {query.id} was stopped")
+        time.sleep(0.1)
 
 
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, so that a micro-batch waits for the slowest and not the sum."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [action.result() for action in running]
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in started]

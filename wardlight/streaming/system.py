@@ -1,35 +1,58 @@
-"""The whole system: raw readings to channels, and from there to the history, the statuses and the board."""
+"""The whole system: raw readings to channels, and from there to the history, the stations and the board."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlight.alerting import board, status
+from wardlight.alerting import board, station, status
 from wardlight.alerting.records import ARCHIVE_CHANNEL, URGENT_CHANNEL, WARNING_CHANNEL, delivered_alerts, event_order
 from wardlight.functions import rules
 from wardlight.functions.clock import iso_millis
-from wardlight.sources.stores import DELETED, KeyedTable, Snapshot
+from wardlight.operators.ranking import last_rows
+from wardlight.sources.stores import KeyedTable, Snapshot
 from wardlight.streaming.channels import Channels
-from wardlight.streaming.consumers import archive_alerts, history_table
+from wardlight.streaming.consumers import archive_alerts, history_table, station_feeds
 from wardlight.streaming.detection import Detection
-from wardlight.streaming.runner import Runner, await_all
+from wardlight.streaming.runner import Runner, await_all, ticks, together, wait_until
+
+_DETECTION_ORDER = {"updated_at": "timestamp", "is_incident": "boolean", "seq": "bigint", "event_order": "int"}
 
 
-def track_statuses(nurse_channels: DataFrame, table: KeyedTable, runner: Runner) -> StreamingQuery:
-    """Upsert and delete `status.PATIENT_STATUS` rows from the messages of the urgent and warning channels.
+class ChannelStations:
+    """Shows each alert of the urgent and warning channels in its station's feed, and then stores its status change.
 
-    The two channels race, and a trend is published only once its window has closed. Each patient's state is
-    therefore their last alert in the order of detection, whatever the order of delivery.
+    The two channels race, and a trend is published only once its window has closed. Each patient's status is
+    therefore that of their last alert in the order of detection, whatever the order of delivery. A deleted status
+    leaves its place in that order behind, so that an older alert cannot bring it back.
     """
-    alerts = delivered_alerts(nurse_channels).withColumns(
-        {
-            "priority": F.when(F.col("channel") == URGENT_CHANNEL, rules.URGENT).otherwise(rules.WARNING),
-            "is_incident": F.isnotnull("incident_event_type"),
-            "event_order": event_order(),
-        }
-    )
-    last = status.last_effects(alerts, ("detected_at", "is_incident", "seq", "event_order"))
-    return runner.each_update(last.withColumn(DELETED, F.col("status") == status.CLEARED), table.merge)
+
+    def __init__(self, spark: SparkSession, folder: str):
+        columns = {**status.PATIENT_STATUS, **_DETECTION_ORDER}
+        self.feeds = station_feeds(spark, folder)
+        self.changes = KeyedTable(spark, f"{folder}/statuses", columns, ["patient_id"], owner=F.col("patient_id"))
+
+    def start(self, channels: Channels, runner: Runner) -> StreamingQuery:
+        return runner.each_batch(channels.stream(URGENT_CHANNEL, WARNING_CHANNEL), self._deliver)
+
+    def statuses(self) -> DataFrame:
+        return self.changes.read().where(F.col("status") != status.CLEARED).select(*status.PATIENT_STATUS)
+
+    def _deliver(self, batch: DataFrame, label: str) -> None:
+        def show(mode: str) -> None:
+            self.feeds[mode].append(station.feed(station.receive(batch.where(station.station_mode() == mode))), label)
+
+        together(batch.sparkSession, *(partial(show, mode) for mode in self.feeds))
+
+        priority = F.when(F.col("channel") == URGENT_CHANNEL, rules.URGENT).otherwise(rules.WARNING)
+        alerts = delivered_alerts(batch).withColumns(
+            {"priority": priority, "is_incident": F.isnotnull("incident_event_type"), "event_order": event_order()}
+        )
+        changes = status.as_statuses(alerts).select(*self.changes.columns)
+        known = self.changes.read(before=label, of=alerts.select("patient_id").distinct())
+        self.changes.merge(last_rows(changes.union(known), ["patient_id"], list(_DETECTION_ORDER)), label)
 
 
 class MonitoringSystem:
@@ -46,21 +69,27 @@ class MonitoringSystem:
         self.channels = Channels.under(spark, f"{folder}/channels")
         self.detection = Detection(spark, self.channels, f"{folder}/detection", heartbeat_seconds)
         self.history = history_table(spark, f"{folder}/history")
-        self.statuses = KeyedTable(spark, f"{folder}/statuses", status.PATIENT_STATUS, ["patient_id"])
+        self.stations = ChannelStations(spark, folder)
         self.board = Snapshot(spark, f"{folder}/board", {**board.PUBLISHED_ROW, "status_at": "timestamp"}, "json")
         self._registry = registry
         self._pins = pin_members
         self._checkpoints = f"{folder}/checkpoints"
+        self._consumers: list[StreamingQuery] = []
+        self._published_from: tuple | None = None
 
     def start(self, messages: DataFrame, every_seconds: int = 3) -> list[StreamingQuery]:
-        """Start all stages and leave them running."""
-        runner = Runner(self._checkpoints, every_seconds)
-        ticks = messages.sparkSession.readStream.format("rate").load()
-        return [
-            self.detection.start(messages, runner.stage("detection")),
-            *self._start_consumers(runner),
-            runner.stage("board").each_batch(ticks, lambda _, label: self._publish_board(label)),
-        ]
+        """Start all stages on the messages' own clock and leave them running. Only later messages close a window."""
+        return self._start(partial(self.detection.start, messages), every_seconds)
+
+    def start_live(self, topic: DataFrame, every_seconds: int = 1) -> list[StreamingQuery]:
+        """Start all stages on the wall clock and leave them running. Windows close even when the topic is quiet."""
+        return self._start(partial(self.detection.start_live, topic), every_seconds)
+
+    def await_delivery(self, queries: list[StreamingQuery]) -> None:
+        """Wait until the running `queries` have brought all alerts published so far to feeds, history and board."""
+        for consumer in self._consumers:
+            consumer.processAllAvailable()
+        wait_until(lambda: self._published_from == self._board_inputs(), queries)
 
     def catch_up(self, messages: DataFrame, *, input_ended: bool = False) -> None:
         """Take what has arrived through all stages and return. With `input_ended`, the last windows close too."""
@@ -69,19 +98,34 @@ class MonitoringSystem:
         if input_ended:
             self.detection.finish()
         await_all(self._start_consumers(runner))
-        self._publish_board()
+        self._refresh_board()
 
-    def _start_consumers(self, runner: Runner) -> list[StreamingQuery]:
-        nurse_channels = self.channels.stream(URGENT_CHANNEL, WARNING_CHANNEL)
+    def _start(self, detect: Callable[[Runner], StreamingQuery], every_seconds: int) -> list[StreamingQuery]:
+        runner = Runner(self._checkpoints, every_seconds)
         return [
+            detect(runner.stage("detection")),
+            *self._start_consumers(runner),
+            runner.stage("board").each_batch(ticks(self._registry.sparkSession), lambda *_: self._refresh_board()),
+        ]
+
+    def _start_consumers(self, runner: Runner) -> list[StreamingQuery]:
+        self._consumers = [
             archive_alerts(self.channels.stream(ARCHIVE_CHANNEL), self.history, runner.stage("archive")),
-            track_statuses(nurse_channels, self.statuses, runner.stage("statuses")),
+            self.stations.start(self.channels, runner.stage("stations")),
         ]
+        return self._consumers
+
+    def _board_inputs(self) -> tuple:
+        return self.stations.changes.last_label(), self._pins.last_label()
 
-    def _publish_board(self, label: str | None = None) -> None:
+    def _refresh_board(self) -> None:
+        """Publish the board, unless statuses and pins are as they were the last time."""
+        if (inputs := self._board_inputs()) == self._published_from:
+            return
         statuses = (
-            self.statuses.read()
+            self.stations.statuses()
             .where("patient_id >= 0")
             .withColumns({"status_at": F.col("updated_at"), "updated_at": iso_millis("updated_at")})
         )
-        board.publish(board.build(self._registry, statuses, self._pins.read()), self.board, label)
+        board.publish(board.build(self._registry, statuses, self._pins.read()), self.board)
+        self._published_from = inputs

@@ -6,6 +6,7 @@ window, so a busy device costs no more state than a quiet one.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from wardlight.alerting.trends import window_mean
 from wardlight.functions import rules
 from wardlight.functions.clock import period_start, plus_seconds
 from wardlight.functions.rules import TREND_WINDOW_SECONDS
+from wardlight.sources.stores import AppendLog
 from wardlight.streaming.runner import Runner
 
 GRACE_SECONDS = 10
@@ -25,28 +27,28 @@ _TIE_ALLOWANCE = "1 millisecond"
 
 @dataclass(frozen=True)
 class WindowJob:
-    """Appends the `findings` of each of a patient's `windows` to the table at `path`, once, when it closes.
+    """Appends the `findings` of each of a patient's `windows` to the log at `path`, once, when it closes.
 
-    `at_stop` chooses which of the windows that are open at a stop count for the result so far.
+    `at_end` chooses which of the windows that are still open when the input ends count as closed.
     """
 
     windows: DataFrame
     findings: Callable[[DataFrame], DataFrame]
     path: str
     runner: Runner
-    at_stop: Callable[[DataFrame], DataFrame] = lambda windows: windows
+    at_end: Callable[[DataFrame], DataFrame] = lambda windows: windows
 
-    def start(self) -> StreamingQuery:
-        return self.runner.append_to(self.findings(self.windows), self.path)
+    @cached_property
+    def emitted(self) -> AppendLog:
+        return AppendLog(self.windows.sparkSession, self.path, dict(self.findings(self.windows).dtypes))
 
-    def emitted(self) -> DataFrame:
-        """The findings of the windows that have closed."""
-        return self.windows.sparkSession.read.schema(self.findings(self.windows).schema).parquet(self.path)
+    def start(self) -> StreamingQuery:
+        return self.runner.each_closing(self.findings(self.windows), self.emitted.append)
 
-    def result(self) -> DataFrame:
-        """The findings as if the input ended where the job stopped. Open windows stay open for a restart."""
+    def finish(self) -> None:
+        """Emit the last windows, once the query has stopped and the input has ended for good. Only one call counts."""
         still_open = self.runner.open_groups(self.windows, self.windows.columns[:2])
-        return self.emitted().unionByName(self.findings(self.at_stop(still_open)))
+        self.emitted.append(self.findings(self.at_end(still_open)), "end")
 
 
 def _by_arrival(readings: DataFrame) -> DataFrame:
