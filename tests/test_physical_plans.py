@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from tests.support import physical_plan
+from tests.support import START, numbered, physical_plan, reading, rows_of, write_tables
 from wardlight.alerting import ingest
+from wardlight.alerting.detection import readings_that_matter
 from wardlight.alerting.incidents import IncidentTracker
 from wardlight.operators.timeline import SLICE
 from wardlight.plans.catalog import QUERIES
@@ -60,4 +61,18 @@ def test_lost_contact_is_filtered_in_the_scan(spark, awkward_dir):
 
 def test_payloads_are_parsed_once_despite_the_filter(spark, awkward_dir):
     readings = ingest.readings(ingest.validate(read_table(spark, awkward_dir, "raw_telemetry")))
-    assert physical_plan(readings).count("from_json(") == 1
+    plan = physical_plan(readings)
+    assert not any("from_json(" in condition for condition in nodes(plan, "Filter"))
+    # The second parse is the branch for payloads whose numbers Spark would spell anew.
+    assert plan.count("from_json(") == 2 and len(re.findall(r"if \(.*RLIKE.*\) from_json\(", plan)) == 1
+
+
+def test_a_backfill_reads_history_only_from_the_earliest_open_incident(spark, tmp_path):
+    day = 86400
+    closed_long_ago = [reading(-9 * day, 2, oxygen_level=80), reading(-8 * day, 2)]
+    open_overnight = [reading(-5 * day), reading(-7200), reading(-60, oxygen_level=80), reading(5)]
+    data_dir = write_tables(tmp_path, telemetry=numbered([*closed_long_ago, *open_overnight, reading(day)]))
+    needed = readings_that_matter(read_table(spark, data_dir, "telemetry"), START.date(), START.date())
+    assert sorted(rows_of(needed, "seq")) == [(3,), (4,), (5,)]
+    (scan,) = (scan for scan in nodes(physical_plan(needed), "Scan parquet") if "oxygen_level" in scan)
+    assert "GreaterThanOrEqual(event_time," in scan and "LessThan(event_time," in scan

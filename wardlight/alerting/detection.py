@@ -13,7 +13,7 @@ from wardlight.functions import rules
 from wardlight.functions.clock import plus_seconds, utc_date
 from wardlight.functions.rules import INCIDENT_RULES, STATELESS_RULES, by_rule
 from wardlight.operators.timeline import BY_DEVICE_TIME
-from wardlight.scratch import stored
+from wardlight.scratch import Scratch, stored
 from wardlight.sources.stores import DailyTable
 
 DATED_ALERT = {**DETECTED_ALERT, "alert_date": "date"}
@@ -49,21 +49,33 @@ def _midnight(day: date) -> Column:
     return F.lit(datetime.combine(day, time(), UTC))
 
 
-def _readings_that_matter(readings: DataFrame, first_day: date | None, last_day: date | None) -> DataFrame:
-    """Leave out readings after the days, and those before the patient's last calm reading ahead of the days."""
+def readings_that_matter(readings: DataFrame, first_day: date | None, last_day: date | None) -> DataFrame:
+    """The readings of the days, and the earlier ones of the incidents that are open when the days begin.
+
+    One narrow pass over the history finds where those incidents start. The earliest start then bounds the scan.
+    """
     if last_day is not None:
         readings = readings.where(F.col("event_time") < _midnight(last_day + timedelta(days=1)))
     if first_day is None:
         return readings
     # The trend window that ends at midnight alerts on the first day.
     first_window = plus_seconds(_midnight(first_day), -rules.TREND_WINDOW_SECONDS)
-    last_calm = (
+    alarming = " OR ".join(rule.holds for rule in INCIDENT_RULES)
+    still_open = stored(
         readings.where(F.col("event_time") < first_window)
-        .where(" AND ".join(f"NOT {rule.holds}" for rule in INCIDENT_RULES))
         .groupBy("patient_id")
-        .agg(F.max("event_time").alias("calm_at"))
+        .agg(
+            F.expr(f"coalesce(max(if({alarming}, NULL, event_time)), min(event_time)) AS since"),
+            F.expr(f"max(if({alarming}, event_time, NULL)) AS alarmed_at"),
+        )
+        .where("alarmed_at >= since")
+    )
+    earliest = still_open.agg(F.unix_micros(F.least(F.min("since"), first_window))).first()[0]
+    return (
+        readings.where(F.col("event_time") >= F.timestamp_micros(F.lit(earliest)))
+        .join(still_open, "patient_id", "left")
+        .where(F.col("event_time") >= F.coalesce("since", first_window))
     )
-    return readings.join(stored(last_calm), "patient_id", "left").where("calm_at IS NULL OR event_time >= calm_at")
 
 
 def backfill(
@@ -78,8 +90,9 @@ def backfill(
     Live detection runs on arrival time, where late and resent readings distort it. This runs on device time and
     counts each reading once. An incident that began before `first_day` is followed from its start.
     """
-    distinct = stored(without_resends(_readings_that_matter(readings, first_day, last_day)))
-    alerts = all_alerts(distinct, IncidentTracker(BY_DEVICE_TIME, heartbeat_seconds))
     table = DailyTable(readings.sparkSession, table_path, DATED_ALERT, "alert_date")
-    table.replace_days(alerts.withColumn("alert_date", utc_date("detected_at")), first_day, last_day)
+    with Scratch(readings.sparkSession) as scratch:
+        distinct = scratch.stored(without_resends(readings_that_matter(readings, first_day, last_day)))
+        alerts = all_alerts(distinct, IncidentTracker(BY_DEVICE_TIME, heartbeat_seconds))
+        table.replace_days(alerts.withColumn("alert_date", utc_date("detected_at")), first_day, last_day)
     return table.read()
