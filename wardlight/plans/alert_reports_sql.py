@@ -146,12 +146,24 @@ FROM (
 ) GROUP BY patient_id, run, status QUALIFY status != 'CLEARED'
 """
 
+_ITS_RESOLUTIONS = """
+    FROM alerts WHERE incident_event_type = 'INCIDENT_RESOLVED'
+        AND patient_id = setter.patient_id AND rule = setter.rule AND incident_id = setter.incident_id
+"""
+
 STALE_STATUSES = f"""
 SELECT * FROM (
     SELECT patient_id, status, last_rule, updated_at,
         {seconds("updated_at", "(SELECT max(detected_at) FROM alerts)")} AS age_seconds,
-        if(last_rule = 'HEART_RATE_TREND_10S', 'trend_ended', 'never_resolved') AS cause
-    FROM ({LATEST_STATUS})
+        CASE
+            WHEN last_rule = 'HEART_RATE_TREND_10S' THEN 'trend_ended'
+            WHEN setter.incident_id IS NULL THEN 'no_incident'
+            WHEN EXISTS ({_ITS_RESOLUTIONS} AND (detected_at, alert_id) > (setter.detected_at, setter.alert_id))
+                THEN 'others_never_resolved'
+            WHEN EXISTS ({_ITS_RESOLUTIONS}) THEN 'set_after_resolution'
+            ELSE 'never_resolved'
+        END AS cause
+    FROM ({LATEST_STATUS}) JOIN (SELECT DISTINCT * FROM alerts) AS setter USING (patient_id, alert_id)
 ) WHERE age_seconds > 3600
 """
 

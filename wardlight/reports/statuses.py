@@ -7,7 +7,7 @@ from wardlight.alerting import pins
 from wardlight.alerting.records import distinct_alerts
 from wardlight.alerting.status import CLEARED, CRITICAL, WARNING, latest_statuses, with_effect
 from wardlight.functions.clock import HOUR, period_number, plus_seconds, seconds_between
-from wardlight.functions.rules import OPEN, TREND_RULE
+from wardlight.functions.rules import OPEN, RESOLVED, TREND_RULE
 from wardlight.operators.timeline import BY_DETECTION, Timeline
 from wardlight.reports.incidents import lasting_spans
 from wardlight.schemas import PUBLISHED_INCIDENT
@@ -35,16 +35,35 @@ def status_periods(alerts: DataFrame) -> DataFrame:
 def stale_statuses(alerts: DataFrame, after_seconds: int = HOUR) -> DataFrame:
     """The current statuses that nothing has renewed for more than `after_seconds`, as of the newest alert.
 
-    A status stays until an incident resolves. So one that a trend set outlives the trend, and one whose incident
-    lost its resolution, or its device, stays critical for good.
+    Only a resolution or a recovery clears a status. The ``cause`` tells why none did:
+
+    - ``trend_ended``: a trend set it, and trends end without an alert.
+    - ``no_incident``: the alert that set it belongs to no incident, so there is nothing to resolve.
+    - ``set_after_resolution``: its incident was resolved, but another of its events came later.
+    - ``others_never_resolved``: its incident was resolved while others were open, and their resolution never came.
+    - ``never_resolved``: its incident is still open, or lost its resolution.
     """
     age = seconds_between("updated_at", alerts.agg(F.max("detected_at")).scalar())
-    cause = F.when(F.col("last_rule") == TREND_RULE, "trend_ended").otherwise("never_resolved")
-    return (
-        latest_statuses(alerts)
-        .select("patient_id", "status", "last_rule", "updated_at", age.alias("age_seconds"), cause.alias("cause"))
+    stale = (
+        latest_statuses(alerts, "incident_id")
+        .withColumns({"age_seconds": age, "rule": F.col("last_rule")})
         .where(F.col("age_seconds") > after_seconds)
     )
+    resolutions = (
+        alerts.where(F.col("incident_event_type") == RESOLVED)
+        .groupBy(*PUBLISHED_INCIDENT)
+        .agg(F.expr("max(struct(detected_at AS updated_at, alert_id)) AS resolution"))
+    )
+    cause = f"""CASE
+        WHEN last_rule = '{TREND_RULE}' THEN 'trend_ended'
+        WHEN incident_id IS NULL THEN 'no_incident'
+        WHEN resolution IS NULL THEN 'never_resolved'
+        WHEN resolution < struct(updated_at, alert_id) THEN 'set_after_resolution'
+        ELSE 'others_never_resolved'
+    END AS cause"""
+    return stale.join(resolutions, list(PUBLISHED_INCIDENT), "left").selectExpr(
+        "patient_id", "status", "last_rule", "updated_at", "age_seconds", cause
+    )
 
 
 def hourly_census(alerts: DataFrame, commands: DataFrame) -> DataFrame:
