@@ -65,7 +65,7 @@ def test_every_stage_takes_a_table_without_content(spark, tmp_path, rows):
 def against_labels(result, data_dir, sql):
     tables = duckdb.connect()
     tables.register("result", result.toArrow())
-    return tables.sql(f"FROM result JOIN '{data_dir}/labels.parquet' USING (doc_id) SELECT {sql}").fetchone()
+    return tables.sql(f"FROM result JOIN '{data_dir}/labels.parquet' USING (doc_id) SELECT {sql}").fetchall()[0]
 
 
 def test_toxicity_is_recognised_in_held_out_documents(spark, data_root):
