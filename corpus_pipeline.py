@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.llm.corpus import DOCUMENT, read_corpus_table
+from wardlight.llm.corpus import DOCUMENT_COLUMNS, read_corpus_table
 from wardlight.llm.decontamination import Decontaminator
 from wardlight.llm.near_dedup import drop_near_duplicates
 from wardlight.llm.queries import MIXER, TOXIC_FROM, fit_toxicity, write_tokens
@@ -24,22 +24,23 @@ from wardlight.session import build_session
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the toxicity model does not reject. Texts without words stay."""
-    return fit_toxicity(docs, sf_dir).drop_toxic(docs.select(*DOCUMENT), TOXIC_FROM)
+    return fit_toxicity(docs, sf_dir).drop_toxic(docs.select(*DOCUMENT_COLUMNS), TOXIC_FROM)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each group of near duplicates, that with the smallest id. Texts without words are in no group."""
-    return drop_near_duplicates(docs.select(*DOCUMENT))
+    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without any passage of the benchmark. Texts without words stay."""
-    return Decontaminator(read_corpus_table(spark, sf_dir, "benchmark")).drop_contaminated(docs.select(*DOCUMENT))
+    benchmark = read_corpus_table(spark, sf_dir, "benchmark")
+    return Decontaminator(benchmark).drop_contaminated(docs.select(*DOCUMENT_COLUMNS))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """What the mix takes: a row under the document's id for each epoch, with the words that fell in drawn blocks."""
-    mixed = MIXER.mix(docs.select(*DOCUMENT)).documents()
+    mixed = MIXER.mix(docs.select(*DOCUMENT_COLUMNS)).documents()
     return mixed.withColumn("n_chars", F.length("text").cast("bigint"))
 
 

@@ -9,9 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wardlight.llm.corpus import TABLES
 from wardlight.schemas import ddl
 
+TABLES = {
+    "documents": {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"},
+    "labels": {"doc_id": "bigint", "quality": "int", "toxic": "int"},
+    "benchmark": {"item_id": "bigint", "text": "string"},
+    "pages": {"page_id": "bigint", "url": "string", "html": "string"},
+    "conversations": {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"},
+}
+
 _SYLLABLES = "ba de fi go hu ja ke li mo nu pa re si to vu wa".split()
 
 # Names that the operators give to their own columns.

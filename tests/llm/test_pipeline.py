@@ -10,10 +10,9 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.support import prose, table, with_odd_rows, words
+from tests.llm.support import TABLES, prose, table, with_odd_rows, words
 from tests.support import assert_same_rows, rows_of
 from wardlight.llm import queries
-from wardlight.llm.corpus import DOCUMENT
 
 pytestmark = pytest.mark.usefixtures("tokenizer_dir")
 
@@ -38,7 +37,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, tokenizer_
 
     result = corpus_pipeline.run(spark, data_dir, f"{tmp_path}/out")
     outputs = [spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
-    assert all(output.dtypes == list(DOCUMENT.items()) for output in outputs)
+    assert all(output.dtypes == list(TABLES["documents"].items()) for output in outputs)
     harmless, distinct, decontaminated, mixed = (rows_of(output, "doc_id", "text") for output in outputs)
     assert_same_rows(harmless, [row for row in rows if row[1] not in toxic])
     assert_same_rows(distinct, {row for row in harmless if row[0] not in (240, 241, 242)})

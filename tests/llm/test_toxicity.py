@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.support import table, with_odd_rows, words
 from tests.support import assert_same_rows, rows_of
-from wardlight.llm.scoring import Calibration, ScoreHistogram
+from wardlight.llm.scoring import Calibration, ScoreHistogram, highest
 from wardlight.llm.toxicity import ToxicityModel, word_pieces
 
 COPIED = "a unique rant about quokkas and xylophones"
@@ -79,6 +79,12 @@ def test_without_both_classes_nothing_is_toxic(spark, labels):
     assert untrained.score(documents.limit(0)).isEmpty()
 
 
+def test_a_model_keeps_its_strongest_expressions_within_the_bound(spark):
+    weighted = spark.range(20).selectExpr("pow(2, id div 2) AS weight")
+    assert sorted(rows_of(highest(weighted, "weight", 5))) == [(256,), (256,), (512,), (512,)]
+    assert highest(weighted, "weight", 20).count() == 20
+
+
 def test_calibration_recovers_a_logistic_curve():
     scores = np.linspace(-3, 3, 61)
     chances = Calibration(2.0, -1.0).probabilities(scores)

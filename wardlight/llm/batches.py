@@ -1,5 +1,6 @@
 """Working on Arrow batches inside tasks, in pieces that keep numpy's temporary arrays small."""
 
+import os
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -23,9 +24,9 @@ Batches = Iterator[pa.RecordBatch]
 @cache
 def _share_package(context: SparkContext) -> None:
     """Let a local session's workers import the package from any working folder. Clusters get it by --py-files."""
-    package = Path(__file__).parents[1]
-    if context.master.partition("[")[0] == "local" and package.is_dir():
-        context.addFile(str(package), recursive=True)
+    if context.master.partition("[")[0] == "local":
+        folders = [context.environment.get("PYTHONPATH"), str(Path(__file__).parents[2])]
+        context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, folders))
 
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Iterable], schema: str | StructType) -> DataFrame:
@@ -38,14 +39,16 @@ def map_batches(df: DataFrame, function: Callable[[Batches], Iterable], schema:
         for result in function(batch for batch in batches if batch.num_rows):
             if columns := result if isinstance(result, dict) else dict(zip(arrow_schema.names, zip(*result))):
                 yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        # The worker lives on, and should not hold this task's peak while it waits for the next.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(typed, schema)
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Batches:
-    """The same rows in batches of about `SLICE_BYTES` of a text column without nulls. No text is cut."""
+    """The same rows in batches of about `SLICE_BYTES` of a text column. No text is cut."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64)
+        ends = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy(), dtype=np.int64)
         cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
         for start, stop in pairwise([0, *cuts, batch.num_rows]):
             yield batch.slice(start, stop - start)

@@ -5,17 +5,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.sources.tables import read_parquet
-
-DOCUMENT = {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"}
-
-TABLES = {
-    "documents": DOCUMENT,
-    "labels": {"doc_id": "bigint", "quality": "bigint", "toxic": "bigint"},
-    "benchmark": {"item_id": "bigint", "text": "string"},
-    "pages": {"page_id": "bigint", "url": "string", "html": "string"},
-    "conversations": {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"},
-}
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 # A run of anything but ASCII white space.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
@@ -27,7 +17,8 @@ BROADCAST_ROWS = 1_000_000
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_parquet(spark, f"{data_dir}/{name}.parquet", TABLES[name])
+    """Corpora come from many writers, so a table keeps its own types, and each operator casts what it reads."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def exactly(name: str) -> Column:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from wardlight.llm.batches import Batches, map_batches, text_slices
-from wardlight.llm.corpus import exactly, whole_text
+from wardlight.llm.corpus import whole_text
 
 # A bin is 1/64 as wide as its scores are large, or as this if they are smaller. Scores within a million either way
 # need under 3,000 bins.
@@ -23,18 +24,38 @@ _TOLERANCE = 1e-10
 def with_score(
     df: DataFrame, name: str, column: str, model: Callable[[pa.Array], np.ndarray], keep_text: bool = True
 ) -> DataFrame:
-    """Set column `name` to the model's number for each text in `column`. The model is broadcast; no row moves."""
+    """Set column `name` to the model's number for each text in `column`. The model is broadcast; no row moves.
+
+    A null text is scored as the empty one and stays null. Broken UTF-8 becomes replacement characters.
+    """
     shared = df.sparkSession.sparkContext.broadcast(model)
-    carried = [other for other in df.drop(name).columns if keep_text or other != column]
-    numbered = [f"column_{number}" for number in range(len(carried))]
-    inputs = df.select(*map(exactly, carried), whole_text(column)).toDF(*numbered, "text")
+    df = df.drop(name).withColumn(column, F.when(F.isnotnull(column), whole_text(column)))
+    # Numbered columns pass through Python whatever their names are.
+    numbered = {original: f"column_{number}" for number, original in enumerate(df.columns)}
+    inputs = df.toDF(*numbered.values())
+    text = numbered[column] if keep_text else numbered.pop(column)
 
     def score(batches: Batches) -> Iterator[dict]:
-        for batch in text_slices(batches):
-            yield dict(zip(numbered, batch.columns), score=shared.value(batch["text"]))
+        for batch in text_slices(batches, text):
+            yield dict(zip(batch.column_names, batch.columns), score=shared.value(batch[text].fill_null("")))
+
+    schema = StructType([*inputs.select(*numbered.values()).schema, StructField("score", DoubleType())])
+    return map_batches(inputs, score, schema).toDF(*numbered, name)
+
+
+def _bin_of(score: str) -> Column:
+    return F.floor(F.asinh(F.col(score) / _SMALL_SCORE) * _BINS_PER_E_FOLD)
+
+
+def highest(df: DataFrame, score: str, most: int) -> DataFrame:
+    """The rows with the highest scores, down to the last narrow bin with which they are at `most` so many.
 
-    schema = StructType([*inputs.drop("text").schema, StructField("score", DoubleType())])
-    return map_batches(inputs, score, schema).toDF(*carried, name)
+    Sorting and taking the first would send that many rows from every partition to one task. Reads `df` twice.
+    """
+    bins = sorted(df.groupBy(_bin_of(score)).count().collect(), reverse=True)
+    totals = accumulate(rows for _, rows in bins)
+    too_low = next((number for (number, _), total in zip(bins, totals) if total > most), None)
+    return df if too_low is None else df.where(_bin_of(score) > too_low)
 
 
 def logistic(values: np.ndarray) -> np.ndarray:
@@ -51,11 +72,7 @@ class ScoreHistogram(NamedTuple):
     @classmethod
     def of(cls, examples: DataFrame, score: str, label: str) -> Self:
         """Count all `examples`. Only the bins leave the executors."""
-        bins = (
-            examples.groupBy(F.floor(F.asinh(F.col(score) / _SMALL_SCORE) * _BINS_PER_E_FOLD))
-            .agg(F.count_if(F.col(label)), F.count_if(~F.col(label)))
-            .collect()
-        )
+        bins = examples.groupBy(_bin_of(score)).agg(F.count_if(F.col(label)), F.count_if(~F.col(label))).collect()
         numbers, positives, negatives = np.array(sorted(bins), float).reshape(-1, 3).T
         return cls(np.sinh(numbers / _BINS_PER_E_FOLD) * _SMALL_SCORE, positives, negatives)
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from wardlight.llm.batches import Batches, Lookup, map_batches, ranks_in_runs, scrambled, text_slices
 from wardlight.llm.corpus import broadcast_if_few, texts_of, unused_name
-from wardlight.llm.scoring import Calibration, ScoreHistogram, with_score
+from wardlight.llm.scoring import Calibration, ScoreHistogram, highest, with_score
 from wardlight.scratch import Scratch
 
 PIECE_LETTERS = 5
@@ -123,7 +123,7 @@ class Smoothing:
     min_evidence: float = 5.0
     max_expressions: int = 100_000
 
-    def telling(self, counts: DataFrame, toxic_odds: float) -> DataFrame:
+    def telling(self, counts: DataFrame, toxic_odds: float, scratch: Scratch) -> DataFrame:
         """The rows of `counts` that tell the classes apart, given the odds that any piece is from a toxic text."""
         total = F.col("ordinary") + F.col("toxic")
 
@@ -133,13 +133,9 @@ class Smoothing:
             return F.when(share > bound, share * F.log(share / bound) + rest).otherwise(0)
 
         either = divergence("toxic", self.min_odds * toxic_odds) + divergence("ordinary", self.min_odds / toxic_odds)
-        return (
-            counts.where(F.col("contexts") >= F.least(total / _OCCURRENCES_PER_CONTEXT, F.lit(_ENOUGH_CONTEXTS)))
-            .withColumn("evidence", F.col("contexts") * either)
-            .where(F.col("evidence") >= self.min_evidence)
-            .orderBy(F.desc("evidence"), *counts.columns)
-            .limit(self.max_expressions)
-        )
+        varied = F.col("contexts") >= F.least(total / _OCCURRENCES_PER_CONTEXT, F.lit(_ENOUGH_CONTEXTS))
+        proven = counts.where(varied & (F.col("contexts") * either >= self.min_evidence))
+        return highest(scratch.stored(proven.withColumn("weight", total * either)), "weight", self.max_expressions)
 
 
 _NO_SHARES = Lookup(np.zeros(0, np.int64), np.zeros((0, len(_CLASSES))))
@@ -169,14 +165,14 @@ class KneserNeyPair:
             ordinary, toxic, *all_contexts = pieces.agg(*map(F.sum, [*_CLASSES, *by_class])).first()
             if not (ordinary and toxic):
                 return cls()
-            kept = scratch.stored(smoothing.telling(pairs, toxic / ordinary))
+            kept = smoothing.telling(pairs, toxic / ordinary, scratch)
             after_previous = (
                 pairs.join(F.broadcast(kept.select("previous")), "previous", "semi")
                 .groupBy("previous")
                 .agg(*(F.sum(name).alias(f"all_{name}") for name in _CLASSES))
             )
             kept_pairs = kept.join(after_previous, "previous").toArrow()
-            kept_pieces = smoothing.telling(pieces, toxic / ordinary).toArrow()
+            kept_pieces = smoothing.telling(pieces, toxic / ordinary, scratch).toArrow()
             pair_ends = pieces.join(F.broadcast(kept.select("piece")), "piece", "semi").toArrow()
 
         def discounted(counts: np.ndarray) -> np.ndarray:

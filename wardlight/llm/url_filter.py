@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from wardlight.llm.batches import Batches, Lookup, map_batches, ranks_in_runs, text_slices
 from wardlight.llm.corpus import ascii_lower, whole_text
-from wardlight.llm.scoring import Calibration, ScoreHistogram, with_score
+from wardlight.llm.scoring import Calibration, ScoreHistogram, highest, with_score
+from wardlight.scratch import Scratch
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -113,17 +114,16 @@ def _fit_models(examples: DataFrame, order: int, min_count: int, max_grams: int)
     # A context has at most one row for each symbol.
     context = Window.partitionBy("rejected", F.shiftright("gram", _SYMBOL_BITS))
     suffixes = F.array([F.col("gram").bitwiseAND(mask) for mask in _suffix_masks(order)])
-    kept = (
+    frequent = (
         map_batches(examples, count, "rejected boolean, gram bigint, count bigint")
         .withColumn("gram", F.explode(suffixes))
         .groupBy("rejected", "gram")
         .agg(F.sum("count").alias("count"))
         .withColumn("share", F.col("count") / F.sum(F.col("count") + 1).over(context))
         .where(F.col("count") >= min_count)
-        .orderBy(F.desc("count"), "gram", "rejected")
-        .limit(max_grams)
-        .toArrow()
     )
+    with Scratch(examples.sparkSession) as scratch:
+        kept = highest(scratch.stored(frequent), "count", max_grams).toArrow()
     rejected, grams, shares = (kept[name].to_numpy() for name in ("rejected", "gram", "share"))
     return [
         MarkovModel(order, Lookup.of(grams[own], shares[own]), Lookup.of(grams[own] >> _SYMBOL_BITS, shares[own]))
@@ -143,9 +143,9 @@ class UrlModel:
     def fit(cls, examples: DataFrame, order: int = 6, min_count: int = 2, max_grams: int = 500_000) -> Self:
         """Learn from ``url`` and ``rejected``, with contexts of up to `order` bytes; rows without a label are ignored.
 
-        Four fifths of the URLs are counted and the others calibrate. The models keep the `max_grams` most frequent
-        grams, which bounds what is broadcast; the counts of all others go to shorter contexts. Unless both classes
-        are among the calibrating URLs, every probability is 0.
+        Four fifths of the URLs are counted and the others calibrate. The models keep the most frequent grams, up to
+        `max_grams`, which bounds what is broadcast; the counts of all others go to shorter contexts. Unless both
+        classes are among the calibrating URLs, every probability is 0.
         """
         if not 0 <= order < 63 // _SYMBOL_BITS:
             raise ValueError("the order must be between 0 and 6")
