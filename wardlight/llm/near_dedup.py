@@ -18,7 +18,7 @@ from math import inf
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.llm.batches import Batches, map_batches, text_slices
@@ -30,6 +30,18 @@ from wardlight.scratch import Scratch, stored
 
 _TILE = ("bucket", "low_block", "high_block")
 _PARTNER_GROWTH = 16
+_DOCUMENTS_PER_FILE = 250_000
+
+
+class _NarrowTables(Scratch):
+    """For tables of a few numbers a row. Shuffles are sized for texts, and would leave them in many tiny files."""
+
+    def __init__(self, spark: SparkSession, documents: int):
+        super().__init__(spark)
+        self._files = max(spark.sparkContext.defaultParallelism, documents // _DOCUMENTS_PER_FILE)
+
+    def stored(self, df: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        return super().stored(df.repartition(self._files), replacing)
 
 
 def _tile_starts(rows: pa.RecordBatch) -> np.ndarray:
@@ -72,13 +84,14 @@ class _Search:
     texts: DataFrame
     minhash: MinHash
     block_rows: int
+    ids_repeat: bool
     scratch: Scratch
 
-    def groups(self, sketches: DataFrame) -> DataFrame:
+    def groups(self, sketches: DataFrame, wide_tables: Scratch) -> DataFrame:
         """``doc_id`` and ``group`` for every document that is linked to a smaller one."""
         linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
         alike = [F.first(name).alias(name) for name in ("n_shingles", "buckets", "signature", "parities")]
-        distinct = self.scratch.stored(linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), *alike))
+        distinct = wide_tables.stored(linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), *alike))
         copies = linkable.join(distinct.selectExpr("fingerprint", "doc_id AS group"), "fingerprint")
         groups = copies.where("doc_id != group").select("doc_id", "group")
 
@@ -136,16 +149,17 @@ class _Search:
         if members.where(crowded).isEmpty():
             return members
         with Scratch(self.texts.sparkSession) as scratch:
-            crowd = scratch.stored(members.where(crowded).select("doc_id", "group").distinct())
+            crowd = self.scratch.stored(members.where(crowded).select("doc_id", "group").distinct())
             shingles = scratch.stored(self._sets(crowd)).selectExpr("doc_id", "group", "explode(shingles) AS shingle")
             contested = shingles.groupBy("shingle").agg(F.expr("min(group) < max(group) AS contested"))
-            shared = shingles.join(scratch.stored(contested.where("contested")), "shingle").groupBy("doc_id").count()
+            contested = self.scratch.stored(contested.where("contested"))
+            shared = shingles.join(contested, "shingle").groupBy("doc_id").count()
             part, whole = self.minhash.threshold.as_integer_ratio()
             may_link = F.expr(
                 f"count * {whole} >= n_shingles * {part} "
                 f"AND count * {whole + part} >= (n_shingles + fewest_shingles) * {part}"
             )
-            remaining = scratch.stored(members.join(shared, "doc_id", "left").where(~crowded | may_link))
+            remaining = self.scratch.stored(members.join(shared, "doc_id", "left").where(~crowded | may_link))
             return self._in_open_buckets(remaining, groups)
 
     def _blocks_for(self, rows: str) -> str:
@@ -196,15 +210,16 @@ class _Search:
                 sets = [shingles.view(np.int64) for shingles in minhash.shingle_sets(batch["text"])]
                 yield {name: batch[name] for name in carried} | {"shingles": sets}
 
-        texts = self.texts.join(broadcast_if_few(wanted), "doc_id").distinct()
-        return map_batches(texts, shingle, "".join(f"`{name}` bigint, " for name in carried) + "shingles array<bigint>")
+        texts = self.texts.join(broadcast_if_few(wanted), "doc_id")
+        schema = "".join(f"`{name}` bigint, " for name in carried) + "shingles array<bigint>"
+        return map_batches(texts.distinct() if self.ids_repeat else texts, shingle, schema)
 
     def _joined(self, groups: DataFrame, pairs: DataFrame) -> DataFrame:
         """The groups after adding the pairs whose whole sets are similar enough."""
         part, whole = self.minhash.threshold.as_integer_ratio()
         similar = f"size(array_intersect(ours, theirs)) * {whole + part}L >= (size(ours) + size(theirs)) * {part}L"
         with Scratch(self.texts.sparkSession) as scratch:
-            involved = scratch.stored(pairs.selectExpr("explode(array(doc_id, partner)) AS doc_id").distinct())
+            involved = self.scratch.stored(pairs.selectExpr("explode(array(doc_id, partner)) AS doc_id").distinct())
             sets = scratch.stored(self._sets(involved))
             confirmed = (
                 pairs.join(sets.toDF("doc_id", "ours"), "doc_id")
@@ -229,15 +244,17 @@ def near_duplicate_groups(documents: DataFrame, minhash: MinHash = MinHash(), bl
     def sketch(batches: Batches) -> Iterator[dict]:
         return ({"doc_id": batch["doc_id"], **minhash.sketches(batch["text"])} for batch in text_slices(batches))
 
-    texts = texts_of(documents)
-    with Scratch(documents.sparkSession) as scratch:
-        sketches = scratch.stored(map_batches(texts, sketch, f"doc_id bigint, {SKETCH}"))
-        groups = _Search(texts, minhash, block_rows, scratch).groups(sketches)
-        return stored(
-            sketches.join(groups, "doc_id", "left").selectExpr(
-                "doc_id", "n_shingles", "coalesce(group, doc_id) AS component_id", "group IS NULL AS kept"
+    spark, texts = documents.sparkSession, texts_of(documents)
+    with Scratch(spark) as wide_tables:
+        sketches = wide_tables.stored(map_batches(texts, sketch, f"doc_id bigint, {SKETCH}"))
+        rows, ids = sketches.selectExpr("count(doc_id)", "count(DISTINCT doc_id)").first()
+        with _NarrowTables(spark, rows) as narrow_tables:
+            groups = _Search(texts, minhash, block_rows, rows > ids, narrow_tables).groups(sketches, wide_tables)
+            return stored(
+                sketches.join(groups, "doc_id", "left").selectExpr(
+                    "doc_id", "n_shingles", "coalesce(group, doc_id) AS component_id", "group IS NULL AS kept"
+                )
             )
-        )
 
 
 def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
