@@ -44,6 +44,11 @@ class _NarrowTables(Scratch):
         return super().stored(df.repartition(self._files), replacing)
 
 
+def _ranked(amount: str, tie_breaker: str) -> Column:
+    """A total order, so that a repeated task picks the same row. Unlike a struct, it allows a hash aggregate."""
+    return F.col(amount).cast("decimal(17)") * F.expr(str(2**64)) + F.col(tie_breaker)
+
+
 def _tile_starts(rows: pa.RecordBatch) -> np.ndarray:
     """For each of the rows, which are sorted by tile, the first row of its tile."""
     tiles = np.array([rows[name] for name in _TILE])
@@ -132,14 +137,14 @@ class _Search:
             shares = rows.groupBy("bucket", "group").agg(
                 F.expr("count(*) AS size"),
                 F.expr("min(n_shingles) AS n_shingles"),
-                F.expr("min_by(doc_id, n_shingles) AS doc_id"),
+                F.min_by("doc_id", _ranked("n_shingles", "doc_id")).alias("doc_id"),
             )
         buckets = shares.groupBy("bucket").agg(
             F.expr("sum(size) AS size"),
             F.expr("sum(size) - max(size) AS others"),
-            F.expr("max_by(group, size) AS main"),
+            F.max_by("group", _ranked("size", "group")).alias("main"),
             F.expr("min(n_shingles) AS fewest_shingles"),
-            F.expr("min_by(doc_id, n_shingles) AS smallest"),
+            F.min_by("doc_id", _ranked("n_shingles", "doc_id")).alias("smallest"),
         )
         return self.scratch.stored(rows.join(self.scratch.stored(buckets.where("others > 0")), "bucket"), members)
 
