@@ -142,17 +142,19 @@ def concurrent(alerts: DataFrame) -> DataFrame:
 def peak_load(alerts: DataFrame) -> DataFrame:
     """For each hour, the most incidents open at one instant and when that first happened.
 
-    Starts and ends are swept as +1 and -1, with a 0 on every full hour. Each slice of an hour finds its own highest
-    point. The net change of all earlier slices, a few rows for each hour of the calendar, lifts that to the true level.
+    Starts and ends are swept as +1 and -1, with a 0 at the start of every hour that an incident touches. Each slice
+    of an hour finds its own highest point. The net change of all earlier slices, a few rows for each such hour,
+    lifts that to the true level.
     """
+    spans = checkpointed(lasting_spans(alerts).select("started_at", "ended_at"))
     hour_marks = (
-        alerts.agg(F.sequence(*(period_number(end("detected_at"), HOUR) for end in (F.min, F.max))).alias("hours"))
-        .selectExpr("explode(hours) AS hour")
+        spans.select(period_number("started_at", HOUR).alias("first"), period_number("ended_at", HOUR).alias("last"))
+        .distinct()
+        .selectExpr("explode(sequence(first, last)) AS hour")
         .selectExpr(f"timestamp_seconds(hour * {HOUR}) AS at", "0 AS change")
     )
     changes = (
-        lasting_spans(alerts)
-        .selectExpr("stack(2, started_at, 1, ended_at, -1) AS (at, change)")
+        spans.selectExpr("stack(2, started_at, 1, ended_at, -1) AS (at, change)")
         .union(hour_marks)
         .withColumn("hour_start", period_start("at", HOUR))
         .groupBy("hour_start", "at")
