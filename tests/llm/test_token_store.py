@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import table, with_odd_rows
 from tests.support import assert_same_rows, rows_of
-from wardlight.llm import dac
+from wardlight.llm import dac, tokenizing
 from wardlight.llm.token_store import Shard, TokenStore
 from wardlight.llm.tokenizing import Encoder
 
@@ -57,7 +57,7 @@ def encoders(request, tokenizer_dir):
     return encoder, Tokenizer.from_file(str(tokenizer_dir / request.param))
 
 
-PIECES = [*" \t\n\x0b\x0c\r\x1c\x85\xa0 ̸́'sΣİ7.=😀", "'ll", "Word", "<|endoftext|>", "<|ENDOFTEXT|>"]
+PIECES = [*" \t\n\x0b\x0c\r\x1c\x85\xa0 ̸́'sΣİ7.=\x01😀", "'ll", "Word", "<|endoftext|>", "<|ENDOFTEXT|>"]
 TEXTS = st.lists(st.sampled_from(PIECES) | st.text(max_size=3)).map("".join)
 
 
@@ -70,6 +70,13 @@ def test_remembered_words_give_the_ids_of_the_whole_text(encoders, texts):
     assert [own.tolist() for own in np.split(ids, np.cumsum(lengths)[:-1])] == expected
 
 
+def test_forgetting_words_changes_no_ids(encoders, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 200)
+    encoder, tokenizer = encoders
+    for text in [f"word{number} again {'long' * number}" for number in range(50)] * 2:
+        assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_a_store_holds_all_documents_in_order(spark, tmp_path, tokenizer_dir, many_partitions):
     path = str(tokenizer_dir / "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)

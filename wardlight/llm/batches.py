@@ -54,13 +54,6 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Batc
             yield batch.slice(start, stop - start)
 
 
-def distinct_words(words: pa.ListArray) -> tuple[list[str], pa.Array]:
-    """The different words in these lists, and for every occurrence the place of its word among them."""
-    coded = words.flatten().dictionary_encode()
-    # By way of numpy, no Arrow scalar is made for each word.
-    return coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices
-
-
 def ranks_in_runs(lengths: np.ndarray) -> np.ndarray:
     """For runs of these lengths laid end to end, each element's place in its run."""
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)

@@ -2,17 +2,15 @@
 
 import json
 import os
-from array import array
+from collections.abc import Iterable, Sequence
 from functools import lru_cache
-from itertools import batched, islice
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from wardlight.llm.batches import distinct_words
-
 # Steps that treat the text on each side of ASCII white space separately, and drop the white space itself.
 _LOCAL_NORMALIZERS = [
     {"type": "NFC"},
@@ -30,8 +28,10 @@ _WORD_SPLITTERS = [
         "invert": True,
     },
 ]
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED = 48
+_KNOWN = pa.schema({"word": pa.string(), "ids": pa.large_binary()})
+_REMEMBERED_BYTES = 48 << 20
+_WORDS_AT_ONCE, _WORDS_PER_TEXT = 2048, 64
+_DIVIDER = " \x01 "
 _ID_BYTES = 4
 
 
@@ -59,7 +59,7 @@ class Encoder:
     """Encodes whole texts, without added special tokens, truncation or padding.
 
     Most words of a corpus are repeats. Where the tokenizer's definition guarantees the same ids, each different
-    word is therefore encoded once and remembered, up to a fixed number of words.
+    word is therefore encoded once and remembered, in a fixed amount of memory.
     """
 
     def __init__(self, definition: str):
@@ -69,37 +69,51 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.word_by_word = _works_word_by_word(json.loads(definition))
-        self._known: dict[str, bytes] = {}
+        self._divider_ids = self._ids(_DIVIDER)
+        self._known = pa.RecordBatch.from_pylist([], _KNOWN)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and how many of them each text has."""
-        if not self.word_by_word:
-            encoded = self._encode_each(texts.to_pylist())
-            return np.frombuffer(b"".join(encoded), np.uint32), np.array(list(map(len, encoded))) // _ID_BYTES
-        words = pc.ascii_split_whitespace(texts)
-        spellings, places = distinct_words(words)
-        encoded = pa.array(self._recall(spellings), pa.large_binary()).take(places)
+        if self.word_by_word:
+            words = pc.ascii_split_whitespace(texts)
+            coded = words.flatten().cast(pa.string()).dictionary_encode()
+            encoded, text_starts = self._recall(coded.dictionary).take(coded.indices), words.offsets.to_numpy()
+        else:
+            encoded, text_starts = self._encode_each(texts.to_pylist()), np.arange(len(texts) + 1)
         _, offsets, content = encoded.buffers()
-        bounds = np.frombuffer(offsets, np.int64)[words.offsets.to_numpy()] // _ID_BYTES
+        bounds = np.frombuffer(offsets, np.int64)[text_starts] // _ID_BYTES
         return np.frombuffer(content, np.uint32, bounds[-1]), np.diff(bounds)
 
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        return [
-            array("I", encoding.ids).tobytes()
-            for some in batched(texts, 256)
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        ]
-
-    def _recall(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def _encode_each(self, texts: Iterable[str]) -> pa.Array:
+        return pa.array([self._ids(text).tobytes() for text in texts], pa.large_binary())
+
+    def _encode_words(self, words: Sequence[str]) -> pa.Array:
+        """Every text has an overhead, so words are joined by a divider. If any has the divider's id, they go singly."""
+        ids = np.concatenate([self._ids(_DIVIDER.join([*some, ""])) for some in batched(words, _WORDS_PER_TEXT)])
+        divides = np.isin(ids, self._divider_ids)
+        if len(self._divider_ids) != 1 or divides.sum() != len(words):
+            return self._encode_each(words)
+        offsets = np.append(0, np.flatnonzero(divides) - np.arange(len(words))) * _ID_BYTES
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids[~divides])]
+        return pa.Array.from_buffers(pa.large_binary(), len(words), buffers)
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of these different words, as bytes. Arrays hold them in a fraction of the memory of a dict."""
+        places = pc.index_in(self._known["word"], value_set=words)
+        rows = np.full(len(words), -1)
+        rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        unknown = np.flatnonzero(rows < 0)
+        rows[unknown] = self._known.num_rows + np.arange(len(unknown))
+        new = batched(words.take(unknown).to_numpy(zero_copy_only=False), _WORDS_AT_ONCE)
+        learned = [pa.record_batch([pa.array(some), self._encode_words(some)], schema=_KNOWN) for some in new]
+        self._known = pa.concat_batches([self._known, *learned])
+        encoded = self._known["ids"].take(rows)
+        while self._known.nbytes > _REMEMBERED_BYTES:
             # Frequent words turn up first, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS // 2))
-        encoded = list(map(self._known.get, words))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(unknown, self._encode_each([words[place] for place in unknown])):
-            encoded[place] = ids
-            if len(words[place]) <= _LONGEST_REMEMBERED:
-                self._known[words[place]] = ids
+            self._known = self._known[: self._known.num_rows // 2]
         return encoded
 
 
