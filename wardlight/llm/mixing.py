@@ -159,7 +159,8 @@ class Mixer:
             sources = self._with_targets(scratch.stored(self._sources(placed)))
             same_source = F.col("source").eqNullSafe(F.col("name"))
             layout = stored(placed.join(sources.withColumnRenamed("source", "name"), same_source).drop("name"))
-            pieces = stored(self._pieces(layout, self._slots(sources)))
+            # Unless stored, the slots would be taken for as small as the list of sources, and be broadcast.
+            pieces = stored(self._pieces(layout, scratch.stored(self._slots(sources))))
         return Mixture(documents, layout.select("key", "source", "size", "source_size", "target", "offset"), pieces)
 
     def _sources(self, placed: DataFrame) -> DataFrame:
