@@ -68,5 +68,14 @@ def test_conversations_survive_the_round_trip(spark, many_partitions):
     assert "".join(text for text, _ in parts) == render([Turn(*said) for said in endless])[0]
 
 
+def test_only_conversations_in_one_row_are_whole(spark, many_partitions):
+    numbers = {1: [0, 1, 2, 3], 2: [0, 1, 2, 3, 4], 3: [0, 1000], 4: [0, None], 5: [1] * 5, 6: [-9, 0], None: [0, 1]}
+    rows = [(conv_id, turn, "assistant", f"turn {turn}") for conv_id, turns in numbers.items() for turn in turns]
+    formatted = format_conversations(table(spark, "conversations", rows), part_turns=4)
+    assert_same_rows(rows_of(formatted.where("whole"), "conv_id", "n_turns"), [(1, 4), (None, 2)])
+    expected = [digests(conv_id, [row[2:] for row in rows if row[0] == conv_id]) for conv_id in numbers]
+    assert_same_rows([row[:5] for row in rows_of(audit(formatted))], expected)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert audit(format_conversations(table(spark, "conversations", []))).isEmpty()

@@ -13,7 +13,7 @@ from hashlib import sha256
 from itertools import batched, groupby, starmap
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlight.llm.batches import SLICE_BYTES, Batches, map_batches, text_slices
@@ -96,6 +96,25 @@ def render(turns: Sequence[Turn]) -> tuple[str, list[tuple[int, int]], int]:
     return text, spans, len(escaped)
 
 
+def _in_stretches(turns: DataFrame, part_turns: int) -> DataFrame:
+    """The turns in order, each ``stretch`` of turn numbers in one task, and whether it is a ``whole`` short chat."""
+    numbered = turns.select(
+        F.col("conv_id").cast("bigint"), F.col("turn").cast("bigint"), whole_text("role"), whole_text()
+    ).withColumn("stretch", F.expr(f"coalesce(turn div {part_turns}, {2**63 - 1})"))
+    # A row without a role tells a conversation's first stretch that there are others. A join would move the texts.
+    notices = numbered.where("stretch != 0").selectExpr("conv_id", "0L AS stretch").distinct()
+    stretch = Window.partitionBy("conv_id", "stretch")
+    alone = (F.col("stretch") == 0) & F.bool_and(F.isnotnull("role")).over(stretch)
+    return (
+        numbered.unionByName(notices, allowMissingColumns=True)
+        .repartition("conv_id", "stretch")
+        .withColumn("whole", alone & (F.count("*").over(stretch) <= part_turns))
+        .where("role IS NOT NULL")
+        .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
+        .select("conv_id", "stretch", "whole", "role", "text")
+    )
+
+
 def format_conversations(
     turns: DataFrame, trained_roles: Collection[str] = ("assistant",), part_turns: int = 64
 ) -> DataFrame:
@@ -105,7 +124,8 @@ def format_conversations(
     exclusive ``end``, in code points, of the content of each turn of the `trained_roles`.
 
     A conversation is one row if its turns are numbered from 0 to below `part_turns`. A longer one is rendered by
-    several tasks, in rows of at most that many turns, whose texts in the order of ``part`` are the whole.
+    several tasks, in rows of at most that many turns, whose texts follow each other in the order of ``part``.
+    Column ``whole`` tells that a row is such a single one.
 
     A null role or text is empty, and long texts stay whole. Null turn numbers come last, and equal ones are ordered
     by role and text. Repeated rows are repeated turns. Rows with a null id are one conversation. An empty table
@@ -115,28 +135,21 @@ def format_conversations(
     def format_parts(batches: Batches) -> Iterator[list[tuple]]:
         rows = (row for batch in text_slices(batches) for row in zip(*batch.to_pydict().values()))
         ready, size = [], 0
-        for (conv_id, stretch), in_stretch in groupby(rows, lambda row: row[:2]):
-            for piece, some in enumerate(batched((Turn(*row[2:]) for row in in_stretch), part_turns)):
+        for (conv_id, stretch, whole), in_stretch in groupby(rows, lambda row: row[:3]):
+            for piece, some in enumerate(batched((Turn(*row[3:]) for row in in_stretch), part_turns)):
                 text, spans, n_escaped = render(some)
                 loss_spans = [span for turn, span in zip(some, spans) if turn.role in trained_roles]
-                ready.append((conv_id, (stretch, piece), text, len(some), n_escaped, loss_spans))
+                ready.append((conv_id, (stretch, piece), text, len(some), n_escaped, loss_spans, whole))
                 if (size := size + len(text)) >= SLICE_BYTES:
                     yield ready
                     ready, size = [], 0
         yield ready
 
-    ordered = (
-        turns.select(F.col("conv_id").cast("bigint"), F.col("turn").cast("bigint"), whole_text("role"), whole_text())
-        .withColumn("stretch", F.expr(f"coalesce(turn div {part_turns}, {2**63 - 1})"))
-        .repartition("conv_id", "stretch")
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
-        .select("conv_id", "stretch", "role", "text")
-    )
     schema = (
         "conv_id bigint, part struct<stretch: bigint, piece: bigint>, text string, n_turns bigint, n_escaped bigint, "
-        "loss_spans array<struct<start: int, end: int>>"
+        "loss_spans array<struct<start: int, end: int>>, whole boolean"
     )
-    return map_batches(ordered, format_parts, schema)
+    return map_batches(_in_stretches(turns, part_turns), format_parts, schema)
 
 
 def audit(formatted: DataFrame) -> DataFrame:
@@ -144,7 +157,10 @@ def audit(formatted: DataFrame) -> DataFrame:
 
     Each ``conv_id`` gets ``n_turns``; ``turns_sha256``, over role and content of every turn, each followed by a line
     break; ``loss_chars`` and ``loss_sha256``, over the unescaped text under the loss mask; ``formatted_chars``; and
-    ``n_escaped``. A hash needs its input in order, so a conversation's parts stream through one task, one at a time.
+    ``n_escaped``.
+
+    Reads `formatted` twice. A ``whole`` conversation is digested where it lies. Only the others are shuffled: a hash
+    needs its input in order, so their parts stream through one task each, one at a time.
     """
 
     def digest(conv_id: int | None, parts: Iterator[dict]) -> tuple:
@@ -170,4 +186,5 @@ def audit(formatted: DataFrame) -> DataFrame:
         "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
         "formatted_chars bigint, n_escaped bigint"
     )
-    return map_batches(formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part"), digest_all, schema)
+    gathered = formatted.where("NOT whole").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return map_batches(formatted.where("whole"), digest_all, schema).union(map_batches(gathered, digest_all, schema))
