@@ -1,6 +1,7 @@
 """The toxicity models on texts that they have not seen. The insults are nonsense words made up for this test."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pytest
 
 from tests.llm.support import table, with_odd_rows, words
 from tests.support import assert_same_rows, rows_of
-from wardlight.llm.scoring import Calibration, ScoreHistogram, highest
+from wardlight.llm.scoring import Calibration, ScoreHistogram
 from wardlight.llm.toxicity import ToxicityModel, word_pieces
 
 COPIED = "a unique rant about quokkas and xylophones"
@@ -41,13 +42,13 @@ def test_unseen_inflections_and_phrases_are_recognised(spark, model):
 
 
 def test_copies_of_one_text_do_not_taint_its_words(model):
-    assert model.models.log_ratios(pa.array([COPIED]))[0] < 0
+    assert model.models.whole.log_ratios(pa.array([COPIED]))[0] < 0
 
 
 def test_probabilities_after_any_piece_add_up_to_one(model):
-    pieces = np.append(model.models.shared.keys, word_pieces(pa.array(["other"]))[0])
+    pieces = np.append(model.models.whole.shared.keys, word_pieces(pa.array(["other"]))[0])
     for previous in word_pieces(pa.array(["wet zorgl unseen"]))[0]:
-        chances = model.models.probabilities(np.full(len(pieces), previous), pieces)
+        chances = model.models.whole.probabilities(np.full(len(pieces), previous), pieces)
         assert (chances > 0).all() and chances.sum(axis=0) == pytest.approx([1, 1])
 
 
@@ -56,7 +57,7 @@ def test_a_piece_counts_by_the_different_pieces_that_it_continues(spark):
     texts = [f"w{number} zorgl" for number in range(10)] * 3 + [f"w{n % 10} v{n} u{n}" for n in range(200)]
     labels = [(number, None, int("zorgl" in text)) for number, text in enumerate(texts)]
     fitted = ToxicityModel.fit(table(spark, "documents", enumerate(texts)), table(spark, "labels", labels))
-    assert fitted.models.piece_shares.values.tolist() == [[0, (10 - 0.75) / 20]]
+    assert fitted.models.whole.piece_shares.values.tolist() == [[0, (10 - 0.75) / 20]]
 
 
 def test_odd_rows_are_scored_and_filtered_alike(spark, model):
@@ -79,10 +80,26 @@ def test_without_both_classes_nothing_is_toxic(spark, labels):
     assert untrained.score(documents.limit(0)).isEmpty()
 
 
-def test_a_model_keeps_its_strongest_expressions_within_the_bound(spark):
-    weighted = spark.range(20).selectExpr("pow(2, id div 2) AS weight")
-    assert sorted(rows_of(highest(weighted, "weight", 5))) == [(256,), (256,), (512,), (512,)]
-    assert highest(weighted, "weight", 20).count() == 20
+def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, model, many_partitions, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    joined = replace(model, models=replace(model.models, broadcast_entries=1))
+    assert joined.models.whole is None
+
+    rng = random.Random(2)
+    documents = table(spark, "documents", with_odd_rows([text(rng, number % 2) for number in range(60)], "zorgl"))
+    assert_same_rows(rows_of(joined.score(documents)), rows_of(model.score(documents)))
+    assert_same_rows(*(rows_of(each.drop_toxic(documents, 0.3), "doc_id", "text") for each in (joined, model)))
+    assert joined.score(documents.limit(0)).isEmpty()
+
+
+def test_every_telling_expression_is_kept_whatever_may_be_broadcast(spark):
+    texts = [f"w{context} z{number}" for number in range(30) for context in range(10)]
+    texts += [f"w{n % 10} v{n} u{n}" for n in range(3000)]
+    labels = table(spark, "labels", [(number, None, int("z" in text)) for number, text in enumerate(texts)])
+    documents = table(spark, "documents", enumerate(texts))
+    fitted = ToxicityModel.fit(documents, labels, broadcast_entries=5)
+    assert fitted.models.entries.where("field = 'piece_shares'").count() == 30
+    assert fitted.drop_toxic(documents, 0.3).count() == 3000
 
 
 def test_calibration_recovers_a_logistic_curve():

@@ -4,7 +4,6 @@ import random
 from collections import Counter, defaultdict
 from math import log
 
-import pyarrow as pa
 import pytest
 
 from tests.llm.support import table, words
@@ -60,7 +59,8 @@ def test_unruled_urls_follow_those_that_they_resemble(spark):
     assert sum((verdict == BLOCK) == page_id % 2 for page_id, verdict in unruled) >= 980
 
 
-def test_ratios_equal_those_of_plainly_counted_models(spark):
+@pytest.mark.parametrize("broadcast_entries", [10**6, 1], ids=["broadcast", "joined"])
+def test_ratios_equal_those_of_plainly_counted_models(spark, broadcast_entries):
     rng, order = random.Random(1), 3
     rows = [(made_up_url(rng, number % 2, "org"), number % 2 == 1) for number in range(200)]
     examples = spark.createDataFrame(rows, "url string, rejected boolean")
@@ -84,7 +84,9 @@ def test_ratios_equal_those_of_plainly_counted_models(spark):
 
     urls = ["", "ftp://ünseen", *(made_up_url(rng, number % 2, "org") for number in range(10))]
     expected = [sum(log(chance(True, g) / chance(False, g)) for g in grams(url)) / len(grams(url)) for url in urls]
-    assert UrlModel.fit(examples, order).log_ratios(pa.array(urls)) == pytest.approx(expected)
+    model = UrlModel.fit(examples, order, broadcast_entries=broadcast_entries)
+    scored = sorted(rows_of(model.score(table(spark, "pages", enumerate(urls))), "page_id", "log_ratio"))
+    assert [ratio for _, ratio in scored] == pytest.approx(expected)
 
 
 def test_without_examples_everything_is_allowed(spark):

@@ -1,18 +1,24 @@
 """Applying a fitted text model to a table, and turning its raw scores into probabilities."""
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from itertools import accumulate
-from typing import NamedTuple, Self
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
+from typing import NamedTuple, Protocol, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from wardlight.llm.batches import Batches, map_batches, text_slices
-from wardlight.llm.corpus import whole_text
+from wardlight.llm.batches import Batches, Lookup, map_batches, text_slices
+from wardlight.llm.corpus import BROADCAST_ROWS, whole_text
+from wardlight.scratch import stored
+
+# The lookup of a pair of models that has no entries.
+NO_ENTRIES = Lookup(np.zeros(0, np.int64), np.zeros((0, 2)))
 
 # A bin is 1/64 as wide as its scores are large, or as this if they are smaller. Scores within a million either way
 # need under 3,000 bins.
@@ -21,41 +27,116 @@ _BINS_PER_E_FOLD = 64
 _TOLERANCE = 1e-10
 
 
-def with_score(
-    df: DataFrame, name: str, column: str, model: Callable[[pa.Array], np.ndarray], keep_text: bool = True
+def _with_score(
+    df: DataFrame, name: str, column: str, keep_text: bool, scorer: Callable[[DataFrame, str, StructType], DataFrame]
 ) -> DataFrame:
-    """Set column `name` to the model's number for each text in `column`. The model is broadcast; no row moves.
-
-    A null text is scored as the empty one and stays null. Broken UTF-8 becomes replacement characters.
-    """
-    shared = df.sparkSession.sparkContext.broadcast(model)
+    """Call `scorer` with the rows, the name of their text column, and the schema of the result."""
     df = df.drop(name).withColumn(column, F.when(F.isnotnull(column), whole_text(column)))
     # Numbered columns pass through Python whatever their names are.
     numbered = {original: f"column_{number}" for number, original in enumerate(df.columns)}
     inputs = df.toDF(*numbered.values())
     text = numbered[column] if keep_text else numbered.pop(column)
+    schema = StructType([*inputs.select(*numbered.values()).schema, StructField("score", DoubleType())])
+    return scorer(inputs, text, schema).toDF(*numbered, name)
+
+
+def _by_broadcast(model: Callable[[pa.Array], np.ndarray], rows: DataFrame, text: str, schema: StructType) -> DataFrame:
+    shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Batches) -> Iterator[dict]:
         for batch in text_slices(batches, text):
             yield dict(zip(batch.column_names, batch.columns), score=shared.value(batch[text].fill_null("")))
 
-    schema = StructType([*inputs.select(*numbered.values()).schema, StructField("score", DoubleType())])
-    return map_batches(inputs, score, schema).toDF(*numbered, name)
+    return map_batches(rows, score, schema)
 
 
-def _bin_of(score: str) -> Column:
-    return F.floor(F.asinh(F.col(score) / _SMALL_SCORE) * _BINS_PER_E_FOLD)
+def with_score(
+    df: DataFrame, name: str, column: str, model: Callable[[pa.Array], np.ndarray], keep_text: bool = True
+) -> DataFrame:
+    """Set column `name` to the model's number for each text in `column`. The model is broadcast; no row moves.
+
+    A null text is scored as the empty one and stays null. Broken UTF-8 becomes replacement characters.
+    """
+    return _with_score(df, name, column, keep_text, partial(_by_broadcast, model))
+
+
+class ModelPair(Protocol):
+    """The language models of two classes: a dataclass that keeps all that grows with the corpus in `Lookup` fields."""
 
+    def keys(self, texts: pa.Array) -> np.ndarray:
+        """Every key that `log_ratios` looks up for these texts, in any of the fields."""
 
-def highest(df: DataFrame, score: str, most: int) -> DataFrame:
-    """The rows with the highest scores, down to the last narrow bin with which they are at `most` so many.
+    def log_ratios(self, texts: pa.Array) -> np.ndarray:
+        """How much likelier each text is in the positive class."""
 
-    Sorting and taking the first would send that many rows from every partition to one task. Reads `df` twice.
+
+def entry(field: str, key: Column, negative: Column, positive: Column) -> Column:
+    """A row of `ModelTable.entries`, as a struct: the values of both classes under a key of one of the lookups."""
+    values = negative.cast("double").alias("negative"), positive.cast("double").alias("positive")
+    return F.struct(F.lit(field).alias("field"), key.cast("bigint").alias("key"), *values)
+
+
+def _filled(blank: ModelPair, entries: pa.Table) -> ModelPair:
+    def lookup(field: str) -> Lookup:
+        own = entries.filter(pc.equal(entries["field"], field))
+        keys, *values = (own[name].to_numpy() for name in ("key", "negative", "positive"))
+        return Lookup.of(keys, np.column_stack(values))
+
+    return replace(blank, **{field: lookup(field) for field in entries["field"].unique().to_pylist()})
+
+
+def _by_join(blank: ModelPair, entries: DataFrame, rows: DataFrame, text: str, schema: StructType) -> DataFrame:
+    def number(batches: Batches) -> Iterator[dict]:
+        for chunk, batch in enumerate(text_slices(batches, text), TaskContext.get().partitionId() << 32):
+            yield dict(zip(batch.column_names, batch.columns), chunk=np.full(batch.num_rows, chunk))
+
+    def ask(batches: Batches) -> Iterator[dict]:
+        for batch in text_slices(batches, text):
+            for chunk in batch["chunk"].unique():
+                keys = np.unique(blank.keys(batch[text].filter(pc.equal(batch["chunk"], chunk)).fill_null("")))
+                yield {"chunk": pa.repeat(chunk, len(keys)), "key": keys}
+
+    def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        # A chunk that was read in several batches has asked for some keys more than once.
+        model = _filled(blank, answers.group_by(answers.column_names, use_threads=False).aggregate([]))
+        scores = model.log_ratios(chunk[text].combine_chunks().fill_null(""))
+        return chunk.append_column("score", pa.array(scores)).select(schema.names)
+
+    # Stored, so that a repeated task finds each row in the chunk that asked for its keys.
+    chunks = stored(map_batches(rows, number, StructType([*rows.schema, StructField("chunk", LongType())])))
+    answered = map_batches(chunks.select("chunk", text), ask, "chunk bigint, key bigint").join(entries, "key")
+    return chunks.groupBy("chunk").cogroup(answered.groupBy("chunk")).applyInArrow(score, schema.toNullable())
+
+
+@dataclass(frozen=True)
+class ModelTable:
+    """A `ModelPair` of any size: the `blank` pair, and a stored table with an `entry` for each key of its lookups.
+
+    Up to `broadcast_entries`, of 24 bytes each, the model is broadcast and no text moves. A larger one is neither
+    pruned nor collected. The texts are cut into chunks of about two megabytes, and a join brings each chunk the
+    entries that it looks up, so a task's memory follows the chunk. Both ways give the same scores.
     """
-    bins = sorted(df.groupBy(_bin_of(score)).count().collect(), reverse=True)
-    totals = accumulate(rows for _, rows in bins)
-    too_low = next((number for (number, _), total in zip(bins, totals) if total > most), None)
-    return df if too_low is None else df.where(_bin_of(score) > too_low)
+
+    blank: ModelPair
+    entries: DataFrame | None = None
+    broadcast_entries: int = BROADCAST_ROWS
+
+    @cached_property
+    def whole(self) -> ModelPair | None:
+        """The model in memory, unless it is too large to broadcast."""
+        if self.entries is None:
+            return self.blank
+        return _filled(self.blank, self.entries.toArrow()) if self.entries.count() <= self.broadcast_entries else None
+
+    def with_log_ratio(self, df: DataFrame, name: str, column: str, keep_text: bool = True) -> DataFrame:
+        """Like `with_score`, for the pair's ``log_ratios``."""
+        if self.whole is not None:
+            return with_score(df, name, column, self.whole.log_ratios, keep_text)
+        return _with_score(df, name, column, keep_text, partial(_by_join, self.blank, self.entries))
+
+
+def _bin_of(score: str) -> Column:
+    return F.floor(F.asinh(F.col(score) / _SMALL_SCORE) * _BINS_PER_E_FOLD)
 
 
 def logistic(values: np.ndarray) -> np.ndarray:

@@ -13,7 +13,7 @@ would otherwise drown the few telling words of a text, therefore cancel.
 
 import sys
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
 from typing import Self
@@ -25,9 +25,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.llm.batches import Batches, Lookup, map_batches, ranks_in_runs, scrambled, text_slices
-from wardlight.llm.corpus import broadcast_if_few, texts_of, unused_name
-from wardlight.llm.scoring import Calibration, ScoreHistogram, highest, with_score
-from wardlight.scratch import Scratch
+from wardlight.llm.corpus import BROADCAST_ROWS, broadcast_if_few, texts_of, unused_name
+from wardlight.llm.scoring import NO_ENTRIES, Calibration, ModelTable, ScoreHistogram, entry
+from wardlight.scratch import Scratch, stored
 
 PIECE_LETTERS = 5
 _PIECE_BITS = 31
@@ -105,26 +105,24 @@ def _count_pieces(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _matrix(table: pa.Table, *names: str) -> np.ndarray:
-    return np.column_stack([table[name].to_numpy() for name in names]).astype(np.int64)
-
-
 @dataclass(frozen=True)
 class Smoothing:
     """Which expressions keep counts of their own.
 
     One does if it is more than `min_odds` times as frequent in one class as in the other, with a log-likelihood
     ratio of `min_evidence` against a lesser contrast. Occurrences in the same context count once for that, so
-    copies of a text prove nothing. `max_expressions`, for pieces and for pairs, bounds the model.
+    copies of a text prove nothing. However many expressions pass, all are kept.
     """
 
     discount: float = 0.75
     min_odds: float = 3.0
     min_evidence: float = 5.0
-    max_expressions: int = 100_000
 
-    def telling(self, counts: DataFrame, toxic_odds: float, scratch: Scratch) -> DataFrame:
-        """The rows of `counts` that tell the classes apart, given the odds that any piece is from a toxic text."""
+    def discounted(self, count: str) -> Column:
+        return F.greatest(F.col(count) - self.discount, F.lit(0.0))
+
+    def is_telling(self, toxic_odds: float) -> Column:
+        """Whether a row of counts tells the classes apart, given the odds that any piece is from a toxic text."""
         total = F.col("ordinary") + F.col("toxic")
 
         def divergence(name: str, odds: float) -> Column:
@@ -134,74 +132,94 @@ class Smoothing:
 
         either = divergence("toxic", self.min_odds * toxic_odds) + divergence("ordinary", self.min_odds / toxic_odds)
         varied = F.col("contexts") >= F.least(total / _OCCURRENCES_PER_CONTEXT, F.lit(_ENOUGH_CONTEXTS))
-        proven = counts.where(varied & (F.col("contexts") * either >= self.min_evidence))
-        return highest(scratch.stored(proven.withColumn("weight", total * either)), "weight", self.max_expressions)
+        return varied & (F.col("contexts") * either >= self.min_evidence)
+
+
+def _pair_entries(pairs: DataFrame, kept: DataFrame, smoothing: Smoothing) -> DataFrame:
+    """The share of each kept pair in all that follows its first piece, and the sum of those for each first piece."""
+    totals = (
+        pairs.join(broadcast_if_few(kept.select("previous")), "previous", "semi")
+        .groupBy("previous")
+        .agg(*(F.greatest(F.sum(name), F.lit(1)).alias(f"all_{name}") for name in _CLASSES))
+    )
+    shares = [(F.sum(smoothing.discounted(name)) / F.max(f"all_{name}")).alias(name) for name in _CLASSES]
+    previous, piece = F.col("previous").cast("bigint"), F.col("piece")
+    of_pair = entry("pair_shares", F.shiftleft(previous, _PIECE_BITS) + piece, *map(F.col, _CLASSES))
+    of_all = entry("spent_after", previous, *map(F.col, _CLASSES))
+    return (
+        kept.join(totals, "previous")
+        .groupingSets([("previous", "piece"), ("previous",)], "previous", "piece")
+        .agg(*shares)
+        .select(F.inline(F.array(F.when(piece.isNull(), of_all).otherwise(of_pair))))
+    )
 
 
-_NO_SHARES = Lookup(np.zeros(0, np.int64), np.zeros((0, len(_CLASSES))))
+def _continuations(named: DataFrame, all_contexts: Sequence[int]) -> tuple["KneserNeyPair", DataFrame]:
+    """The blank models and the entries of K and S, from the pieces with the counts that they ``own`` in each class."""
+    owned = [F.col(f"own_{name}") for name in _CLASSES]
+    backed_off = sum(F.col(f"{name}_contexts") for name in _CLASSES) - sum(owned)
+    all_backed_off, *all_owned = (total or 0 for total in named.agg(*map(F.sum, [backed_off, *owned])).first())
+    # One count is set aside for pieces that no example has.
+    pool = sum(all_contexts) - sum(all_owned) + 1
+    blank = KneserNeyPair(
+        left_to_share=tuple(1 - own / contexts for own, contexts in zip(all_owned, all_contexts)),
+        shared_by_others=1 - all_backed_off / pool,
+    )
+    both = F.array(
+        entry("piece_shares", F.col("piece"), *(own / contexts for own, contexts in zip(owned, all_contexts))),
+        entry("shared", F.col("piece"), backed_off / pool, backed_off / pool),
+    )
+    return blank, named.select(F.inline(both)).where("negative + positive > 0")
 
 
 @dataclass(frozen=True)
 class KneserNeyPair:
     """Both classes' models. Shares are discounted relative counts, with one column for each class.
 
-    `shared` is S, for the pieces of the kept expressions. For any other piece, S is a factor of both classes'
-    probabilities and cancels, so `shared_by_others` stands for them all.
+    `shared` is S, for the pieces of the kept expressions, and `left_to_share` its weight in each class. For any other
+    piece, S is a factor of both classes' probabilities and cancels, so `shared_by_others` stands for them all.
     """
 
-    pair_shares: Lookup = _NO_SHARES
-    spent_after: Lookup = _NO_SHARES
-    piece_shares: Lookup = _NO_SHARES
-    shared: Lookup = Lookup(np.zeros(0, np.int64), np.zeros(0))
+    pair_shares: Lookup = NO_ENTRIES
+    spent_after: Lookup = NO_ENTRIES
+    piece_shares: Lookup = NO_ENTRIES
+    shared: Lookup = NO_ENTRIES
+    left_to_share: tuple[float, float] = (1.0, 1.0)
     shared_by_others: float = 1.0
 
     @classmethod
-    def fit(cls, examples: DataFrame, smoothing: Smoothing) -> Self:
-        """Count all rows of ``text`` and ``toxic`` on the executors, and fetch only the expressions that are kept."""
+    def fit(cls, examples: DataFrame, smoothing: Smoothing, broadcast_entries: int) -> ModelTable:
+        """Count all rows of ``text`` and ``toxic``. Only totals leave the executors."""
         by_class = [f"{name}_contexts" for name in _CLASSES]
         with Scratch(examples.sparkSession) as scratch:
             pairs = scratch.stored(_count_pairs(examples))
             pieces = scratch.stored(_count_pieces(pairs))
             ordinary, toxic, *all_contexts = pieces.agg(*map(F.sum, [*_CLASSES, *by_class])).first()
             if not (ordinary and toxic):
-                return cls()
-            kept = smoothing.telling(pairs, toxic / ordinary, scratch)
-            after_previous = (
-                pairs.join(F.broadcast(kept.select("previous")), "previous", "semi")
-                .groupBy("previous")
-                .agg(*(F.sum(name).alias(f"all_{name}") for name in _CLASSES))
+                return ModelTable(cls())
+            telling = smoothing.is_telling(toxic / ordinary)
+            kept = scratch.stored(pairs.where(telling).hint("rebalance"))
+            owned = [F.when(telling, smoothing.discounted(contexts)).otherwise(0.0) for contexts in by_class]
+            pair_ends = broadcast_if_few(kept.selectExpr("piece", "true AS ends_a_pair").distinct())
+            named = scratch.stored(
+                pieces.join(pair_ends, "piece", "left")
+                .where(telling | F.col("ends_a_pair"))
+                .withColumns({f"own_{name}": own for name, own in zip(_CLASSES, owned)})
             )
-            kept_pairs = kept.join(after_previous, "previous").toArrow()
-            kept_pieces = smoothing.telling(pieces, toxic / ordinary, scratch).toArrow()
-            pair_ends = pieces.join(F.broadcast(kept.select("piece")), "piece", "semi").toArrow()
-
-        def discounted(counts: np.ndarray) -> np.ndarray:
-            return (counts - smoothing.discount).clip(min=0)
-
-        previous, piece = _matrix(kept_pairs, "previous", "piece").T
-        totals = _matrix(kept_pairs, *(f"all_{name}" for name in _CLASSES))
-        pair_shares = Lookup.of(
-            previous << _PIECE_BITS | piece, discounted(_matrix(kept_pairs, *_CLASSES)) / totals.clip(min=1)
-        )
-        own = Lookup.of(_matrix(kept_pieces, "piece").ravel(), discounted(_matrix(kept_pieces, *by_class)))
-        named = np.unique(np.vstack([_matrix(each, "piece", *by_class) for each in (kept_pieces, pair_ends)]), axis=0)
-        # One count is set aside for pieces that no example has.
-        shared = (named[:, 1:] - own(named[:, 0])).sum(axis=1) / (sum(all_contexts) - own.values.sum() + 1)
-        return cls(
-            pair_shares,
-            Lookup.of(pair_shares.keys >> _PIECE_BITS, pair_shares.values),
-            Lookup(own.keys, own.values / all_contexts),
-            Lookup.of(named[:, 0], shared),
-            1 - shared.sum(),
-        )
+            blank, of_pieces = _continuations(named, all_contexts)
+            return ModelTable(blank, stored(of_pieces.union(_pair_entries(pairs, kept, smoothing))), broadcast_entries)
 
     def probabilities(self, previous: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         """The chance of each piece after its predecessor, in an ordinary and in a toxic text."""
         shared = self.shared(pieces)
         shared[shared == 0] = self.shared_by_others
-        continuation = self.piece_shares(pieces) + np.outer(shared, 1 - self.piece_shares.values.sum(axis=0))
+        continuation = self.piece_shares(pieces) + shared * self.left_to_share
         return self.pair_shares(previous << _PIECE_BITS | pieces) + (1 - self.spent_after(previous)) * continuation
 
+    def keys(self, texts: pa.Array) -> np.ndarray:
+        pieces, rows = word_pieces(texts)
+        return np.concatenate([[_TEXT_START], pieces, _previous(pieces, rows) << _PIECE_BITS | pieces])
+
     def log_ratios(self, texts: pa.Array) -> np.ndarray:
         """Each text's log-likelihood per piece as a toxic one, less that as an ordinary one; 0 without words."""
         pieces, rows = word_pieces(texts)
@@ -218,15 +236,21 @@ def _has_words() -> Column:
 class ToxicityModel:
     """The two language models, and the curve that turns their contrast into a probability."""
 
-    models: KneserNeyPair
+    models: ModelTable
     calibration: Calibration
 
     @classmethod
-    def fit(cls, documents: DataFrame, labels: DataFrame, smoothing: Smoothing = Smoothing()) -> Self:
+    def fit(
+        cls,
+        documents: DataFrame,
+        labels: DataFrame,
+        smoothing: Smoothing = Smoothing(),
+        broadcast_entries: int = BROADCAST_ROWS,
+    ) -> Self:
         """Learn from the texts of all documents for which `labels` has ``doc_id`` and ``toxic``, as 0 or 1.
 
         Labels with a null are ignored, and of conflicting ones toxic wins. Unless both classes occur, every score
-        is 0.
+        is 0. Models with more than `broadcast_entries` are applied by a join, which gives the same scores.
         """
         known = (
             labels.select(F.col("doc_id").cast("bigint"), F.col("toxic").cast("boolean"))
@@ -236,24 +260,24 @@ class ToxicityModel:
         )
         with Scratch(documents.sparkSession) as scratch:
             examples = texts_of(documents).join(broadcast_if_few(scratch.stored(known)), "doc_id").drop("doc_id")
-            models = KneserNeyPair.fit(examples, smoothing)
-            scored = with_score(examples, "log_ratio", "text", models.log_ratios, keep_text=False)
+            models = KneserNeyPair.fit(examples, smoothing, broadcast_entries)
+            scored = models.with_log_ratio(examples, "log_ratio", "text", keep_text=False)
             return cls(models, Calibration.fit(ScoreHistogram.of(scored, "log_ratio", "toxic")))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """``doc_id``, ``log_ratio`` and ``score``, the probability that the text is toxic, from the text alone.
 
-        Every row gives one row, without a shuffle, also if it is repeated or has a null id; an empty table gives
-        none. A text without words, or a null one, scores 0. A long text is read whole. Other columns are ignored.
+        Every row gives one row, also if it is repeated or has a null id; an empty table gives none. A text without
+        words, or a null one, scores 0. A long text is read whole. Other columns are ignored.
         """
         texts = texts_of(documents).withColumn("has_words", _has_words())
-        scored = with_score(texts, "log_ratio", "text", self.models.log_ratios, keep_text=False)
+        scored = self.models.with_log_ratio(texts, "log_ratio", "text", keep_text=False)
         return scored.select("doc_id", "log_ratio", self._score(scored.log_ratio, scored.has_words).alias("score"))
 
     def drop_toxic(self, documents: DataFrame, from_score: float) -> DataFrame:
         """The rows, unchanged, whose `score` is below `from_score`."""
         log_ratio = unused_name(documents)
-        scored = with_score(documents, log_ratio, "text", self.models.log_ratios)
+        scored = self.models.with_log_ratio(documents, log_ratio, "text")
         return scored.where(self._score(scored[log_ratio], _has_words()) < from_score).drop(log_ratio)
 
     def _score(self, log_ratio: Column, has_words: Column) -> Column:

@@ -7,13 +7,13 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.llm.batches import Batches, Lookup, map_batches, ranks_in_runs, text_slices
-from wardlight.llm.corpus import ascii_lower, whole_text
-from wardlight.llm.scoring import Calibration, ScoreHistogram, highest, with_score
-from wardlight.scratch import Scratch
+from wardlight.llm.corpus import BROADCAST_ROWS, ascii_lower, whole_text
+from wardlight.llm.scoring import NO_ENTRIES, Calibration, ModelTable, ScoreHistogram, entry
+from wardlight.scratch import stored
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -82,26 +82,37 @@ def _suffix_masks(order: int) -> list[int]:
 
 
 @dataclass(frozen=True)
-class MarkovModel:
-    """A variable-order Markov model: a symbol's own `shares` after a context, and each context's `spent` sum of them.
+class MarkovPair:
+    """Variable-order Markov models of accepted and of rejected URLs, with a column for each in both lookups.
 
-    What a context does not spend goes to the next shorter one, so each symbol is predicted from as long a context
-    as the model has kept for it.
+    Those hold a symbol's own `shares` after a context, and each context's `spent` sum of them. What a context does
+    not spend goes to the next shorter one, so each symbol is predicted from as long a context as the model has for it.
     """
 
     order: int
-    shares: Lookup
-    spent: Lookup
+    shares: Lookup = NO_ENTRIES
+    spent: Lookup = NO_ENTRIES
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
-        chances = np.full(len(grams), 1 / _BOUNDARY)
+        chances = 1 / _BOUNDARY
         for mask in _suffix_masks(self.order):
             chances = self.shares(grams & mask) + (1 - self.spent((grams & mask) >> _SYMBOL_BITS)) * chances
         return chances
 
+    def keys(self, urls: pa.Array) -> np.ndarray:
+        suffixes = np.unique(np.unique(_grams(urls, self.order)[0])[:, None] & _suffix_masks(self.order))
+        return np.append(suffixes, suffixes >> _SYMBOL_BITS)
 
-def _fit_models(examples: DataFrame, order: int, min_count: int, max_grams: int) -> list[MarkovModel]:
-    """The models of accepted and of rejected URLs, with Witten-Bell smoothing."""
+    def log_ratios(self, urls: pa.Array) -> np.ndarray:
+        """Each URL's log-likelihood per symbol as a rejected one, less that as an accepted one."""
+        grams, lengths = _grams(urls, self.order)
+        distinct, places = np.unique_inverse(grams)
+        accepted, rejected = self.probabilities(distinct).T
+        return np.add.reduceat(np.log(rejected / accepted)[places], np.cumsum(lengths) - lengths) / lengths
+
+
+def _markov_entries(examples: DataFrame, order: int, min_count: int) -> DataFrame:
+    """The entries of a `MarkovPair`, with Witten-Bell smoothing."""
 
     def count(batches: Batches) -> Iterator[dict]:
         for batch in text_slices(batches, "url"):
@@ -111,60 +122,60 @@ def _fit_models(examples: DataFrame, order: int, min_count: int, max_grams: int)
                 distinct, counts = np.unique_counts(grams[labels == label])
                 yield {"rejected": np.full(len(distinct), label), "gram": distinct, "count": counts}
 
-    # A context has at most one row for each symbol.
-    context = Window.partitionBy("rejected", F.shiftright("gram", _SYMBOL_BITS))
+    def share(field: str, key: Column, occurrences: Column) -> Column:
+        value, rejected = occurrences / F.col("total"), F.col("rejected").cast("int")
+        return entry(field, key, value * (1 - rejected), value * rejected)
+
     suffixes = F.array([F.col("gram").bitwiseAND(mask) for mask in _suffix_masks(order)])
-    frequent = (
+    frequent = F.col("count") >= min_count
+    shares = F.transform("followers", lambda follower: share("shares", follower["gram"], follower["count"]))
+    return (
         map_batches(examples, count, "rejected boolean, gram bigint, count bigint")
         .withColumn("gram", F.explode(suffixes))
         .groupBy("rejected", "gram")
         .agg(F.sum("count").alias("count"))
-        .withColumn("share", F.col("count") / F.sum(F.col("count") + 1).over(context))
-        .where(F.col("count") >= min_count)
+        # A context has at most one row for each symbol.
+        .groupBy("rejected", F.shiftright("gram", _SYMBOL_BITS).alias("context"))
+        .agg(
+            F.sum(F.col("count") + 1).alias("total"),
+            F.sum(F.when(frequent, F.col("count"))).alias("spent"),
+            F.collect_list(F.when(frequent, F.struct("gram", "count"))).alias("followers"),
+        )
+        .where("spent > 0")
+        .select(F.inline(F.array_append(shares, share("spent", F.col("context"), F.col("spent")))))
     )
-    with Scratch(examples.sparkSession) as scratch:
-        kept = highest(scratch.stored(frequent), "count", max_grams).toArrow()
-    rejected, grams, shares = (kept[name].to_numpy() for name in ("rejected", "gram", "share"))
-    return [
-        MarkovModel(order, Lookup.of(grams[own], shares[own]), Lookup.of(grams[own] >> _SYMBOL_BITS, shares[own]))
-        for own in (~rejected, rejected)
-    ]
 
 
 @dataclass(frozen=True)
 class UrlModel:
     """Character models of accepted and rejected URLs, and the curve that turns their contrast into a probability."""
 
-    accepted: MarkovModel
-    rejected: MarkovModel
+    models: ModelTable
     calibration: Calibration = Calibration()
 
     @classmethod
-    def fit(cls, examples: DataFrame, order: int = 6, min_count: int = 2, max_grams: int = 500_000) -> Self:
+    def fit(
+        cls, examples: DataFrame, order: int = 6, min_count: int = 2, broadcast_entries: int = BROADCAST_ROWS
+    ) -> Self:
         """Learn from ``url`` and ``rejected``, with contexts of up to `order` bytes; rows without a label are ignored.
 
-        Four fifths of the URLs are counted and the others calibrate. The models keep the most frequent grams, up to
-        `max_grams`, which bounds what is broadcast; the counts of all others go to shorter contexts. Unless both
-        classes are among the calibrating URLs, every probability is 0.
+        Four fifths of the URLs are counted and the others calibrate. The models keep every gram seen `min_count`
+        times; the counts of rarer ones go to shorter contexts. Models with more than `broadcast_entries` are applied
+        by a join, which gives the same scores. Unless both classes are among the calibrating URLs, every
+        probability is 0.
         """
         if not 0 <= order < 63 // _SYMBOL_BITS:
             raise ValueError("the order must be between 0 and 6")
         examples = examples.select(whole_text("url"), F.col("rejected").cast("boolean")).dropna()
         held_out = F.pmod(F.xxhash64("url"), F.lit(_HELD_OUT_EVERY)) == 0
-        models = _fit_models(examples.where(~held_out), order, min_count, max_grams)
-        scored = with_score(examples.where(held_out), "log_ratio", "url", cls(*models).log_ratios)
-        return cls(*models, Calibration.fit(ScoreHistogram.of(scored, "log_ratio", "rejected")))
-
-    def log_ratios(self, urls: pa.Array) -> np.ndarray:
-        """Each URL's log-likelihood per symbol as a rejected one, less that as an accepted one."""
-        grams, lengths = _grams(urls, self.accepted.order)
-        distinct, places = np.unique_inverse(grams)
-        ratios = np.log(self.rejected.probabilities(distinct) / self.accepted.probabilities(distinct))
-        return np.add.reduceat(ratios[places], np.cumsum(lengths) - lengths) / lengths
+        entries = stored(_markov_entries(examples.where(~held_out), order, min_count))
+        models = ModelTable(MarkovPair(order), entries, broadcast_entries)
+        scored = models.with_log_ratio(examples.where(held_out), "log_ratio", "url", keep_text=False)
+        return cls(models, Calibration.fit(ScoreHistogram.of(scored, "log_ratio", "rejected")))
 
     def score(self, pages: DataFrame) -> DataFrame:
         """Set ``log_ratio`` and ``reject_probability`` for each ``url``."""
-        scored = with_score(pages, "log_ratio", "url", self.log_ratios)
+        scored = self.models.with_log_ratio(pages, "log_ratio", "url")
         return scored.withColumn("reject_probability", self.calibration.probability(F.col("log_ratio")))
 
 
