@@ -1,5 +1,6 @@
 """Targets worked out by hand, and blocks and documents checked word by word."""
 
+import re
 from collections import Counter
 from dataclasses import replace
 
@@ -7,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import table
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of
 from wardlight.llm.mixing import Mixer, permuted, shard_counts
 
 MIXER = Mixer(weights=(3, 1, 2), budget=1.5, max_epochs=2, block_words=7, shard_blocks=10)
@@ -65,6 +66,12 @@ def test_documents_hold_the_words_of_the_blocks(mixture):
     assert_same_rows([row for row in rows if row[3] == "B"], [row for row in corpus() if row[3] == "B"] * 2)
 
 
+def test_texts_are_shuffled_once(mixture, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    shuffles = re.findall(r"\) Exchange\n(.*\n.*)", physical_plan(mixture.documents()))
+    assert sum("pieces#" not in shuffle and "buf#" not in shuffle for shuffle in shuffles) == 1, "\n".join(shuffles)
+
+
 def test_only_the_seed_changes_the_draw(spark, mixture, many_partitions):
     shuffled = table(spark, "documents", reversed(corpus())).repartition(5)
     assert_same_rows(rows_of(MIXER.mix(shuffled).pieces.drop("key")), rows_of(mixture.pieces.drop("key")))

@@ -62,7 +62,9 @@ def shard_counts(quotas: np.ndarray, shards: int, random: np.random.Generator) -
 
 
 def _key() -> Column:
-    return document_key(whole_text(), F.col("source").cast("string"), F.isnull("source"))
+    """Its fields are nullable, as they are once stored. A cast in the join would shuffle the texts a second time."""
+    key = document_key(whole_text(), F.col("source").cast("string"), F.isnull("source"))
+    return key.cast("struct<doc_id: bigint, digest: bigint>").alias("key")
 
 
 @dataclass(frozen=True)
