@@ -45,6 +45,42 @@ def test_copies_of_one_text_do_not_taint_its_words(model):
     assert model.models.whole.log_ratios(pa.array([COPIED]))[0] < 0
 
 
+def fitted_on(spark, examples):
+    labels = [(number, None, int(toxic)) for number, (_, toxic) in enumerate(examples)]
+    documents = table(spark, "documents", enumerate(own for own, _ in examples))
+    return ToxicityModel.fit(documents, table(spark, "labels", labels))
+
+
+@pytest.mark.parametrize("ending", ["", " {}"], ids=["exact copies", "near copies"])
+def test_recall_holds_when_a_third_of_the_labelled_rows_are_copies(spark, ending):
+    rng = random.Random(3)
+
+    def plain(toxic):
+        return " ".join([*words(rng, 20, 2), f"zo{rng.randrange(15)}" if toxic else "", *words(rng, 20, 2)])
+
+    examples = [(plain(number % 5 == 0), number % 5 == 0) for number in range(1500)]
+    rant = " ".join([*words(rng, 400, 2), "zorgl"])
+    fitted = fitted_on(spark, examples + [(rant + ending.format(number), True) for number in range(750)])
+    unseen = table(spark, "documents", [(number, plain(number % 2)) for number in range(400)])
+    flagged = [doc_id % 2 for doc_id, score in rows_of(fitted.score(unseen), "doc_id", "score") if score >= 0.3]
+    assert flagged.count(1) >= 196 and flagged.count(0) <= 4
+
+
+def test_copies_change_neither_the_models_nor_their_calibration(spark):
+    rng = random.Random(4)
+    examples = [(text(rng, number % 5 == 0), number % 5 == 0) for number in range(300)] + [("ba zorgl de", False)]
+    unseen = table(spark, "documents", [(number, text(rng, number % 2)) for number in range(20)])
+    once, often = (fitted_on(spark, examples + examples[-1:] * copies).score(unseen) for copies in (0, 150))
+    assert np.array(sorted(rows_of(often))) == pytest.approx(np.array(sorted(rows_of(once))))
+
+
+def test_weak_evidence_counts_for_more_as_it_grows(spark):
+    toxic = [(f"w{context} z{contexts}", True) for contexts in range(1, 7) for context in range(contexts)]
+    fitted = fitted_on(spark, toxic + [(f"w{n % 10} v{n} u{n}", False) for n in range(40)])
+    ratios = fitted.models.whole.log_ratios(pa.array([f"z{contexts}" for contexts in range(7)]))
+    assert (np.diff(ratios) > 0).all()
+
+
 def test_probabilities_after_any_piece_add_up_to_one(model):
     pieces = np.append(model.models.whole.shared.keys, word_pieces(pa.array(["other"]))[0])
     for previous in word_pieces(pa.array(["wet zorgl unseen"]))[0]:
@@ -57,7 +93,11 @@ def test_a_piece_counts_by_the_different_pieces_that_it_continues(spark):
     texts = [f"w{number} zorgl" for number in range(10)] * 3 + [f"w{n % 10} v{n} u{n}" for n in range(200)]
     labels = [(number, None, int("zorgl" in text)) for number, text in enumerate(texts)]
     fitted = ToxicityModel.fit(table(spark, "documents", enumerate(texts)), table(spark, "labels", labels))
-    assert fitted.models.whole.piece_shares.values.tolist() == [[0, (10 - 0.75) / 20]]
+    shares, insult = fitted.models.whole.piece_shares, word_pieces(pa.array(["zorgl"]))[0]
+    assert shares(insult).tolist() == [[0, (10 - 0.75) / 20]]
+    # Each of the other 410 pieces has one context, and keeps under a hundredth of its discounted count.
+    others = shares.values[shares.keys != insult] * (410, 20) / (1 - 0.75)
+    assert len(others) == 410 and (others.sum(axis=1) > 0).all() and others.max() < 0.01
 
 
 def test_odd_rows_are_scored_and_filtered_alike(spark, model):
@@ -98,7 +138,10 @@ def test_every_telling_expression_is_kept_whatever_may_be_broadcast(spark):
     labels = table(spark, "labels", [(number, None, int("z" in text)) for number, text in enumerate(texts)])
     documents = table(spark, "documents", enumerate(texts))
     fitted = ToxicityModel.fit(documents, labels, broadcast_entries=5)
-    assert fitted.models.entries.where("field = 'piece_shares'").count() == 30
+    shares = fitted.models.entries.where("field = 'piece_shares'")
+    assert shares.where(shares.positive == (10 - 0.75) / 310).count() == 30
+    assert shares.where("negative + positive > 0").count() == 30 + 10 + 2 * 3000
+    assert fitted.models.entries.where("field = 'pair_shares'").count() == 300 + 10 + 2 * 3000
     assert fitted.drop_toxic(documents, 0.3).count() == 3000
 
 

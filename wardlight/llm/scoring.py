@@ -151,9 +151,10 @@ class ScoreHistogram(NamedTuple):
     negatives: np.ndarray
 
     @classmethod
-    def of(cls, examples: DataFrame, score: str, label: str) -> Self:
-        """Count all `examples`. Only the bins leave the executors."""
-        bins = examples.groupBy(_bin_of(score)).agg(F.count_if(F.col(label)), F.count_if(~F.col(label))).collect()
+    def of(cls, examples: DataFrame, score: str, label: str, weight: Column | int = 1) -> Self:
+        """Count all `examples`, each by its `weight`. Only the bins leave the executors."""
+        counts = (F.sum(F.when(side, weight).otherwise(0)) for side in (F.col(label), ~F.col(label)))
+        bins = examples.groupBy(_bin_of(score)).agg(*counts).collect()
         numbers, positives, negatives = np.array(sorted(bins), float).reshape(-1, 3).T
         return cls(np.sinh(numbers / _BINS_PER_E_FOLD) * _SMALL_SCORE, positives, negatives)
 

@@ -2,13 +2,15 @@
 
 Tokens are pieces of words, so that the inflections of a stem share its counts in any language. For class c,
 
-    P_c(w | v) = max(n_c(v w) - D, 0) / n_c(v .)  +  what is left of v  *  K_c(w)
-    K_c(w)     = max(t_c(. w) - D, 0) / t_c(. .)  +  what is left       *  S(w)
-
-where n counts occurrences, t counts the different pieces that w continues, and D is the discount. An expression
-keeps counts of its own only if the evidence ties it to one class. The counts of all others, which are mostly rare,
-back off to S, a continuation distribution that both classes share. Chance differences between the classes, which
-would otherwise drown the few telling words of a text, therefore cancel.
+    P_c(w | v) = (1 - D / n(v w)) * m_c(v w) / M_c(v)     +  what is left of v  *  K_c(w)
+    K_c(w)     = trust * max(t_c(. w) - D, 0) / t_c(. .)  +  what is left       *  S(w)
+
+where n counts occurrences, t counts the different pieces that w continues, and D is the discount. Every expression
+keeps its discounted class counts, weighted by a trust that grows with the evidence tying it to one class. The rest
+of a piece's counts goes to S, a continuation distribution that both classes share. The rest of a pair's counts is
+dealt to the classes as K expects; m is the resulting count over the class's part of the corpus. M is the sum of the
+discounted m after v, plus D for each of those pairs. Chance differences between the classes, which would otherwise
+drown the few telling words of a text, therefore all but cancel.
 """
 
 import sys
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 
 from wardlight.llm.batches import Batches, Lookup, map_batches, ranks_in_runs, scrambled, text_slices
 from wardlight.llm.corpus import BROADCAST_ROWS, broadcast_if_few, texts_of, unused_name
+from wardlight.llm.minhash import MinHash
 from wardlight.llm.scoring import NO_ENTRIES, Calibration, ModelTable, ScoreHistogram, entry
 from wardlight.scratch import Scratch, stored
 
@@ -34,9 +37,10 @@ _PIECE_BITS = 31
 _PIECE_MASK = (1 << _PIECE_BITS) - 1
 _TEXT_START = 0
 _CLASSES = ("ordinary", "toxic")
-# An expression is taken for part of a copied passage unless it has a new predecessor once in so many occurrences,
-# or this many of them in all.
-_OCCURRENCES_PER_CONTEXT, _ENOUGH_CONTEXTS = 8, 28
+_CONTEXTS = tuple(f"{name}_contexts" for name in _CLASSES)
+_OWN = tuple(f"own_{name}" for name in _CLASSES)
+# Two texts share each of these buckets with a chance equal to their similarity.
+_RESEMBLANCE = MinHash(bands=16, band_rows=1)
 
 
 @cache
@@ -67,7 +71,7 @@ def _previous(pieces: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 
 def _count_pairs(examples: DataFrame) -> DataFrame:
-    """Each ``piece`` after a ``previous`` one, its counts in both classes, and in about how many ``contexts``."""
+    """Each ``piece`` after a ``previous`` one, its counts and contexts by class, and its ``contexts`` in either."""
 
     def occurrences(batches: Batches) -> Iterator[dict]:
         for batch in text_slices(batches):
@@ -85,98 +89,132 @@ def _count_pairs(examples: DataFrame) -> DataFrame:
         .agg(
             F.expr("count_if(NOT is_toxic) AS ordinary"),
             F.expr("count_if(is_toxic) AS toxic"),
+            F.expr("bit_count(bit_or(if(is_toxic, 0, context_bit))) AS ordinary_contexts"),
+            F.expr("bit_count(bit_or(if(is_toxic, context_bit, 0))) AS toxic_contexts"),
             F.expr("bit_count(bit_or(context_bit)) AS contexts"),
         )
         .selectExpr(
             f"int(shiftright(pair, {_PIECE_BITS})) AS previous",
             f"int(pair & {_PIECE_MASK}) AS piece",
             *_CLASSES,
+            *_CONTEXTS,
             "contexts",
         )
     )
 
 
 def _count_pieces(pairs: DataFrame) -> DataFrame:
-    """Each ``piece`` with its counts, the pieces that it continues in each class, and the ``contexts`` in either."""
+    """Each ``piece`` with the number of pieces that it continues in each class, and its ``contexts`` in either."""
     return pairs.groupBy("piece").agg(
-        *(F.sum(name).alias(name) for name in _CLASSES),
-        *(F.count_if(F.col(name) > 0).alias(f"{name}_contexts") for name in _CLASSES),
+        *(F.count_if(F.col(name) > 0).alias(contexts) for name, contexts in zip(_CLASSES, _CONTEXTS)),
         F.count("*").alias("contexts"),
     )
 
 
+def _sums(counts: DataFrame, columns: Sequence[str]) -> Sequence[float]:
+    return counts.agg(*map(F.sum, columns)).first()
+
+
 @dataclass(frozen=True)
 class Smoothing:
-    """Which expressions keep counts of their own.
+    """How far an expression's class counts are shrunk toward what the classes share. No expression is left out.
 
-    One does if it is more than `min_odds` times as frequent in one class as in the other, with a log-likelihood
-    ratio of `min_evidence` against a lesser contrast. Occurrences in the same context count once for that, so
-    copies of a text prove nothing. However many expressions pass, all are kept.
+    Its evidence is the log-likelihood ratio of being more than `min_odds` times as frequent in one class as in the
+    other, against a lesser contrast. From `min_evidence` on, its counts are trusted in full. Below, trust falls
+    continuously, with the square of the likelihood ratio. Occurrences in the same context count once for all this,
+    so copies of a passage prove nothing and disprove nothing.
     """
 
     discount: float = 0.75
     min_odds: float = 3.0
     min_evidence: float = 5.0
 
-    def discounted(self, count: str) -> Column:
-        return F.greatest(F.col(count) - self.discount, F.lit(0.0))
+    def discounted(self, count: Column) -> Column:
+        return F.greatest(count - self.discount, F.lit(0.0))
 
-    def is_telling(self, toxic_odds: float) -> Column:
-        """Whether a row of counts tells the classes apart, given the odds that any piece is from a toxic text."""
-        total = F.col("ordinary") + F.col("toxic")
+    def trust(self, toxic_odds: float) -> Column:
+        """The weight of a row's class counts, given the odds that any context is from a toxic text."""
+        ordinary, toxic = map(F.col, _CONTEXTS)
 
-        def divergence(name: str, odds: float) -> Column:
-            share, bound = F.col(name) / total, odds / (1 + odds)
-            rest = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - bound))).otherwise(0)
-            return F.when(share > bound, share * F.log(share / bound) + rest).otherwise(0)
+        def term(share: Column, bound: float) -> Column:
+            return F.when(share > 0, share * F.log(share / bound)).otherwise(0)
 
-        either = divergence("toxic", self.min_odds * toxic_odds) + divergence("ordinary", self.min_odds / toxic_odds)
-        varied = F.col("contexts") >= F.least(total / _OCCURRENCES_PER_CONTEXT, F.lit(_ENOUGH_CONTEXTS))
-        return varied & (F.col("contexts") * either >= self.min_evidence)
+        def divergence(contexts: Column, odds: float) -> Column:
+            share, bound = contexts / (ordinary + toxic), odds / (1 + odds)
+            return F.signum(share - bound) * (term(share, bound) + term(1 - share, 1 - bound))
 
+        either = divergence(toxic, self.min_odds * toxic_odds), divergence(ordinary, self.min_odds / toxic_odds)
+        return F.exp(2 * F.least(F.col("contexts") * F.greatest(*either) - self.min_evidence, F.lit(0.0)))
 
-def _pair_entries(pairs: DataFrame, kept: DataFrame, smoothing: Smoothing) -> DataFrame:
-    """The share of each kept pair in all that follows its first piece, and the sum of those for each first piece."""
-    totals = (
-        pairs.join(broadcast_if_few(kept.select("previous")), "previous", "semi")
-        .groupBy("previous")
-        .agg(*(F.greatest(F.sum(name), F.lit(1)).alias(f"all_{name}") for name in _CLASSES))
-    )
-    shares = [(F.sum(smoothing.discounted(name)) / F.max(f"all_{name}")).alias(name) for name in _CLASSES]
-    previous, piece = F.col("previous").cast("bigint"), F.col("piece")
-    of_pair = entry("pair_shares", F.shiftleft(previous, _PIECE_BITS) + piece, *map(F.col, _CLASSES))
-    of_all = entry("spent_after", previous, *map(F.col, _CLASSES))
-    return (
-        kept.join(totals, "previous")
-        .groupingSets([("previous", "piece"), ("previous",)], "previous", "piece")
-        .agg(*shares)
-        .select(F.inline(F.array(F.when(piece.isNull(), of_all).otherwise(of_pair))))
-    )
+    def with_own_counts(self, expressions: DataFrame, counts: Sequence[str]) -> DataFrame:
+        """Add the part of each class's count that stays its own."""
+        ordinary, toxic = _sums(expressions, _CONTEXTS)
+        owned = {own: F.col("trust") * self.discounted(F.col(count)) for own, count in zip(_OWN, counts)}
+        return expressions.withColumn("trust", self.trust(toxic / ordinary)).withColumns(owned)
 
 
-def _continuations(named: DataFrame, all_contexts: Sequence[int]) -> tuple["KneserNeyPair", DataFrame]:
-    """The blank models and the entries of K and S, from the pieces with the counts that they ``own`` in each class."""
-    owned = [F.col(f"own_{name}") for name in _CLASSES]
-    backed_off = sum(F.col(f"{name}_contexts") for name in _CLASSES) - sum(owned)
-    all_backed_off, *all_owned = (total or 0 for total in named.agg(*map(F.sum, [backed_off, *owned])).first())
+def _continuations(pieces: DataFrame, sizes: Sequence[int]) -> tuple["KneserNeyPair", DataFrame]:
+    """The blank models, and each ``piece`` with its share in each class and in the ``shared`` distribution."""
+    all_owned = _sums(pieces, _OWN)
     # One count is set aside for pieces that no example has.
-    pool = sum(all_contexts) - sum(all_owned) + 1
+    pool = sum(sizes) - sum(all_owned) + 1
     blank = KneserNeyPair(
-        left_to_share=tuple(1 - own / contexts for own, contexts in zip(all_owned, all_contexts)),
-        shared_by_others=1 - all_backed_off / pool,
+        left_to_share=tuple(1 - own / size for own, size in zip(all_owned, sizes)), shared_by_others=1 / pool
     )
-    both = F.array(
-        entry("piece_shares", F.col("piece"), *(own / contexts for own, contexts in zip(owned, all_contexts))),
-        entry("shared", F.col("piece"), backed_off / pool, backed_off / pool),
+    shares = ((F.col(own) / size).alias(name) for name, own, size in zip(_CLASSES, _OWN, sizes))
+    backed_off = sum(map(F.col, _CONTEXTS)) - sum(map(F.col, _OWN))
+    return blank, pieces.select("piece", *shares, (backed_off / pool).alias("shared"))
+
+
+def _piece_entries(shares: DataFrame) -> DataFrame:
+    piece, shared = F.col("piece"), F.col("shared")
+    both = F.array(entry("piece_shares", piece, *map(F.col, _CLASSES)), entry("shared", piece, shared, shared))
+    return shares.select(F.inline(both))
+
+
+def _shrunk_pairs(pairs: DataFrame, shares: DataFrame, left: Sequence[float], sizes: Sequence[int]) -> DataFrame:
+    """Each pair with its ``total`` count and its m in each class, from the counts that it owns and from K."""
+    chances = [F.col(name) + F.col("shared") * rest for name, rest in zip(_CLASSES, left)]
+    parts = [size / sum(sizes) for size in sizes]
+    expected = sum(chance * part for chance, part in zip(chances, parts))
+    rates = shares.select("piece", *((chance / expected).alias(f"{n}_rate") for n, chance in zip(_CLASSES, chances)))
+    total = sum(map(F.col, _CLASSES))
+    backed_off = total - sum(map(F.col, _OWN))
+    shrunk = (
+        (F.col(own) / part + backed_off * F.col(f"{name}_rate")).alias(name)
+        for name, own, part in zip(_CLASSES, _OWN, parts)
+    )
+    return pairs.join(broadcast_if_few(rates), "piece").select("previous", "piece", total.alias("total"), *shrunk)
+
+
+def _pair_entries(pairs: DataFrame, smoothing: Smoothing, scratch: Scratch) -> DataFrame:
+    """The share of each shrunk pair in all that follows its first piece, and the sum of those for each first piece."""
+    previous, total = F.col("previous").cast("bigint"), F.col("total")
+    wholes = [f"all_{name}" for name in _CLASSES]
+    discounted = [F.col(name) * smoothing.discounted(total) / total for name in _CLASSES]
+    set_aside = F.sum(total - smoothing.discounted(total))
+    totals = scratch.stored(
+        pairs.groupBy("previous").agg(
+            *((F.sum(count) + set_aside).alias(whole) for whole, count in zip(wholes, discounted)),
+            *(F.sum(count).alias(name) for name, count in zip(_CLASSES, discounted)),
+        )
+    )
+    key = F.shiftleft(previous, _PIECE_BITS) + F.col("piece")
+    of_pair = entry("pair_shares", key, *(count / F.col(whole) for count, whole in zip(discounted, wholes)))
+    of_all = entry("spent_after", previous, *(F.col(name) / F.col(whole) for name, whole in zip(_CLASSES, wholes)))
+    return (
+        pairs.join(broadcast_if_few(totals.select("previous", *wholes)), "previous")
+        .select(of_pair.alias("entry"))
+        .union(totals.select(of_all))
+        .select("entry.*")
     )
-    return blank, named.select(F.inline(both)).where("negative + positive > 0")
 
 
 @dataclass(frozen=True)
 class KneserNeyPair:
     """Both classes' models. Shares are discounted relative counts, with one column for each class.
 
-    `shared` is S, for the pieces of the kept expressions, and `left_to_share` its weight in each class. For any other
+    `shared` is S, for every piece of the examples, and `left_to_share` its weight in each class. For any other
     piece, S is a factor of both classes' probabilities and cancels, so `shared_by_others` stands for them all.
     """
 
@@ -190,24 +228,15 @@ class KneserNeyPair:
     @classmethod
     def fit(cls, examples: DataFrame, smoothing: Smoothing, broadcast_entries: int) -> ModelTable:
         """Count all rows of ``text`` and ``toxic``. Only totals leave the executors."""
-        by_class = [f"{name}_contexts" for name in _CLASSES]
         with Scratch(examples.sparkSession) as scratch:
             pairs = scratch.stored(_count_pairs(examples))
             pieces = scratch.stored(_count_pieces(pairs))
-            ordinary, toxic, *all_contexts = pieces.agg(*map(F.sum, [*_CLASSES, *by_class])).first()
-            if not (ordinary and toxic):
+            if not all(sizes := _sums(pieces, _CONTEXTS)):
                 return ModelTable(cls())
-            telling = smoothing.is_telling(toxic / ordinary)
-            kept = scratch.stored(pairs.where(telling).hint("rebalance"))
-            owned = [F.when(telling, smoothing.discounted(contexts)).otherwise(0.0) for contexts in by_class]
-            pair_ends = broadcast_if_few(kept.selectExpr("piece", "true AS ends_a_pair").distinct())
-            named = scratch.stored(
-                pieces.join(pair_ends, "piece", "left")
-                .where(telling | F.col("ends_a_pair"))
-                .withColumns({f"own_{name}": own for name, own in zip(_CLASSES, owned)})
-            )
-            blank, of_pieces = _continuations(named, all_contexts)
-            return ModelTable(blank, stored(of_pieces.union(_pair_entries(pairs, kept, smoothing))), broadcast_entries)
+            blank, shares = _continuations(smoothing.with_own_counts(pieces, _CONTEXTS), sizes)
+            shrunk = _shrunk_pairs(smoothing.with_own_counts(pairs, _CLASSES), shares, blank.left_to_share, sizes)
+            entries = _piece_entries(shares).union(_pair_entries(shrunk, smoothing, scratch))
+            return ModelTable(blank, stored(entries), broadcast_entries)
 
     def probabilities(self, previous: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         """The chance of each piece after its predecessor, in an ordinary and in a toxic text."""
@@ -228,6 +257,21 @@ class KneserNeyPair:
         return np.bincount(rows, np.log(toxic / ordinary), len(texts)) / lengths.clip(min=1)
 
 
+def _calibration(scored: DataFrame, scratch: Scratch) -> Calibration:
+    """The curve for all rows of ``text``, ``toxic`` and ``log_ratio``. Near copies share the weight of one text."""
+
+    def in_buckets(batches: Batches) -> Iterator[dict]:
+        for batch in text_slices(batches):
+            buckets = _RESEMBLANCE.sketches(batch["text"])["buckets"]
+            yield {"toxic": batch["toxic"], "log_ratio": batch["log_ratio"], "buckets": buckets}
+
+    sketched = scratch.stored(map_batches(scored, in_buckets, "toxic boolean, log_ratio double, buckets array<bigint>"))
+    members = sketched.selectExpr("toxic", "log_ratio", "explode(buckets) AS bucket")
+    crowds = scratch.stored(members.groupBy("bucket").count().where("count > 1"))
+    counted = members.join(broadcast_if_few(crowds), "bucket", "left").fillna({"count": 1})
+    return Calibration.fit(ScoreHistogram.of(counted, "log_ratio", "toxic", 1 / (F.col("count") * _RESEMBLANCE.bands)))
+
+
 def _has_words() -> Column:
     return F.col("text").rlike(r"[\p{L}\p{M}\p{N}]")
 
@@ -249,8 +293,9 @@ class ToxicityModel:
     ) -> Self:
         """Learn from the texts of all documents for which `labels` has ``doc_id`` and ``toxic``, as 0 or 1.
 
-        Labels with a null are ignored, and of conflicting ones toxic wins. Unless both classes occur, every score
-        is 0. Models with more than `broadcast_entries` are applied by a join, which gives the same scores.
+        Each different text counts once, in the models and in their calibration. Labels with a null are ignored, and
+        of conflicting ones, for an id or for a text, toxic wins. Unless both classes occur, every score is 0. Models
+        with more than `broadcast_entries` are applied by a join, which gives the same scores.
         """
         known = (
             labels.select(F.col("doc_id").cast("bigint"), F.col("toxic").cast("boolean"))
@@ -259,10 +304,10 @@ class ToxicityModel:
             .agg(F.max("toxic").alias("toxic"))
         )
         with Scratch(documents.sparkSession) as scratch:
-            examples = texts_of(documents).join(broadcast_if_few(scratch.stored(known)), "doc_id").drop("doc_id")
+            labelled = texts_of(documents).join(broadcast_if_few(scratch.stored(known)), "doc_id")
+            examples = scratch.stored(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
             models = KneserNeyPair.fit(examples, smoothing, broadcast_entries)
-            scored = models.with_log_ratio(examples, "log_ratio", "text", keep_text=False)
-            return cls(models, Calibration.fit(ScoreHistogram.of(scored, "log_ratio", "toxic")))
+            return cls(models, _calibration(models.with_log_ratio(examples, "log_ratio", "text"), scratch))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """``doc_id``, ``log_ratio`` and ``score``, the probability that the text is toxic, from the text alone.
