@@ -100,6 +100,16 @@ def test_a_piece_counts_by_the_different_pieces_that_it_continues(spark):
     assert len(others) == 410 and (others.sum(axis=1) > 0).all() and others.max() < 0.01
 
 
+def test_the_evidence_for_a_pair_grows_with_all_its_contexts(spark):
+    # Both words are as common in either class. Only their order is ordinary, which 32 contexts could not prove.
+    ordinary = [(f"w{number} dry towel", False) for number in range(700)]
+    fitted = fitted_on(spark, ordinary + [(f"w{number} towel dry v{number}", True) for number in range(100)])
+    dry, towel = word_pieces(pa.array(["dry towel"]))[0][:, None]
+    in_ordinary, in_toxic = fitted.models.whole.probabilities(dry, towel)[0]
+    # "towel" follows 700 of all 800 "dry", and ends 100 of the 301 different pairs that toxic texts back off to.
+    assert in_ordinary > 700 / 800 and in_toxic < 100 / 301
+
+
 def test_odd_rows_are_scored_and_filtered_alike(spark, model):
     rows = with_odd_rows(["?!", "ba de"], "zorgl " * 9000)
     documents = table(spark, "documents", rows)

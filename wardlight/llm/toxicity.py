@@ -70,6 +70,12 @@ def _previous(pieces: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return np.where(np.diff(rows, prepend=-1) == 0, np.roll(pieces, 1), _TEXT_START)
 
 
+def _context_counts() -> list[Column]:
+    """Aggregates over an expression's rows, one for each context: how many each class has, and how many there are."""
+    by_class = (F.count_if(F.col(name) > 0).alias(contexts) for name, contexts in zip(_CLASSES, _CONTEXTS))
+    return [*by_class, F.count("*").alias("contexts")]
+
+
 def _count_pairs(examples: DataFrame) -> DataFrame:
     """Each ``piece`` after a ``previous`` one, its counts and contexts by class, and its ``contexts`` in either."""
 
@@ -80,19 +86,15 @@ def _count_pairs(examples: DataFrame) -> DataFrame:
             yield {
                 "pair": previous << _PIECE_BITS | pieces,
                 "is_toxic": batch["toxic"].to_numpy(zero_copy_only=False)[rows],
-                "context_bit": 1 << (_previous(previous, rows) % 32),
+                "context": _previous(previous, rows).astype(np.int32),
             }
 
     return (
-        map_batches(examples, occurrences, "pair bigint, is_toxic boolean, context_bit bigint")
+        map_batches(examples, occurrences, "pair bigint, is_toxic boolean, context int")
+        .groupBy("pair", "context")
+        .agg(F.expr("count_if(NOT is_toxic) AS ordinary"), F.expr("count_if(is_toxic) AS toxic"))
         .groupBy("pair")
-        .agg(
-            F.expr("count_if(NOT is_toxic) AS ordinary"),
-            F.expr("count_if(is_toxic) AS toxic"),
-            F.expr("bit_count(bit_or(if(is_toxic, 0, context_bit))) AS ordinary_contexts"),
-            F.expr("bit_count(bit_or(if(is_toxic, context_bit, 0))) AS toxic_contexts"),
-            F.expr("bit_count(bit_or(context_bit)) AS contexts"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in _CLASSES), *_context_counts())
         .selectExpr(
             f"int(shiftright(pair, {_PIECE_BITS})) AS previous",
             f"int(pair & {_PIECE_MASK}) AS piece",
@@ -105,10 +107,7 @@ def _count_pairs(examples: DataFrame) -> DataFrame:
 
 def _count_pieces(pairs: DataFrame) -> DataFrame:
     """Each ``piece`` with the number of pieces that it continues in each class, and its ``contexts`` in either."""
-    return pairs.groupBy("piece").agg(
-        *(F.count_if(F.col(name) > 0).alias(contexts) for name, contexts in zip(_CLASSES, _CONTEXTS)),
-        F.count("*").alias("contexts"),
-    )
+    return pairs.groupBy("piece").agg(*_context_counts())
 
 
 def _sums(counts: DataFrame, columns: Sequence[str]) -> Sequence[float]:
