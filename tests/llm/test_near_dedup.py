@@ -64,6 +64,17 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert_same_rows(rows_of(found), grouped_plainly(rows))
 
 
+def test_an_id_with_several_texts_does_not_use_up_the_partners_of_others(spark):
+    # There is one bucket, and the texts are too long for their sketches to show that id 1 links with neither 2 nor 3.
+    rng, minhash = random.Random(4), MinHash(bands=1, band_rows=1)
+    passage, ours, theirs = words(rng, 6000), words(rng, 1100), words(rng, 1200)
+    rows = [(1, " ".join([*passage, *ours, ending])) for ending in "abcd"]
+    rows += [(doc_id, " ".join([*passage, *theirs, str(doc_id)])) for doc_id in (2, 3)]
+    assert len(minhash.sketches(pa.array([text for _, text in rows]))["buckets"].flatten().unique()) == 1
+    found = near_duplicate_groups(table(spark, "documents", rows), minhash)
+    assert_same_rows(rows_of(found, "doc_id", "component_id"), [(1, 1)] * 4 + [(2, 2), (3, 2)])
+
+
 def test_crowds_cost_linear_work(spark, monkeypatch):
     rng, size = random.Random(1), 1500
     template, passage = words(rng, 200), words(rng, 100)

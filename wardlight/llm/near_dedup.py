@@ -68,12 +68,15 @@ def _whole_tiles(batches: Batches) -> Batches:
 
 
 def _proposals(rows: pa.RecordBatch, minhash: MinHash, partners: int) -> dict:
-    """For each row, the first `partners` earlier rows of its tile that are in another group and may be similar."""
+    """For each row, the first `partners` earlier rows of its tile that are in another group and may be similar.
+
+    A pair is ``capped`` if its row stopped there with rows left to compare.
+    """
     sketches = SketchTable(rows, minhash)
     doc_ids, groups, blocks, low, high = (rows[name].to_numpy() for name in ("doc_id", "group", "block", *_TILE[1:]))
     one_block = low == high
     seekers, others, wanted = np.arange(rows.num_rows), _tile_starts(rows), np.full(rows.num_rows, partners)
-    pairs = [np.zeros((2, 0), np.int64)]
+    pairs, capped = [np.zeros((2, 0), np.int64)], [np.zeros(0, bool)]
     while (going_on := (others < seekers) & (wanted[seekers] > 0)).any():
         seekers, others = seekers[going_on], others[going_on]
         new = (groups[seekers] != groups[others]) & (one_block[seekers] | (blocks[seekers] != blocks[others]))
@@ -81,7 +84,8 @@ def _proposals(rows: pa.RecordBatch, minhash: MinHash, partners: int) -> dict:
         wanted[seekers[new]] -= 1
         pairs.append(doc_ids[np.array([seekers[new], others[new]])])
         others = others + 1
-    return dict(zip(("doc_id", "partner"), np.hstack(pairs)))
+        capped.append((wanted[seekers[new]] == 0) & (others[new] < seekers[new]))
+    return dict(zip(("doc_id", "partner"), np.hstack(pairs)), capped=np.hstack(capped))
 
 
 @dataclass(frozen=True)
@@ -112,9 +116,9 @@ class _Search:
         partners = _PARTNER_GROWTH
         while not members.isEmpty():
             pairs = self._proposed(self._all_block_pairs(members), distinct, partners)
-            most = pairs.agg(F.max("place")).first()[0] or 0
-            groups = self._joined(groups, pairs) if most else groups
-            if most < partners:
+            proposed, capped = pairs.selectExpr("count(*)", "count_if(capped)").first()
+            groups = self._joined(groups, pairs) if proposed else groups
+            if not capped:
                 break
             members, partners = self._in_open_buckets(members, groups), partners * _PARTNER_GROWTH
         return groups
@@ -191,7 +195,7 @@ class _Search:
         )
 
     def _proposed(self, tiled: DataFrame, sketches: DataFrame, partners: int) -> DataFrame:
-        """``doc_id``, ``partner`` and its ``place``, for each document's first `partners` possible partners."""
+        """Each ``doc_id`` with its first `partners` possible ones as ``partner``; ``capped`` if it may have more."""
         minhash = self.minhash
 
         def propose(batches: Batches) -> Iterator[dict]:
@@ -203,8 +207,13 @@ class _Search:
             .repartition(*_TILE)
             .sortWithinPartitions(*_TILE, F.desc("is_smallest"), "doc_id")
         )
-        pairs = map_batches(tiles, propose, "doc_id bigint, partner bigint").distinct()
-        return self.scratch.stored(top_rows(pairs, ["doc_id"], ["partner"], partners, "place"))
+        pairs = (
+            map_batches(tiles, propose, "doc_id bigint, partner bigint, capped boolean")
+            .groupBy("doc_id", "partner")
+            .agg(F.max("capped").alias("capped"))
+        )
+        first = top_rows(pairs, ["doc_id"], ["partner"], partners, "place")
+        return self.scratch.stored(first.selectExpr("doc_id", "partner", f"capped OR place = {partners} AS capped"))
 
     def _sets(self, wanted: DataFrame) -> DataFrame:
         """The rows of a stored table of bigint columns, with the ``shingles`` of their ``doc_id``."""
