@@ -77,6 +77,28 @@ def test_the_network_finds_keys_that_no_rule_does_and_spares_long_words(spark, s
     assert 400 in reported, "the end of a long candidate counts too"
 
 
+def test_short_and_punctuated_passwords_are_found_and_settings_are_spared(spark, scanner):
+    # These credentials are made up for the test.
+    passwords = [
+        ("pwd={}", "Tr0ub4dor&3"),
+        ("postgres://app:{}@db", "S3cr!tPw"),
+        ("mysql://root:{}@db:3306/shop", "p@55W0rd!"),
+        ('pass: "{}",', "x7#Qz9"),
+        ("config:db_pwd: {}", "G0ld$tar77"),
+        ("password={}", "Hunter22&mor3!"),
+    ]
+    settings = [("mode={}", "balanced"), ("date: {}", "2024-03-11"), ("path={}", "/home/data"), ("pwd={}", "x7#Qz")]
+    rng = random.Random(3)
+    texts = [sentence(rng, form.format(value)) for form, value in passwords + settings]
+    reported = [
+        (doc_id, texts[doc_id][each["start"] : each["end"]])
+        for doc_id, findings in rows_of(scanner.scan(table(spark, "documents", enumerate(texts))))
+        for each in findings
+        if each["kind"] == NETWORK_KIND
+    ]
+    assert sorted(reported) == [(doc_id, value) for doc_id, (_, value) in enumerate(passwords)]
+
+
 def test_the_threshold_falls_until_the_recall_is_met(spark):
     # A fifth of the secrets look exactly like harmless words, so even odds would miss them.
     rng = random.Random(2)
