@@ -3,6 +3,7 @@
 import random
 import re
 from dataclasses import astuple
+from hashlib import sha256
 from string import ascii_letters, digits
 
 import numpy as np
@@ -11,6 +12,7 @@ import pytest
 from tests.llm.support import table, with_odd_rows, words
 from tests.support import assert_same_rows, rows_of
 from wardlight.llm.char_cnn import CharCnn, Snippet
+from wardlight.llm.queries import secret_scan
 from wardlight.llm.secret_scan import NETWORK_KIND, SecretScanner, label_by_rules
 
 HEX = "0123456789abcdef" * 2
@@ -19,7 +21,7 @@ HEX = "0123456789abcdef" * 2
 def matched_plainly(text):
     assign = re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", re.I | re.A)
     found = [
-        *((match.start(2), 0, "assign", match.end(2)) for match in assign.finditer(text) if len(match[2]) >= 6),
+        *((match.start(), 0, "assign", match.end()) for match in assign.finditer(text) if len(match[2]) >= 6),
         *((m.start(), 1, "access", m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20),
         *((m.start(), 2, "hex", m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24),
     ]
@@ -61,6 +63,15 @@ def test_rule_matches_are_always_reported(spark, scanner):
     assert_same_rows(found, [(doc_id, matched_plainly(text or "")) for doc_id, text in rows])
 
 
+def test_the_digest_spans_an_assignment_from_its_keyword(spark, tmp_path):
+    # These credentials are made up for the test.
+    documents = table(spark, "documents", [(1, f'😀 token = "{HEX}" secret:AKIA{"X" * 16} passwd=12345')])
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    spans = "assign:2:43,hex:11:43,assign:45:72,access:52:72"
+    found = rows_of(secret_scan(spark, str(tmp_path)), "n_assign", "n_access", "n_hex", "spans", "base_sha256")
+    assert found == [(2, 1, 1, spans, sha256(spans.encode()).hexdigest())]
+
+
 def test_the_network_finds_keys_that_no_rule_does_and_spares_long_words(spark, scanner):
     rng = random.Random(1)
     values = [f"demo_{random_key(rng)}" if number % 2 else long_word(rng) for number in range(400)]
