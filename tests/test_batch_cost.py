@@ -1,11 +1,14 @@
 """What a micro-batch costs depends on the batch, not on what earlier batches left behind."""
 
+import pytest
+
 from tests import awkward
 from tests.statements import STATEMENTS
 from tests.support import at, deliver, numbered, raw_message, reading, rows_of
 from wardlight.alerting import incidents
 from wardlight.operators.timeline import SLICE
 from wardlight.sources.stores import KeyedTable
+from wardlight.streaming import runner
 from wardlight.streaming.consumers import History
 
 
@@ -30,6 +33,19 @@ def test_detection_splits_a_busy_device_and_leaves_silent_patients_alone(spark,
     assert max(count for _, _, count in steps) < len(busy) / 3
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "row"),
+    [("incident_lifecycle_stream", "telemetry", reading), ("alert_detection_job", "raw_telemetry", raw_message)],
+)
+def test_a_backlog_in_one_file_is_sorted_by_as_many_tasks_as_its_rows_need(replay, monkeypatch, name, table, row):
+    monkeypatch.setattr(runner, "_ROWS_PER_TASK", 100, raising=False)
+    checkpoints, checkpointed = [], incidents.checkpointed
+    monkeypatch.setattr(incidents, "checkpointed", lambda df: checkpoints.append(checkpointed(df)) or checkpoints[-1])
+    result = replay.run(name, **{table: numbered(row(number / 10, 7, oxygen_level=80) for number in range(2400))})
+    assert replay.assert_matches(result, STATEMENTS[name]) > 0
+    assert max(count for _, count in rows_of(checkpoints[0].groupBy(SLICE).count())) < 200
+
+
 def test_the_archive_refuses_a_late_redelivery_without_reading_the_history(replay, monkeypatch):
     def delivery(seq, alert_id):
         return {"seq": seq, "raw_payload": f'{{"alert_id": "{alert_id}"}}', "ingest_ts": at(seq * 86400)}

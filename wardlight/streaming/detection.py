@@ -24,7 +24,7 @@ from wardlight.scratch import checkpointed
 from wardlight.sources.stores import AppendLog, KeyedTable, Snapshot
 from wardlight.sources.tables import spread
 from wardlight.streaming.channels import Channels
-from wardlight.streaming.runner import Runner, ticks, together
+from wardlight.streaming.runner import Runner, shuffles_sized_for, ticks, together
 
 _OPEN_WINDOW = {
     "patient_id": "bigint",
@@ -71,11 +71,13 @@ def track_incidents(
 
     def advance(batch: DataFrame, label: str) -> None:
         quoted = [] if events is None else quoted_columns(batch)
-        tracked = _tracked(batch, batch.count(), table, label, heartbeat_seconds, *quoted)
-        if events is not None:
-            tracked = checkpointed(tracked)
-            events.append(as_alerts(incidents.described(incidents.events(tracked))), label)
-        table.merge(incidents.net_changes(tracked), label)
+        count = batch.count()
+        with shuffles_sized_for(batch.sparkSession, count):
+            tracked = _tracked(batch, count, table, label, heartbeat_seconds, *quoted)
+            if events is not None:
+                tracked = checkpointed(tracked)
+                events.append(as_alerts(incidents.described(incidents.events(tracked))), label)
+            table.merge(incidents.net_changes(tracked), label)
 
     return runner.each_batch(readings, advance, _FIXED_PLANS)
 
@@ -160,7 +162,8 @@ class Detection:
             if accepted and with_receipts:
                 self.receipts.append(readings.withColumnRenamed("ingest_ts", "processed_at"), label)
 
-        tracked, windows, _ = together(spark, track, fill_windows, record)
+        with shuffles_sized_for(spark, accepted):
+            tracked, windows, _ = together(spark, track, fill_windows, record)
 
         def publish() -> None:
             alerts = as_alerts(trends.trend_alerts(windows.where("closed")))
@@ -173,6 +176,7 @@ class Detection:
                 self.open_incidents.merge(incidents.net_changes(tracked), label)
 
         carry_windows = partial(self._open_windows.replace, windows.where("closed IS NOT TRUE"), label)
-        together(spark, publish, carry_incidents, carry_windows)
+        with shuffles_sized_for(spark, accepted):
+            together(spark, publish, carry_incidents, carry_windows)
         if messages:
             self.position = position

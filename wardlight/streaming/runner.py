@@ -4,7 +4,7 @@ import threading
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark import inheritable_thread_target
@@ -28,6 +28,8 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Sorting so many readings takes a task some 150 MB.
+_ROWS_PER_TASK = 500_000
 _ONE_START_AT_A_TIME = threading.Lock()
 
 
@@ -137,6 +139,12 @@ def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
+def shuffles_sized_for(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """Give shuffles enough partitions for so many rows, however few files or partitions they came in."""
+    partitions = max(int(spark.conf.get(_SHUFFLE_PARTITIONS)), -(-rows // _ROWS_PER_TASK))
+    return _settings(spark, {_SHUFFLE_PARTITIONS: str(partitions)})
+
+
 def ticks(spark: SparkSession) -> DataFrame:
     """A stream of one row a second, without columns, which gives a query batches when nothing else arrives."""
     return spark.readStream.format("rate").option("numPartitions", 1).load().select()
