@@ -4,6 +4,7 @@ from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 
 from tests import awkward
 from tests.statements import STATEMENTS
@@ -11,7 +12,7 @@ from tests.support import alert, at, deliver, eventually, frame, numbered, raw_m
 from wardlight.alerting import ingest
 from wardlight.alerting.detection import stateless_alerts
 from wardlight.plans import boards_sql, detection_sql, streams
-from wardlight.sources import broker
+from wardlight.sources import broker, tables
 from wardlight.sources.folders import Folder
 from wardlight.sources.stores import AppendLog
 from wardlight.sources.tables import LOG_MARK, stream_table
@@ -84,6 +85,21 @@ def test_the_last_windows_reach_the_sink_once(spark, replay, name, count):
         assert spark.read.parquet(str(sink), recursiveFileLookup=True).count() == count
 
 
+def test_a_backlog_of_readings_is_cut_into_sessions_from_small_splits(spark, replay, monkeypatch, settings):
+    monkeypatch.setattr(tables, "_READING_SPLIT_BYTES", 1000, raising=False)
+    settings({"spark.sql.files.minPartitionNum": "1", "spark.sql.files.maxPartitionBytes": "1g"})
+    readings = numbered(reading(second + 40 * (second // 50)) for second in range(200))
+    for number in range(10):
+        deliver(replay.data, "telemetry", readings[number::10])
+
+    tasks = stream_table(spark, str(replay.data), "telemetry").selectExpr("spark_partition_id() AS task")
+    assert tasks.sparkSession is spark and SparkSession.active().conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+    Runner(f"{replay.work}/probe").append_to(tasks, f"{replay.work}/tasks").awaitTermination()
+    assert rows_of(spark.read.parquet(f"{replay.work}/tasks").groupBy("task").count(), "count") == [(20,)] * 10
+    name = "monitoring_sessions_stream"
+    assert replay.assert_matches(replay.run(name), STATEMENTS[name]) == 4
+
+
 def test_any_alert_lets_the_fainting_join_forget_old_oxygen_alerts(spark, replay):
     deliver(replay.data, "alerts", [alert(0, "OPEN"), alert(4000, rule="HEART_RATE_TREND_10S")])
     pairs = falls_after_low_oxygen(stream_table(spark, str(replay.data), "alerts"))

@@ -1,6 +1,7 @@
 """Parquet inputs with declared schemas. A data folder holds each table as a file or folder ``<name>.parquet``."""
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,10 @@ LOG_MARK = "_log"
 
 _MESSAGE_TABLES = ("raw_telemetry", "station_messages", "archive_messages")
 
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+# A reading takes some 20 bytes in a file, and over 200 in the task that groups its split into windows or sessions.
+_READING_SPLIT_BYTES = 16 << 20
+
 
 def _is_folder(spark: SparkSession, path: str) -> bool:
     files, hadoop_path = located(spark.sparkContext, path)
@@ -54,8 +59,33 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(table) if name in _MESSAGE_TABLES else table
 
 
+def _in_splits(spark: SparkSession, most_bytes: int, source: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """A file `source` of which a task reads at most `most_bytes`, or one row group if that is larger.
+
+    At every micro-batch, Spark takes the size from the session that made the source. So a copy of the session makes
+    it, and hands it over as a view. The query still runs in `spark`, whose other scans stay as they are.
+    """
+    if spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() <= most_bytes:
+        return source(spark)
+    reading = spark.newSession()
+    for name, value in spark.conf.getAll.items() - reading.conf.getAll.items():
+        reading.conf.set(name, value)
+    reading.conf.set(_SPLIT_SETTING, most_bytes)
+    view = f"source_{uuid.uuid4().hex}"
+    source(reading).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}").select("*")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_parquet(spark, f"{data_dir}/{name}.parquet", TABLES[name])
+    """One of `TABLES` as a stream. Readings come in small splits, so a backlog needs more tasks, not larger ones."""
+
+    def source(session: SparkSession) -> DataFrame:
+        return stream_parquet(session, f"{data_dir}/{name}.parquet", TABLES[name])
+
+    return _in_splits(spark, _READING_SPLIT_BYTES, source) if name == "telemetry" else source(spark)
 
 
 def spread(source: DataFrame, key: str = "seq") -> DataFrame:
