@@ -104,7 +104,9 @@ def _by_join(blank: ModelPair, entries: DataFrame, rows: DataFrame, text: str, s
 
     # Stored, so that a repeated task finds each row in the chunk that asked for its keys.
     chunks = stored(map_batches(rows, number, StructType([*rows.schema, StructField("chunk", LongType())])))
-    answered = map_batches(chunks.select("chunk", text), ask, "chunk bigint, key bigint").join(entries, "key")
+    asked = map_batches(chunks.select("chunk", text), ask, "chunk bigint, key bigint")
+    # Spark takes the keys to be as small as the compressed texts, and would gather them on the driver to broadcast.
+    answered = asked.join(entries.hint("merge"), "key")
     return chunks.groupBy("chunk").cogroup(answered.groupBy("chunk")).applyInArrow(score, schema.toNullable())
 
 
