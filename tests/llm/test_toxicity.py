@@ -2,6 +2,8 @@
 
 import random
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +13,7 @@ from tests.llm.support import table, with_odd_rows, words
 from tests.support import assert_same_rows, rows_of
 from wardlight.llm.scoring import Calibration, ScoreHistogram
 from wardlight.llm.toxicity import ToxicityModel, word_pieces
+from wardlight.scratch import shared_folder
 
 COPIED = "a unique rant about quokkas and xylophones"
 
@@ -142,6 +145,24 @@ def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, model, many
     assert joined.score(documents.limit(0)).isEmpty()
 
 
+def test_a_partly_broadcast_model_scores_alike_and_leaves_no_copy_of_the_texts(spark, model):
+    def working_files():
+        shuffles = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        folders = map(Path, [urlparse(shared_folder(spark)).path, *shuffles])
+        return {path for folder in folders for path in folder.rglob("*") if path.is_file()}
+
+    rng = random.Random(5)
+    rows = with_odd_rows([" ".join([text(rng, number % 2), *words(rng, 2000)]) for number in range(300)], "zorgl")
+    documents = table(spark, "documents", rows)
+    joined = replace(model, models=replace(model.models, broadcast_entries=500))
+    assert joined.score(documents.limit(0)).isEmpty()
+
+    before = working_files()
+    scored = joined.score(documents)
+    assert_same_rows(rows_of(scored), rows_of(model.score(documents)))
+    assert sum(path.stat().st_size for path in working_files() - before) < sum(len(own or "") for _, own in rows) / 20
+
+
 def test_every_telling_expression_is_kept_whatever_may_be_broadcast(spark):
     texts = [f"w{context} z{number}" for number in range(30) for context in range(10)]
     texts += [f"w{n % 10} v{n} u{n}" for n in range(3000)]

@@ -11,13 +11,16 @@ of a piece's counts goes to S, a continuation distribution that both classes sha
 dealt to the classes as K expects; m is the resulting count over the class's part of the corpus. M is the sum of the
 discounted m after v, plus D for each of those pairs. Chance differences between the classes, which would otherwise
 drown the few telling words of a text, therefore all but cancel.
+
+The logarithm of P_toxic / P_ordinary is a sum of three weights: one for v, one for w, and one for the pair if the
+examples have it. Models that are too large to broadcast are applied in that form.
 """
 
 import sys
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property, reduce
 from typing import Self
 
 import numpy as np
@@ -27,18 +30,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.llm.batches import Batches, Lookup, map_batches, ranks_in_runs, scrambled, text_slices
-from wardlight.llm.corpus import BROADCAST_ROWS, broadcast_if_few, texts_of, unused_name
+from wardlight.llm.corpus import BROADCAST_ROWS, broadcast_if_few, texts_of, unused_name, whole_text
 from wardlight.llm.minhash import MinHash
 from wardlight.llm.scoring import NO_ENTRIES, Calibration, ModelTable, ScoreHistogram, entry
-from wardlight.scratch import Scratch, stored
+from wardlight.llm.weights import Terms, digest_of, in_part, summed_weights
+from wardlight.scratch import Scratch, shuffles_released, stored
 
 PIECE_LETTERS = 5
 _PIECE_BITS = 31
 _PIECE_MASK = (1 << _PIECE_BITS) - 1
 _TEXT_START = 0
+# Terms other than pairs have negative keys: a text's start, and these plus a piece that is followed or is the last.
+_START_KEY, _INNER_KEYS, _LAST_KEYS = (-number << _PIECE_BITS for number in (1, 2, 3))
 _CLASSES = ("ordinary", "toxic")
 _CONTEXTS = tuple(f"{name}_contexts" for name in _CLASSES)
 _OWN = tuple(f"own_{name}" for name in _CLASSES)
+_CHANCES = tuple(f"{name}_chance" for name in _CLASSES)
+_SPENT = tuple(f"spent_{name}" for name in _CLASSES)
+# Shuffling all pairs with their contexts takes several times the disk of their texts, so they are counted in parts.
+_PAIR_PARTS = 4
 # Two texts share each of these buckets with a chance equal to their similarity.
 _RESEMBLANCE = MinHash(bands=16, band_rows=1)
 
@@ -70,23 +80,36 @@ def _previous(pieces: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return np.where(np.diff(rows, prepend=-1) == 0, np.roll(pieces, 1), _TEXT_START)
 
 
+def _terms(texts: pa.Array) -> Terms:
+    pieces, rows = word_pieces(texts)
+    last = np.diff(rows, append=-1) != 0
+    pairs, singles = _previous(pieces, rows) << _PIECE_BITS | pieces, pieces + np.where(last, _LAST_KEYS, _INNER_KEYS)
+    keys = np.concatenate([pairs, singles, np.full(last.sum(), _START_KEY)])
+    return Terms(keys, np.concatenate([rows, rows, rows[last]]), np.bincount(rows, minlength=len(texts)))
+
+
 def _context_counts() -> list[Column]:
     """Aggregates over an expression's rows, one for each context: how many each class has, and how many there are."""
     by_class = (F.count_if(F.col(name) > 0).alias(contexts) for name, contexts in zip(_CLASSES, _CONTEXTS))
     return [*by_class, F.count("*").alias("contexts")]
 
 
-def _count_pairs(examples: DataFrame) -> DataFrame:
-    """Each ``piece`` after a ``previous`` one, its counts and contexts by class, and its ``contexts`` in either."""
+def _count_pairs(examples: DataFrame, part: int) -> DataFrame:
+    """Each ``piece`` after a ``previous`` one, its counts and contexts by class, and its ``contexts`` in either.
+
+    Each pair is in one `part` of `_PAIR_PARTS`.
+    """
 
     def occurrences(batches: Batches) -> Iterator[dict]:
         for batch in text_slices(batches):
             pieces, rows = word_pieces(batch["text"])
             previous = _previous(pieces, rows)
+            pairs = previous << _PIECE_BITS | pieces
+            own = in_part(pairs, part, _PAIR_PARTS)
             yield {
-                "pair": previous << _PIECE_BITS | pieces,
-                "is_toxic": batch["toxic"].to_numpy(zero_copy_only=False)[rows],
-                "context": _previous(previous, rows).astype(np.int32),
+                "pair": pairs[own],
+                "is_toxic": batch["toxic"].to_numpy(zero_copy_only=False)[rows[own]],
+                "context": _previous(previous, rows)[own].astype(np.int32),
             }
 
     return (
@@ -171,44 +194,79 @@ def _piece_entries(shares: DataFrame) -> DataFrame:
     return shares.select(F.inline(both))
 
 
-def _shrunk_pairs(pairs: DataFrame, shares: DataFrame, left: Sequence[float], sizes: Sequence[int]) -> DataFrame:
-    """Each pair with its ``total`` count and its m in each class, from the counts that it owns and from K."""
-    chances = [F.col(name) + F.col("shared") * rest for name, rest in zip(_CLASSES, left)]
+def _chances(left: Sequence[float]) -> list[Column]:
+    """K in each class, from a piece's shares."""
+    return [F.col(name) + F.col("shared") * rest for name, rest in zip(_CLASSES, left)]
+
+
+def _shrunk_pairs(
+    pairs: DataFrame, shares: DataFrame, left: Sequence[float], sizes: Sequence[int], smoothing: Smoothing
+) -> DataFrame:
+    """Each pair with its ``total`` count, and in each class its K and its discounted m, from the counts it owns."""
     parts = [size / sum(sizes) for size in sizes]
-    expected = sum(chance * part for chance, part in zip(chances, parts))
-    rates = shares.select("piece", *((chance / expected).alias(f"{n}_rate") for n, chance in zip(_CLASSES, chances)))
+    chances = shares.select("piece", *(chance.alias(name) for name, chance in zip(_CHANCES, _chances(left))))
+    expected = sum(F.col(chance) * part for chance, part in zip(_CHANCES, parts))
     total = sum(map(F.col, _CLASSES))
     backed_off = total - sum(map(F.col, _OWN))
-    shrunk = (
-        (F.col(own) / part + backed_off * F.col(f"{name}_rate")).alias(name)
-        for name, own, part in zip(_CLASSES, _OWN, parts)
+    shrunk = (F.col(own) / part + backed_off * (F.col(k) / expected) for own, k, part in zip(_OWN, _CHANCES, parts))
+    discounted = ((count * smoothing.discounted(total) / total).alias(name) for name, count in zip(_CLASSES, shrunk))
+    joined = pairs.join(broadcast_if_few(chances), "piece")
+    return joined.select("previous", "piece", total.alias("total"), *_CHANCES, *discounted)
+
+
+def _totals(pairs: DataFrame, smoothing: Smoothing) -> DataFrame:
+    """The shrunk pairs after each ``previous`` piece: their ``occurrences``, the part ``set_aside`` and the rest."""
+    total = F.col("total")
+    return pairs.groupBy("previous").agg(
+        F.sum(total).alias("occurrences"),
+        F.sum(total - smoothing.discounted(total)).alias("set_aside"),
+        *(F.sum(name).alias(spent) for name, spent in zip(_CLASSES, _SPENT)),
     )
-    return pairs.join(broadcast_if_few(rates), "piece").select("previous", "piece", total.alias("total"), *shrunk)
 
 
-def _pair_entries(pairs: DataFrame, smoothing: Smoothing, scratch: Scratch) -> DataFrame:
+def _wholes() -> list[Column]:
+    """M in each class, from a piece's `_totals`."""
+    return [F.col(spent) + F.col("set_aside") for spent in _SPENT]
+
+
+def _pair_key() -> Column:
+    return F.shiftleft(F.col("previous").cast("bigint"), _PIECE_BITS) + F.col("piece")
+
+
+def _pair_entries(pairs: DataFrame, totals: DataFrame) -> DataFrame:
     """The share of each shrunk pair in all that follows its first piece, and the sum of those for each first piece."""
-    previous, total = F.col("previous").cast("bigint"), F.col("total")
-    wholes = [f"all_{name}" for name in _CLASSES]
-    discounted = [F.col(name) * smoothing.discounted(total) / total for name in _CLASSES]
-    set_aside = F.sum(total - smoothing.discounted(total))
-    totals = scratch.stored(
-        pairs.groupBy("previous").agg(
-            *((F.sum(count) + set_aside).alias(whole) for whole, count in zip(wholes, discounted)),
-            *(F.sum(count).alias(name) for name, count in zip(_CLASSES, discounted)),
-        )
-    )
-    key = F.shiftleft(previous, _PIECE_BITS) + F.col("piece")
-    of_pair = entry("pair_shares", key, *(count / F.col(whole) for count, whole in zip(discounted, wholes)))
-    of_all = entry("spent_after", previous, *(F.col(name) / F.col(whole) for name, whole in zip(_CLASSES, wholes)))
+    of_pair = entry("pair_shares", _pair_key(), *(F.col(name) / whole for name, whole in zip(_CLASSES, _wholes())))
+    of_all = entry("spent_after", F.col("previous"), *(F.col(name) / whole for name, whole in zip(_SPENT, _wholes())))
     return (
-        pairs.join(broadcast_if_few(totals.select("previous", *wholes)), "previous")
+        pairs.join(broadcast_if_few(totals), "previous")
         .select(of_pair.alias("entry"))
         .union(totals.select(of_all))
         .select("entry.*")
     )
 
 
+def _weights(pairs: DataFrame, totals: DataFrame, shares: DataFrame, left: Sequence[float]) -> DataFrame:
+    """What each of the `_terms` adds to a log-likelihood ratio, beyond that of a piece that no example has."""
+
+    def term(key: Column, weight: Column, frequency: Column) -> Column:
+        return F.struct(key.cast("bigint").alias("key"), weight.alias("weight"), frequency.alias("frequency"))
+
+    def log_ratio(ordinary: Column, toxic: Column) -> Column:
+        return F.log(toxic / ordinary)
+
+    as_first, occurrences = -F.zeroifnull(log_ratio(*_wholes())), F.zeroifnull("occurrences")
+    as_second = log_ratio(*(chance / rest for chance, rest in zip(_chances(left), left)))
+    together = log_ratio(*(F.col("set_aside") + F.col(name) / F.col(k) for name, k in zip(_CLASSES, _CHANCES)))
+    inner = term(F.col("piece") + _INNER_KEYS, as_first + as_second, occurrences)
+    last = term(F.col("piece") + _LAST_KEYS, as_second, F.lit(0).cast("bigint"))
+    terms = (
+        (pairs.join(broadcast_if_few(totals), "previous"), [term(_pair_key(), together, F.col("total"))]),
+        (shares.join(totals, F.col("piece") == F.col("previous"), "left"), [inner, last]),
+        (totals.where(F.col("previous") == _TEXT_START), [term(F.lit(_START_KEY), as_first, occurrences)]),
+    )
+    return reduce(DataFrame.union, (rows.select(F.inline(F.array(*own))) for rows, own in terms))
+
+
 @dataclass(frozen=True)
 class KneserNeyPair:
     """Both classes' models. Shares are discounted relative counts, with one column for each class.
@@ -227,15 +285,18 @@ class KneserNeyPair:
     @classmethod
     def fit(cls, examples: DataFrame, smoothing: Smoothing, broadcast_entries: int) -> ModelTable:
         """Count all rows of ``text`` and ``toxic``. Only totals leave the executors."""
-        with Scratch(examples.sparkSession) as scratch:
-            pairs = scratch.stored(_count_pairs(examples))
-            pieces = scratch.stored(_count_pieces(pairs))
-            if not all(sizes := _sums(pieces, _CONTEXTS)):
-                return ModelTable(cls())
-            blank, shares = _continuations(smoothing.with_own_counts(pieces, _CONTEXTS), sizes)
-            shrunk = _shrunk_pairs(smoothing.with_own_counts(pairs, _CLASSES), shares, blank.left_to_share, sizes)
-            entries = _piece_entries(shares).union(_pair_entries(shrunk, smoothing, scratch))
-            return ModelTable(blank, stored(entries), broadcast_entries)
+        # In order, the first pieces take next to no space.
+        parts = [stored(_count_pairs(examples, part).sortWithinPartitions("previous")) for part in range(_PAIR_PARTS)]
+        pairs = reduce(DataFrame.union, parts)
+        pieces = stored(_count_pieces(pairs))
+        if not all(sizes := _sums(pieces, _CONTEXTS)):
+            return ModelTable(cls())
+        blank, shares = _continuations(smoothing.with_own_counts(pieces, _CONTEXTS), sizes)
+        left = blank.left_to_share
+        shrunk = _shrunk_pairs(smoothing.with_own_counts(pairs, _CLASSES), shares, left, sizes, smoothing)
+        totals = stored(_totals(shrunk, smoothing))
+        entries = _piece_entries(shares).union(_pair_entries(shrunk, totals))
+        return KneserNeyTable(blank, entries, broadcast_entries, _weights(shrunk, totals, shares, left))
 
     def probabilities(self, previous: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         """The chance of each piece after its predecessor, in an ordinary and in a toxic text."""
@@ -256,6 +317,32 @@ class KneserNeyPair:
         return np.bincount(rows, np.log(toxic / ordinary), len(texts)) / lengths.clip(min=1)
 
 
+@dataclass(frozen=True)
+class KneserNeyTable(ModelTable):
+    """A `KneserNeyPair` of any size. Its `entries` and its `weights` are two views of the same stored counts.
+
+    Beyond `broadcast_entries`, texts are scored by `summed_weights`, and find their score by a 64-bit digest.
+    """
+
+    weights: DataFrame | None = None
+
+    @cached_property
+    def _stored_weights(self) -> DataFrame:
+        return stored(self.weights)
+
+    def with_log_ratio(self, df: DataFrame, name: str, column: str, keep_text: bool = True) -> DataFrame:
+        if self.whole is not None:
+            return super().with_log_ratio(df, name, column, keep_text)
+        df = df.drop(name).withColumn(column, F.when(F.isnotnull(column), whole_text(column)))
+        sums = summed_weights(df, column, _terms, self._stored_weights, self.broadcast_entries)
+        ordinary, toxic = self.blank.left_to_share
+        ratio = F.zeroifnull(F.try_divide("total", "length") + float(np.log(toxic / ordinary)))
+        digest = unused_name(df) + name
+        ratios = sums.select(F.col("digest").alias(digest), ratio.alias(name))
+        keyed = df.withColumn(digest, digest_of(column))
+        return (keyed if keep_text else keyed.drop(column)).join(broadcast_if_few(ratios), digest, "left").drop(digest)
+
+
 def _calibration(scored: DataFrame, scratch: Scratch) -> Calibration:
     """The curve for all rows of ``text``, ``toxic`` and ``log_ratio``. Near copies share the weight of one text."""
 
@@ -302,7 +389,7 @@ class ToxicityModel:
             .groupBy("doc_id")
             .agg(F.max("toxic").alias("toxic"))
         )
-        with Scratch(documents.sparkSession) as scratch:
+        with Scratch(documents.sparkSession) as scratch, shuffles_released(documents.sparkSession):
             labelled = texts_of(documents).join(broadcast_if_few(scratch.stored(known)), "doc_id")
             examples = scratch.stored(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
             models = KneserNeyPair.fit(examples, smoothing, broadcast_entries)

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from typing import Self
 
@@ -11,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlight.sources.folders import located
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _temporary(context: SparkContext, new_path: str) -> str:
@@ -73,6 +76,17 @@ def stored(df: DataFrame) -> DataFrame:
     return _written(df, new_folder(df.sparkSession, "table"))
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile Spark frees an action's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 class Scratch:
     """The tables that one computation stores on its way. Leaving the ``with`` block removes them."""
 
