@@ -85,7 +85,7 @@ def test_quality_verdicts_agree_with_labels_that_they_never_saw(spark, data_root
 def test_digest_columns(spark, tmp_path):
     text = f"token={'0a' * 12} CC BY, all rights reserved"
     data_dir = write_folder(spark, tmp_path, documents=[(1, text)], benchmark=[(9, "rights"), (10, "cc by")])
-    spans = "assign:6:30,hex:6:30"
+    spans = "assign:0:30,hex:6:30"
     assert rows_of(queries.secret_scan(spark, data_dir)) == [(1, 1, 0, 1, sha256(spans.encode()).hexdigest(), spans, 0)]
     assert rows_of(queries.license_scan(spark, data_dir)) == [(1, 7, 2, 2, 4, "cc-by,reserved", "cc-by,reserved", 0)]
     overlap = (1, 7, 3, 2, sha256(b"10,9").hexdigest(), True, "31:36,42:48")
