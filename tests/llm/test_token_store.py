@@ -1,5 +1,6 @@
 """Codes and token files read back exactly what went in, whole or at any place."""
 
+import tracemalloc
 from itertools import accumulate
 from pathlib import Path
 
@@ -41,6 +42,17 @@ def test_widths_suit_the_values():
         dac.encode(values, [4, 4])
 
 
+def test_encoding_a_shard_takes_little_more_memory_than_its_values():
+    generator, length = np.random.default_rng(0), (1 << 22) + 5
+    values = (generator.integers(0, 2**16, length) >> generator.integers(0, 16, length)).astype(np.uint32)
+    tracemalloc.start()
+    words = dac.encode(values)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 1.5 * values.nbytes
+    assert np.array_equal(dac.Codes(words).between(0, length), values)
+
+
 def test_a_value_is_read_without_those_before_it():
     values = np.arange(50_000, dtype=np.uint32)
     words = dac.encode(values, [8, 8])
@@ -77,6 +89,18 @@ def test_forgetting_words_changes_no_ids(encoders, monkeypatch):
         assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_learning_a_word_does_not_copy_all_remembered_ones(tokenizer_dir):
+    path = tokenizer_dir / "word_bpe_49k.json"
+    encoder, pool = Encoder(path.read_text()), pa.default_memory_pool()
+    before = pool.bytes_allocated()
+    encoder.encode(pa.array([" ".join(f"{number:020d}" for number in range(60_000))]))
+    remembered, allocated = pool.bytes_allocated() - before, pool.total_bytes_allocated()
+    text = f"{59_999:020d} novel {30_000:020d} {0:020d}"
+    ids, _ = encoder.encode(pa.array([text]))
+    assert pool.total_bytes_allocated() - allocated < remembered / 3
+    assert ids.tolist() == Tokenizer.from_file(str(path)).encode(text, add_special_tokens=False).ids
+
+
 def test_a_store_holds_all_documents_in_order(spark, tmp_path, tokenizer_dir, many_partitions):
     path = str(tokenizer_dir / "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)

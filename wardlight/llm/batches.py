@@ -12,11 +12,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -29,9 +30,20 @@ def _share_package(context: SparkContext) -> None:
         context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, folders))
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Have Spark send batches of about `SLICE_BYTES`, unless the session has a limit of its own.
+
+    Its default is 64 MB, and a task holds each batch several times outside the heap, in the JVM and in Python. The
+    limit is read when a plan runs, not when it is made, so it stays set.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
 def map_batches(df: DataFrame, function: Callable[[Batches], Iterable], schema: str | StructType) -> DataFrame:
     """``mapInArrow`` for a function that yields dicts of columns, or lists of rows, with the fields of `schema`."""
     _share_package(df.sparkSession.sparkContext)
+    _limit_batches(df.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
@@ -48,8 +60,9 @@ def map_batches(df: DataFrame, function: Callable[[Batches], Iterable], schema:
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Batches:
     """The same rows in batches of about `SLICE_BYTES` of a text column. No text is cut."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy(), dtype=np.int64)
-        cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
+        # Like Spark's batches, a slice ends with the text that fills it.
+        cuts = np.flatnonzero(np.diff((np.cumsum(sizes, dtype=np.int64) - sizes) // SLICE_BYTES)) + 1
         for start, stop in pairwise([0, *cuts, batch.num_rows]):
             yield batch.slice(start, stop - start)
 

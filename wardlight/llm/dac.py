@@ -17,6 +17,7 @@ WORD = np.dtype("<u8")
 _WORDS_PER_RANK = 16
 _BITS_PER_RANK = 64 * _WORDS_PER_RANK
 _BITS_PER_FLAG = 1 + 1 / _WORDS_PER_RANK
+_PACKED_AT_ONCE = 64 << 12
 
 
 def best_widths(values: np.ndarray) -> list[int]:
@@ -51,7 +52,7 @@ def _packed(chunks: np.ndarray, width: int) -> np.ndarray:
         words[word] |= wide << shift
         if shift + width > 64:
             words[word + 1] |= wide >> (64 - shift)
-    return np.pad(words.T.ravel(), (0, 1))
+    return words.T.ravel()
 
 
 def encode(values: np.ndarray, widths: Sequence[int] | None = None) -> np.ndarray:
@@ -59,18 +60,21 @@ def encode(values: np.ndarray, widths: Sequence[int] | None = None) -> np.ndarra
     widths = widths or best_widths(values)
     if int(values.max(initial=0)).bit_length() > sum(widths):
         raise ValueError(f"chunks of {widths} bits cannot hold {values.max()}")
+    values = values.astype(np.uint16) if sum(widths) <= 16 else values
     header, sections = [len(widths)], []
     for level, width in enumerate(widths, 1):
         header += [width, len(values)]
-        sections.append(_packed(values & ((1 << width) - 1), width))
+        for start in range(0, len(values), _PACKED_AT_ONCE):
+            sections.append(_packed(values[start : start + _PACKED_AT_ONCE] & ((1 << width) - 1), width))
+        sections.append(np.zeros(1, WORD))
         if level < len(widths):
-            values = values >> width
-            continues = values != 0
-            flags = np.pad(continues, (0, _rank_blocks(len(values)) * _BITS_PER_RANK - len(values)))
-            bitmap = np.packbits(flags, bitorder="little").view(WORD)
+            continues = values >= 1 << width
+            flags = np.packbits(continues, bitorder="little")
+            bitmap = np.pad(flags, (0, _rank_blocks(len(values)) * _BITS_PER_RANK // 8 - len(flags))).view(WORD)
             per_block = np.bitwise_count(bitmap).reshape(-1, _WORDS_PER_RANK).sum(axis=1, dtype=WORD)
             sections += [bitmap, np.cumsum(per_block) - per_block]
-            values = values.compress(continues)
+            values = values[continues]
+            values >>= width
     return np.concatenate([np.array(header, WORD), *sections])
 
 

@@ -8,7 +8,7 @@ addressable codes (`wardlight.llm.dac`).
 
 import uuid
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import count, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -45,11 +45,11 @@ class Shard:
         files, path = _located(uri)
         with pa.memory_map(path) if isinstance(files, fs.LocalFileSystem) else files.open_input_file(path) as file:
             words = np.frombuffer(file.read_buffer(), dac.WORD)
-        mark, count, with_id = words[:3].tolist()
+        mark, n_documents, with_id = words[:3].tolist()
         if mark != _MARK:
             raise ValueError(f"{uri} is not a token shard")
-        doc_ids, ends, codes = np.split(words[3:], [count, 2 * count])
-        self.doc_ids = pa.array(doc_ids.view("<i8"), mask=np.arange(count) >= with_id)
+        doc_ids, ends, codes = np.split(words[3:], [n_documents, 2 * n_documents])
+        self.doc_ids = pa.array(doc_ids.view("<i8"), mask=np.arange(n_documents) >= with_id)
         self.bounds = np.append(0, ends.view("<i8"))
         self.tokens = dac.Codes(codes)
 
@@ -80,21 +80,22 @@ def _in_shards(parts: Iterable[_Encoded], shard_tokens: int) -> Iterator[_Encode
     waiting: list[_Encoded] = []
     room = shard_tokens
 
-    def joined() -> _Encoded:
+    def drained() -> _Encoded:
         doc_ids, lengths, tokens = zip(*waiting)
+        waiting.clear()
         return _Encoded(pa.concat_arrays(doc_ids), np.concatenate(lengths), np.concatenate(tokens))
 
     for doc_ids, lengths, tokens in parts:
         while len(lengths):
-            count = min(np.searchsorted(np.cumsum(lengths), room) + 1, len(lengths))
-            size = lengths[:count].sum()
-            waiting.append(_Encoded(doc_ids[:count], lengths[:count], tokens[:size]))
-            doc_ids, lengths, tokens, room = doc_ids[count:], lengths[count:], tokens[size:], room - size
+            taken = min(np.searchsorted(np.cumsum(lengths), room) + 1, len(lengths))
+            size = lengths[:taken].sum()
+            waiting.append(_Encoded(doc_ids[:taken], lengths[:taken], tokens[:size]))
+            doc_ids, lengths, tokens, room = doc_ids[taken:], lengths[taken:], tokens[size:], room - size
             if room <= 0:
-                yield joined()
-                waiting, room = [], shard_tokens
+                yield drained()
+                room = shard_tokens
     if waiting:
-        yield joined()
+        yield drained()
 
 
 class TokenStore:
@@ -127,11 +128,14 @@ class TokenStore:
                 doc_ids = pa.concat_arrays([batch["doc_id"]])
                 yield _Encoded(doc_ids, lengths + 1, np.insert(tokens, np.cumsum(lengths), end_id))
 
+        def write_shard(number: int, shard: _Encoded) -> list[tuple]:
+            name = f"{TaskContext.get().partitionId():08d}-{number:08d}.dac"
+            shard.write(uri, name)
+            return [(name, len(shard.lengths), len(shard.tokens))]
+
         def write_shards(batches: Batches) -> Iterator[list[tuple]]:
-            for number, shard in enumerate(_in_shards(encode(batches), shard_tokens)):
-                name = f"{TaskContext.get().partitionId():08d}-{number:08d}.dac"
-                shard.write(uri, name)
-                yield [(name, len(shard.lengths), len(shard.tokens))]
+            # Unlike a loop, this lets go of each shard before the next is gathered.
+            return map(write_shard, count(), _in_shards(encode(batches), shard_tokens))
 
         order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
         ordered = texts_of(documents).repartitionByRange(*order).sortWithinPartitions(*order)

@@ -30,6 +30,7 @@ _WORD_SPLITTERS = [
 ]
 _KNOWN = pa.schema({"word": pa.string(), "ids": pa.large_binary()})
 _REMEMBERED_BYTES = 48 << 20
+_PAGE_BYTES = 1 << 20
 _WORDS_AT_ONCE, _WORDS_PER_TEXT = 2048, 64
 _DIVIDER = " \x01 "
 _ID_BYTES = 4
@@ -70,7 +71,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self.word_by_word = _works_word_by_word(json.loads(definition))
         self._divider_ids = self._ids(_DIVIDER)
-        self._known = pa.RecordBatch.from_pylist([], _KNOWN)
+        self._known = _KNOWN.empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and how many of them each text has."""
@@ -103,18 +104,26 @@ class Encoder:
     def _recall(self, words: pa.Array) -> pa.Array:
         """The ids of these different words, as bytes. Arrays hold them in a fraction of the memory of a dict."""
         places = pc.index_in(self._known["word"], value_set=words)
+        found = self._known["ids"].filter(places.is_valid())
         rows = np.full(len(words), -1)
-        rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        rows[places.drop_null().to_numpy()] = np.arange(len(found))
         unknown = np.flatnonzero(rows < 0)
-        rows[unknown] = self._known.num_rows + np.arange(len(unknown))
+        rows[unknown] = len(found) + np.arange(len(unknown))
         new = batched(words.take(unknown).to_numpy(zero_copy_only=False), _WORDS_AT_ONCE)
         learned = [pa.record_batch([pa.array(some), self._encode_words(some)], schema=_KNOWN) for some in new]
-        self._known = pa.concat_batches([self._known, *learned])
-        encoded = self._known["ids"].take(rows)
+        self._remember(learned)
+        return pa.concat_arrays([found.combine_chunks(), *(some["ids"] for some in learned)]).take(rows)
+
+    def _remember(self, learned: Iterable[pa.RecordBatch]) -> None:
+        """Words are kept in pages, so that adding some copies only the last page."""
+        pages = self._known.to_batches()
+        for some in learned:
+            has_room = pages and pages[-1].nbytes < _PAGE_BYTES
+            pages.append(pa.concat_batches([pages.pop(), some]) if has_room else some)
+        self._known = pa.Table.from_batches(pages, _KNOWN)
         while self._known.nbytes > _REMEMBERED_BYTES:
             # Frequent words turn up first, so the older half is the one worth keeping.
             self._known = self._known[: self._known.num_rows // 2]
-        return encoded
 
 
 @lru_cache(maxsize=1)

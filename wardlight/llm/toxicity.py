@@ -343,16 +343,20 @@ class KneserNeyTable(ModelTable):
         return (keyed if keep_text else keyed.drop(column)).join(broadcast_if_few(ratios), digest, "left").drop(digest)
 
 
-def _calibration(scored: DataFrame, scratch: Scratch) -> Calibration:
-    """The curve for all rows of ``text``, ``toxic`` and ``log_ratio``. Near copies share the weight of one text."""
+def _with_buckets(examples: DataFrame) -> DataFrame:
+    """``text`` and ``toxic``, and the ``buckets`` that the text is likely to share with its near copies."""
 
     def in_buckets(batches: Batches) -> Iterator[dict]:
         for batch in text_slices(batches):
             buckets = _RESEMBLANCE.sketches(batch["text"])["buckets"]
-            yield {"toxic": batch["toxic"], "log_ratio": batch["log_ratio"], "buckets": buckets}
+            yield {"text": batch["text"], "toxic": batch["toxic"], "buckets": buckets}
+
+    return map_batches(examples, in_buckets, "text string, toxic boolean, buckets array<bigint>")
 
-    sketched = scratch.stored(map_batches(scored, in_buckets, "toxic boolean, log_ratio double, buckets array<bigint>"))
-    members = sketched.selectExpr("toxic", "log_ratio", "explode(buckets) AS bucket")
+
+def _calibration(scored: DataFrame, scratch: Scratch) -> Calibration:
+    """The curve for all rows of ``toxic``, ``log_ratio`` and ``buckets``. Near copies share the weight of one text."""
+    members = scratch.stored(scored).selectExpr("toxic", "log_ratio", "explode(buckets) AS bucket")
     crowds = scratch.stored(members.groupBy("bucket").count().where("count > 1"))
     counted = members.join(broadcast_if_few(crowds), "bucket", "left").fillna({"count": 1})
     return Calibration.fit(ScoreHistogram.of(counted, "log_ratio", "toxic", 1 / (F.col("count") * _RESEMBLANCE.bands)))
@@ -391,9 +395,11 @@ class ToxicityModel:
         )
         with Scratch(documents.sparkSession) as scratch, shuffles_released(documents.sparkSession):
             labelled = texts_of(documents).join(broadcast_if_few(scratch.stored(known)), "doc_id")
-            examples = scratch.stored(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
-            models = KneserNeyPair.fit(examples, smoothing, broadcast_entries)
-            return cls(models, _calibration(models.with_log_ratio(examples, "log_ratio", "text"), scratch))
+            # Sketching in the same task as scoring would double the Python workers, which outlive their tasks.
+            examples = scratch.stored(_with_buckets(labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))))
+            models = KneserNeyPair.fit(examples.drop("buckets"), smoothing, broadcast_entries)
+            scored = models.with_log_ratio(examples, "log_ratio", "text", keep_text=False)
+            return cls(models, _calibration(scored, scratch))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """``doc_id``, ``log_ratio`` and ``score``, the probability that the text is toxic, from the text alone.
