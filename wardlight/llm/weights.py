@@ -1,7 +1,9 @@
 """Scoring texts by the weights of their terms, from a table that is too large to broadcast.
 
 The commonest terms are broadcast all the same, which settles most occurrences and leaves no hot key. The others are
-shuffled to their weights as arrays of numbers, and only sums come back. No text moves for that.
+shuffled to their weights as arrays of numbers. Each gets at most one answer, and all answers for a text go to one
+task, its home, which adds them up. What moves therefore follows the terms, however many shards the weights are in.
+No text moves for that.
 """
 
 from collections.abc import Callable, Iterator
@@ -11,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +26,11 @@ _PARTS = 2
 
 _SHARD_BYTES = 16 << 20
 _WEIGHT_BYTES = 16
-# A block has `keys` and their `weights`; or `keys` and the `digests` of the texts that they occur in; or, for what is
-# settled already, `digests` with their summed `weights` and their `lengths`.
+# A block has `keys` and their `weights`; or `keys` and the `digests` of the texts that they occur in; or, in answer,
+# `digests` and the `weights` of those keys; or, for what is settled already, `digests` with their summed `weights` and
+# their `lengths`. Blocks with `digests` name the `home` of these texts.
 _BLOCK = {"keys": "bigint", "weights": "double", "digests": "bigint", "lengths": "bigint"}
-_BLOCKS = ", ".join(["shard int", *(f"{name} array<{kind}>" for name, kind in _BLOCK.items())])
+_BLOCKS = ", ".join(["shard int", "home int", *(f"{name} array<{kind}>" for name, kind in _BLOCK.items())])
 
 
 class Terms(NamedTuple):
@@ -47,20 +50,28 @@ def digest_of(column: str) -> Column:
     return F.xxhash64(whole_text(column))
 
 
-def _blocks(shards: int, by: np.ndarray, **columns: np.ndarray) -> dict:
-    """A block for each shard that any of `by` is hashed to."""
-    owners = (scrambled(by.view(np.uint64)) % shards).astype(np.min_scalar_type(shards))
+def _packed(offsets: np.ndarray, **columns: np.ndarray) -> dict:
+    """The arrays of the blocks that `offsets` cut these columns into."""
+    lists = {name: pa.ListArray.from_arrays(offsets, values) for name, values in columns.items()}
+    return dict.fromkeys(_BLOCK, [None] * (len(offsets) - 1)) | lists
+
+
+def _blocks(shards: int, home: int | None, **columns: np.ndarray) -> dict:
+    """A block for each shard that any of the ``keys`` is hashed to."""
+    owners = (scrambled(columns["keys"].view(np.uint64)) % shards).astype(np.min_scalar_type(shards))
     order, counts = np.argsort(owners, kind="stable"), np.bincount(owners)
     used = np.flatnonzero(counts)
-    offsets = np.append(0, np.cumsum(counts[used]))
-    lists = {name: pa.ListArray.from_arrays(offsets, values[order]) for name, values in columns.items()}
-    return {"shard": used, **dict.fromkeys(_BLOCK, [None] * len(used)), **lists}
+    lists = _packed(np.append(0, np.cumsum(counts[used])), **{name: values[order] for name, values in columns.items()})
+    return {"shard": used, "home": [home] * len(used), **lists}
+
+
+def _having(blocks: pa.RecordBatch, *names: str) -> pa.RecordBatch:
+    return blocks.filter(np.logical_and(*(blocks[name].is_valid() for name in names)))
 
 
 def _unpacked(blocks: pa.RecordBatch, *names: str) -> list[np.ndarray]:
-    """These columns of the blocks that have the first two, laid end to end."""
-    chosen = blocks.select(names).filter(np.logical_and(*(blocks[name].is_valid() for name in names[:2])))
-    return [column.flatten().to_numpy() for column in chosen.columns]
+    """These two columns of the blocks that have both, laid end to end."""
+    return [column.flatten().to_numpy() for column in _having(blocks.select(names), *names).columns]
 
 
 def _common_from(weights: DataFrame, most: int) -> float:
@@ -75,39 +86,54 @@ def _common_from(weights: DataFrame, most: int) -> float:
 
 def _offers(shards: int, batches: Batches) -> Iterator[dict]:
     for batch in batches:
-        keys = batch["key"].to_numpy()
-        yield _blocks(shards, keys, keys=keys, weights=batch["weight"].to_numpy())
+        yield _blocks(shards, None, keys=batch["key"].to_numpy(), weights=batch["weight"].to_numpy())
 
 
 def _requests(
     terms: Callable[[pa.Array], Terms], common: Broadcast, part: int, shards: int, batches: Batches
 ) -> Iterator[dict]:
+    # Homes are drawn, since a hash of the text would send all its copies to the same one.
+    homes = np.random.default_rng(TaskContext.get().partitionId())
     for batch in text_slices(batches):
         keys, rows, lengths = terms(batch["text"])
         own, digests = in_part(keys, part, _PARTS), batch["digest"].to_numpy()
-        keys, rows = keys[own], rows[own]
+        keys, rows, home = keys[own], rows[own], int(homes.integers(shards))
         places = common.value.index.get_indexer(keys)
         rare = places < 0
-        sums = np.bincount(rows[~rare], common.value.to_numpy()[places[~rare]], batch.num_rows)
-        yield _blocks(shards, digests, digests=digests, weights=sums.astype(float), lengths=lengths * (part == 0))
-        yield _blocks(shards, keys[rare], keys=keys[rare], digests=digests[rows[rare]])
+        sums = np.bincount(rows[~rare], common.value.to_numpy()[places[~rare]], batch.num_rows).astype(float)
+        settled = _packed(np.array([0, len(digests)]), digests=digests, weights=sums, lengths=lengths * (part == 0))
+        yield {"shard": [home], "home": [home], **settled}
+        yield _blocks(shards, home, keys=keys[rare], digests=digests[rows[rare]])
 
 
-def _sums(batches: Batches) -> Iterator[dict]:
-    """Answer the requests of one shard as they stream by. Its weights come first."""
+def _answers(batches: Batches) -> Iterator[dict]:
+    """Answer the requests of one shard as they stream by, and pass on what is settled. Its weights come first."""
     offered, table = [], None
     for batch in batches:
-        digests, lengths, totals = _unpacked(batch, "digests", "lengths", "weights")
-        yield {"digest": digests, "total": totals, "length": lengths}
+        yield dict(zip(batch.column_names, _having(batch, "digests", "lengths").columns))
         offered.append(_unpacked(batch, "weights", "keys"))
-        keys, digests = _unpacked(batch, "keys", "digests")
-        if len(keys):
+        requests = _having(batch, "keys", "digests")
+        if requests.num_rows:
             table = pd.Series(*map(np.concatenate, zip(*offered))) if table is None else table
+            offered.clear()
+            keys, digests = _unpacked(requests, "keys", "digests")
             places = table.index.get_indexer(keys)
-            known = places >= 0
-            texts, digests = pd.factorize(digests[known])
-            totals = np.bincount(texts, table.to_numpy()[places[known]])
-            yield {"digest": digests, "total": totals, "length": np.zeros_like(digests)}
+            known = np.flatnonzero(places >= 0)
+            offsets = np.searchsorted(known, np.append(0, np.cumsum(requests["keys"].value_lengths())))
+            answers = _packed(offsets, digests=digests[known], weights=table.to_numpy()[places[known]])
+            yield {"shard": requests["home"], "home": requests["home"], **answers}
+
+
+def _sums(batches: Batches) -> Iterator[dict]:
+    """Add up the blocks of one home as they stream by, to one row for each of its different texts."""
+
+    def added(sums: pd.Series, batch: pa.RecordBatch, name: str) -> pd.Series:
+        return pd.concat([sums, pd.Series(*_unpacked(batch, name, "digests"))]).groupby(level=0, sort=False).sum()
+
+    totals, lengths = (pd.Series(np.zeros(0, kind), np.zeros(0, np.int64)) for kind in (float, np.int64))
+    for batch in batches:
+        totals, lengths = added(totals, batch, "weights"), added(lengths, batch, "lengths")
+    yield {"digest": totals.index, "total": totals.to_numpy(), "length": lengths.reindex(totals.index, fill_value=0)}
 
 
 def summed_weights(
@@ -126,17 +152,16 @@ def summed_weights(
     head = weights.where(is_common).select("weight", "key").toArrow()
     common = spark.sparkContext.broadcast(pd.Series(*(values.to_numpy() for values in head.columns)))
 
-    def added_up(sums: DataFrame) -> DataFrame:
-        return sums.groupBy("digest").agg(F.sum("total").alias("total"), F.sum("length").alias("length"))
-
     def of_part(part: int) -> DataFrame:
         rare = weights.where(~is_common & (F.pmod("key", F.lit(_PARTS)) == part)).select("key", "weight")
         offers = map_batches(rare, partial(_offers, shards), _BLOCKS)
         requests = map_batches(texts, partial(_requests, terms, common, part, shards), _BLOCKS)
         met = offers.union(requests).repartitionById(shards, "shard").sortWithinPartitions(F.isnotnull("digests"))
-        return added_up(map_batches(met, _sums, "digest bigint, total double, length bigint"))
+        at_home = map_batches(met, _answers, _BLOCKS).repartitionById(shards, "shard")
+        return map_batches(at_home, _sums, "digest bigint, total double, length bigint")
 
     with Scratch(spark) as scratch, shuffles_released(spark):
-        sums = stored(added_up(reduce(DataFrame.union, [scratch.stored(of_part(part)) for part in range(_PARTS)])))
+        parts = reduce(DataFrame.union, [scratch.stored(of_part(part)) for part in range(_PARTS)])
+        sums = stored(parts.groupBy("digest").agg(F.sum("total").alias("total"), F.sum("length").alias("length")))
     common.destroy()
     return sums
