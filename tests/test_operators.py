@@ -8,7 +8,7 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, rows_of
+from tests.support import assert_same_rows, at, physical_plan, rows_of
 from wardlight.operators.graphs import connected_components, reach_of_target, tree_depths
 from wardlight.operators.grid import with_nearby
 from wardlight.operators.neighbours import nearest_neighbours
@@ -103,6 +103,17 @@ def test_slices_by_row_count_split_a_stuck_clock(spark, settings, balanced, slic
     assert sizes.agg(F.max("count")).first()[0] < 2000
 
 
+@pytest.mark.parametrize("slices", [8, 9, 13, 500])
+def test_fixed_cuts_follow_the_order_and_need_one_shuffle(spark, table, slices):
+    with_nulls = [(None, at(0), -1, 0), (None, None, -2, 0), (1, None, -3, 0), (1, at(0), None, 0)]
+    table = table.union(spark.createDataFrame(with_nulls, table.schema))
+    sliced = Timeline(("key",), "time", ("id",)).cut_for(table, table.count(), slices).sliced(table)
+    assert physical_plan(sliced).count(") Exchange") == 1
+    numbers = [number for (number,) in rows_of(sliced.orderBy("key", "time", "id"), SLICE)]
+    assert numbers == sorted(numbers) and numbers[-1] < slices
+    assert max(map(numbers.count, numbers)) == math.ceil(len(numbers) / slices)
+
+
 @pytest.mark.parametrize(("include_start", "include_end"), [(True, True), (True, False), (False, True)])
 def test_trailing_spans(table, rows, include_start, include_end):
     measures = {"total": (F.sum, F.col("value")), "highest": (F.max, F.col("id"))}

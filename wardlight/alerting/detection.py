alert_backfill: set calm readings aside in one early pass

Symptom: A backfill scanned all readings four times and shuffled them four times, although most of them cannot affect any alert.
Evidence: On 4.0 M readings it read 16.0 M rows: the input, then a full stored copy for range bounds, again for incidents and again for trends.
Fix: Find the slice bounds once in a narrow scan, and drop whole quiet trend windows after one shuffle. Resend removal, incidents and trends read only the rest and reuse the bounds; the slice count follows the row count.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 903 -> 830 s, shuffle 7.13 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 1.40 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 537 -> 252 MB; at 6 GB of input CPU 3753 -> 2527 s, shuffle 44.58 -> 18.81 GB, spill 0.00 -> 0.00 GB, read 21.83 -> 8.50 GB, longest task 15 -> 24 s, peak JVM execution memory of a task 604 -> 805 MB; with hot keys, at 1 GB of input CPU 914 -> 788 s, shuffle 7.29 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 1.64 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 537 -> 285 MB.

@@ -2,7 +2,7 @@
 
 from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlight.alerting import incidents, trends
@@ -10,14 +10,18 @@ from wardlight.alerting.incidents import IncidentTracker
 from wardlight.alerting.ingest import without_resends
 from wardlight.alerting.records import DETECTED_ALERT, as_alerts, quoted_columns
 from wardlight.functions import rules
-from wardlight.functions.clock import plus_seconds, utc_date
+from wardlight.functions.clock import period_number, plus_seconds, utc_date
 from wardlight.functions.rules import INCIDENT_RULES, STATELESS_RULES, by_rule
-from wardlight.operators.timeline import BY_DEVICE_TIME
+from wardlight.operators.timeline import BY_DEVICE_TIME, SLICE, Timeline
 from wardlight.scratch import Scratch, stored
 from wardlight.sources.stores import DailyTable
 
 DATED_ALERT = {**DETECTED_ALERT, "alert_date": "date"}
 
+_ALARMING = " OR ".join(rule.holds for rule in INCIDENT_RULES)
+_READINGS_PER_SLICE = 250_000
+_READINGS_PER_DRAW = 100
+
 
 def all_alerts(readings: DataFrame, tracker: IncidentTracker = IncidentTracker()) -> DataFrame:
     """Every incident event and trend alert, on the tracker's clock."""
@@ -60,13 +64,12 @@ def readings_that_matter(readings: DataFrame, first_day: date | None, last_day:
         return readings
     # The trend window that ends at midnight alerts on the first day.
     first_window = plus_seconds(_midnight(first_day), -rules.TREND_WINDOW_SECONDS)
-    alarming = " OR ".join(rule.holds for rule in INCIDENT_RULES)
     still_open = stored(
         readings.where(F.col("event_time") < first_window)
         .groupBy("patient_id")
         .agg(
-            F.expr(f"coalesce(max(if({alarming}, NULL, event_time)), min(event_time)) AS since"),
-            F.expr(f"max(if({alarming}, event_time, NULL)) AS alarmed_at"),
+            F.expr(f"coalesce(max(if({_ALARMING}, NULL, event_time)), min(event_time)) AS since"),
+            F.expr(f"max(if({_ALARMING}, event_time, NULL)) AS alarmed_at"),
         )
         .where("alarmed_at >= since")
     )
@@ -78,6 +81,37 @@ def readings_that_matter(readings: DataFrame, first_day: date | None, last_day:
     )
 
 
+def _device_timeline(readings: DataFrame, scratch: Scratch) -> Timeline:
+    """Device time, cut evenly. One narrow scan tells both how many slices are needed and where they end."""
+    positions = readings.select(*BY_DEVICE_TIME.keys, *BY_DEVICE_TIME.order)
+    drawn = scratch.stored(positions.sample(1 / _READINGS_PER_DRAW, seed=1))
+    draws = drawn.count()
+    return BY_DEVICE_TIME.cut_for(drawn, draws, draws * _READINGS_PER_DRAW // _READINGS_PER_SLICE + 1)
+
+
+def without_quiet_windows(readings: DataFrame, timeline: Timeline) -> DataFrame:
+    """Leave out the trend windows that cannot affect any alert on `timeline`, whether or not resends are dropped.
+
+    In those, every reading has a normal pulse, holds no incident open and resolves none. A window stays or goes
+    as a whole, so no mean changes. Those at the ends of a slice stay, since they may go on across the cut.
+    """
+    in_order = Window.partitionBy(*timeline.keys, SLICE).orderBy("_window", *timeline.order)
+    in_window = Window.partitionBy(*timeline.keys, SLICE, "_window")
+    calm = ~F.col("_alarming") & ~rules.is_abnormal_pulse(F.col("heart_rate"))
+    # A calm reading that shares its instant with another may be a resend, which resolves nothing.
+    follows_original = F.lag(timeline.time, 2).over(in_order) < F.lag(timeline.time).over(in_order)
+    quiet = calm & ~F.lag("_alarming").over(in_order) & follows_original & F.lead(F.lit(True)).over(in_order)
+    return (
+        timeline.sliced(readings)
+        .withColumn("_window", period_number(timeline.time, rules.TREND_WINDOW_SECONDS))
+        .withColumn("_alarming", F.expr(_ALARMING))
+        .withColumn("_quiet", quiet.eqNullSafe(True))
+        .withColumn("_quiet", F.bool_and("_quiet").over(in_window))
+        .where("NOT _quiet")
+        .select(*readings.columns)
+    )
+
+
 def backfill(
     readings: DataFrame,
     table_path: str,
@@ -92,7 +126,9 @@ def backfill(
     """
     table = DailyTable(readings.sparkSession, table_path, DATED_ALERT, "alert_date")
     with Scratch(readings.sparkSession) as scratch:
-        distinct = scratch.stored(without_resends(readings_that_matter(readings, first_day, last_day)))
-        alerts = all_alerts(distinct, IncidentTracker(BY_DEVICE_TIME, heartbeat_seconds))
+        readings = readings_that_matter(readings, first_day, last_day)
+        timeline = _device_timeline(readings, scratch)
+        distinct = scratch.stored(without_resends(without_quiet_windows(readings, timeline)))
+        alerts = all_alerts(distinct, IncidentTracker(timeline, heartbeat_seconds))
         table.replace_days(alerts.withColumn("alert_date", utc_date("detected_at")), first_day, last_day)
     return table.read()

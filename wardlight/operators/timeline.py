@@ -6,12 +6,14 @@ key, to carry the result over the cuts. The cuts have no effect on any result.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardlight.functions.clock import period_number
+from wardlight.operators.ranges import Ranges
 from wardlight.scratch import checkpointed
 
 SLICE = "_slice"
@@ -27,6 +29,10 @@ def _slice_unless(at_edge: Column) -> Column:
     return F.when(~at_edge, F.col(SLICE))
 
 
+def _shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Each key's rows in order of `time`, then `ties`. Rows that tie in all of these come in any order.
@@ -34,12 +40,14 @@ class Timeline:
     Slices are periods of ``spark.wardlight.timeline.sliceSeconds``, which costs nothing and suits a clock that
     keeps moving. A clock that can stick would fill one period with any number of rows; for those, `balanced`
     cuts by row count instead, at the price of one more shuffle. Setting the period to 0 does so everywhere.
+    `cut_for` finds such `cuts` in advance, which saves that shuffle.
     """
 
     keys: tuple[str, ...]
     time: str
     ties: tuple[str, ...] = ()
     balanced: bool = False
+    cuts: Ranges | None = None
 
     @property
     def order(self) -> tuple[str, ...]:
@@ -49,14 +57,24 @@ class Timeline:
         """The length of a slice, or 0 if slices are cut by row count."""
         return 0 if self.balanced else int(df.sparkSession.conf.get(SLICE_SECONDS_SETTING, str(DEFAULT_SLICE_SECONDS)))
 
+    def cut_for(self, df: DataFrame, rows: int, slices: int = 1) -> Self:
+        """This timeline with fixed cuts, which divide the `rows` rows of `df` evenly. Reads their keys and order.
+
+        There is a slice for each shuffle partition, or `slices` if that is more.
+        """
+        position = F.struct(*self.keys, F.unix_micros(self.time).alias(self.time), *self.ties)
+        return replace(self, cuts=Ranges.of(df, rows, position, max(_shuffle_partitions(df), slices)))
+
     def sliced(self, df: DataFrame) -> DataFrame:
         """Add column `SLICE`, which never falls along a key's order.
 
-        Cuts by row count come from a sample, so two branches of a plan agree on them only after a checkpoint.
+        Unless they are fixed, two branches of a plan agree on cuts by row count only after a checkpoint.
         """
+        if self.cuts is not None:
+            return self.cuts.partitioned(df, SLICE)
         if seconds := self._slice_seconds(df):
             return df.withColumn(SLICE, period_number(self.time, seconds))
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = _shuffle_partitions(df)
         ranges = df.repartitionByRange(partitions, *self.keys, *self.order).withColumn(SLICE, F.spark_partition_id())
         # Each range keeps a task to itself; hashing would put several of a busy key's slices together.
         return ranges.repartitionById(partitions, SLICE)
