@@ -4,11 +4,11 @@ import pytest
 
 from tests import awkward
 from tests.statements import STATEMENTS
-from tests.support import at, deliver, numbered, raw_message, reading, rows_of
+from tests.support import at, deliver, numbered, physical_plan, raw_message, reading, rows_of
 from wardlight.alerting import incidents
 from wardlight.operators.timeline import SLICE
 from wardlight.sources.stores import KeyedTable
-from wardlight.streaming import runner
+from wardlight.streaming import detection, runner
 from wardlight.streaming.consumers import History
 
 
@@ -46,6 +46,26 @@ def test_a_backlog_in_one_file_is_sorted_by_as_many_tasks_as_its_rows_need(repla
     assert max(count for _, count in rows_of(checkpoints[0].groupBy(SLICE).count())) < 200
 
 
+def test_a_batch_shuffles_its_readings_once_for_incidents_and_once_for_trends(replay, monkeypatch):
+    plans, checkpointed = [], incidents.checkpointed
+    for module in (incidents, detection):
+        monkeypatch.setattr(module, "checkpointed", lambda df: plans.append(physical_plan(df)) or checkpointed(df))
+    # The broken payloads are made up for the test. Batches end inside trend windows and inside incidents.
+    broken = [{"payload": payload, "ingest_ts": at(0)} for payload in (None, "", "{", '{"patient_id": 1}')]
+    vitals = [
+        raw_message(second, patient_id, heart_rate=20 + second, oxygen_level=80 + second % 15)
+        for second in range(40)
+        for patient_id in (None, 1, 1, *range(2, 12))
+    ]
+    messages = numbered([*broken, *vitals])
+    replay.run("alert_detection_job", more_to_come=True, raw_telemetry=messages[:230])
+    result = replay.run("alert_detection_job", raw_telemetry=messages[230:])
+    assert replay.assert_matches(result, STATEMENTS["alert_detection_job"]) > 0
+
+    assert not any("rangepartitioning" in plan for plan in plans)
+    assert [plan.count("ENSURE_REQUIREMENTS") for plan in plans if "partial_sum(heart_rate#" in plan] == [1, 1]
+
+
 def test_the_archive_refuses_a_late_redelivery_without_reading_the_history(replay, monkeypatch):
     def delivery(seq, alert_id):
         return {"seq": seq, "raw_payload": f'{{"alert_id": "{alert_id}"}}', "ingest_ts": at(seq * 86400)}

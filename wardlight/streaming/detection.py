@@ -8,7 +8,6 @@ retried batch reads them as they were before it.
 Readings must arrive in order of ``ingest_ts`` and ``seq`` from batch to batch; within a batch any order will do.
 """
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +39,6 @@ _RECEIPT = {"patient_id": "bigint", "seq": "bigint", "processed_at": "timestamp"
 
 # A micro-batch spans seconds, so only cuts by row count spread a busy device over tasks. They leave no skew to
 # adapt to, and without adapting, a plan runs as one job instead of one for each shuffle.
-_BY_ROW_COUNT = replace(BY_ARRIVAL, balanced=True)
 _FIXED_PLANS = {"spark.sql.adaptive.enabled": "false"}
 # Up to so many readings, a batch's patients are broadcast to the open incidents, which then need no shuffle.
 _SMALL_BATCH = 1_000_000
@@ -57,7 +55,8 @@ def _tracked(
     """`IncidentTracker.track` for a batch of `count` readings, going on from its patients' open incidents."""
     patients = readings.select("patient_id").distinct()
     still_open = table.read(before=label, of=F.broadcast(patients) if count <= _SMALL_BATCH else patients)
-    return IncidentTracker(_BY_ROW_COUNT, heartbeat_seconds).track(readings, *quoted, still_open=still_open)
+    tracker = IncidentTracker(BY_ARRIVAL.cut_for(readings, count), heartbeat_seconds)
+    return tracker.track(readings, *quoted, still_open=still_open)
 
 
 def track_incidents(
@@ -152,7 +151,10 @@ class Detection:
             )
 
         def fill_windows() -> DataFrame:
-            parts = trends.heart_rate_windows(readings, *quoted).unionByName(self._open_windows.read(before=label))
+            parts, carried = trends.heart_rate_windows(readings, *quoted), self._open_windows.read(before=label)
+            if carried.inputFiles():
+                # A union of tables that are partitioned alike stays so, and the batch's windows do not move again.
+                parts = parts.unionByName(carried.repartition("patient_id", "window_start"))
             closed = F.unix_micros(trends.window_end()) <= F.lit(clock)
             return checkpointed(trends.merge_windows(parts).withColumn("closed", closed))
 
