@@ -11,6 +11,7 @@ import pytest
 
 from tests.llm.support import table, with_odd_rows, words
 from tests.support import assert_same_rows, rows_of
+from wardlight.llm import toxicity
 from wardlight.llm.scoring import Calibration, ScoreHistogram
 from wardlight.llm.toxicity import ToxicityModel, word_pieces
 from wardlight.scratch import shared_folder
@@ -176,6 +177,23 @@ def test_every_telling_expression_is_kept_whatever_may_be_broadcast(spark):
     assert fitted.drop_toxic(documents, 0.3).count() == 3000
 
 
+def test_calibration_and_scoring_share_one_join_of_a_large_model(spark, monkeypatch):
+    joins, summed_weights = [], toxicity.summed_weights
+    monkeypatch.setattr(toxicity, "summed_weights", lambda *given: joins.append(given) or summed_weights(*given))
+    rng = random.Random(6)
+    texts = [text(rng, number % 5 == 0) for number in range(100)]
+    documents = table(spark, "documents", with_odd_rows(texts + texts[:10], "zorgl"))
+    labels = table(spark, "labels", [(None, 1, 1), *((number, 1, int(number % 5 == 0)) for number in range(-5, 80))])
+    broadcast = ToxicityModel.fit(documents, labels)
+    joined = ToxicityModel.fit(documents, labels, broadcast_entries=50, score_all=True)
+
+    assert_same_rows(rows_of(joined.score(documents)), rows_of(broadcast.score(documents)))
+    assert_same_rows(*(rows_of(each.drop_toxic(documents, 0.3), "doc_id", "text") for each in (joined, broadcast)))
+    assert len(joins) == 1
+    others = table(spark, "documents", [(1, texts[0]), (2, text(rng, True)), (3, None)])
+    assert_same_rows(rows_of(joined.score(others)), rows_of(broadcast.score(others)))
+
+
 def test_calibration_recovers_a_logistic_curve():
     scores = np.linspace(-3, 3, 61)
     chances = Calibration(2.0, -1.0).probabilities(scores)

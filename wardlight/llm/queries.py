@@ -36,7 +36,7 @@ def _held_out() -> Column:
 def fit_toxicity(documents: DataFrame, data_dir: str) -> ToxicityModel:
     """A model of these documents, from the folder's labels that are not held out."""
     labels = read_corpus_table(documents.sparkSession, data_dir, "labels")
-    return ToxicityModel.fit(documents, labels.where(~_held_out()))
+    return ToxicityModel.fit(documents, labels.where(~_held_out()), score_all=True)
 
 
 def write_tokens(documents: DataFrame, path: str) -> DataFrame:

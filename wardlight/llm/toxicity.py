@@ -19,7 +19,7 @@ examples have it. Models that are too large to broadcast are applied in that for
 import sys
 import unicodedata
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache, cached_property, reduce
 from typing import Self
 
@@ -322,25 +322,38 @@ class KneserNeyTable(ModelTable):
     """A `KneserNeyPair` of any size. Its `entries` and its `weights` are two views of the same stored counts.
 
     Beyond `broadcast_entries`, texts are scored by `summed_weights`, and find their score by a 64-bit digest.
+    A table that was `prepared_for` some texts holds their `sums`, and its `weights` are stored.
     """
 
     weights: DataFrame | None = None
+    sums: DataFrame | None = None
 
     @cached_property
     def _stored_weights(self) -> DataFrame:
-        return stored(self.weights)
+        return stored(self.weights) if self.sums is None else self.weights
+
+    def prepared_for(self, df: DataFrame, column: str) -> Self:
+        """This table with `sums` for all texts in `column`. If it has them already, only their digests move."""
+        digests = df.select(digest_of(column).alias("digest")).distinct()
+        if self.sums is not None and digests.join(self.sums, "digest", "anti").isEmpty():
+            return self
+        weights = self._stored_weights
+        return replace(self, weights=weights, sums=summed_weights(df, column, _terms, weights, self.broadcast_entries))
+
+    def joined_by_digest(self, df: DataFrame, name: str, digest: str) -> DataFrame:
+        """Replace column `digest`, of texts that the table is `prepared_for`, by their log ratio as `name`."""
+        ordinary, toxic = self.blank.left_to_share
+        ratio = F.zeroifnull(F.try_divide("total", "length") + float(np.log(toxic / ordinary)))
+        ratios = self.sums.select(F.col("digest").alias(digest), ratio.alias(name))
+        return df.join(broadcast_if_few(ratios), digest, "left").drop(digest)
 
     def with_log_ratio(self, df: DataFrame, name: str, column: str, keep_text: bool = True) -> DataFrame:
-        if self.whole is not None:
+        if self.sums is None and self.whole is not None:
             return super().with_log_ratio(df, name, column, keep_text)
         df = df.drop(name).withColumn(column, F.when(F.isnotnull(column), whole_text(column)))
-        sums = summed_weights(df, column, _terms, self._stored_weights, self.broadcast_entries)
-        ordinary, toxic = self.blank.left_to_share
-        ratio = F.zeroifnull(F.try_divide("total", "length") + float(np.log(toxic / ordinary)))
         digest = unused_name(df) + name
-        ratios = sums.select(F.col("digest").alias(digest), ratio.alias(name))
         keyed = df.withColumn(digest, digest_of(column))
-        return (keyed if keep_text else keyed.drop(column)).join(broadcast_if_few(ratios), digest, "left").drop(digest)
+        return self.prepared_for(df, column).joined_by_digest(keyed if keep_text else keyed.drop(column), name, digest)
 
 
 def _with_buckets(examples: DataFrame) -> DataFrame:
@@ -380,12 +393,16 @@ class ToxicityModel:
         labels: DataFrame,
         smoothing: Smoothing = Smoothing(),
         broadcast_entries: int = BROADCAST_ROWS,
+        score_all: bool = False,
     ) -> Self:
         """Learn from the texts of all documents for which `labels` has ``doc_id`` and ``toxic``, as 0 or 1.
 
         Each different text counts once, in the models and in their calibration. Labels with a null are ignored, and
         of conflicting ones, for an id or for a text, toxic wins. Unless both classes occur, every score is 0. Models
         with more than `broadcast_entries` are applied by a join, which gives the same scores.
+
+        Set `score_all` if these `documents` will be scored or filtered next. Such a model is then joined to all of
+        them at once, and calibration and scoring share the result. It can still score any other documents.
         """
         known = (
             labels.select(F.col("doc_id").cast("bigint"), F.col("toxic").cast("boolean"))
@@ -398,7 +415,14 @@ class ToxicityModel:
             # Sketching in the same task as scoring would double the Python workers, which outlive their tasks.
             examples = scratch.stored(_with_buckets(labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))))
             models = KneserNeyPair.fit(examples.drop("buckets"), smoothing, broadcast_entries)
-            scored = models.with_log_ratio(examples, "log_ratio", "text", keep_text=False)
+            if score_all and models.whole is None:
+                # The examples' texts go first, so that they take no disk beside the join.
+                keyed = examples.select(digest_of("text").alias("digest"), "toxic", "buckets")
+                keyed = scratch.stored(keyed, replacing=examples)
+                models = models.prepared_for(texts_of(documents), "text")
+                scored = models.joined_by_digest(keyed, "log_ratio", "digest")
+            else:
+                scored = models.with_log_ratio(examples, "log_ratio", "text", keep_text=False)
             return cls(models, _calibration(scored, scratch))
 
     def score(self, documents: DataFrame) -> DataFrame:
